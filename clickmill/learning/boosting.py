@@ -26,6 +26,9 @@ from clickmill.sources.tables import small_table
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 250_000
 
+# With fewer watched rows of a label than this, noise drowns what a single round gains.
+_MIN_WATCHED_PER_LABEL = 1_000
+
 # Each round lengthens the lineage by a whole tree; checkpoints keep tasks small and recovery short.
 _ROUNDS_PER_CHECKPOINT = 5
 
@@ -35,7 +38,8 @@ class Boosting:
     """Settings of a boosted model.
 
     Boosting ends at the first round that does not lower the loss on ``watch_share`` of the training rows,
-    but never before ``min_rounds`` or after ``max_rounds``. Make the two equal for a fixed number.
+    but never before ``min_rounds`` or after ``max_rounds``. A training set too small to watch a share of gets
+    ``min_rounds``. Make the two equal for a fixed number.
     """
 
     max_depth: int = 5
@@ -90,7 +94,7 @@ class ConversionModel:
         )
 
         least = min(settings.min_rounds, settings.max_rounds)
-        if least < settings.max_rounds and min(positives, negatives) * settings.watch_share >= 1:
+        if least < settings.max_rounds and min(positives, negatives) * settings.watch_share >= _MIN_WATCHED_PER_LABEL:
             watchful = _estimator(settings, settings.max_rounds).setValidationIndicatorCol("_watched")
             trees = watchful.fit(examples)
             if trees.getNumTrees >= least:

@@ -17,33 +17,33 @@ PLACEHOLDER_DEVICES = ("", "null", "00000000-0000-0000-0000-000000000000")
 def scoring_candidates(clicks: DataFrame, country: str, test_day: date) -> DataFrame:
     """Rows with the 13 candidate fields, made from the country's clicks before ``test_day``.
 
-    A device is a candidate for each app that it clicked on without converting. It gets a row for every
-    known offer of that app, also those of advertisers it has not met, and for every connection type that it
-    has used. Its attributes are those first seen; bundle and hour are those of its last click on the app.
-    The rows thus grow with the clicks, and not with devices times offers.
+    A device is a candidate for each offer that it clicked on, unless it has converted that offer's app. It
+    gets a row for every connection type that it has used. Its attributes are those first seen; bundle and
+    hour are those of its last click on the offer. The rows thus grow with the clicks, and not with devices
+    times offers.
     """
-    history = clicks.where((F.col("country") == country.lower()) & (F.col("ymd") < test_day))
-    named_app = F.col("app_id") != ""
-    offers = history.where(named_app).select(*OFFER).distinct()
-
-    addressable = history.where(~F.col("device_id").isin(*PLACEHOLDER_DEVICES))
-    devices = addressable.groupBy("country", "device_id").agg(
+    history = clicks.where(
+        (F.col("country") == country.lower())
+        & (F.col("ymd") < test_day)
+        & ~F.col("device_id").isin(*PLACEHOLDER_DEVICES)
+    )
+    devices = history.groupBy("country", "device_id").agg(
         F.min_by(F.struct(*DEVICE_ATTRIBUTES), "line_no").alias("first"),
         F.collect_set("con_type").alias("con_types"),
     )
-    interests = (
-        addressable.where(named_app)
-        .groupBy("device_id", "app_id")
-        .agg(
-            F.max(F.struct("ymd", "line_no", "media_bundle", "h")).alias("last"),
-            F.max(click_label()).alias("converted"),
-        )
-        .where(F.col("converted") == 0)
-        .select("device_id", "app_id", "last.media_bundle", "last.h")
+    last_click = F.max(F.struct("ymd", "line_no", "media_bundle", "h")).alias("last")
+    interests = history.where(F.col("app_id") != "").groupBy("device_id", *OFFER).agg(last_click)
+    installed = history.where(click_label() == 1).select("device_id", "app_id").distinct()
+
+    open_offers = interests.join(installed, ["device_id", "app_id"], "left_anti")
+    rows = lookup_join(open_offers, devices, ["device_id"], census=history).select(
+        "country",
+        "device_id",
+        *OFFER,
+        "first.*",
+        "last.media_bundle",
+        "last.h",
+        F.explode_outer("con_types").alias("con_type"),
+        F.lit(test_day).alias("ymd"),
     )
-
-    devices = devices.select("country", "device_id", "first.*", "con_types")
-    rows = lookup_join(interests, devices, ["device_id"], "inner", census=addressable)
-    rows = lookup_join(rows, offers, ["app_id"], "inner", census=addressable)
-    rows = rows.withColumn("con_type", F.explode_outer("con_types")).withColumn("ymd", F.lit(test_day))
     return rows.select(*CANDIDATE_FIELDS)

@@ -28,10 +28,9 @@ class Smoothing:
     floor: float = 0.01
 
     def step(self, previous: Column, today: Column) -> Column:
-        """The average after one more day. Null stands for 'no state', in the arguments and the result."""
-        previous, today = F.coalesce(previous, F.lit(0.0)), F.coalesce(today, F.lit(0))
-        blended = (2.0 * today + (self.span_days - 1) * previous) / (self.span_days + 1)
-        return F.when((today > 0) | (previous > self.floor), blended)
+        """The average after one more day, or null if the pair is dropped. Pass 0.0 for what is missing."""
+        blended = (2.0 * today + (self.span_days - 1.0) * previous) / (self.span_days + 1.0)
+        return F.when((today > 0.0) | (previous > self.floor), blended)
 
 
 DEFAULT_SMOOTHING = Smoothing()
@@ -68,13 +67,15 @@ def advance(
 def _advance_span(
     state: DataFrame, counts: DataFrame, span: DayRange, first_kept: date, smoothing: Smoothing
 ) -> DataFrame:
+    def skip_day(previous: Column, today: Column) -> Column:
+        return _or_zero(smoothing.step(previous, today))
+
+    def keep_day(so_far: Column, today: Column) -> Column:
+        return F.concat(so_far, F.array(smoothing.step(_or_zero(F.element_at(so_far, -1)), today)))
+
     skipped = (first_kept - span.first).days
-    before = F.aggregate(F.slice("daily", 1, skipped), F.col("previous"), smoothing.step)
-    course = F.aggregate(
-        F.slice("daily", skipped + 1, len(span) - skipped),
-        F.array(before),
-        lambda so_far, today: F.concat(so_far, F.array(smoothing.step(F.element_at(so_far, -1), today))),
-    )
+    before = F.aggregate(F.slice("daily", 1, skipped), F.col("previous"), skip_day)
+    course = F.aggregate(F.slice("daily", skipped + 1, len(span) - skipped), F.array(before), keep_day)
     return (
         _daily_rows(state, counts, span)
         .select(*PAIR, F.posexplode(course).alias("day_no", "cnt"))
@@ -83,6 +84,10 @@ def _advance_span(
     )
 
 
+def _or_zero(number: Column) -> Column:
+    return F.coalesce(number, F.lit(0.0))
+
+
 def _daily_rows(state: DataFrame, counts: DataFrame, span: DayRange) -> DataFrame:
     """Per pair, its ``previous`` state and its ``daily`` counts over the span.
 
@@ -91,16 +96,15 @@ def _daily_rows(state: DataFrame, counts: DataFrame, span: DayRange) -> DataFram
     """
     unknown = F.col("device_id").isNull() | F.col("media_bundle").isNull()
     offset = F.datediff("ymd", F.lit(span.first))
-    seen = counts.where(span.covers()).select(
+    seen = counts.where(span.covers() & F.col("cnt").isNotNull()).select(
         *PAIR, F.when(unknown, offset).alias("own_row"), offset.alias("offset"), "cnt"
     )
     previous = state.select(*PAIR, F.col("cnt").alias("previous"))
-    daily = F.array(*(F.expr(f"sum(if(offset = {day}, cnt, null))") for day in range(len(span))))
+    daily = F.array(*(F.expr(f"double(sum(if(offset = {day}, cnt, 0)))") for day in range(len(span))))
     merged = (
         seen.unionByName(previous.where(~unknown), allowMissingColumns=True)
         .groupBy(*PAIR, "own_row")
-        .agg(F.sum("previous").alias("previous"), daily.alias("daily"))
+        .agg(_or_zero(F.sum("previous")).alias("previous"), daily.alias("daily"))
         .drop("own_row")
     )
-    idle = F.array_repeat(F.lit(None).cast("bigint"), len(span))
-    return merged.unionByName(previous.where(unknown).withColumn("daily", idle))
+    return merged.unionByName(previous.where(unknown).withColumn("daily", F.array_repeat(F.lit(0.0), len(span))))

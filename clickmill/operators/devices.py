@@ -22,8 +22,8 @@ KEY = ("ymd", "device_id")
 # The days since its last activity that a device without history is given.
 NEVER_SEEN_DAYS = 7
 
-# A line of the JSON log. Read as text, the array of four unlike items keeps its JSON spelling.
-LOG_LINE_SCHEMA = "device_id string, log string, ymd date"
+# A line of the JSON log. Its four items are of unlike types, so each is first read as JSON text.
+LOG_LINE_SCHEMA = "device_id string, log array<string>, ymd date"
 
 
 def daily_activity(clicks: DataFrame) -> DataFrame:
@@ -95,23 +95,19 @@ def log_lines(log: DataFrame, scores: DataFrame) -> DataFrame:
     by_bundle = scores.groupBy(*KEY).agg(F.to_json(F.map_from_entries(entries)).alias("scores"))
     # A string alone cannot be turned into JSON, so it is quoted inside an array.
     quoted_id = F.btrim(F.to_json(F.array("device_id")), F.lit("[]"))
-    line = F.format_string(
-        '{"device_id":%s,"log":[%s,%s,%s,%s]}',
-        quoted_id,
-        "did_last",
-        "did_cnt",
-        F.to_json("converted_apps"),
-        F.coalesce("scores", F.lit("{}")),
+    items = F.concat_ws(
+        ",", "did_last", "did_cnt", F.to_json("converted_apps"), F.coalesce("scores", F.lit("{}"))
     )
+    line = F.concat(F.lit('{"device_id":'), quoted_id, F.lit(',"log":['), items, F.lit("]}"))
     return log.join(by_bundle, list(KEY), "left").select("ymd", line.alias("line"))
 
 
 def parse_log(records: DataFrame) -> DataFrame:
     """Typed columns from JSON log lines that were read with ``LOG_LINE_SCHEMA``."""
-    item = F.col("items")
-    return records.withColumn("items", F.from_json("log", "array<string>")).select(
+    item = F.col("log")
+    return records.select(
         *KEY,
-        F.col("log").alias("log_json"),
+        F.concat(F.lit("["), F.array_join(item, ","), F.lit("]")).alias("log_json"),
         item[0].cast("int").alias("did_last"),
         item[1].cast("int").alias("did_cnt"),
         F.from_json(item[2], "array<string>").alias("converted_apps"),

@@ -12,6 +12,7 @@ from clickmill.operators.attribution import CALLBACK_COLUMNS
 from clickmill.operators.joins import lookup_join
 from clickmill.operators.ordering import last_per_key
 from clickmill.operators.sampling import ORDER_SEED
+from clickmill.sources.storage import materialize
 
 # The chance that an unconverted click is sampled, and the seed of that draw.
 NEGATIVE_CHANCE = 1 / 10000
@@ -56,6 +57,16 @@ def with_device_usage(sampled: DataFrame, state: DataFrame, seed: int = ORDER_SE
     return rows.select(*content, draws.uniform(seed, *content, "ymd").alias("r"), "ymd")
 
 
+def draw_sample(attributed: DataFrame, state: DataFrame, negative_chance: float = NEGATIVE_CHANCE) -> DataFrame:
+    """``sample_clicks`` with their devices' usage. Both inputs are evaluated once.
+
+    Few devices are sampled on any one day, so the state is first cut down to those.
+    """
+    sampled = materialize(sample_clicks(attributed, negative_chance))
+    needed = state.join(sampled.select("device_id", "ymd").distinct(), ["device_id", "ymd"], "left_semi")
+    return with_device_usage(sampled, materialize(needed))
+
+
 def with_category(rows: DataFrame, catalog: DataFrame, app_column: str, name: str) -> DataFrame:
     """Add the category id of the app in ``app_column``. The catalogue's last row for an id wins."""
     latest = last_per_key(catalog.select("app_id", "row_no", "category_id"), ["app_id"], ["row_no"])

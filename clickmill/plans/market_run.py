@@ -26,7 +26,7 @@ class MarketRun:
 
     def run(
         self,
-        lines: DataFrame,
+        lines: DataFrame | None,
         catalog: DataFrame,
         ranks: DataFrame,
         *,
@@ -34,7 +34,10 @@ class MarketRun:
         model_id: str = "stumps",
         settings: Boosting = daily_model.STUMPS,
     ) -> dict[str, dict]:
-        """Run the ``STAGES`` from ``start_at`` on, and return the duration and row counts of each."""
+        """Run the ``STAGES`` from ``start_at`` on, and return the duration and row counts of each.
+
+        Only the first stage reads the ``lines`` of the dump.
+        """
         steps = {
             "clean": lambda: self._clean(lines),
             "statistics": self._gather_statistics,

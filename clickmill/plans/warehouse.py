@@ -55,7 +55,7 @@ class Warehouse:
             + _fields("callback_log", attribution.CALLBACK_COLUMNS)
             + _fields("click_log", ["ymd", "h"])
         )
-        self.attributed = StoredTable(spark, f"{root}/attributed", StructType(attributed), ("ymd", "h"))
+        self.attributed = StoredTable(spark, f"{root}/attributed", StructType(attributed), ("ymd", "h"), gather=True)
         self.counts = {
             kind: StoredTable(spark, f"{root}/{kind}_counts", f"{kind} string, click_cnt bigint, convert_cnt bigint")
             for kind in vocabulary.COUNTED_KINDS
@@ -119,11 +119,14 @@ class Warehouse:
         self.state.replace_partitions(decay.advance(initial_state, counts, start, missing), missing)
 
     def refresh_sample(
-        self, attributed: DataFrame, days: DayRange, negative_chance: float = training_sample.NEGATIVE_CHANCE
+        self,
+        attributed: DataFrame,
+        state: DataFrame,
+        days: DayRange,
+        negative_chance: float = training_sample.NEGATIVE_CHANCE,
     ) -> None:
-        """Replace these days of the training sample, from their attributed clicks and their stored state."""
-        sampled = materialize(training_sample.sample_clicks(attributed, negative_chance))
-        self.sample.replace_partitions(training_sample.with_device_usage(sampled, self.state.read(days)), days)
+        """Replace these days of the training sample, from their attributed clicks and their state."""
+        self.sample.replace_partitions(training_sample.draw_sample(attributed, state, negative_chance), days)
 
     def run_night(
         self,
@@ -146,7 +149,9 @@ class Warehouse:
             "counts": lambda: self.refresh_counts(self.attributed.read(days)),
             "apps": lambda: self.load_apps(logs.catalog),
             "state": advance_state,
-            "sample": lambda: self.refresh_sample(self.attributed.read(days), days, negative_chance),
+            "sample": lambda: self.refresh_sample(
+                self.attributed.read(days), self.state.read(days), days, negative_chance
+            ),
         }
         return run_steps(self.spark, steps, f"{self.root}/runs/{run_day}.json", skip, resume)
 

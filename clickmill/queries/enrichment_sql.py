@@ -120,15 +120,15 @@ ENRICHED_CANDIDATES = _enriched(_CANDIDATES)
 SCORING_CANDIDATES = f"""
 WITH test_day AS (SELECT max(ymd) FROM market_clicks),
 history AS (FROM market_clicks WHERE country = 'sau' AND ymd < (FROM test_day))
-SELECT i.country, d.brand, d.model, o.advertiser_network_id, o.advertiser_id, d.app_platform, i.app_id,
+SELECT i.country, d.brand, d.model, i.advertiser_network_id, i.advertiser_id, d.app_platform, i.app_id,
        i.device_id, d.os_version, i.media_bundle, n.con_type, (FROM test_day) AS ymd, i.h
 FROM (
     FROM history WHERE app_id <> '' AND device_id NOT IN ('', 'null', '00000000-0000-0000-0000-000000000000')
-    QUALIFY row_number() OVER (PARTITION BY device_id, app_id ORDER BY ymd DESC, line_no DESC) = 1
-        AND max({LABEL}) OVER (PARTITION BY device_id, app_id) = 0
+    QUALIFY row_number() OVER (
+        PARTITION BY device_id, app_id, advertiser_network_id, advertiser_id ORDER BY ymd DESC, line_no DESC
+    ) = 1 AND max({LABEL}) OVER (PARTITION BY device_id, app_id) = 0
 ) i
 JOIN (FROM history QUALIFY line_no = min(line_no) OVER (PARTITION BY device_id)) d ON d.device_id = i.device_id
-JOIN (SELECT DISTINCT app_id, advertiser_network_id, advertiser_id FROM history) o ON o.app_id = i.app_id
 LEFT JOIN (SELECT DISTINCT device_id, con_type FROM history WHERE con_type IS NOT NULL) n
        ON n.device_id = i.device_id
 """

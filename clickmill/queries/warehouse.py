@@ -24,6 +24,12 @@ def narrow_attributed(clicks: DataFrame, callbacks: DataFrame, days: DayRange) -
     return attribution.attribute(clicks.select(*training_sample.SAMPLED_COLUMNS), callbacks, days)
 
 
+def state_on(logs: Logs, days: DayRange) -> DataFrame:
+    """The moving average on each of these days, advanced from the initial state."""
+    state, counts = logs.initial_state, logs.bundle_counts
+    return decay.advance(state, counts, decay.starting_day(state, counts), days)
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
@@ -110,7 +116,6 @@ def _advanced_state(spark: SparkSession, folder: str, catch_up: bool) -> DataFra
 def training_sample_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All conversions and 1 in 10,000 other clicks of 16 days, each with its device's bundle usage."""
     logs, warehouse = Logs.read(spark, folder), _new_warehouse(spark)
-    days, start = open_days(logs.clicks), decay.starting_day(logs.initial_state, logs.bundle_counts)
-    warehouse.advance_state(logs.bundle_counts, logs.initial_state, start, days)
-    warehouse.refresh_sample(narrow_attributed(logs.clicks, logs.callbacks, days), days)
+    days = open_days(logs.clicks)
+    warehouse.refresh_sample(narrow_attributed(logs.clicks, logs.callbacks, days), state_on(logs, days), days)
     return warehouse.sample.read(days)

@@ -41,7 +41,8 @@ class StoredTable:
     """A Parquet table with a declared schema. One that was never written reads as empty.
 
     A *partition* is a value of the first column of ``partition_by``, usually a day. With ``order_by``, the
-    files of a partition hold its rows in that order.
+    files of a partition hold its rows in that order. A table with hundreds of folders should ``gather`` its
+    rows by folder before writing, so that not every task leaves a small file in each.
     """
 
     spark: SparkSession
@@ -49,6 +50,7 @@ class StoredTable:
     schema: str | StructType
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
+    gather: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -106,7 +108,7 @@ class StoredTable:
         rows = rows.select(struct.names).to(struct)
         if self.order_by:
             rows = rows.orderBy(*self.partition_by, *self.order_by)
-        elif self.partition_by:
-            # Few files per folder, while a folder that holds much of the data is split over many tasks.
+        elif self.gather:
+            # Unlike a repartition, this splits a folder that holds much of the data over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
