@@ -1,3 +1 @@
 """Spark jobs that turn mobile ad clicks and callbacks into conversion features and models."""
-
-__version__ = "0.1.0"

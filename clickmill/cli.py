@@ -9,14 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.days import EPOCH, latest_day
-from clickmill.learning.boosting import Boosting
 from clickmill.operators import candidates, cleaning, matrix, sampling, training_sample
 from clickmill.operators.vocabulary import Vocabulary
 from clickmill.plans import daily_model, export, matrix_embeddings, model_files, reports, warehouse, wide_model
+from clickmill.plans.lookups import export_candidates
 from clickmill.plans.market_run import STAGES, MarketRun
-from clickmill.schemas import CANDIDATE_FIELDS
 from clickmill.session import build_session
-from clickmill.sources import sinks, storage
+from clickmill.sources import storage
+from clickmill.sources.database import read_database_table
 from clickmill.sources.tables import read_table
 from clickmill.sources.text_files import read_lines
 
@@ -39,6 +39,9 @@ def _settings(args: Arguments):
 def nightly(spark: SparkSession, args: Arguments) -> None:
     """Refresh the warehouse from the raw logs."""
     logs = warehouse.Logs.read(spark, args.tables)
+    if args.app_database:
+        connection = storage.require_document(spark, args.app_database)
+        logs = dataclasses.replace(logs, catalog=read_database_table(spark, connection, args.app_table))
     warehouse.Warehouse(spark, args.warehouse).run_night(
         logs,
         args.day or latest_day(logs.clicks),
@@ -79,7 +82,7 @@ def make_candidates(spark: SparkSession, args: Arguments) -> None:
     """Write the rows to score for a day, from the clicks that a market run stored."""
     clicks = MarketRun(spark, args.run, args.country).output("clicks")
     rows = candidates.scoring_candidates(clicks, args.country, args.day or latest_day(clicks))
-    sinks.write_text(cleaning.comma_separated(rows, CANDIDATE_FIELDS), args.output)
+    export_candidates(rows, args.output)
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
@@ -133,7 +136,7 @@ def embed_variational(spark: SparkSession, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Locations are positional, and every setting is an option."""
-    parser = argparse.ArgumentParser(prog="clickmill", description=__doc__)
+    parser = argparse.ArgumentParser(prog="clickmill", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def add(job, locations: str, settings=None) -> argparse.ArgumentParser:
@@ -153,6 +156,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--skip", nargs="+", default=[], choices=warehouse.STEPS)
     command.add_argument("--resume", action="store_true", help="leave out the steps that already finished")
     command.add_argument("--negative-chance", type=float, default=training_sample.NEGATIVE_CHANCE)
+    command.add_argument("--app-database", help="a JSON file of JDBC options, to load the apps from a database")
+    command.add_argument("--app-table", default="app")
 
     command = add(wide_train, "tables warehouse models", wide_model.DEEP_TREES)
     command.add_argument("--first-day", type=date.fromisoformat, default=EPOCH)

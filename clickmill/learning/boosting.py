@@ -4,7 +4,6 @@ Rows carry their features either dense, in the array ``features``, or sparse, in
 ``slot_values``. ``row_id`` names a column that tells the rows apart.
 """
 
-import math
 import re
 from collections import Counter
 from dataclasses import asdict, dataclass, replace
@@ -18,13 +17,13 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.functions.vectors import sparse_vector
+from clickmill.learning.sizing import task_count
 from clickmill.operators.sampling import class_counts
 from clickmill.sources import storage
 from clickmill.sources.tables import small_table
 
 # Every tree level is a Spark job, so a small training set is better off with few tasks.
 _MIN_ROWS_PER_TASK = 5_000
-_MAX_ROWS_PER_TASK = 250_000
 
 # With fewer watched rows of a label than this, noise drowns what a single round gains.
 _MIN_WATCHED_PER_LABEL = 1_000
@@ -82,8 +81,8 @@ class ConversionModel:
 
         spark = rows.sparkSession
         storage.shared_folder(spark)
-        busy = min(math.ceil(row_cnt / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        tasks = max(busy, math.ceil(row_cnt / _MAX_ROWS_PER_TASK))
+        width = rows.select(F.size("features") if "features" in rows.columns else "slot_cnt").first()[0]
+        tasks = task_count(spark, row_cnt, width, _MIN_ROWS_PER_TASK)
         # Spark ML pairs rows with their residuals by position, so a recomputed partition must keep its order.
         examples = _with_vector(rows).repartition(tasks, row_id).sortWithinPartitions(row_id)
         examples = examples.select(

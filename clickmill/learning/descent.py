@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.learning.kernels import Adam, Weights
+from clickmill.learning.sizing import task_count
 
 log = logging.getLogger(__name__)
 
 Objective = Callable[[Weights, np.ndarray, np.random.Generator], tuple[float, Weights]]
 
-# A task needs enough rows to make headway between two averagings, but should not wander far from the others.
+# A task needs enough rows to make headway between two averagings.
 _MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,7 @@ def minimize(rows: DataFrame, example: Column, objective: Objective, weights: We
     row_cnt = rows.count()
     if not row_cnt:
         return Fit(weights, [])
-    busy = min(math.ceil(row_cnt / _MIN_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(busy, math.ceil(row_cnt / _MAX_ROWS_PER_TASK))
+    tasks = task_count(rows.sparkSession, row_cnt, rows.select(F.size(example)).first()[0], _MIN_ROWS_PER_TASK)
     examples = rows.select(draws.uniform(settings.seed, *rows.columns).alias("draw"), example.alias("example"))
     examples = examples.repartition(tasks, "draw").sortWithinPartitions("draw").select("example").persist()
 

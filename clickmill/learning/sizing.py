@@ -1,0 +1,14 @@
+"""How many tasks an iterative fit should have."""
+
+import math
+
+from pyspark.sql import SparkSession
+
+# A task keeps its rows cached for the whole fit. This many numbers take about 200 MB.
+MAX_CELLS_PER_TASK = 25_000_000
+
+
+def task_count(spark: SparkSession, row_cnt: int, width: int, min_rows: int) -> int:
+    """One task per core, fewer if each would have under ``min_rows``, more if its rows would not fit."""
+    busy = min(math.ceil(row_cnt / min_rows), spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(row_cnt * width / MAX_CELLS_PER_TASK))

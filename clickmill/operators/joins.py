@@ -2,6 +2,8 @@
 
 Placeholder device ids, null click ids and the biggest apps all do. Adaptive execution splits such keys only
 when both sides come straight from a shuffle, which a join with an aggregate does not, so they are salted.
+A salt is a hash of the row, which keeps retried tasks consistent. Exact copies therefore share a salt, but both
+sides of a salted join do come from a shuffle, so adaptive execution can split those.
 """
 
 import operator
@@ -10,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from clickmill.functions import draws
 
@@ -76,7 +79,8 @@ def lookup_join(
         census = facts if census is None else census
         hot = hot_keys(census, keys)
         if hot:
-            identity = ["line_no"] if "line_no" in facts.columns else facts.columns
+            plain = {field.name for field in census.schema if isinstance(field.dataType, AtomicType)}
+            identity = [name for name in facts.columns if name in plain]
             facts, lookup = add_salts(facts, lookup, has_key_in(keys, hot), shuffle_partitions(facts), identity)
             keys.append(SALT)
 

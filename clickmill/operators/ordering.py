@@ -53,7 +53,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
 
     runs = small_table(rows.sparkSession, starts, "_block bigint, _first bigint, _last bigint, _start bigint")
     position = F.col("_position")
-    numbered = blocks.join(runs, "_block").where(position.between(F.col("_first"), F.col("_last")))
+    numbered = blocks.join(F.broadcast(runs), "_block").where(position.between(F.col("_first"), F.col("_last")))
     number = position - F.col("_first") + F.col("_start")
     return Numbered(numbered.select(*rows.columns, number.alias(name)), sizes)
 

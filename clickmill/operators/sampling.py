@@ -50,7 +50,7 @@ def daily_class_counts(rows: DataFrame) -> dict[date, ClassCounts]:
 
 def _thin(rows: DataFrame, draw: Column, chances: Mapping[date, float]) -> DataFrame:
     per_day = small_table(rows.sparkSession, chances.items(), "ymd date, _chance double")
-    kept = rows.join(per_day, "ymd").where((F.col("label") == 1) | (draw < F.col("_chance")))
+    kept = rows.join(F.broadcast(per_day), "ymd").where((F.col("label") == 1) | (draw < F.col("_chance")))
     return kept.select(rows.columns)
 
 
@@ -89,7 +89,7 @@ def cap_negatives(
     shortlist = _thin(rows.where(contested), draw, chances)
     ranked = number_rows(shortlist, [draw, row_id], "_place", within=["ymd"]).rows
     per_day = small_table(rows.sparkSession, quotas.items(), "ymd date, _quota bigint")
-    chosen = ranked.join(per_day, "ymd").where(F.col("_place") < F.col("_quota"))
+    chosen = ranked.join(F.broadcast(per_day), "ymd").where(F.col("_place") < F.col("_quota"))
     return rows.where(~contested).unionByName(chosen.select(rows.columns))
 
 

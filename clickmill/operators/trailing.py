@@ -137,4 +137,4 @@ def magnitude_buckets(stats: DataFrame) -> DataFrame:
     widest = buckets.groupBy("seg").agg(F.max("req_bucket") + 1).take(len(SEGMENTS))
     widths = small_table(stats.sparkSession, widest, "seg string, width int")
     encoded = one_hot(F.col("req_bucket"), F.col("width"))
-    return buckets.join(widths, "seg").withColumn("req_one_hot", encoded).drop("width")
+    return buckets.join(F.broadcast(widths), "seg").withColumn("req_one_hot", encoded).drop("width")

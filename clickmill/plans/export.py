@@ -52,7 +52,7 @@ class MarketExport:
 
 
 def write_shards(lines: DataFrame, folder: str, lines_per_shard: int = LINES_PER_SHARD) -> DataFrame:
-    """Cut lines into one text file per numbered subfolder, and return each line's shard and place in it.
+    """Cut lines into one text file per numbered subfolder of ``<folder>/shards``, and return where each went.
 
     The files, read in the order of their paths, give back the lines in the order of ``line_no``.
     """
@@ -65,5 +65,5 @@ def write_shards(lines: DataFrame, folder: str, lines_per_shard: int = LINES_PER
     )
     files = placed.withColumn("shard", F.format_string("%010d", "shard"))
     files = files.repartition("shard").sortWithinPartitions("shard", "line_in_shard")
-    sinks.write_text(files.select("shard", "line"), folder, ["shard"])
+    sinks.write_text(files.select("shard", "line"), f"{folder}/shards", ["shard"])
     return placed.select("line_no", "shard", "line_in_shard")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.text import day_text
-from clickmill.operators import apps, enrichment, trailing
+from clickmill.operators import apps, cleaning, enrichment, trailing
 from clickmill.operators.training_files import FEATURE_SUFFIX
 from clickmill.plans.market_statistics import MarketStatistics
-from clickmill.schemas import FEATURE_FIELDS, SEGMENTS
+from clickmill.schemas import CANDIDATE_FIELDS, FEATURE_FIELDS, SEGMENTS
 from clickmill.session import run_together
 from clickmill.sources import sinks, storage
 from clickmill.sources.tables import StoredTable
@@ -39,7 +39,12 @@ def export_missing_apps(clicks: DataFrame, known_apps: DataFrame, known_ranks: D
 def export_feature_files(enriched: DataFrame, folder: str, country: str) -> None:
     """Write enriched rows as daily feature files: CSV with a header, named by country and day."""
     name = F.concat(F.lit(f"{country}_"), day_text(F.col("ymd")), F.lit(FEATURE_SUFFIX))
-    sinks.write_csv(enriched.select(name.alias("file"), *FEATURE_FIELDS), folder, ["file"], header=True)
+    sinks.write_csv(enriched.select(name.alias("file"), *FEATURE_FIELDS), f"{folder}/features", ["file"], header=True)
+
+
+def export_candidates(rows: DataFrame, folder: str) -> None:
+    """Write scoring candidates as the comma-separated lines that the scoring jobs read."""
+    sinks.write_text(cleaning.comma_separated(rows, CANDIDATE_FIELDS), f"{folder}/candidates.csv")
 
 
 class LookupStore:

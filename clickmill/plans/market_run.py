@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill import schemas
 from clickmill.learning.boosting import Boosting
 from clickmill.operators import cleaning, enrichment, sampling
 from clickmill.plans import daily_model

@@ -5,7 +5,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmill.functions.labels import click_label
 from clickmill.operators import devices, dictionaries, sampling, trailing
@@ -42,7 +41,9 @@ class MarketStatistics:
         self.device_log = self._table(
             "device_log", "ymd date, device_id string, did_last int, did_cnt int, converted_apps array<string>"
         )
-        self.bundle_scores = self._table("bundle_scores", "ymd date, device_id string, media_bundle string, score double")
+        self.bundle_scores = self._table(
+            "bundle_scores", "ymd date, device_id string, media_bundle string, score double"
+        )
         self.devices = self._table(
             "devices",
             "device_id string, device_idx bigint, app_platform int, brand string, model string, os_version string",

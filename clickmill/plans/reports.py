@@ -12,6 +12,7 @@ from clickmill.functions.text import to_integer
 from clickmill.operators import apps, cleaning, profiles
 from clickmill.sources import sinks
 from clickmill.sources.storage import materialize
+from clickmill.sources.tables import small_table
 
 DISTINCT_SECTION = "distinct_counts"
 
@@ -30,10 +31,10 @@ def _profile_sections(
 def _click_profile(rows: DataFrame, fields: Sequence[str], top: int, distinct_cap: int, path: str) -> DataFrame:
     counts = materialize(profiles.value_counts(rows, fields))
     distinct = profiles.distinct_values(counts, distinct_cap)
-    profile = materialize(profiles.frequent_values(counts, top).join(distinct, "field_name"))
-    per_field = profile.select("field_name", "distinct_cnt").distinct()
+    per_field = small_table(rows.sparkSession, distinct.take(len(fields)), distinct.schema)
+    profile = materialize(profiles.frequent_values(counts, top))
     sinks.append_report(*_profile_sections(profile, per_field, fields, ["row_cnt", "conv_cnt"]), path)
-    return profile
+    return profile.join(F.broadcast(per_field), "field_name")
 
 
 def export_profile(lines: DataFrame, path: str, top: int = 100, distinct_cap: int = 1000) -> DataFrame:
@@ -63,7 +64,8 @@ def catalog_report(catalog: DataFrame, path: str) -> DataFrame:
 
     normalized = apps.normalized_catalog(catalog)
     fields = (cleaning.field_text(normalized, name).alias(name) for name in apps.CATALOG_FIELDS)
-    counts = materialize(profiles.value_counts(normalized.select(*fields, F.lit(0).alias("label")), apps.CATALOG_FIELDS))
+    unlabelled = normalized.select(*fields, F.lit(0).alias("label"))
+    counts = materialize(profiles.value_counts(unlabelled, apps.CATALOG_FIELDS))
     body, field_headers = _profile_sections(counts, profiles.distinct_values(counts), apps.CATALOG_FIELDS, ["row_cnt"])
     sinks.append_report(reduce(DataFrame.union, [*bodies, body]), headers | field_headers, path)
     return counted

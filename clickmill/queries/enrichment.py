@@ -6,9 +6,7 @@ from clickmill.days import latest_day
 from clickmill.operators import apps, candidates, cleaning, devices, enrichment, trailing
 from clickmill.plans import lookups
 from clickmill.plans.market_statistics import MarketStatistics
-from clickmill.schemas import CANDIDATE_FIELDS
 from clickmill.session import run_together
-from clickmill.sources import sinks
 from clickmill.sources.storage import materialize, new_folder
 from clickmill.sources.tables import read_table, small_table
 
@@ -96,5 +94,5 @@ def generate_scoring_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The offers to score for each known device on the latest day, also written as candidate lines."""
     clicks = read_table(spark, folder, "market_clicks")
     rows = materialize(candidates.scoring_candidates(clicks, cleaning.COUNTRY, latest_day(clicks)))
-    sinks.write_text(cleaning.comma_separated(rows, CANDIDATE_FIELDS), new_folder(spark, "candidates"))
+    lookups.export_candidates(rows, new_folder(spark, "candidates"))
     return rows

@@ -2,6 +2,7 @@
 
 from clickmill.queries.common_sql import LABEL, integer, spelled
 from clickmill.queries.export_sql import PARSED_EXPORT
+from clickmill.schemas import EXPORT_FIELDS
 
 
 def _value_counts(labelled_text: str) -> str:
@@ -33,7 +34,8 @@ FROM market_clicks
 EXPORT_PROFILE = f"SELECT * FROM ({_EXPORT_COUNTS}) QUALIFY {_is_listed(100)}"
 
 EXPORT_DISTINCT_COUNTS = f"""
-SELECT field_name, least(count(*), 1000) AS distinct_cnt FROM ({_EXPORT_COUNTS}) GROUP BY ALL
+SELECT field_name, least(count(field_value), 1000) AS distinct_cnt
+FROM (SELECT unnest({list(EXPORT_FIELDS)}) AS field_name) LEFT JOIN ({_EXPORT_COUNTS}) USING (field_name) GROUP BY ALL
 """
 
 MARKET_PROFILE = f"""

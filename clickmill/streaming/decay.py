@@ -21,7 +21,8 @@ class DecayedStateStream:
 
     def __init__(self, spark: SparkSession, root: str, smoothing: decay.Smoothing = decay.DEFAULT_SMOOTHING):
         self.root, self.smoothing = root, smoothing
-        self.sums = StoredTable(spark, f"{root}/sums", f"{TABLES['device_bundle_counts']}, batch bigint", ("ymd", "batch"))
+        sums_schema = TABLES["device_bundle_counts"] + ", batch bigint"
+        self.sums = StoredTable(spark, f"{root}/sums", sums_schema, ("ymd", "batch"))
         self.state = StoredTable(spark, f"{root}/state", TABLES["device_bundle_state"], ("ymd",))
 
     def start(self, counts: DataFrame, **trigger: object) -> StreamingQuery:

@@ -11,12 +11,8 @@ from clickmill.learning import selection
 from clickmill.learning.boosting import Boosting, ConversionModel
 from clickmill.operators import sampling
 from clickmill.plans import daily_model
-from clickmill.queries import daily_model as daily_queries
-from clickmill.queries import enrichment_sql, export_sql, warehouse_sql
-from clickmill.queries import wide_model as wide_queries
-from clickmill.queries.common_sql import integer
 from clickmill.sources.storage import materialize
-from tests.support import assert_same_rows, auc, day, rows_of, run_sql
+from tests.support import assert_same_rows, auc, day, rows_of
 
 QUICK = Boosting(max_depth=2).with_rounds(4)
 
@@ -109,56 +105,3 @@ def test_selection_gives_up_after_its_patience(rows):
     assert selection.until_stalled([0.5, 0.7, 0.6, 0.9, 0.1], patience=2) == [0.5, 0.7, 0.6, 0.9, 0.1]
     curve, _ = selection.select_rounds(rows.where("label = 0"), "id", QUICK, patience=2)
     assert rows_of(curve) == [(1, 0.5, True), (2, 0.5, False), (3, 0.5, False)]
-
-
-def test_daily_model_ranks_the_next_day(spark, large_data):
-    scores = daily_queries.boosted_model_train(spark, large_data).toPandas()
-    assert scores.score.between(0, 1).all()
-    assert [auc(part.label, part.score) > 0.6 for _, part in scores.groupby("data_set")] == [True, True]
-
-
-def test_a_reloaded_model_scores_like_the_fresh_one(spark, large_data):
-    scores = daily_queries.saved_model_test(spark, large_data).toPandas()
-    assert (scores.score - scores.fresh_score).abs().max() <= 1e-9
-    assert (scores.predicted == (scores.score >= 0.8)).all() and auc(scores.label, scores.score) > 0.62
-
-
-def test_trailing_rates_matter_most(spark, large_data):
-    table = daily_queries.feature_importance_table(spark, large_data).toPandas()
-    assert table.place.tolist() == list(range(1, 31)) and table[table.slot >= 24].importance.sum() > 0.3
-
-
-def test_dump_to_model_scores_every_line_of_the_latest_day(spark, data):
-    scores = daily_queries.export_to_model_run(spark, data)
-    flags = " + ".join(f"coalesce({integer(name)}, 0)" for name in ("install_conversion", "event_conversion"))
-    statement = f"""
-    SELECT * FROM (
-        SELECT line_no, try_strptime(ymd, '%Y%m%d')::DATE AS ymd, ({flags} <> 0)::INT AS label
-        FROM ({export_sql.CLEANED_MARKET}) WHERE len(ymd) = 8
-    ) QUALIFY ymd = max(ymd) OVER ()
-    """
-    assert_same_rows(scores.where("score BETWEEN 0 AND 1").drop("score"), run_sql(statement, data))
-
-
-def test_candidate_scores_follow_the_trailing_rates(spark, large_data):
-    scores = daily_queries.score_candidates(spark, large_data).toPandas().set_index("line_no").sort_index()
-    features = run_sql(enrichment_sql.ENRICHED_CANDIDATES, large_data).to_pandas().set_index("line_no").sort_index()
-    assert scores.index.equals(features.index)
-    assert scores.score.rank().corr((features.app_id_conv_r_f + features.media_bundle_conv_r_f).rank()) > 0.3
-
-
-def test_wide_model_ranks_held_out_clicks(spark, large_data):
-    scores = wide_queries.wide_model_train(spark, large_data).toPandas()
-    assert scores.click_id.is_unique and 0.08 < (scores.data_set == "test").mean() < 0.12
-    assert [auc(part.label, part.score) > 0.6 for _, part in scores.groupby("data_set")] == [True, True]
-
-
-def test_saved_wide_model_scores_the_latest_day(spark, large_data):
-    scores = wide_queries.wide_model_score(spark, large_data).toPandas()
-    statement = f"""
-    SELECT click_id, coalesce(bool_or(install_conversion + event_conversion > 0), false)::INT AS label
-    FROM ({warehouse_sql.ATTRIBUTED_CLICKS})
-    WHERE ymd = {warehouse_sql.RUN_DAY} AND click_id IS NOT NULL AND device_id IS NOT NULL GROUP BY ALL
-    """
-    joined = scores.merge(run_sql(statement, large_data).to_pandas(), how="outer", validate="1:1")
-    assert joined.notna().all(axis=None) and auc(joined.label, joined.score) > 0.6

@@ -12,7 +12,10 @@ from tests.support import day, rows_of
 
 
 def _tables(spark, state, counts):
-    return small_table(spark, state, TABLES["device_bundle_state"]), small_table(spark, counts, TABLES["device_bundle_counts"])
+    return (
+        small_table(spark, state, TABLES["device_bundle_state"]),
+        small_table(spark, counts, TABLES["device_bundle_counts"]),
+    )
 
 
 def _one_night(state: list[tuple], counts: list[tuple], night) -> list[tuple]:
@@ -31,17 +34,16 @@ def _one_night(state: list[tuple], counts: list[tuple], night) -> list[tuple]:
 
 def test_many_days_at_once_equal_single_nights_exactly(spark):
     pick, last = random.Random(5), decay.DAYS_PER_PASS + 15
-    counts = [
-        (pick.choice([*"abcdefgh", None]), pick.choice([*"xyz", "", None]), pick.choice([None, -1, 0, 1, 1, 40]), day(n))
-        for n in pick.choices(range(-2, last + 3), k=150)
-    ]
-    state = [("a", "x", 0.01, day(0)), ("b", "x", 0.006, day(0)), ("b", "x", 0.006, day(0)), *[(None, "x", 3.0, day(0))] * 2]
+    choices = [*"abcdefgh", None], [*"xyz", "", None], [None, -1, 0, 1, 1, 40]
+    counts = [(*map(pick.choice, choices), day(number)) for number in pick.choices(range(-2, last + 3), k=150)]
+    state = [("a", "x", 0.01, day(0)), *[("b", "x", 0.006, day(0)), (None, "x", 3.0, day(0))] * 2]
 
     expected, nights = [], state
     for number in range(1, last + 1):
         nights = _one_night(nights, counts, day(number))
         expected += nights if number >= 40 else []
-    advanced = decay.advance(*_tables(spark, [*state, ("c", "x", 9.0, day(-1))], counts), day(0), DayRange(day(40), day(last)))
+    tables = _tables(spark, [*state, ("c", "x", 9.0, day(-1))], counts)
+    advanced = decay.advance(*tables, day(0), DayRange(day(40), day(last)))
     assert rows_of(advanced) == rows_of(_tables(spark, expected, [])[0])
 
 

@@ -39,7 +39,9 @@ def test_thresholds_include_equal_scores_and_empty_divisors_are_handled(spark):
     ]
 
 
-@pytest.mark.parametrize("score", ["0.5 + lift * 1e-12", "round(lift / 2, 1)", "0.25d"], ids=["crowded", "tied", "flat"])
+@pytest.mark.parametrize(
+    "score", ["0.5 + lift * 1e-12", "round(lift / 2, 1)", "0.25d"], ids=["crowded", "tied", "flat"]
+)
 def test_approximate_auc_keeps_its_tolerance(spark, score):
     rows = spark.range(100_000).select((F.rand(1) < 0.03).cast("int").alias("label"))
     scored = rows.withColumn("lift", F.rand(2) + 0.3 * F.col("label")).select("label", F.expr(score).alias("score"))

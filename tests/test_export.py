@@ -1,7 +1,6 @@
 """Cleaning, profiling and sharding the raw click dump."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning, profiles
 from clickmill.plans import reports
@@ -88,7 +87,7 @@ def test_catalog_report_tells_a_null_category_from_a_total(spark, tmp_path):
 
 def test_distinct_counts_are_exact_up_to_the_cap(spark):
     sizes = {"one": 1, "below": 999, "at": 1000, "above": 50_000}
-    rows = spark.range(50_000).select(*((F.col("id") % size).cast("string").alias(name) for name, size in sizes.items()))
+    rows = spark.range(50_000).selectExpr(*(f"string(id % {size}) AS `{name}`" for name, size in sizes.items()))
     counted = profiles.capped_distinct_counts(rows.replace("0", ""), list(sizes), cap=1000)
     assert dict(counted.collect()) == sizes | {"above": 1000}
     assert dict(profiles.capped_distinct_counts(rows.limit(0), ["one"], cap=1000).collect()) == {"one": 0}
@@ -114,8 +113,10 @@ def test_sketches_are_close_to_exact_counts(spark, data):
 def test_shards_give_back_every_line_in_order(spark, data, tmp_path):
     dump = read_table(spark, data, "export_lines")
     original = [line for _, line in rows_of(dump)]
+    (tmp_path / "notes.txt").write_text("not a shard")
     for size in (100, 300):
         write_shards(dump.repartition(5), str(tmp_path), size)
-    shards = sorted(tmp_path.glob("shard=*"))
+    shards = sorted(tmp_path.glob("shards/shard=*"))
     assert [text_lines(shard) for shard in shards] == [original[at : at + 300] for at in range(0, len(original), 300)]
     assert all(len(list(shard.glob("part-*"))) == 1 for shard in shards)
+    assert (tmp_path / "notes.txt").exists()

@@ -83,8 +83,8 @@ def test_cosine_and_margin_loss(spark):
 def test_sparse_forms_keep_every_digit(spark):
     rows = small_table(spark, [([1, 3], [0.1 + 0.2, 1e-300]), ([], [])], "slots array<int>, amounts array<double>")
     slots, amounts = F.col("slots"), F.col("amounts")
-    forms = rows.select(vectors.sparse_vector(F.lit(5), slots, amounts), vectors.sparse_text(F.lit(1), slots, amounts, 1))
-    assert forms.collect() == [
+    vector, line = vectors.sparse_vector(F.lit(5), slots, amounts), vectors.sparse_text(F.lit(1), slots, amounts, 1)
+    assert rows.select(vector, line).collect() == [
         (Vectors.sparse(5, [1, 3], [0.1 + 0.2, 1e-300]), "1 2:0.30000000000000004 4:1.0E-300"),
         (Vectors.sparse(5, [], []), "1"),
     ]
@@ -92,7 +92,8 @@ def test_sparse_forms_keep_every_digit(spark):
 
 def test_draws_are_even_and_independent_of_partitioning(spark):
     def drawn(partitions: int, seed: int) -> list[tuple]:
-        return rows_of(spark.range(0, 20_000, numPartitions=partitions).select("id", draws.uniform(seed, "id").alias("u")))
+        rows = spark.range(0, 20_000, numPartitions=partitions)
+        return rows_of(rows.withColumn("u", draws.uniform(seed, "id")))
 
     first = drawn(1, seed=3)
     assert first == drawn(7, seed=3) != drawn(1, seed=4)

@@ -46,6 +46,10 @@ class TestWithoutBroadcast:
         salted = joins.lookup_join(facts, lookup, ["key"], how)
         assert_same_rows(salted, facts.join(lookup, "key", how).select(salted.columns))
 
+    def test_facts_may_carry_maps(self, facts, lookup):
+        noted = facts.withColumn("notes", F.create_map("at", "id"))
+        assert joins.lookup_join(noted, lookup, ["key"]).count() == facts.join(lookup, "key", "left").count()
+
     def test_nulls_can_match(self, facts, lookup):
         plain = facts.join(lookup.toDF("other", "found"), F.expr("key <=> other"), "left").drop("other")
         assert_same_rows(joins.lookup_join(facts, lookup, ["key"], match_nulls=True), plain)
@@ -73,7 +77,8 @@ class TestWithoutBroadcast:
 
     def test_running_totals_equal_a_window(self, facts):
         group = Window.partitionBy("key")
-        plain = facts.withColumns({"so_far": F.sum("at").over(group.orderBy("id")), "total_so_far": F.sum("at").over(group)})
+        total = F.sum("at")
+        plain = facts.withColumns({"so_far": total.over(group.orderBy("id")), "total_so_far": total.over(group)})
         assert_same_rows(ordering.running_totals(facts, ["key"], ["id"], {"so_far": "at"}), plain)
 
     def test_top_per_group_equals_a_window(self, facts):

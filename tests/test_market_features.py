@@ -51,7 +51,7 @@ def test_device_log_unites_the_conversions_of_all_days(spark):
 def test_bundle_scores_equal_smoothing_day_by_day(spark):
     pick = random.Random(2)
     visits = Counter((f"d{pick.randrange(25)}", pick.choice("xy"), pick.randrange(7)) for _ in range(200))
-    rows = [{"device_id": device, "media_bundle": bundle, "ymd": day(-age)} for device, bundle, age in visits.elements()]
+    rows = [{"device_id": name, "media_bundle": bundle, "ymd": day(-age)} for name, bundle, age in visits.elements()]
     scores = devices.bundle_scores(market(spark, rows), [day(0)]).collect()
     assert len(scores) == len({(device, bundle) for device, bundle, age in visits if 1 <= age <= 5})
     for _, device, bundle, score in scores:
@@ -68,7 +68,8 @@ def test_awkward_text_survives_the_json_log(spark, tmp_path):
     rows = [{"device_id": name, "media_bundle": other, "app_id": other} for name in names for other in names]
     clicks = market(spark, [*rows, {"device_id": "new", "ymd": day(0)}], ymd=day(-1), install_conversion=1)
     log, scores = devices.trailing_log(clicks, [day(0)]), devices.bundle_scores(clicks, [day(0)])
-    read_back = {row.device_id: row for row in MarketStatistics(spark, str(tmp_path)).export_device_log(log, scores).collect()}
+    exported = MarketStatistics(spark, str(tmp_path)).export_device_log(log, scores)
+    read_back = {row.device_id: row for row in exported.collect()}
     assert json.loads(read_back.pop("new").log_json) == [7, 0, [], {}]
     assert set(read_back) == set(names)
     for row in read_back.values():
@@ -87,9 +88,9 @@ def test_json_log_holds_the_log_and_the_scores(spark, data):
 
 
 def test_a_devices_first_line_wins_whatever_its_day(spark):
-    rows = [{"device_id": "z", "app_platform": None, "ymd": day(3)}, {"device_id": "a"}, {"device_id": "z", "brand": "b"}]
-    dictionary = dictionaries.device_dictionary(market(spark, rows))
-    assert rows_of(dictionary, "device_idx", "device_id", "app_platform", "brand") == [(0, "z", None, ""), (1, "a", 0, "")]
+    rows = [{"app_platform": None, "ymd": day(3)}, {"device_id": "a"}, {"brand": "known later"}]
+    dictionary = dictionaries.device_dictionary(market(spark, rows, device_id="z"))
+    assert rows_of(dictionary.drop("model", "os_version")) == [("a", 1, 0, ""), ("z", 0, None, "")]
 
 
 @pytest.fixture
@@ -147,6 +148,6 @@ def test_candidates_are_open_offers_and_read_back_as_lines(spark):
         {"app_id": "open", "device_id": "null"},
     ]
     made = candidates.scoring_candidates(market(spark, rows, device_id="d", ymd=day(-1)), "SAU", day(0))
-    assert rows_of(made, "app_id", "con_type", "media_bundle", "h") == [("open", 2, "later", 2), ("open", 6, "later", 2)]
+    assert rows_of(made, "app_id", "media_bundle", "h", "con_type") == [("open", "later", 2, used) for used in (2, 6)]
     as_text = [row.line for row in cleaning.comma_separated(made, CANDIDATE_FIELDS).collect()]
     assert_same_rows(cleaning.parse_candidates(lines(spark, as_text)).drop("line_no"), made)

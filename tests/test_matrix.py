@@ -46,8 +46,9 @@ def test_only_well_formed_lines_are_read(spark):
 def test_constant_features_and_huge_means(spark):
     texts = [f"id,0.1,{10**15 + number % 2 * 2},0" for number in range(1000)]
     rows = matrix.parse_matrix(lines(spark, texts), width=2)
-    assert rows_of(matrix.column_stats(rows)) == [(0, 1000, 0.1, 0.0), (1, 1000, 1e15 + 1, pytest.approx(1.0, rel=1e-12))]
-    assert matrix.standardize(rows, matrix.column_stats(rows)).first().z == pytest.approx([0.0, -1.0])
+    stats = matrix.column_stats(rows)
+    assert rows_of(stats) == [(0, 1000, 0.1, 0.0), (1, 1000, 1e15 + 1, pytest.approx(1.0, rel=1e-12))]
+    assert matrix.standardize(rows, stats).first().z == pytest.approx([0.0, -1.0])
 
 
 def test_pairs_are_balanced_and_evenly_drawn(spark, data, standardized, drawn):
@@ -56,7 +57,8 @@ def test_pairs_are_balanced_and_evenly_drawn(spark, data, standardized, drawn):
     mixed, positive, negative = (drawn[drawn.kind == kind] for kind in ("mixed", "positive", "negative"))
 
     assert Counter(mixed.right_line_no) == dict.fromkeys(positives, 4) and mixed.left_line_no.isin(negatives).all()
-    assert Counter(positive.left_line_no) == dict.fromkeys(positives, 2) and positive.right_line_no.isin(positives).all()
+    assert Counter(positive.left_line_no) == dict.fromkeys(positives, 2)
+    assert positive.right_line_no.isin(positives).all()
     assert len(negative) == 2 * len(positives) and {*negative.left_line_no, *negative.right_line_no} <= {*negatives}
     assert all(count % 2 == 0 for count in Counter(negative.left_line_no).values())
     assert is_plausible((mixed.left_line_no < np.median(negatives)).sum(), len(mixed), 0.5)

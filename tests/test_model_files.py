@@ -48,9 +48,10 @@ def test_feature_files_are_dated_by_name_and_words_count_as_flags(spark, tmp_pat
 def test_sparse_lines_are_validated(spark, tmp_path):
     valid = ["1", " 0\t007:-1e1  29:.5\r"]
     # Lines broken on purpose for the test.
-    invalid = ["", "2 1:1", "1:1", "1 30:1", "1 2:1 1:1", "1 1:1 1:2", "1 1:nan", "1 1:1e999", "1 1:", "1 99999999999:1"]
+    bad_pairs = ["30:1", "2:1 1:1", "1:1 1:2", "1:nan", "1:1e999", "1:", "99999999999:1"]
+    invalid = ["", "2 1:1", "1:1", *(f"1 {pairs}" for pairs in bad_pairs)]
     rows = model_files.read_sparse_files(files(spark, {"20240108.data": valid + invalid}), str(tmp_path))
-    found = [(label, {slot: x for slot, x in enumerate(features) if x}) for label, features in rows_of(rows, "label", "features")]
+    found = sorted((row.label, {slot: x for slot, x in enumerate(row.features) if x}) for row in rows.collect())
     assert found == [(0, {7: -10.0, 29: 0.5}), (1, {})]
     assert storage.read_document(spark, f"{tmp_path}/reports/sparse_lines.json")["invalid"] == len(invalid)
 
@@ -78,7 +79,8 @@ def test_exported_feature_files_encode_like_the_rows_themselves(spark, tmp_path)
     rows = rows.withColumn("h", F.nullif(F.col("h"), F.lit(1.0)))
     lookups.export_feature_files(rows, str(tmp_path), "sau")
     from_files = model_files.encode_feature_files(read_folder(spark, tmp_path))
-    assert_same_rows(from_files.drop("line_id", "data_set"), encoding.encode(rows, encoding.scaling_ranges(rows), "ymd"))
+    direct = encoding.encode(rows, encoding.scaling_ranges(rows), "ymd")
+    assert_same_rows(from_files.drop("line_id", "data_set"), direct)
 
 
 @pytest.mark.parametrize("first_slot", [0, 1])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.plans.steps import run_steps
 from clickmill.sources import sinks, storage
 from clickmill.sources.database import read_database_table
+from clickmill.sources.dictionaries import read_json_dictionary
 from clickmill.sources.tables import StoredTable, small_table
 from clickmill.sources.text_files import read_lines
 from tests.support import day, rows_of, text_lines
@@ -68,6 +69,12 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert read_lines(spark, str(tmp_path / "b.data")).first().file_name == "b.data"
 
 
+def test_nested_dictionaries_are_flattened(spark, tmp_path):
+    (tmp_path / "ranks.txt").write_text('{"sau": {"a": 3, "A": null, "": 7}, "kwt": {}}\n{"are": {"a": 1}}')
+    ranks = read_json_dictionary(spark, str(tmp_path), ["country", "app_id"], "int")
+    assert rows_of(ranks) == [("are", "a", 1), ("sau", "", 7), ("sau", "A", None), ("sau", "a", 3)]
+
+
 def test_reports_have_titled_sections_and_keep_earlier_runs(spark, tmp_path):
     rows = small_table(spark, [("model", ' 7", black', 1), ("model", "", 5)], "field string, value string, n int")
     body = sinks.report_rows(rows, F.col("field"), F.col("n"), ["value", "n"])

@@ -68,7 +68,8 @@ def test_a_late_first_line_corrects_the_device(spark, clicks, tmp_path):
 
 def test_candidates_are_appended_once(spark, clicks, tmp_path):
     store = LookupStore(MarketStatistics(spark, str(tmp_path)))
-    job = CandidateFeatureStream(spark, str(tmp_path), store.build(clicks, table(spark, "app_catalog", []), table(spark, "app_ranks", [])))
+    lookups = store.build(clicks, table(spark, "app_catalog", []), table(spark, "app_ranks", []))
+    job = CandidateFeatureStream(spark, str(tmp_path), lookups)
     texts = [f"sau,b1,m,1,1,0,app,d1,9,x,2,{day(8):%Y%m%d},3", "not a candidate"] * 8
     feed_with_a_stop(job, "candidate_lines", late_lines_last(lines(spark, texts)), tmp_path)
     assert rows_of(job.result(), "line_no", "did_last") == [(line_no, 1) for line_no in range(1, 17, 2)]
@@ -103,7 +104,8 @@ def test_attribution_holds_a_click_only_while_it_can_still_match(spark, tmp_path
 
     job = AttributionStream(spark, str(tmp_path), hot_ids=joins.hot_keys(clicks.where("h > 3"), ["click_id"]))
     first_hours = (F.col("ymd") == day(0)) & (F.col("h") < 6)
-    landing.replay(job.start, {"click_log": clicks, "callback_log": callbacks}, [first_hours, ~first_hours], str(tmp_path))
+    logs = {"click_log": clicks, "callback_log": callbacks}
+    landing.replay(job.start, logs, [first_hours, ~first_hours], str(tmp_path))
     job.publish_waiting(clicks)
 
     settled = [(None, None), *[("hot", day(0))] * 6, ("last day", day(15)), ("too late", None)]

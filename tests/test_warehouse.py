@@ -52,7 +52,7 @@ def test_a_stopped_night_resumes_and_a_second_run_changes_nothing(spark, logs, t
 def test_sample_keeps_every_conversion_and_is_stored_in_random_order(spark, data):
     sample = warehouse.training_sample_refresh(spark, data)
     assert_same_rows(sample.where("conversion > 0").drop("r"), run_sql(warehouse_sql.CONVERTED_SAMPLE, data))
-    in_files = sample.select(F.input_file_name().alias("file"), "ymd", "r").toPandas().sort_values("file", kind="stable")
+    in_files = sample.withColumn("file", F.input_file_name()).toPandas().sort_values("file", kind="stable")
     assert in_files.groupby("ymd").r.is_monotonic_increasing.all()
     assert is_plausible((in_files.r.drop_duplicates() < 0.5).sum(), in_files.r.nunique(), 0.5)
 
@@ -89,7 +89,8 @@ def vocabulary(spark):
         ("app_id", "game", 50, 21),
     ]
     catalog = table(spark, "app_catalog", [{"category_id": number} for number in (100, 20, 20, None)])
-    return Vocabulary.build(small_table(spark, counts, "kind string, entry string, click_cnt long, convert_cnt long"), catalog)
+    schema = "kind string, entry string, click_cnt long, convert_cnt long"
+    return Vocabulary.build(small_table(spark, counts, schema), catalog)
 
 
 def test_vocabulary_order_and_snapshot(spark, vocabulary, tmp_path):
