@@ -37,31 +37,29 @@ class Embedded(NamedTuple):
 def _mapped(function: Callable[[np.ndarray], np.ndarray]) -> Column:
     @F.pandas_udf("array<double>")
     def embed(z: pd.Series) -> pd.Series:
-        # Equal rows are mapped once, because a matrix product's last bits depend on a row's position.
-        distinct, places = np.unique(np.stack(z), axis=0, return_inverse=True)
-        return pd.Series(list(function(distinct)[places]))
+        return pd.Series(list(function(np.stack(z))))
 
     return embed("z")
 
 
-def _principal_layer(rows: DataFrame, width: int, size: int) -> np.ndarray:
-    """The affine layer that projects onto the ``size`` directions of greatest variance."""
+def _principal_components(rows: DataFrame, width: int, size: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows projected onto the ``size`` directions of greatest variance, and those directions."""
     if len(rows.take(2)) < 2:
-        return np.eye(width + 1, size)
-    fitted = PCA(k=size, inputCol="z", outputCol="embedding").fit(rows.select(array_to_vector("z").alias("z")))
-    return np.vstack([fitted.pc.toArray(), np.zeros(size)])
-
-
-def _projected(rows: DataFrame, layer: np.ndarray) -> DataFrame:
+        # A single standardised row is all zeros, so any directions are the best.
+        embedded, directions = rows.withColumn("embedding", F.slice("z", 1, size)), np.eye(width, size)
+    else:
+        examples = rows.withColumn("_vector", array_to_vector("z"))
+        fitted = PCA(k=size, inputCol="_vector", outputCol="_projected").fit(examples)
+        embedded = fitted.transform(examples).select(*rows.columns, vector_to_array("_projected").alias("embedding"))
+        directions = fitted.pc.toArray()
     # The directions are orthonormal, so what the projection loses is a difference of squared lengths.
     lost = vectors.squared_length(F.col("z")) - vectors.squared_length(F.col("embedding"))
-    embedded = rows.withColumn("embedding", _mapped(partial(kernels.affine, layer)))
-    return embedded.withColumn("reconstruction_error", F.greatest(lost, F.lit(0.0)) / F.size("z"))
+    return embedded.withColumn("reconstruction_error", F.greatest(lost, F.lit(0.0)) / width), directions
 
 
 def linear_embedding(rows: DataFrame, width: int, size: int) -> DataFrame:
     """Add the first ``size`` principal components as ``embedding``, and the ``reconstruction_error``."""
-    return _projected(rows, _principal_layer(rows, width, size))
+    return _principal_components(rows, width, size)[0]
 
 
 def classify(embedded: DataFrame) -> DataFrame:
@@ -81,11 +79,11 @@ def pair_embedding(rows: DataFrame, width: int, size: int, settings: Descent) ->
     the cosine margin loss of drawn pairs. The best affine encoder for the first stage is the projection onto
     the principal components (Baldi and Hornik, 1989), which takes one pass and no descent.
     """
-    encoder = _principal_layer(rows, width, size)
-    reconstruction = _projected(rows, encoder).agg(F.avg("reconstruction_error")).first()[0]
+    projected, directions = _principal_components(rows, width, size)
+    reconstruction = projected.agg(F.avg("reconstruction_error")).first()[0]
 
     labelled = F.array_append("z", F.col("label").cast("double"))
-    head = np.zeros((size + 1, 1))
+    encoder, head = np.vstack([directions, np.zeros(size)]), np.zeros((size + 1, 1))
     supervised = minimize(rows, labelled, kernels.classification_objective, [encoder, head], settings)
 
     paired = F.array_append(F.concat("left_z", "right_z"), F.col("same_class").cast("double"))
@@ -98,7 +96,7 @@ def pair_embedding(rows: DataFrame, width: int, size: int, settings: Descent) ->
     final = minimize(materialize(class_pairs(rows, ["z"])), paired, objective, supervised.weights[:1], settings)
 
     return Embedded(
-        rows.withColumn("embedding", _mapped(partial(kernels.affine, final.weights[0]))),
+        rows.withColumn("embedding", _mapped(partial(kernels.project, final.weights[0]))),
         {"reconstruction": [reconstruction], "classification": supervised.losses, "pair": final.losses},
     )
 

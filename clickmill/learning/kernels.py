@@ -40,6 +40,11 @@ def affine(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return inputs @ layer[:-1] + layer[-1]
 
 
+def project(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Like ``affine``, but summed in a fixed order, so that equal rows agree to the last bit in any batch."""
+    return sum((np.outer(column, row) for column, row in zip(inputs.T, layer)), layer[-1])
+
+
 def _layer_gradient(inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
     return np.vstack([inputs.T @ slope, slope.sum(axis=0)]) / len(inputs)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmill.days import ONE_DAY, DayRange
 from clickmill.functions.labels import callback_converts
-from clickmill.operators.joins import fan_out_join
+from clickmill.operators.joins import fan_out_join, lookup_join
 
 # What an attributed row takes from its click, besides the day and hour, and what from its callback.
 CLICK_COLUMNS = tuple(
@@ -63,6 +63,17 @@ def attribute(
     return fan_out_join(taken, reported, ["click_id"], rule.in_time(), ["callback_ymd"]).drop("callback_ymd")
 
 
+def changed_hours(
+    clicks: DataFrame, callbacks: DataFrame, days: DayRange, since: date, rule: AttributionRule = DEFAULT_RULE
+) -> DataFrame:
+    """The ``ymd`` and ``h`` within ``days`` that gained clicks, or callbacks for their clicks, after ``since``."""
+    is_new = F.col("ymd") > since
+    taken = clicks.where(rule.is_tracked() & days.covers()).select("click_id", "ymd", "h")
+    arrived = callbacks.where(rule.can_match() & is_new).select("click_id", F.col("ymd").alias("callback_ymd"))
+    answered = lookup_join(taken.where(~is_new), arrived.distinct(), ["click_id"], "left_semi", where=rule.in_time())
+    return taken.where(is_new).union(answered).select("ymd", "h").distinct()
+
+
 def daily_totals(attributed: DataFrame) -> DataFrame:
     """Per click day, ``row_cnt`` attributed rows, of which ``convert_cnt`` converted."""
     return attributed.groupBy("ymd").agg(

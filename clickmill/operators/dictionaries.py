@@ -34,23 +34,3 @@ def connection_types(clicks: DataFrame) -> DataFrame:
 def offer_counts(clicks: DataFrame) -> DataFrame:
     """The ``click_cnt`` of each offer."""
     return clicks.groupBy(*OFFER).agg(F.count("*").alias("click_cnt"))
-
-
-def nest_offers(counts: DataFrame) -> DataFrame:
-    """One row per app of ``offer_counts``, whose ``networks`` map network to advertiser to clicks."""
-
-    def as_map(key: str, value: str):
-        return F.map_from_entries(F.collect_list(F.struct(key, value)))
-
-    networks = counts.groupBy("app_id", "advertiser_network_id").agg(
-        as_map("advertiser_id", "click_cnt").alias("advertisers")
-    )
-    return networks.groupBy("app_id").agg(as_map("advertiser_network_id", "advertisers").alias("networks"))
-
-
-def flatten_offers(nested: DataFrame) -> DataFrame:
-    """The inverse of ``nest_offers``."""
-    networks = nested.select("app_id", F.explode("networks").alias("advertiser_network_id", "advertisers"))
-    return networks.select(
-        "app_id", "advertiser_network_id", F.explode("advertisers").alias("advertiser_id", "click_cnt")
-    )

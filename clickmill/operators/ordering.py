@@ -6,6 +6,7 @@ even blocks, each block works on its own rows, and a summary per block carries t
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.sources.storage import materialize
-from clickmill.sources.tables import small_table
 
 Order = Sequence[Column | str]
 
@@ -34,7 +34,7 @@ class Numbered(NamedTuple):
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     # Stored, because range bounds come from a sample: a second evaluation could cut the blocks elsewhere.
     stored = materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
-    return stored.withColumn("_block", F.shiftright("_position", _PLACE_BITS))
+    return stored.withColumn("_block", F.shiftright("_position", _PLACE_BITS).cast("int"))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> Numbered:
@@ -46,16 +46,17 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
     blocks = _sorted_blocks(rows, [*within, *order])
     summary = blocks.groupBy("_block", *within).agg(F.min("_position").alias("_first"), F.count("*"))
 
-    sizes, starts = Counter(), []
-    for block, *group, first, size in sorted(summary.collect(), key=lambda row: row["_first"]):
-        starts.append((block, first, first + size - 1, sizes[tuple(group)]))
+    sizes, block_sizes = Counter(), Counter()
+    for block, *group, _, size in sorted(summary.collect(), key=lambda row: row["_first"]):
         sizes[tuple(group)] += size
-
-    runs = small_table(rows.sparkSession, starts, "_block bigint, _first bigint, _last bigint, _start bigint")
-    position = F.col("_position")
-    numbered = blocks.join(F.broadcast(runs), "_block").where(position.between(F.col("_first"), F.col("_last")))
-    number = position - F.col("_first") + F.col("_start")
-    return Numbered(numbered.select(*rows.columns, number.alias(name)), sizes)
+        block_sizes[block] += size
+
+    block_starts = accumulate((block_sizes[block] for block in range(max(block_sizes, default=0))), initial=0)
+    before_block = F.get(F.expr(f"array({', '.join(f'{start}L' for start in block_starts)})"), "_block")
+    placed = blocks.withColumn("_overall", before_block + F.col("_position") % (1 << _PLACE_BITS))
+    overall = F.col("_overall")
+    group_starts = (F.when(overall >= start, start) for start in accumulate(sizes.values(), initial=0))
+    return Numbered(placed.select(*rows.columns, (overall - F.greatest(F.lit(0), *group_starts)).alias(name)), sizes)
 
 
 def running_totals(rows: DataFrame, within: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:

@@ -81,7 +81,7 @@ class Vocabulary:
             within=["kind"],
         )
         entries = rows.select("kind", F.col("idx").cast("int"), "entry")
-        return cls(storage.materialize(entries), {kind: sizes[(kind,)] for kind in KINDS})
+        return cls(entries, {kind: sizes[(kind,)] for kind in KINDS})
 
     def encode(self, rows: DataFrame, kind: str, column: str, name: str) -> DataFrame:
         """Add ``name``, the code of ``column`` in this kind. Null is a value like any other."""

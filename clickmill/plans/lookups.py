@@ -14,19 +14,20 @@ from clickmill.plans.market_statistics import MarketStatistics
 from clickmill.schemas import CANDIDATE_FIELDS, FEATURE_FIELDS, SEGMENTS
 from clickmill.session import run_together
 from clickmill.sources import sinks, storage
+from clickmill.sources.dictionaries import write_json_dictionary
 from clickmill.sources.tables import StoredTable
 
 
 def export_app_lookup(catalog: DataFrame, folder: str) -> DataFrame:
     """Write the app lookup, by platform and app, and the category numbers as JSON; return the lookup."""
     lookup = apps.app_lookup(catalog)
-    sinks.write_json(lookup.categories, f"{folder}/categories_json")
-    return sinks.write_json(lookup.apps, f"{folder}/apps_json", ["plat"])
+    write_json_dictionary(lookup.categories, f"{folder}/categories_json", ["category"])
+    return write_json_dictionary(lookup.apps, f"{folder}/apps_json", ["plat", "app_id"])
 
 
 def export_rank_lookup(ranks: DataFrame, folder: str) -> DataFrame:
-    """Write the rank lookup as JSON, one object per country and app, and return it."""
-    return sinks.write_json(apps.rank_lookup(ranks).sortWithinPartitions("country", "app_id"), f"{folder}/ranks_json")
+    """Write the rank lookup as JSON, by country and app, and return it."""
+    return write_json_dictionary(apps.rank_lookup(ranks), f"{folder}/ranks_json", ["country", "app_id"])
 
 
 def export_missing_apps(clicks: DataFrame, known_apps: DataFrame, known_ranks: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from clickmill.operators import devices, dictionaries, sampling, trailing
 from clickmill.operators.cleaning import COUNTRY
 from clickmill.session import run_together
 from clickmill.sources import sinks, storage
+from clickmill.sources.dictionaries import write_json_dictionary
 from clickmill.sources.tables import StoredTable
 
 STATS_SCHEMA = (
@@ -114,5 +115,4 @@ class MarketStatistics:
 
     def export_offers(self, counts: DataFrame) -> DataFrame:
         """Write offer counts as JSON, nested by app, network and advertiser, and read them back."""
-        nested = sinks.write_json(dictionaries.nest_offers(counts), self._path("offers_json"))
-        return dictionaries.flatten_offers(nested)
+        return write_json_dictionary(counts, self._path("offers_json"), dictionaries.OFFER)

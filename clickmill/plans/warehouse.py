@@ -18,7 +18,7 @@ from clickmill.operators import attribution, decay, training_sample, vocabulary
 from clickmill.operators.apps import CATALOG_FIELDS
 from clickmill.plans.steps import run_steps
 from clickmill.session import run_together
-from clickmill.sources.storage import materialize
+from clickmill.sources import storage
 from clickmill.sources.tables import StoredTable, read_table
 
 STEPS = ("attribution", "counts", "apps", "state", "sample")
@@ -71,22 +71,34 @@ class Warehouse:
             order_by=("r",),
         )
 
+    def _attribute(self, clicks: DataFrame, callbacks: DataFrame, days: DayRange) -> DataFrame:
+        return attribution.attribute(clicks.select(*attribution.CLICK_COLUMNS, "ymd", "h"), callbacks, days, self.rule)
+
     def refresh_attribution(self, clicks: DataFrame, callbacks: DataFrame, days: DayRange) -> None:
         """Replace these click days with their conversions as the callbacks now report them."""
-        kept = clicks.select(*attribution.CLICK_COLUMNS, "ymd", "h")
-        self.attributed.replace_partitions(attribution.attribute(kept, callbacks, days, self.rule), days)
+        self.attributed.replace_partitions(self._attribute(clicks, callbacks, days), days)
 
     def merge_night(self, clicks: DataFrame, callbacks: DataFrame, run_day: date) -> None:
         """Bring the attributed table to what was known on ``run_day``, disregarding all that came later.
 
-        One night's callbacks touch every hour of the open days, and Parquet files cannot be patched. Those
-        days are therefore written anew from the logs, which also makes a repeated run harmless.
+        Only the hours that changed since the last merged night are written. They are derived from the logs
+        and the night is noted last, so a run that stopped half way can simply be repeated.
         """
-        self.refresh_attribution(clicks, callbacks.where(F.col("ymd") <= run_day), self.rule.open_days(run_day))
+        days, known = self.rule.open_days(run_day), callbacks.where(F.col("ymd") <= run_day)
+        note = f"{self.root}/runs/last_merged_night.json"
+        noted = storage.read_document(self.spark, note)
+        last_merged = noted and date.fromisoformat(noted)
+        if last_merged is None or last_merged > run_day:
+            self.refresh_attribution(clicks, known, days)
+        else:
+            hours = storage.materialize(attribution.changed_hours(clicks, known, days, last_merged, self.rule))
+            changed = clicks.join(F.broadcast(hours), ["ymd", "h"], "left_semi")
+            self.attributed.replace_touched(self._attribute(changed, known, days))
+        storage.write_document(self.spark, note, run_day)
 
     def refresh_counts(self, attributed: DataFrame) -> None:
         """Replace the tables of clicks and conversions per media bundle, handset model and app."""
-        counts = materialize(vocabulary.conversion_counts(attributed))
+        counts = storage.materialize(vocabulary.conversion_counts(attributed))
         writes = [
             partial(table.replace, counts.where(F.col("kind") == kind).withColumnRenamed("entry", kind))
             for kind, table in self.counts.items()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import evaluation
-from clickmill.plans.daily_model import append_record
+from clickmill.sources.sinks import append_record
 from clickmill.sources.storage import materialize, new_folder
 from clickmill.sources.tables import read_table
 

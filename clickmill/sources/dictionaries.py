@@ -1,18 +1,37 @@
-"""Reading lookups that are kept as nested JSON objects."""
+"""Lookups as nested JSON objects such as {"sau": {"some.app": 3}}, for programs that do not read Parquet.
+
+A dictionary may be spread over any number of lines, and is then the union of their objects.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.sources.sinks import write_text
 
-def read_json_dictionary(spark: SparkSession, path: str, keys: Sequence[str], value_type: str) -> DataFrame:
-    """Flatten lines such as {"sau": {"some.app": 3}} into a text column per level of ``keys``, and ``value``.
 
-    Each line is parsed by one task, so a large dictionary should be spread over many lines.
-    """
+def read_json_dictionary(spark: SparkSession, path: str, keys: Sequence[str], value_type: str) -> DataFrame:
+    """Flatten a dictionary into a text column for each level of ``keys``, and ``value``."""
     nested_type = "map<string, " * len(keys) + value_type + ">" * len(keys)
     rows = spark.read.text(path).select(F.from_json("value", nested_type, {"mode": "FAILFAST"}).alias("value"))
     for depth, key in enumerate(keys):
         rows = rows.select(*keys[:depth], F.explode("value").alias(key, "value"))
     return rows
+
+
+def write_json_dictionary(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Replace ``path`` with the rows nested by their non-null ``keys``, and return them as they read back.
+
+    The innermost value is the one other column, or an object if there are several. Each row gets a line of
+    its own, so no key's entries have to meet in one task.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    nested = value = F.struct(*others) if len(others) > 1 else F.col(others[0])
+    for key in reversed(keys):
+        nested = F.create_map(F.col(key).cast("string"), nested)
+    write_text(rows.select(F.to_json(nested)), path)
+
+    stored = read_json_dictionary(rows.sparkSession, path, keys, rows.select(value).dtypes[0][1])
+    typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+    return stored.select(*typed_keys, "value.*" if len(others) > 1 else "value").toDF(*keys, *others)

@@ -1,4 +1,4 @@
-"""Text, CSV and JSON outputs. Each is a folder of part files that executors write in parallel."""
+"""Text and CSV outputs, reports and run records. Each is a folder of part files that executors write in parallel."""
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
@@ -26,12 +26,6 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), head
     _replacing(rows, partition_by).options(**CSV_OPTIONS).csv(path, header=header)
 
 
-def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace ``path`` with one JSON object per row, and return the rows as they read back."""
-    _replacing(rows, partition_by).json(path, ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST").select(rows.columns)
-
-
 def report_rows(rows: DataFrame, section: Column, weight: Column, cells: Sequence[str]) -> DataFrame:
     """Rows for ``append_report``: their section, their weight in it (largest first) and their CSV text."""
     line = F.to_csv(F.struct(*cells), CSV_OPTIONS)
@@ -57,3 +51,8 @@ def append_report(body: DataFrame, headers: Mapping[str, Sequence[str]], path: s
     )
     run = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
     lines.orderBy("place", "part", F.desc("weight"), "line").select("line").write.text(f"{path}/run={run}")
+
+
+def append_record(figures: DataFrame, path: str) -> None:
+    """Add rows of figures to a JSON run record, stamped with the time. Earlier entries stay."""
+    figures.withColumn("recorded_at", F.current_timestamp()).write.mode("append").json(path, ignoreNullFields=False)

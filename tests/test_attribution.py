@@ -1,5 +1,7 @@
 """Attribution at the edges of its window, with nulls and repeats."""
 
+from unittest import mock
+
 import pytest
 
 from clickmill.days import DayRange
@@ -62,3 +64,18 @@ def test_a_late_callback_replaces_the_unmatched_row_once(spark, clicks, callback
 
     assert [revenue_after(night) for night in (14, 15, 15, 16)] == [[(None,)], [(1.0,)], [(1.0,)], [(1.0,)]]
     assert (tmp_path / "attributed" / f"ymd={day(0)}" / "h=4").is_dir()
+
+
+def test_a_merge_catches_up_on_missed_nights_and_rewrites_only_changed_hours(spark, tmp_path):
+    logged = [{"click_id": "a", "h": 1}, {"click_id": "b", "h": 2}, {"click_id": "c", "h": 1, "ymd": day(2)}]
+    clicks = table(spark, "click_log", logged, click_source=2, ymd=day(0))
+    callbacks = table(spark, "callback_log", [{"click_id": "a", "ymd": day(1)}], **INSTALL)
+    warehouse, quiet_hour = Warehouse(spark, str(tmp_path)), tmp_path / "attributed" / f"ymd={day(0)}" / "h=2"
+
+    warehouse.merge_night(clicks, callbacks, day(0))
+    files = set(quiet_hour.iterdir())
+    with mock.patch("clickmill.sources.storage.write_document", side_effect=OSError), pytest.raises(OSError):
+        warehouse.merge_night(clicks, callbacks, day(3))
+    warehouse.merge_night(clicks, callbacks, day(3))
+    assert rows_of(warehouse.attributed.read(), "click_id", "revenue") == [("a", 1.0), ("b", None), ("c", None)]
+    assert set(quiet_hour.iterdir()) == files

@@ -98,6 +98,7 @@ def test_pair_embedding_is_affine_and_lowers_the_loss_of_fresh_pairs(spark, data
     assert _pair_losses(fresh, embedded.embedding).mean() < 0.9 * _pair_losses(fresh, standardized.z).mean()
 
     inputs, outputs = np.c_[np.stack(standardized.z), np.ones(len(embedded))], np.stack(embedded.embedding)
+    assert len(np.unique(outputs, axis=0)) == len(np.unique(inputs, axis=0))
     assert outputs.shape[1] == 12 and outputs.std(axis=0).min() > 0
     assert inputs @ np.linalg.lstsq(inputs, outputs)[0] == pytest.approx(outputs, abs=1e-8)
 

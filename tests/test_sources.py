@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.plans.steps import run_steps
 from clickmill.sources import sinks, storage
 from clickmill.sources.database import read_database_table
-from clickmill.sources.dictionaries import read_json_dictionary
+from clickmill.sources.dictionaries import read_json_dictionary, write_json_dictionary
 from clickmill.sources.tables import StoredTable, small_table
 from clickmill.sources.text_files import read_lines
 from tests.support import day, rows_of, text_lines
@@ -75,6 +75,12 @@ def test_nested_dictionaries_are_flattened(spark, tmp_path):
     assert rows_of(ranks) == [("are", "a", 1), ("sau", "", 7), ("sau", "A", None), ("sau", "a", 3)]
 
 
+def test_dictionaries_read_back_with_their_types(spark, tmp_path):
+    rows = small_table(spark, [(1, 'a"', 0.1, None)], "plat int, app_id string, rate double, price double")
+    assert rows_of(write_json_dictionary(rows, str(tmp_path), ["plat", "app_id"])) == rows_of(rows)
+    assert text_lines(tmp_path) == [r'{"1":{"a\"":{"rate":0.1}}}']
+
+
 def test_reports_have_titled_sections_and_keep_earlier_runs(spark, tmp_path):
     rows = small_table(spark, [("model", ' 7", black', 1), ("model", "", 5)], "field string, value string, n int")
     body = sinks.report_rows(rows, F.col("field"), F.col("n"), ["value", "n"])
