@@ -12,7 +12,7 @@ from clickmill.days import EPOCH, latest_day
 from clickmill.operators import candidates, cleaning, matrix, sampling, training_sample
 from clickmill.operators.vocabulary import Vocabulary
 from clickmill.plans import daily_model, export, matrix_embeddings, model_files, reports, warehouse, wide_model
-from clickmill.plans.lookups import export_candidates
+from clickmill.plans.handover import write_candidates
 from clickmill.plans.market_run import STAGES, MarketRun
 from clickmill.session import build_session
 from clickmill.sources import storage
@@ -78,11 +78,16 @@ def market_run(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def hand_over(spark: SparkSession, args: Arguments) -> None:
+    """Write a market run's daily feature files, and its lookups and statistics as JSON."""
+    MarketRun(spark, args.run, args.country).hand_over(*_app_tables(spark, args), args.output)
+
+
 def make_candidates(spark: SparkSession, args: Arguments) -> None:
     """Write the rows to score for a day, from the clicks that a market run stored."""
     clicks = MarketRun(spark, args.run, args.country).output("clicks")
     rows = candidates.scoring_candidates(clicks, args.country, args.day or latest_day(clicks))
-    export_candidates(rows, args.output)
+    write_candidates(rows, args.output)
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
@@ -173,6 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--start-at", choices=STAGES, default=STAGES[0])
     command.add_argument("--model-id", default="stumps")
 
+    add(hand_over, "run tables output").add_argument("--country", default=cleaning.COUNTRY)
+
     command = add(make_candidates, "run output")
     command.add_argument("--country", default=cleaning.COUNTRY)
     command.add_argument("--day", **day)

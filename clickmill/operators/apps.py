@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.text import lookup_key
 from clickmill.operators.dictionaries import first_seen
-from clickmill.operators.joins import lookup_join
+from clickmill.operators.joins import dimension_join
 from clickmill.operators.ordering import last_per_key
 
 BYTES_PER_MB = 1024 * 1024
@@ -53,7 +53,7 @@ def app_lookup(catalog: DataFrame) -> AppLookup:
     """``latest_apps`` with the categories numbered in order of first appearance, as ``category_idx``."""
     numbered, sizes = first_seen(normalized_catalog(catalog).select("category", "row_no"), "category", "row_no")
     categories = numbered.select("category", F.col("idx").cast("int").alias("category_idx"))
-    apps = lookup_join(latest_apps(catalog), categories, ["category"])
+    apps = dimension_join(latest_apps(catalog), categories, ["category"])
     return AppLookup(apps.select("plat", "app_id", "category_idx", "rate", "price", "size_mb"), categories, sizes[()])
 
 

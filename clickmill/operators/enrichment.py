@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.encoders import Range
 from clickmill.functions.labels import click_label
 from clickmill.operators import devices
-from clickmill.operators.joins import lookup_join
+from clickmill.operators.joins import dimension_join, lookup_join
 from clickmill.operators.trailing import on_days
 from clickmill.schemas import FEATURE_FIELDS, STATISTICS
 
@@ -92,16 +92,15 @@ def missing_apps(clicks: DataFrame, apps: DataFrame, ranks: DataFrame) -> DataFr
     return looked_up.select(F.explode(kinds).alias("kind"), "app_id").dropna(subset="kind").distinct()
 
 
-def with_app_attributes(rows: DataFrame, facts: AppFacts, census: DataFrame | None = None) -> DataFrame:
+def with_app_attributes(rows: DataFrame, facts: AppFacts) -> DataFrame:
     """Add rank, rating, price, category number and size of both apps of each row."""
-    census = rows if census is None else census
     for role, column in APP_ROLES.items():
         ranks = facts.ranks.select("country", "app_id", "app_rank").toDF("country", column, f"{role}_rank")
         apps = facts.apps.select("plat", "app_id", "rate", "price", "category_idx", "size_mb").toDF(
             "app_platform", column, f"{role}_rate", f"{role}_price", f"{role}_bundle", f"{role}_size"
         )
-        rows = lookup_join(rows, ranks, ["country", column], census=census)
-        rows = lookup_join(rows, apps, ["app_platform", column], census=census).fillna(
+        rows = dimension_join(rows, ranks, ["country", column])
+        rows = dimension_join(rows, apps, ["app_platform", column]).fillna(
             {
                 f"{role}_rank": MISSING_RANK,
                 f"{role}_rate": facts.ranges.rate.mid,
@@ -119,7 +118,7 @@ def device_profiles(log: DataFrame, apps: DataFrame) -> DataFrame:
     With those at hand, the clicks are joined by device once and not once for every flag.
     """
     converted = log.select(*devices.KEY, F.explode("converted_apps").alias("app_id"))
-    known = lookup_join(converted, apps.select("app_id", "plat", "category_idx"), ["app_id"], "inner")
+    known = dimension_join(converted, apps.select("app_id", "plat", "category_idx"), ["app_id"], "inner")
     categories = known.groupBy(*devices.KEY).agg(
         F.collect_set(F.array("plat", "category_idx")).alias("converted_categories")
     )
@@ -129,7 +128,7 @@ def device_profiles(log: DataFrame, apps: DataFrame) -> DataFrame:
 def with_app_category(rows: DataFrame, apps: DataFrame) -> DataFrame:
     """Add ``app_bundle`` alone, which is all that ``with_device_features`` needs of the app attributes."""
     categories = apps.select("plat", "app_id", "category_idx").toDF("app_platform", "app_id", "app_bundle")
-    return lookup_join(rows, categories, ["app_platform", "app_id"])
+    return dimension_join(rows, categories, ["app_platform", "app_id"])
 
 
 def with_device_features(rows: DataFrame, profiles: DataFrame, census: DataFrame | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.sketches import merge_group
 from clickmill.operators.ordering import running_totals
 
 # The decision thresholds of the wide model and of the daily model.
@@ -93,23 +94,25 @@ def exact_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def approx_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
     """``exact_auc`` to within ``tolerance``, in one pass that shuffles only quantile sketches.
 
-    Each class is replaced by 2/tolerance evenly spaced quantiles. Its distribution function is then off by
-    at most a quarter of the tolerance, plus an eighth for the sketch, and the errors of the two classes add
-    up. Being about ranks, that bound holds however closely the scores crowd.
+    Each part of a class is replaced by 2/tolerance evenly spaced quantiles, weighted by the part's size. The
+    class's distribution function is then off by at most a quarter of the tolerance, plus an eighth for the
+    sketch, and the errors of the two classes add up. Being about ranks, that holds however the scores crowd.
     """
     points = math.ceil(2 / tolerance)
-    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / points:.12f}D' for point in range(points))})")
-    classes = scored.groupBy(*by, "label").agg(
-        F.count("*").alias("size"), F.percentile_approx("score", shares, 4 * points).alias("quantiles")
+    shares = ", ".join(f"{(point + 0.5) / points:.12f}D" for point in range(points))
+    parts = scored.groupBy(*by, "label", merge_group()).agg(
+        F.count("*").alias("size"),
+        F.percentile_approx("score", F.expr(f"array({shares})"), 4 * points).alias("quantiles"),
     )
-    sizes = [
-        F.max(F.when(F.col("label") == label, F.col("size")).otherwise(0)).alias(f"size_{label}")
-        for label in (1, 0)
-    ]
-    per_score = classes.withColumn("score", F.explode("quantiles")).groupBy(*by, "score")
-    downwards = Window.partitionBy(*by).orderBy(F.desc("score"))
-    curve = per_score.agg(*_class_counts(), *sizes).withColumn("tp", F.sum("positives").over(downwards))
-    return curve.groupBy(*by).agg(F.max("size_1").alias("positives"), F.max("size_0").alias("negatives"), _area())
+    size, label = F.col("size"), F.col("label")
+    curve = (
+        parts.withColumn("score", F.explode("quantiles"))
+        .groupBy(*by, "score")
+        .agg(F.sum(size * label).alias("positives"), F.sum(size * (1 - label)).alias("negatives"))
+        .withColumn("tp", F.sum("positives").over(Window.partitionBy(*by).orderBy(F.desc("score"))))
+    )
+    totals = (F.expr(f"sum({name}) DIV {points}").alias(name) for name in ("positives", "negatives"))
+    return curve.groupBy(*by).agg(*totals, _area())
 
 
 def summary(scored: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -18,27 +18,40 @@ from clickmill.functions import draws
 
 SALT = "_salt"
 
+# The stored size up to which broadcasting a dimension is always cheaper than shuffling the facts.
+MAX_DIMENSION_BYTES = 32 * 1024 * 1024
+
 # A key below one part in this many is never salted, which bounds the list of hot keys.
 MAX_HOT_KEYS = 1000
 
+# Enough rows to meet even the least of the hot keys 200 times.
+_CENSUS_SAMPLE_ROWS = 200 * MAX_HOT_KEYS
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast threshold, so that Spark broadcasts them."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of the rows has."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle has."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill half a task or more alone, from one pass with a fixed-size sketch."""
-    share = max(0.5 / shuffle_partitions(rows), 1 / MAX_HOT_KEYS)
-    frequent = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    total, found = rows.select(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*"), frequent).first()
-    return sorted(key_hash for key_hash, count in found or [] if count >= share * total)
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> list[int]:
+    """Hashes of the keys that would fill half of one of the ``tasks`` alone, going by a sample of the rows.
+
+    They only decide what is salted, so a key that is misjudged changes no result.
+    """
+    share = max(0.5 / (tasks or shuffle_partitions(rows.sparkSession)), 1 / MAX_HOT_KEYS)
+    total = max(rows.count(), 1)
+    sampled = min(total, _CENSUS_SAMPLE_ROWS)
+    counts = rows.select(*keys).sample(sampled / total, seed=0).groupBy(F.xxhash64(*keys)).count()
+    return sorted(key_hash for key_hash, _ in counts.where(F.col("count") >= share * sampled).collect())
 
 
 def has_key_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
@@ -81,9 +94,27 @@ def lookup_join(
         if hot:
             plain = {field.name for field in census.schema if isinstance(field.dataType, AtomicType)}
             identity = [name for name in facts.columns if name in plain]
-            facts, lookup = add_salts(facts, lookup, has_key_in(keys, hot), shuffle_partitions(facts), identity)
+            salts = shuffle_partitions(facts.sparkSession)
+            facts, lookup = add_salts(facts, lookup, has_key_in(keys, hot), salts, identity)
             keys.append(SALT)
+    return _join(facts, lookup, keys, how, where, match_nulls)
+
 
+def dimension_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+) -> DataFrame:
+    """Join facts with a table that does not grow with traffic, such as the app catalogue or a vocabulary.
+
+    It is broadcast if it is within ``MAX_DIMENSION_BYTES``, and otherwise left to ``lookup_join``.
+    """
+    if _size_in_bytes(dimension) > MAX_DIMENSION_BYTES:
+        return lookup_join(facts, dimension, keys, how, match_nulls=match_nulls)
+    return _join(facts, F.broadcast(dimension), keys, how, None, match_nulls)
+
+
+def _join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None, match_nulls: bool
+) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [
         F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)

@@ -51,6 +51,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
         sizes[tuple(group)] += size
         block_sizes[block] += size
 
+    # A row's place among all rows, less the place at which its group starts, is its number.
     block_starts = accumulate((block_sizes[block] for block in range(max(block_sizes, default=0))), initial=0)
     before_block = F.get(F.expr(f"array({', '.join(f'{start}L' for start in block_starts)})"), "_block")
     placed = blocks.withColumn("_overall", before_block + F.col("_position") % (1 << _PLACE_BITS))

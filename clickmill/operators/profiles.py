@@ -1,13 +1,15 @@
 """Profiles of the fields of a table: which values occur, how often, and how many different ones."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from clickmill.functions.sketches import merge_group
 from clickmill.functions.text import NULL_TEXT
 from clickmill.operators.ordering import top_per_group
+from clickmill.sources.tables import small_table
 
 # Values that a profile always lists, because they show how complete a field is.
 MISSING_VALUES = ("", NULL_TEXT)
@@ -37,10 +39,20 @@ def distinct_values(counts: DataFrame, cap: int | None = None) -> DataFrame:
     return counts.groupBy("field_name").agg(F.least(F.count("*"), F.lit(cap)).alias("distinct_cnt"))
 
 
-def _per_field(rows: DataFrame, measures: Mapping[str, Column], name: str) -> DataFrame:
-    """Work out one aggregate per field in a single pass, and return a row for each."""
-    wide = rows.agg(*(measure.alias(field) for field, measure in measures.items()))
-    return wide.unpivot([], list(measures), "field_name", name)
+def _sketches(rows: DataFrame, fields: Sequence[str], sketch_of: Callable[[str], Column]) -> GroupedData:
+    """Partial ``sketch``es of all fields from one pass, each with its ``row_cnt``, grouped by field for merging."""
+    wide = rows.groupBy(merge_group()).agg(
+        F.count("*").alias("row_cnt"), *(sketch_of(name).alias(name) for name in fields)
+    )
+    return wide.unpivot("row_cnt", list(fields), "field_name", "sketch").groupBy("field_name")
+
+
+def _for_every_field(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The counts in the order of the fields. They are zeros if the table was empty."""
+    measures = counts.columns[1:]
+    zeros = small_table(counts.sparkSession, [[name, *[0] * len(measures)] for name in fields], counts.schema)
+    complete = counts.union(zeros).groupBy("field_name").agg(*(F.max(name).alias(name) for name in measures))
+    return complete.orderBy(F.array_position(F.lit(list(fields)), F.col("field_name")))
 
 
 def capped_distinct_counts(rows: DataFrame, fields: Sequence[str], cap: int) -> DataFrame:
@@ -51,21 +63,23 @@ def capped_distinct_counts(rows: DataFrame, fields: Sequence[str], cap: int) ->
     """
     bits = max(math.ceil(math.log2(cap)) + 1, 4)
     # Sketches pass over empty strings, which are values here, so they are given hashes.
-    counts = {name: F.expr(f"theta_sketch_estimate(theta_sketch_agg(xxhash64(`{name}`), {bits}))") for name in fields}
-    counted = _per_field(rows, counts, "distinct_cnt")
-    return counted.withColumn("distinct_cnt", F.least("distinct_cnt", F.lit(cap)))
+    sketches = _sketches(rows, fields, lambda name: F.theta_sketch_agg(F.xxhash64(name), bits))
+    distinct = F.theta_sketch_estimate(F.theta_union_agg("sketch", bits))
+    return _for_every_field(sketches.agg(F.least(distinct, F.lit(cap)).alias("distinct_cnt")), fields)
 
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Each column's exact ``null_cnt`` and an estimated ``distinct_cnt``, in one pass and fixed memory."""
 
-    def measures(name: str) -> Column:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
-        return F.struct(F.count_if(F.col(name).isNull()).alias("null_cnt"), estimate.alias("distinct_cnt"))
+    def sketch_of(name: str) -> Column:
+        registers = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _REGISTER_BITS)
+        return F.struct(F.count_if(F.isnull(name)).alias("nulls"), registers.alias("registers"))
 
-    measured = _per_field(rows, {name: measures(name) for name in rows.columns}, "measures")
-    return measured.select("field_name", "measures.*")
+    counts = _sketches(rows, rows.columns, sketch_of).agg(
+        F.sum("sketch.nulls").alias("null_cnt"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch.registers")).alias("distinct_cnt"),
+    )
+    return _for_every_field(counts, rows.columns)
 
 
 def approx_frequent_values(rows: DataFrame, fields: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -75,14 +89,11 @@ def approx_frequent_values(rows: DataFrame, fields: Sequence[str], share: float
     ``share`` of the rows. The cut lies midway between the two limits.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    sketches = {
-        name: F.struct(
-            F.expr(f"approx_top_k(`{name}`, {listed}, {tracked})").alias("items"), F.count("*").alias("total")
-        )
-        for name in fields
-    }
-    items = _per_field(rows, sketches, "sketch").select(
-        "field_name", "sketch.total", F.inline("sketch.items").alias("field_value", "row_cnt")
+    sketches = _sketches(rows, fields, lambda name: F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})"))
+    merged = sketches.agg(
+        F.sum("row_cnt").alias("total"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})").alias("items"),
     )
+    items = merged.select("field_name", "total", F.inline("items").alias("field_value", "row_cnt"))
     dominant = F.col("field_value").isNotNull() & (F.col("row_cnt") >= 0.75 * share * F.col("total"))
     return items.where(dominant).drop("total")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.functions import draws
 from clickmill.functions.labels import callback_converts, net_conversions
 from clickmill.operators.attribution import CALLBACK_COLUMNS
-from clickmill.operators.joins import lookup_join
+from clickmill.operators.joins import dimension_join, lookup_join
 from clickmill.operators.ordering import last_per_key
 from clickmill.operators.sampling import ORDER_SEED
 from clickmill.sources.storage import materialize
@@ -71,13 +71,13 @@ def with_category(rows: DataFrame, catalog: DataFrame, app_column: str, name: st
     """Add the category id of the app in ``app_column``. The catalogue's last row for an id wins."""
     latest = last_per_key(catalog.select("app_id", "row_no", "category_id"), ["app_id"], ["row_no"])
     lookup = latest.select(F.col("app_id").alias(app_column), F.col("category_id").alias(name))
-    return lookup_join(rows, lookup, [app_column])
+    return dimension_join(rows, lookup, [app_column])
 
 
 def with_app_details(rows: DataFrame, catalog: DataFrame, ranks: DataFrame) -> DataFrame:
     """Add the advertised app's ``app_category``, and its ``app_rank`` in the click's country."""
     charts = last_per_key(ranks, ["app_id", "country"], ["row_no"]).select("app_id", "country", "app_rank")
-    return lookup_join(with_category(rows, catalog, "app_id", "app_category"), charts, ["app_id", "country"])
+    return dimension_join(with_category(rows, catalog, "app_id", "app_category"), charts, ["app_id", "country"])
 
 
 def training_rows(

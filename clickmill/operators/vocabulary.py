@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.labels import callback_converts
-from clickmill.operators.joins import lookup_join
+from clickmill.operators.joins import dimension_join
 from clickmill.operators.ordering import number_rows
 from clickmill.sources import storage
 from clickmill.sources.tables import small_table
@@ -87,7 +87,7 @@ class Vocabulary:
         """Add ``name``, the code of ``column`` in this kind. Null is a value like any other."""
         entry = F.col("entry").try_cast(rows.schema[column].dataType)
         codes = self.entries.where(F.col("kind") == kind).select(entry.alias(column), F.col("idx").alias(name))
-        return lookup_join(rows, codes, [column], match_nulls=True).fillna({name: self.sizes[kind]})
+        return dimension_join(rows, codes, [column], match_nulls=True).fillna({name: self.sizes[kind]})
 
     def save(self, path: str) -> None:
         """Write the four ordered lists as one JSON document. A different snapshot is never overwritten."""

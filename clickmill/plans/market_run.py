@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.learning.boosting import Boosting
-from clickmill.operators import cleaning, enrichment, sampling
-from clickmill.plans import daily_model
+from clickmill.operators import cleaning, enrichment, sampling, trailing
+from clickmill.plans import daily_model, handover
 from clickmill.plans.export import MarketExport
 from clickmill.plans.lookups import LookupStore
 from clickmill.plans.market_statistics import MarketStatistics
 from clickmill.plans.steps import run_steps
+from clickmill.sources.dictionaries import write_json_dictionary
 from clickmill.sources.tables import write_table
 
 STAGES = ("clean", "statistics", "enrich", "encode", "train")
@@ -51,6 +52,25 @@ class MarketRun:
         """A stored output: the typed 'clicks', the 'enriched' or 'encoded' ones, or the test day's 'scores'."""
         return self.spark.read.parquet(self._path(name))
 
+    def hand_over(self, catalog: DataFrame, ranks: DataFrame, folder: str) -> None:
+        """Write a finished run's feature files, lookups, statistics and lists of missing apps as text."""
+        statistics, stats = self.statistics, self.statistics.segment_stats.read()
+        clicks = trailing.on_days(self.output("clicks"), self.lookups.load().days)
+        handover.write_feature_files(self.output("enriched"), folder, self.country)
+        handover.write_missing_apps(
+            clicks, handover.write_app_lookup(catalog, folder), handover.write_rank_lookup(ranks, folder), folder
+        )
+        handover.write_device_log(statistics.device_log.read(), statistics.bundle_scores.read(), folder)
+        handover.write_offers(statistics.offers.read(), folder)
+        dictionaries = {
+            "devices": (statistics.devices.read(), ["device_id"]),
+            "con_types": (statistics.con_types.read(), ["idx"]),
+            "segment_stats": (stats, trailing.KEY),
+            "segment_maxima": (trailing.segment_maxima(stats, clicks), ["seg", "stat"]),
+        }
+        for name, (rows, keys) in dictionaries.items():
+            write_json_dictionary(rows, f"{folder}/{name}_json", keys)
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}_{self.country}"
 

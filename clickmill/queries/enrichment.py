@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.days import latest_day
 from clickmill.operators import apps, candidates, cleaning, devices, enrichment, trailing
-from clickmill.plans import lookups
+from clickmill.plans import handover
+from clickmill.plans.lookups import LookupStore
 from clickmill.plans.market_statistics import MarketStatistics
 from clickmill.session import run_together
 from clickmill.sources.storage import materialize, new_folder
@@ -20,8 +21,8 @@ def _app_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, folder, "app_catalog"), read_table(spark, folder, "app_ranks")
 
 
-def _new_store(spark: SparkSession) -> lookups.LookupStore:
-    return lookups.LookupStore(MarketStatistics(spark, new_folder(spark, "lookups")))
+def _new_store(spark: SparkSession) -> LookupStore:
+    return LookupStore(MarketStatistics(spark, new_folder(spark, "lookups")))
 
 
 def stored_lookups(spark: SparkSession, folder: str) -> enrichment.Lookups:
@@ -31,12 +32,12 @@ def stored_lookups(spark: SparkSession, folder: str) -> enrichment.Lookups:
 
 def build_app_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per platform and app with its category number, rating, price and size, as written to JSON."""
-    return lookups.export_app_lookup(read_table(spark, folder, "app_catalog"), new_folder(spark, "lookups"))
+    return handover.write_app_lookup(read_table(spark, folder, "app_catalog"), new_folder(spark, "lookups"))
 
 
 def build_rank_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One rank per country and app, the charts' last row winning, as written to JSON."""
-    return lookups.export_rank_lookup(read_table(spark, folder, "app_ranks"), new_folder(spark, "lookups"))
+    return handover.write_rank_lookup(read_table(spark, folder, "app_ranks"), new_folder(spark, "lookups"))
 
 
 def click_app_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +64,7 @@ def click_device_features(spark: SparkSession, folder: str) -> DataFrame:
 def missing_apps(spark: SparkSession, folder: str) -> DataFrame:
     """The apps that clicks mention but the rank or the app lookup lacks, also written as lists."""
     catalog, ranks = _app_tables(spark, folder)
-    return lookups.export_missing_apps(
+    return handover.write_missing_apps(
         _target_clicks(spark, folder), apps.latest_apps(catalog), apps.rank_lookup(ranks), new_folder(spark, "lookups")
     )
 
@@ -80,7 +81,7 @@ def enrich_market_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The label and all 59 features of each click, also written as daily feature files."""
     clicks = read_table(spark, folder, "market_clicks")
     enriched = materialize(enrichment.enrich(clicks, stored_lookups(spark, folder)))
-    lookups.export_feature_files(enriched, new_folder(spark, "feature-files"), cleaning.COUNTRY)
+    handover.write_feature_files(enriched, new_folder(spark, "feature-files"), cleaning.COUNTRY)
     return enriched
 
 
@@ -94,5 +95,5 @@ def generate_scoring_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The offers to score for each known device on the latest day, also written as candidate lines."""
     clicks = read_table(spark, folder, "market_clicks")
     rows = materialize(candidates.scoring_candidates(clicks, cleaning.COUNTRY, latest_day(clicks)))
-    lookups.export_candidates(rows, new_folder(spark, "candidates"))
+    handover.write_candidates(rows, new_folder(spark, "candidates"))
     return rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmill.days import distinct_days
 from clickmill.operators import devices, dictionaries, trailing
+from clickmill.plans import handover
 from clickmill.plans.market_statistics import TOTALS_SCHEMA, MarketStatistics
 from clickmill.sources.storage import materialize, new_folder
 from clickmill.sources.tables import read_table, small_table
@@ -80,7 +81,7 @@ def device_log_json(spark: SparkSession, folder: str) -> DataFrame:
     log, scores = devices.trailing_log(clicks, days), devices.bundle_scores(clicks, days)
     score_sum = F.aggregate(F.map_values("bundle_scores"), F.lit(0.0), lambda total, score: total + score)
     figures = {"app_cnt": F.size("converted_apps"), "bundle_cnt": F.size("bundle_scores"), "score_sum": score_sum}
-    read_back = _new_statistics(spark).export_device_log(log, scores)
+    read_back = handover.write_device_log(log, scores, new_folder(spark, "statistics"))
     return read_back.withColumns(figures).drop("converted_apps", "bundle_scores")
 
 
@@ -96,4 +97,4 @@ def connection_type_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def app_advertiser_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The clicks of each app by network and advertiser, as written to nested JSON."""
-    return _new_statistics(spark).export_offers(dictionaries.offer_counts(_clicks(spark, folder)))
+    return handover.write_offers(dictionaries.offer_counts(_clicks(spark, folder)), new_folder(spark, "statistics"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.operators.joins import hot_keys
 from clickmill.queries.enrichment import stored_lookups
 from clickmill.sources.storage import new_folder
 from clickmill.sources.tables import read_table
@@ -21,7 +20,7 @@ def stream_callback_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """All tracked clicks with the callbacks that came within 15 days, joined as both logs stream in."""
     logs = {name: read_table(spark, folder, name) for name in ("click_log", "callback_log")}
     clicks = logs["click_log"]
-    job = AttributionStream(spark, new_folder(spark, "attribution-stream"), hot_ids=hot_keys(clicks, ["click_id"]))
+    job = AttributionStream.sized_for(clicks, new_folder(spark, "attribution-stream"))
     replay(job.start, logs, in_day_order(clicks), f"{job.root}/landing")
     job.publish_waiting(clicks)
     return job.result()

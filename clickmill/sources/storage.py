@@ -5,6 +5,7 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import Any
 
@@ -25,13 +26,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without Spark's own marker files; none if the folder is missing."""
+def iter_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, without Spark's own marker files; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """All of ``iter_names``, sorted."""
+    return sorted(iter_names(spark, folder))
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:

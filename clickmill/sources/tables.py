@@ -89,10 +89,10 @@ class StoredTable:
         folders = self._folders(partitions)
         for _ in self.partition_by[1:]:
             folders = [f"{outer}/{name}" for outer in folders for name in storage.list_names(self.spark, outer)]
-        earlier_files = {folder: storage.list_names(self.spark, folder) for folder in folders}
+        earlier_files = {folder: next(storage.iter_names(self.spark, folder), None) for folder in folders}
         self.replace_touched(rows)
-        for folder, names in earlier_files.items():
-            if names and storage.exists(self.spark, f"{folder}/{names[0]}"):
+        for folder, name in earlier_files.items():
+            if name and storage.exists(self.spark, f"{folder}/{name}"):
                 no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
                 no_rows.write.mode("overwrite").parquet(folder)
 

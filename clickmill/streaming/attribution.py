@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+CLICKS_PER_PARTITION = 20_000_000
+
 _SECONDS_PER_DAY = 86400
 
 
@@ -57,17 +59,31 @@ class AttributionStream:
     """A stream-stream outer join whose watermarks follow the arrival day, so bad timestamps drop nothing.
 
     A matched row is written to ``settled`` at once. A click without callbacks follows when its waiting
-    days have passed, and then leaves the state. ``hot_ids``, from ``joins.hot_keys`` on past clicks, are
-    salted like null ids; the first start fixes them, because the state is laid out by them.
+    days have passed, and then leaves the state. The state is split into ``partitions``, by default the
+    session's shuffle partitions, and ``hot_ids`` (from ``joins.hot_keys`` on past clicks) are salted like
+    null ids. The first start fixes both, because the stored state is laid out by them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, rule: AttributionRule = DEFAULT_RULE, hot_ids: Collection[int] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        rule: AttributionRule = DEFAULT_RULE,
+        hot_ids: Collection[int] = (),
+        partitions: int | None = None,
     ):
-        self.spark, self.root, self.rule, self.hot_ids = spark, root, rule, hot_ids
+        self.spark, self.root, self.rule = spark, root, rule
+        self.hot_ids, self.partitions = hot_ids, partitions or joins.shuffle_partitions(spark)
         self.settled = StoredTable(spark, f"{root}/settled", SCHEMA, ("ymd",))
         self.waiting = StoredTable(spark, f"{root}/waiting", SCHEMA, ("ymd",))
 
+    @classmethod
+    def sized_for(cls, clicks: DataFrame, root: str, rule: AttributionRule = DEFAULT_RULE) -> "AttributionStream":
+        """A job whose salts and partitions suit traffic like these past clicks."""
+        spark = clicks.sparkSession
+        partitions = max(spark.sparkContext.defaultParallelism, clicks.count() // CLICKS_PER_PARTITION)
+        return cls(spark, root, rule, joins.hot_keys(clicks, ["click_id"], partitions), partitions)
+
     def start(self, clicks: DataFrame, callbacks: DataFrame, **trigger: object) -> StreamingQuery:
         arrival = _midnight(F.col("ymd"))
         clicks = clicks.where(self.rule.is_tracked()).select(*CLICK_COLUMNS, arrival.alias("click_time"))
@@ -89,14 +105,14 @@ class AttributionStream:
             callbacks.withWatermark("callback_time", "1 hour"), matches, "left"
         )
         writer = joined.select(self.settled.columns).writeStream.format("parquet").partitionBy("ymd")
-        with _settings(self.spark, STATE_SETTINGS):
+        with _settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}):
             return landing.start(writer.option("path", self.settled.path), self.root, trigger)
 
     def _salted(self, clicks: DataFrame, callbacks: DataFrame) -> tuple[DataFrame, DataFrame]:
         path = f"{self.root}/salting.json"
         salting = storage.read_document(self.spark, path)
         if salting is None:
-            salting = {"hot_ids": list(self.hot_ids), "salts": joins.shuffle_partitions(clicks)}
+            salting = {"hot_ids": list(self.hot_ids), "salts": self.partitions}
             storage.write_document(self.spark, path, salting)
         is_hot = F.col("click_id").isNull() | joins.has_key_in(["click_id"], salting["hot_ids"])
         return joins.add_salts(clicks, callbacks, is_hot, salting["salts"], CLICK_COLUMNS)

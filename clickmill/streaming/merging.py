@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmill.sources import storage
 from clickmill.sources.tables import StoredTable
@@ -17,15 +18,11 @@ def merge_batch(
     twice. So the merged partitions are staged beside the table under the batch's number and only then
     copied in. A repeated batch finds them there and repeats just the copy.
     """
-    spark = table.spark
-    staged = StoredTable(spark, f"{table.path}_staged/rows", table.schema)
-    marker = f"{table.path}_staged/batch.json"
-    if storage.read_document(spark, marker) != batch_id:
-        changes = changes.persist()
-        try:
-            touched = [row[0] for row in changes.select(table.partition_by[0]).distinct().collect()]
-            staged.replace(combine(changes.select(table.columns).union(table.read(touched))))
-        finally:
-            changes.unpersist()
-        storage.write_document(spark, marker, batch_id)
-    table.replace_touched(staged.read())
+    spark, staging = table.spark, f"{table.path}_staged"
+    incoming, merged = (StoredTable(spark, f"{staging}/{name}", table.schema) for name in ("incoming", "merged"))
+    if storage.read_document(spark, f"{staging}/batch.json") != batch_id:
+        incoming.replace(changes)
+        touched = incoming.read().agg(F.collect_set(table.partition_by[0])).first()[0]
+        merged.replace(combine(incoming.read().union(table.read(touched))))
+        storage.write_document(spark, f"{staging}/batch.json", batch_id)
+    table.replace_touched(merged.read())

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from clickmill.operators import joins
 from clickmill.session import build_session
 
 
@@ -12,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -34,9 +37,10 @@ def large_data() -> str:
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: nothing is broadcast, and shuffles keep all tasks."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    monkeypatch.setattr(joins, "MAX_DIMENSION_BYTES", -1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -93,8 +93,10 @@ def test_distinct_counts_are_exact_up_to_the_cap(spark):
     assert dict(profiles.capped_distinct_counts(rows.limit(0), ["one"], cap=1000).collect()) == {"one": 0}
 
 
-def test_sketches_are_close_to_exact_counts(spark, data):
-    clicks = read_table(spark, data, "click_log").toPandas()
+def test_sketches_of_many_files_are_close_to_exact_counts(spark, large_data, tmp_path):
+    log, data = read_table(spark, large_data, "click_log"), str(tmp_path)
+    log.repartition(6).write.parquet(f"{data}/click_log.parquet")
+    clicks = log.toArrow().to_pandas()
     profile = profile_queries.approx_distinct_profile(spark, data).collect()
     assert [row.field_name for row in profile] == list(clicks.columns)
     for name, null_cnt, distinct_cnt in profile:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from clickmill.operators import apps, candidates, cleaning, devices, dictionaries, enrichment, trailing
+from clickmill.plans import handover
 from clickmill.plans.lookups import LookupStore
 from clickmill.plans.market_statistics import MarketStatistics
 from clickmill.queries import market_statistics, market_statistics_sql
@@ -68,7 +69,7 @@ def test_awkward_text_survives_the_json_log(spark, tmp_path):
     rows = [{"device_id": name, "media_bundle": other, "app_id": other} for name in names for other in names]
     clicks = market(spark, [*rows, {"device_id": "new", "ymd": day(0)}], ymd=day(-1), install_conversion=1)
     log, scores = devices.trailing_log(clicks, [day(0)]), devices.bundle_scores(clicks, [day(0)])
-    exported = MarketStatistics(spark, str(tmp_path)).export_device_log(log, scores)
+    exported = handover.write_device_log(log, scores, str(tmp_path))
     read_back = {row.device_id: row for row in exported.collect()}
     assert json.loads(read_back.pop("new").log_json) == [7, 0, [], {}]
     assert set(read_back) == set(names)

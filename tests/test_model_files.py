@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.encoders import Range
 from clickmill.operators import encoding, sampling
 from clickmill.operators.enrichment import AppRanges
-from clickmill.plans import lookups, model_files
+from clickmill.plans import handover, model_files
 from clickmill.queries import model_files as file_queries
 from clickmill.queries import model_files_sql
 from clickmill.schemas import FEATURE_FIELDS
@@ -77,7 +77,7 @@ def test_exported_feature_files_encode_like_the_rows_themselves(spark, tmp_path)
     numbers = (((F.col("id") * (at + 3)) % 11 / 3).alias(name) for at, name in enumerate(FEATURE_FIELDS))
     rows = spark.range(40).select(F.date_add(F.lit(day(0)), (F.col("id") % 2).cast("int")).alias("ymd"), *numbers)
     rows = rows.withColumn("h", F.nullif(F.col("h"), F.lit(1.0)))
-    lookups.export_feature_files(rows, str(tmp_path), "sau")
+    handover.write_feature_files(rows, str(tmp_path), "sau")
     from_files = model_files.encode_feature_files(read_folder(spark, tmp_path))
     direct = encoding.encode(rows, encoding.scaling_ranges(rows), "ymd")
     assert_same_rows(from_files.drop("line_id", "data_set"), direct)
