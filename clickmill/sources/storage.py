@@ -5,8 +5,11 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,9 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made in the innermost ``scratch_scope``, if there is one.
+_scope_folders: ContextVar[list | None] = ContextVar("scope_folders", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -112,15 +118,50 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder that is removed when the ``scratch_scope`` ends, or else the application."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    if (made := _scope_folders.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        made.append((file_system, location))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, when the block ends."""
+    token = _scope_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table that outlives any executor.
 
-    This cuts the lineage, and gives the optimiser a measured size and columns that it can prune. The table
-    gets a new folder of its own, which is removed when the application ends.
+    This cuts the lineage, and gives the optimiser a measured size and columns that it can prune.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result, and remove the scratch tables that it needed on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **settings) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return _store(operator(rows, *args, **settings), folder)
+
+    return run
