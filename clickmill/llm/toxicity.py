@@ -1,8 +1,9 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse text features (McCullagh, 1980).
 
 A text has one score, a weighted sum of its features, and the chance that its grade is above the j-th is
-``sigmoid(score - threshold[j])``. Features are the hashed words and word beginnings of the whole text, valued
-``log2(1 + count)``. Weights are never negative, so harmless padding cannot hide an insult.
+``sigmoid(score - threshold[j])``. Features are the hashed words and word beginnings of the whole text, valued by
+the logarithm of their density. Weights are never negative and length dilutes only so far, so harmless padding cannot
+hide a toxic passage.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,10 @@ from clickmill.sources import storage
 # Inflected forms of a word share this many first bytes.
 _STEM_BYTES = 5
 
+# A feature's density is its count per this many words. A text counts as having some more words than it has, so that
+# one word does not decide a short one, but never more than the last number.
+_DENSITY_WORDS, _ADDED_WORDS, _MAX_DILUTING_WORDS = 300, 100, 2000
+
 _LEAST_THRESHOLD_GAP = 1e-3
 
 
@@ -37,7 +42,7 @@ class Training:
 
     max_labelled: int = 40_000
     max_features: int = 4096
-    penalty: float = 0.5
+    penalty: float = 0.1
     steps: int = 600
     learning_rate: float = 0.1
     seed: int = 0
@@ -120,21 +125,22 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every occurrence of a feature."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every occurrence of a feature, and the number of words of each row."""
     words = find_words(texts, LETTERS_AND_DIGITS)
     rows, _ = places_in_runs(np.diff(words.offsets))
     has_ending = words.lengths > _STEM_BYTES
     stems = ~words.hashes(_STEM_BYTES)[has_ending]
-    return np.append(rows, rows[has_ending]), np.append(words.hashes(), stems).view(np.int64)
+    return np.append(rows, rows[has_ending]), np.append(words.hashes(), stems).view(np.int64), np.diff(words.offsets)
 
 
 def _sparse_rows(texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the place in ``index`` and the value of each indexed feature that a text has, by row."""
-    rows, hashes = _features(texts)
+    rows, hashes, word_cnts = _features(texts)
     places = index.get_indexer(hashes)
     cells, counts = value_counts((rows << 32 | places)[places >= 0])
-    return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts)
+    lengths = np.minimum(word_cnts + _ADDED_WORDS, _MAX_DILUTING_WORDS)[cells >> 32]
+    return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts * _DENSITY_WORDS / lengths)
 
 
 def _select_features(sample: DataFrame, sizes: dict[float, int], count: int) -> np.ndarray:
@@ -142,7 +148,7 @@ def _select_features(sample: DataFrame, sizes: dict[float, int], count: int) ->
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in slices(batches, "text"):
-            rows, hashes = _features(batch["text"])
+            rows, hashes, _ = _features(batch["text"])
             order = np.argsort(hashes, kind="stable")
             once = order[run_starts(hashes[order]) | run_starts(rows[order])]
             yield hashes[once], np.ones(len(once), np.int64), batch["grade"].to_numpy()[rows[once]]
