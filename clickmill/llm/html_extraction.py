@@ -35,7 +35,7 @@ class Training:
 
     max_pages: int = 1500
     trees: int = 25
-    depth: int = 7
+    depth: int = 8
     learning_rate: float = 0.4
     seed: int = 0
 

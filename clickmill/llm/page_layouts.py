@@ -38,13 +38,14 @@ class _Page:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._semantic, self._named = self._random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)])
-        self._busy = self._random.choice([0.2, 0.6, 1])
-        self._paragraph_words = self._random.choice([4, 12, 40, 40, 90, 250])
+        self._busy = self._random.choice([0.1, 0.3, 0.6, 1])
+        self._paragraph_words = self._random.choices([2, 5, 15, 40, 40, 90, 90, 400], k=self._random.randint(1, 3))
         self._paragraph_tag = "div" if self._chance(0.1) else "p"
         self.main_blocks = []
 
     def markup(self) -> str:
-        top = self._some((0.5, self._notice), (0.8, self._header), (3, self._menu), (1, self._advert))
+        top = self._some((0.5, self._notice), (0.8, self._header), (8, self._menu))
+        top += self._advert() * self._chance(0.5)
         middle = self._article() + self._some((0.4, self._teasers), (0.3, self._advert), (0.7, self._comments))
         if self._chance(0.3):
             middle = self._frame("body", "main" if self._chance(self._semantic) else "div")(middle)
@@ -56,7 +57,7 @@ class _Page:
             middle = f'<div class="with-sidebar">{middle}</div>'
         elif self._chance(0.3):
             middle = self._frame("plain")(middle)
-        body = top + middle + self._some((0.3, self._form), (4, self._footer), (0.3, self._notice))
+        body = top + middle + self._some((0.3, self._form), (9, self._footer), (0.3, self._notice))
         if self._chance(0.3):
             body = self._frame("plain", "form" if self._chance(0.1) else "div")(body)
         return f"<html><head><title>{self._words(2, 8)}</title></head><body>{body}</body></html>"
@@ -159,7 +160,7 @@ class _Page:
         return f"<{tag}>{'<b>' * self._chance(0.2)}{' '.join(words)}{'<br>' * self._chance(0.2)}</{tag}>"
 
     def _paragraph(self) -> str:
-        return self._main(self._paragraph_tag, self._prose(1, self._paragraph_words))
+        return self._main(self._paragraph_tag, self._prose(1, self._random.choice(self._paragraph_words)))
 
     def _passage(self) -> str:
         def row() -> str:
@@ -187,7 +188,7 @@ class _Page:
             heading = (lambda: self._main("h2", self._words(1, 8))) if self._chance(0.6) else str
             text = self._times(2, 4, lambda: section(heading() + self._times(1, 4, self._passage)))
         else:
-            text = self._times(1, self._random.choice([1, 4, 8, 16]), self._passage)
+            text = self._times(1, self._random.choice([1, 2, 4, 4, 8, 8, 16, 40]), self._passage)
         if self._chance(0.3):
             text = self._frame("body")(text)
         text += self._some((0.3, self._byline), (0.15 * self._named, self._footer), (0.2, self._comments))
