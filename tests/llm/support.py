@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.sources.tables import small_table
 
 # Names that the operators use for their own working columns and results.
-CLASHING = "row key bucket batch lines words length start item dropped kept n_lines n_words severity component_id".split()
+CLASHING = "row key bucket batch lines words length item dropped kept n_lines n_words severity component_id".split()
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -40,14 +40,15 @@ PAGES = {
         {STORY.format(inside='<aside>Read our guide to the best beaches, updated for this year.</aside>')}</article>
         <section id="comments"><h2>Comments</h2>{f'<article><b>Kim</b><p>{OPINION}</p></article>' * 6}</section></main>
         <form><label>Your address</label><input><button>Send</button></form><footer><p>{LEGAL}</p></footer>""",
-    "named": f"""<div class="cookieBanner"><p>{NOTICE}</p></div><div id="top-menu">{LINKS}</div><div class="has-sidebar">
+    "named": f"""<div class="cookieBanner"><p>{NOTICE}</p></div><div id="top-menu">{LINKS}</div>
+        <div class="has-sidebar">
         <div class="post-body">{STORY.format(inside='<div class="ad-slot">Cheap flights, book today.</div>')}</div>
         <div class="sidebar"><p>{OPINION}</p>{LINKS}</div></div>
         <div class="comment-list">{f'<div class="comment-content"><p>{OPINION}</p></div>' * 3}</div>
         <div id="footer">{LEGAL}</div>""",
     "nameless": f"""<div class="a1">{LINKS}</div><div class="b2"><div class="c3">{STORY.format(inside='')}</div>
-        <div class="d4">{f'<div class="e5"><a href="/u">Kim</a><p>{OPINION}</p><a href="#">Reply</a></div>' * 4}</div></div>
-        <div class="f6"><h3>Most read</h3>{LINKS}</div><div class="g7">{LEGAL}</div>""",
+        <div class="d4">{f'<div class="e5"><a href="/u">Kim</a><p>{OPINION}</p><a href="#">Reply</a></div>' * 4}</div>
+        </div><div class="f6"><h3>Most read</h3>{LINKS}</div><div class="g7">{LEGAL}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY.format(inside='')}<td>{LINKS}</table><center>{LEGAL}</center>",
 }
 
@@ -81,7 +82,7 @@ def test_decoding_finds_the_best_choice_without_contradictions():
         allowed = (
             choice
             for choice in product([False, True], repeat=8)
-            if all(choice[node] == any(choice[child] for child in below) for node, below in enumerate(children) if below)
+            if all(own == any(choice[child] for child in below) for own, below in zip(choice, children) if below)
         )
         best = max(allowed, key=lambda choice: np.dot(choice, log_odds))
         assert tuple(decode(parents, [not below for below in children], log_odds)) == best
@@ -102,7 +103,7 @@ def test_held_out_layouts(extractor):
 def test_odd_pages(spark, extractor):
     paragraphs = [f"{FIRST} Part {number}." for number in range(20_000)]
     long_page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(paragraphs)}</article>"
-    rows = [(None, None, "old"), (1, "", "old"), (1, "", "old"), (2, f"<nav>{LINKS}</nav>", "old"), (3, long_page, "old")]
+    rows = [(None, None, "old"), *[(1, "", "old")] * 2, (2, f"<nav>{LINKS}</nav>", "old"), (3, long_page, "old")]
     pages = with_clashes(small_table(spark, rows, "page_id bigint, html string, text string"))
     expected = [(None, ""), (1, ""), (1, ""), (2, ""), (3, "\n".join([TITLE, *paragraphs]))]
     assert rows_of(extract_main_text(pages, extractor), "page_id", "text") == expected
@@ -115,4 +116,5 @@ def test_stored_pages_give_the_blocks_of_their_article_element(spark, large_data
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = rows_of(read_corpus_table(spark, large_data, "pages"), "page_id", "html")
-    assert rows_of(queries.page_texts(spark, large_data), "page_id", "text") == [(n, article(page)) for n, page in pages]
+    expected = [(page_id, article(page)) for page_id, page in pages]
+    assert rows_of(queries.page_texts(spark, large_data), "page_id", "text") == expected

@@ -40,7 +40,8 @@ def test_odd_rows_and_a_toxic_passage_at_the_end_of_a_long_text(spark, model, tm
     long_text, passage = words("other", 300_000), f" {words('w', 30)} snorfle" * 15
     docs = documents(spark, [(None, None), (1, ""), (1, ""), (2, long_text), (3, long_text + passage), (4, "grumpus")])
     kept = drop_toxic(docs, SeverityModel.load(spark, str(tmp_path / "model.json")))
-    assert kept.columns == docs.columns and rows_of(kept, "doc_id", "severity") == [(n, "other") for n in (None, 1, 1, 2)]
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "severity") == [(n, "other") for n in (None, 1, 1, 2)]
     assert rows_of(drop_toxic(documents(spark, []), model)) == []
 
 
