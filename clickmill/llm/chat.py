@@ -77,7 +77,8 @@ def format_conversations(turns: DataFrame, template: Template = Template(), max_
     long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
 
     short = dimension_join(turns, long_ids, ["conv_id"], "left_anti", match_nulls=True)
-    whole = _format_parts(short.withColumn("part", F.lit(0).cast("bigint")), template).withColumn("is_whole", F.lit(True))
+    whole = _format_parts(short.withColumn("part", F.lit(0).cast("bigint")), template)
+    whole = whole.withColumn("is_whole", F.lit(True))
     if long_ids.isEmpty():
         return whole
     long = dimension_join(turns, long_ids, ["conv_id"], "left_semi", match_nulls=True).withColumn("one", F.lit(1))

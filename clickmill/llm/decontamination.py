@@ -70,7 +70,7 @@ def _with_words(rows: DataFrame) -> DataFrame:
 
 
 def _run(array: str, start: Column, count: Column, at_most: int) -> list[Column]:
-    """``count`` elements from ``start``, then nulls. In a lambda, ``slice`` would go through the whole array."""
+    """``count`` elements from ``start``, and nulls up to ``at_most``. Hashing and ``least`` pass over nulls."""
     return [F.get(array, start), *(F.when(count > step, F.get(array, start + step)) for step in range(1, at_most))]
 
 
@@ -131,7 +131,8 @@ def _find_leaks(rows: DataFrame, items: DataFrame, settings: Winnowing) -> DataF
     lengths = sorted(length for (length,) in wanted.select("length").distinct().collect())
 
     hits = dimension_join(_fingerprints(rows, lengths, settings), wanted, ["length", "fingerprint"], "inner")
-    extended = hits.withColumn("start", F.explode(F.sequence("start", F.col("start") + _grams_per_window(settings) - 1)))
+    last_start = F.col("start") + _grams_per_window(settings) - 1
+    extended = hits.withColumn("start", F.explode(F.sequence("start", last_start)))
     suspects = extended.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "length")).alias("spots"))
     suspects = _with_words(dimension_join(rows, materialize(suspects), DOCUMENT_KEY, "inner"))
 

@@ -164,6 +164,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(html: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"html": html})], "html")
-        return pa.array([text for part in parts for text in extractor.main_texts(part["html"].to_pylist())], pa.string())
+        texts = [text for part in parts for text in extractor.main_texts(part["html"].to_pylist())]
+        return pa.array(texts, pa.string())
 
     return pages.withColumn("text", main_text(text_or_empty("html")))

@@ -57,7 +57,8 @@ class LineRuns:
 
         self.levels, self._version = levels if levels[-1] else levels[:-1], self._version + 1
         manifest = {"buckets": self._buckets, "levels": self.levels}
-        storage.write_document(self._spark, f"{self._folder}/manifests/{self._version:09}.json", manifest, replace=False)
+        path = f"{self._folder}/manifests/{self._version:09}.json"
+        storage.write_document(self._spark, path, manifest, replace=False)
 
     def repeats(self, lines: DataFrame) -> DataFrame:
         """Those of the added lines that another document owns. The join is by document too, so it has no hot key."""

@@ -87,8 +87,8 @@ def sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
         hasher = CirculantMinHash(bands * rows, similarity.universe_bits, similarity.seed)
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
-            weighted = (np.stack([hasher.signature(shingles) for shingles in sets]) + 1) * _odd_multipliers(bands * rows)
-            buckets = weighted.reshape(-1, rows).sum(axis=1).view(np.int64)
+            coordinates = np.stack([hasher.signature(shingles) for shingles in sets]) + 1
+            buckets = (coordinates * _odd_multipliers(bands * rows)).reshape(-1, rows).sum(axis=1).view(np.int64)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

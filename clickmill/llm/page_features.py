@@ -113,7 +113,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
     ]
 
     # Two landmarks: the likeliest headline, and the element whose own paragraphs hold the most prose.
-    headline = forest.best(is_leaf * (nodes.kind >= HEADING) * (1 + 4 * is_title + 2 * (link_share < 0.5) + (fences == 0)))
+    merit = 1 + 4 * is_title + 2 * (link_share < 0.5) + (fences == 0)
+    headline = forest.best(merit * (is_leaf & (nodes.kind >= HEADING)))
     body = forest.best(np.bincount(family, own_prose * np.where(nodes.kind == CONTAINER, 0.5, 1), len(parent)))
     link_leaves, leaves_before = forest.before(is_leaf & (link_share > 0.5)), forest.before(is_leaf)
     landmarks = [is_title[headline]]

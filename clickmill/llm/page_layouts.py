@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.llm.page_trees import CONTENT_WORDS, FURNITURE_WORDS
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "article": "article"}
-_NAMES = {**FURNITURE_WORDS, "article": CONTENT_WORDS, "body": CONTENT_WORDS, "plain": "box col container inner row wrap"}
+_PLAIN_WORDS = "box col container inner row wrap"
+_NAMES = {**FURNITURE_WORDS, "article": CONTENT_WORDS, "body": CONTENT_WORDS, "plain": _PLAIN_WORDS}
+
+# The habits of sites: how often a part gets its semantic element, and how often a telling name.
+_HABITS = [(1, 1), (1, 1), (1, 0.5), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)]
 
 
 def layout_examples(spark: SparkSession, count: int, first_seed: int = 0) -> DataFrame:
@@ -37,7 +41,7 @@ def make_page(seed: int) -> tuple[str, str]:
 class _Page:
     def __init__(self, seed: int):
         self._random = Random(seed)
-        self._semantic, self._named = self._random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)])
+        self._semantic, self._named = self._random.choice(_HABITS)
         self._busy = self._random.choice([0.1, 0.3, 0.6, 1])
         self._paragraph_words = self._random.choices([2, 5, 15, 40, 40, 90, 90, 400], k=self._random.randint(1, 3))
         self._paragraph_tag = "div" if self._chance(0.1) else "p"
@@ -77,7 +81,8 @@ class _Page:
 
     def _prose(self, least: int, most: int) -> str:
         stops = self._random.choice([0, 0.08, 0.15, 0.3])
-        return " ".join(word + "." * self._chance(stops) for word in self._words(least, most).split()) + "." * (stops > 0)
+        words = self._words(least, most).split()
+        return " ".join(word + "." * self._chance(stops) for word in words) + "." * (stops > 0)
 
     def _link(self, most_words: int = 2) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a> '
@@ -115,7 +120,8 @@ class _Page:
         return self._frame("header")(name + self._some((0.4, lambda: self._text_block(3, 12)), (0.6, self._menu)))
 
     def _footer(self) -> str:
-        return self._frame("footer")(self._some((0.6, self._links)) + self._times(1, 2, lambda: self._text_block(3, 40)))
+        frame = self._frame("footer")
+        return frame(self._some((0.6, self._links)) + self._times(1, 2, lambda: self._text_block(3, 40)))
 
     def _notice(self) -> str:
         return self._frame("notice")(self._text_block(6, 50) + "<button>ok</button>" * self._chance(0.6))
@@ -147,7 +153,8 @@ class _Page:
 
         def comment() -> str:
             text = self._times(1, 2, lambda: f"<p>{self._prose(3, most_words)}</p>")
-            return frame(author.format(self._words(1, 4)) + (inner(text) if is_nested else text) + self._link() * has_reply)
+            signed = author.format(self._words(1, 4)) + (inner(text) if is_nested else text)
+            return frame(signed + self._link() * has_reply)
 
         return self._frame("comments")(self._subtitle() + self._times(1, 7, comment) + self._some((0.4, self._form)))
 

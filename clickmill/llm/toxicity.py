@@ -90,7 +90,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, settings: Training = Traini
     levels = np.searchsorted(list(sizes), examples["grade"].to_numpy())
     matrix = rows, places.flatten().to_numpy(), values.flatten().to_numpy()
     weights, thresholds = _maximize_likelihood(*matrix, levels, len(features), settings)
-    return SeverityModel(list(sizes), thresholds.tolist(), features[weights > 0].tolist(), weights[weights > 0].tolist())
+    used = weights > 0
+    return SeverityModel(list(sizes), thresholds.tolist(), features[used].tolist(), weights[used].tolist())
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
@@ -154,7 +155,8 @@ def _select_features(sample: DataFrame, sizes: dict[float, int], count: int) ->
             yield hashes[once], np.ones(len(once), np.int64), batch["grade"].to_numpy()[rows[once]]
 
     partial = sample.mapInArrow(
-        lambda batches: tally(held(batches), ["feature", "docs", "grades"]), "feature bigint, docs bigint, grades double"
+        lambda batches: tally(held(batches), ["feature", "docs", "grades"]),
+        "feature bigint, docs bigint, grades double",
     )
     total = sum(sizes.values())
     mean = sum(grade * size for grade, size in sizes.items()) / total
