@@ -32,7 +32,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the shortened text.
     """
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", other_columns))
     was_cut = F.col("n_dropped") > 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
