@@ -5,11 +5,12 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import wraps
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,22 +52,33 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same wherever it is resolved."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
 
 
-def write_document(spark: SparkSession, path: str, content: Any, *, replace: bool = True) -> None:
-    """Write settings, progress or a few figures as one JSON file."""
-    encoded = json.dumps(content, ensure_ascii=False, indent=1, default=str).encode()
+def write_pieces(spark: SparkSession, path: str, pieces: Iterable[str], *, replace: bool = True) -> None:
+    """Write one text file, holding only a few thousand of its pieces at a time."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, replace)
     try:
-        stream.write(encoded)
+        for batch in batched(pieces, 10_000):
+            stream.write("".join(batch).encode())
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, content: Any, *, replace: bool = True) -> None:
+    """Write settings, progress or a few figures as one JSON file."""
+    write_pieces(spark, path, [json.dumps(content, ensure_ascii=False, indent=1, default=str)], replace=replace)
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file; None if it is missing, or was left empty by a stop while writing."""
     file_system, location = _locate(spark, path)
@@ -80,6 +92,17 @@ def read_document(spark: SparkSession, path: str) -> Any:
     return json.loads(encoded) if encoded else None
 
 
+def latest_document(spark: SparkSession, folder: str) -> tuple[str, Any] | None:
+    """The name without '.json' and the content of the last complete document in a folder, going by name.
+
+    Progress that is noted in a new document each time survives a stop in the middle of writing one.
+    """
+    for name in reversed(list_names(spark, folder)):
+        if (content := read_document(spark, f"{folder}/{name}")) is not None:
+            return name.removesuffix(".json"), content
+    return None
+
+
 def require_document(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file that an earlier job must have written."""
     content = read_document(spark, path)

@@ -12,20 +12,33 @@ from pyspark.sql.types import StructType
 from clickmill import schemas
 from clickmill.sources import storage
 
+# Marks a source of input tables as a namespace of the session's catalog, as in 'catalog:ads'.
+CATALOG_PREFIX = "catalog:"
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table ``<folder>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+
+def table_locations(source: str, *names: str) -> dict[str, str]:
+    """The path of each input table in a folder, or its full name in a catalog namespace."""
+    if source.startswith(CATALOG_PREFIX):
+        return {name: f"{source.removeprefix(CATALOG_PREFIX)}.{name}" for name in names}
+    return {name: f"{source}/{name}.parquet" for name in names}
+
+
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """An input table with its declared schema: ``<source>/<name>.parquet``, or a table of 'catalog:<namespace>'."""
+    location = table_locations(source, name)[name]
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(location).to(as_struct(schemas.TABLES[name]))
+    return spark.read.schema(schemas.TABLES[name]).parquet(location)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame whose size the optimiser knows, and that needs no Python workers."""
-    struct = _as_struct(schema)
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _as_struct(schema: str | StructType) -> StructType:
+def as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
@@ -54,12 +67,15 @@ class StoredTable:
 
     @property
     def columns(self) -> list[str]:
-        return _as_struct(self.schema).names
+        return as_struct(self.schema).names
+
+    def partitions(self) -> list[str]:
+        """The stored partitions as text, in its order."""
+        return [folder.partition("=")[2] for folder in storage.list_names(self.spark, self.path)]
 
     def days(self) -> list[date]:
         """The stored days of a table that is partitioned by day, oldest first."""
-        folders = storage.list_names(self.spark, self.path)
-        return [date.fromisoformat(folder.partition("=")[2]) for folder in folders]
+        return list(map(date.fromisoformat, self.partitions()))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The whole table, or some partitions. The others are neither listed nor counted in its size."""
@@ -96,16 +112,22 @@ class StoredTable:
                 no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
                 no_rows.write.mode("overwrite").parquet(folder)
 
+    def empty_partitions(self, partitions: Iterable) -> None:
+        """Leave these partitions without rows."""
+        if partitions := list(partitions):
+            self.replace_partitions(small_table(self.spark, [], self.schema), partitions)
+
     def _folders(self, partitions: Iterable) -> list[str]:
         wanted = {f"{self.partition_by[0]}={value}" for value in partitions}
         return [f"{self.path}/{name}" for name in storage.list_names(self.spark, self.path) if name in wanted]
 
-    def _writer(self, rows: DataFrame):
-        struct = _as_struct(self.schema)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        struct = as_struct(self.schema)
         rows = rows.select(struct.names).to(struct)
         if self.order_by:
-            rows = rows.orderBy(*self.partition_by, *self.order_by)
-        elif self.gather:
-            # Unlike a repartition, this splits a folder that holds much of the data over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+            return rows.orderBy(*self.partition_by, *self.order_by)
+        # Unlike a repartition, this splits a folder that holds much of the data over many tasks.
+        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
+
+    def _writer(self, rows: DataFrame):
+        return self._laid_out(rows).write.partitionBy(*self.partition_by)

@@ -3,9 +3,17 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickmill.operators import joins
 from clickmill.session import build_session
+from tests.support import physical_plan
+
+
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +35,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """Enough rows of each label for held-out accuracy to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture
@@ -46,3 +54,16 @@ def as_if_large(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that the test writes, scratch tables included."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(physical_plan(rows))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
