@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.encoders import Range
 from clickmill.functions.labels import click_label
 from clickmill.operators import devices
-from clickmill.operators.joins import dimension_join, lookup_join
+from clickmill.operators.joins import dimension_join, lookup_join, lookup_joins
 from clickmill.operators.trailing import on_days
 from clickmill.schemas import FEATURE_FIELDS, STATISTICS
 
@@ -55,12 +55,15 @@ class AppRanges(NamedTuple):
 
 @dataclass(frozen=True)
 class AppFacts:
-    """The app and rank lookups, and the defaults for apps that they lack."""
+    """The app and rank lookups, and the defaults for apps that they lack.
+
+    Without ``ranges``, an unknown app's rating and size stay null until ``with_midpoints`` fills them in.
+    """
 
     apps: DataFrame
     ranks: DataFrame
     category_cnt: int
-    ranges: AppRanges
+    ranges: AppRanges | None
 
 
 @dataclass(frozen=True)
@@ -100,16 +103,14 @@ def with_app_attributes(rows: DataFrame, facts: AppFacts) -> DataFrame:
             "app_platform", column, f"{role}_rate", f"{role}_price", f"{role}_bundle", f"{role}_size"
         )
         rows = dimension_join(rows, ranks, ["country", column])
-        rows = dimension_join(rows, apps, ["app_platform", column]).fillna(
-            {
-                f"{role}_rank": MISSING_RANK,
-                f"{role}_rate": facts.ranges.rate.mid,
-                f"{role}_price": 0.0,
-                f"{role}_bundle": facts.category_cnt,
-                f"{role}_size": facts.ranges.size.mid,
-            }
-        )
-    return rows
+        rows = dimension_join(rows, apps, ["app_platform", column])
+        rows = rows.fillna({f"{role}_rank": MISSING_RANK, f"{role}_price": 0.0, f"{role}_bundle": facts.category_cnt})
+    return rows if facts.ranges is None else with_midpoints(rows, facts.ranges)
+
+
+def with_midpoints(rows: DataFrame, ranges: AppRanges) -> DataFrame:
+    """Give unknown apps the middle rating and size."""
+    return rows.fillna({f"{role}_{name}": span.mid for role in APP_ROLES for name, span in ranges._asdict().items()})
 
 
 def device_profiles(log: DataFrame, apps: DataFrame) -> DataFrame:
@@ -133,40 +134,31 @@ def with_app_category(rows: DataFrame, apps: DataFrame) -> DataFrame:
 
 def with_device_features(rows: DataFrame, profiles: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Add the device's recent activity, and whether it converted the row's app or one of its category."""
+    return _with_device_flags(lookup_join(rows, profiles, devices.KEY, census=census))
+
+
+def _with_device_flags(rows: DataFrame) -> DataFrame:
     same_app = F.array_contains("converted_apps", F.col("app_id"))
     same_category = F.array_contains("converted_categories", F.array("app_platform", "app_bundle"))
     return (
-        lookup_join(rows, profiles, devices.KEY, census=census)
-        .withColumns({"did_conv_app": same_app.cast("int"), "did_conv_bundle": same_category.cast("int")})
+        rows.withColumns({"did_conv_app": same_app.cast("int"), "did_conv_bundle": same_category.cast("int")})
         .fillna({"did_last": devices.NEVER_SEEN_DAYS, "did_cnt": 0, "did_conv_app": 0, "did_conv_bundle": 0})
         .drop("converted_apps", "converted_categories")
     )
 
 
-def with_segment_stats(
-    rows: DataFrame, stats: Mapping[str, DataFrame], census: DataFrame | None = None
-) -> DataFrame:
-    """Add the six trailing statistics of each segment; zeros for a value without history.
-
-    Each segment has a lookup of its own, so that the small ones are broadcast even if another is large.
-    """
-    census, added = rows if census is None else census, []
-    for segment, table in stats.items():
-        names = [f"{segment}_{statistic}" for statistic in STATISTICS]
-        lookup = table.select("seg_value", "ymd", *STATISTICS).toDF(segment, "ymd", *names)
-        rows = lookup_join(rows, lookup, [segment, "ymd"], census=census)
-        added += names
-    return rows.fillna(0, added)
-
-
 def enrich(clicks: DataFrame, lookups: Lookups, labelled: bool = True) -> DataFrame:
     """``line_no``, ``ymd`` and the 60 feature fields of the rows dated on the lookups' days.
 
-    Rows that are not ``labelled`` have no conversion flags, and get the label 0.
+    Rows that are not ``labelled`` have no conversion flags, and get the label 0. A segment value without history
+    gets zeros. Each segment has a lookup of its own, so that the small ones are broadcast even if another is large.
     """
-    base = on_days(clicks, lookups.days)
-    rows = with_app_attributes(base, lookups.app_facts)
-    rows = with_device_features(rows, lookups.device_profiles, census=base)
-    rows = with_segment_stats(rows, lookups.segment_stats, census=base)
+    joined, statistics = [(lookups.device_profiles, devices.KEY)], []
+    for segment, table in lookups.segment_stats.items():
+        names = [f"{segment}_{statistic}" for statistic in STATISTICS]
+        joined.append((table.select("seg_value", "ymd", *STATISTICS).toDF(segment, "ymd", *names), [segment, "ymd"]))
+        statistics += names
+    rows = lookup_joins(on_days(clicks, lookups.days), joined).fillna(0, statistics)
+    rows = _with_device_flags(with_app_attributes(rows, lookups.app_facts))
     own = {"convert": click_label() if labelled else F.lit(0), "app_plat": F.col("app_platform")}
     return rows.withColumns(own).select("line_no", "ymd", *FEATURE_FIELDS)

@@ -9,6 +9,7 @@ sides of a salted join do come from a shuffle, so adaptive execution can split t
 import operator
 from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +43,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> list[int]:
-    """Hashes of the keys that would fill half of one of the ``tasks`` alone, going by a sample of the rows.
+def take_census(rows: DataFrame, key_sets: Sequence[Sequence[str]], tasks: int | None = None) -> list[list[int]]:
+    """For each set of key columns, the hashes of the keys that would fill half of one of the ``tasks`` alone.
 
-    They only decide what is salted, so a key that is misjudged changes no result.
+    One sample of the rows serves all sets. The hashes only decide what is salted, so a key that is misjudged
+    changes no result.
     """
     share = max(0.5 / (tasks or shuffle_partitions(rows.sparkSession)), 1 / MAX_HOT_KEYS)
     total = max(rows.count(), 1)
     sampled = min(total, _CENSUS_SAMPLE_ROWS)
-    counts = rows.select(*keys).sample(sampled / total, seed=0).groupBy(F.xxhash64(*keys)).count()
-    return sorted(key_hash for key_hash, _ in counts.where(F.col("count") >= share * sampled).collect())
+    sample = rows.select(*dict.fromkeys(key for keys in key_sets for key in keys)).sample(sampled / total, seed=0)
+    hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))))
+    hot = hashes.groupBy(hashes.columns).count().where(F.col("count") >= share * sampled).collect()
+    return [sorted(key_hash for place, key_hash, _ in hot if place == number) for number in range(len(key_sets))]
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> list[int]:
+    """``take_census`` for one set of key columns."""
+    return take_census(rows, [keys], tasks)[0]
 
 
 def has_key_in(keys: Sequence[str], hashes: Collection[int]) -> Column:
@@ -85,19 +94,39 @@ def lookup_join(
     condition. In a chain of joins, pass the unjoined facts as ``census``: hot keys are then counted there,
     without running the earlier joins.
     """
+    census = facts if census is None else census
+    hot = [] if is_broadcastable(lookup) else hot_keys(census, keys)
+    return _join(*_salted(facts, lookup, keys, hot, census), how, where, match_nulls)
+
+
+def lookup_joins(facts: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """A left ``lookup_join`` with each ``(lookup, keys)``, after a single census of the facts.
+
+    The lookups that need a shuffle come first, while the rows are still narrow.
+    """
+    small, large = [], []
+    for lookup, keys in lookups:
+        (small if is_broadcastable(lookup) else large).append((lookup, keys))
+    hot_sets = take_census(facts, [keys for _, keys in large]) if large else []
+    rows = facts
+    for (lookup, keys), hot in zip_longest(large + small, hot_sets):
+        rows = _join(*_salted(rows, lookup, keys, hot, facts), "left", None, False)
+    return rows
+
+
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Collection[int] | None, census: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys of a join in which the ``hot`` keys are spread."""
     keys = list(keys)
     if facts.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"the keys {keys} must have the same types on both sides, so that they hash alike")
-    if not is_broadcastable(lookup):
-        census = facts if census is None else census
-        hot = hot_keys(census, keys)
-        if hot:
-            plain = {field.name for field in census.schema if isinstance(field.dataType, AtomicType)}
-            identity = [name for name in facts.columns if name in plain]
-            salts = shuffle_partitions(facts.sparkSession)
-            facts, lookup = add_salts(facts, lookup, has_key_in(keys, hot), salts, identity)
-            keys.append(SALT)
-    return _join(facts, lookup, keys, how, where, match_nulls)
+    if not hot:
+        return facts, lookup, keys
+    plain = {field.name for field in census.schema if isinstance(field.dataType, AtomicType)}
+    identity = [name for name in facts.columns if name in plain]
+    salts = shuffle_partitions(facts.sparkSession)
+    return *add_salts(facts, lookup, has_key_in(keys, hot), salts, identity), [*keys, SALT]
 
 
 def dimension_join(

@@ -51,13 +51,19 @@ class LookupStore:
         return enrichment.AppFacts(self.apps.read(), self.ranks.read(), category_cnt, ranges)
 
     def build(
-        self, clicks: DataFrame, catalog: DataFrame, ranks: DataFrame, *, with_statistics: bool = True
+        self,
+        clicks: DataFrame,
+        catalog: DataFrame,
+        ranks: DataFrame,
+        *,
+        days: Sequence[date] | None = None,
+        with_statistics: bool = True,
     ) -> enrichment.Lookups:
-        """Store and return the lookups for the two latest days of the clicks.
+        """Store and return the lookups for ``days``, by default the two latest of the clicks.
 
         Turn ``with_statistics`` off if the statistics stage has already run on the same clicks.
         """
-        days = trailing.target_days(clicks)
+        days = trailing.target_days(clicks) if days is None else days
         writes = [partial(self.write_app_facts, trailing.on_days(clicks, days), catalog, ranks)]
         if with_statistics:
             writes.append(partial(self.statistics.write_segment_stats, clicks, days))
