@@ -14,6 +14,21 @@ from clickmill.schemas import CANDIDATE_FIELDS
 PLACEHOLDER_DEVICES = ("", "null", "00000000-0000-0000-0000-000000000000")
 
 
+def _history(clicks: DataFrame, country: str, test_day: date) -> DataFrame:
+    return clicks.where((F.col("country") == country.lower()) & (F.col("ymd") < test_day))
+
+
+def unused_clicks(clicks: DataFrame, country: str, test_day: date) -> dict[str, int]:
+    """How many clicks ``scoring_candidates`` reads, and how many of them give none for want of a device or an app."""
+    placeholder = F.col("device_id").isin(*PLACEHOLDER_DEVICES)
+    counts = _history(clicks, country, test_day).agg(
+        F.count("*").alias("clicks_read"),
+        F.count_if(placeholder).alias("placeholder_device"),
+        F.count_if(~placeholder & (F.col("app_id") == "")).alias("no_app"),
+    )
+    return counts.first().asDict()
+
+
 def scoring_candidates(clicks: DataFrame, country: str, test_day: date) -> DataFrame:
     """Rows with the 13 candidate fields, made from the country's clicks before ``test_day``.
 
@@ -22,11 +37,7 @@ def scoring_candidates(clicks: DataFrame, country: str, test_day: date) -> DataF
     hour are those of its last click on the offer. The rows thus grow with the clicks, and not with devices
     times offers.
     """
-    history = clicks.where(
-        (F.col("country") == country.lower())
-        & (F.col("ymd") < test_day)
-        & ~F.col("device_id").isin(*PLACEHOLDER_DEVICES)
-    )
+    history = _history(clicks, country, test_day).where(~F.col("device_id").isin(*PLACEHOLDER_DEVICES))
     devices = history.groupBy("country", "device_id").agg(
         F.min_by(F.struct(*DEVICE_ATTRIBUTES), "line_no").alias("first"),
         F.collect_set("con_type").alias("con_types"),

@@ -1,16 +1,21 @@
 """Text, CSV and JSON copies of a market's tables, for people and programs that do not read Parquet."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.text import day_text
-from clickmill.operators import apps, cleaning, devices, enrichment
+from clickmill.operators import apps, candidates, cleaning, devices, enrichment
 from clickmill.operators.dictionaries import OFFER
 from clickmill.operators.training_files import FEATURE_SUFFIX
 from clickmill.schemas import CANDIDATE_FIELDS, FEATURE_FIELDS
 from clickmill.sources import sinks, storage
 from clickmill.sources.dictionaries import write_json_dictionary
 
+log = logging.getLogger(__name__)
+
 
 def write_app_lookup(catalog: DataFrame, folder: str) -> DataFrame:
     """Write the app lookup, by platform and app, and the category numbers as JSON; return the lookup."""
@@ -32,9 +37,10 @@ def write_missing_apps(clicks: DataFrame, known_apps: DataFrame, known_ranks: Da
 
 
 def write_feature_files(enriched: DataFrame, folder: str, country: str) -> None:
-    """Write enriched rows as daily feature files: CSV with a header, named by country and day."""
+    """Write enriched rows as daily feature files: CSV with a header, named by country and day. Others stay."""
     name = F.concat(F.lit(f"{country}_"), day_text(F.col("ymd")), F.lit(FEATURE_SUFFIX))
-    sinks.write_csv(enriched.select(name.alias("file"), *FEATURE_FIELDS), f"{folder}/features", ["file"], header=True)
+    files = enriched.select(name.alias("file"), *FEATURE_FIELDS)
+    sinks.write_csv(files, f"{folder}/features", ["file"], header=True, keep_others=True)
 
 
 def write_candidates(rows: DataFrame, folder: str) -> None:
@@ -42,13 +48,23 @@ def write_candidates(rows: DataFrame, folder: str) -> None:
     sinks.write_text(cleaning.comma_separated(rows, CANDIDATE_FIELDS), f"{folder}/candidates.csv")
 
 
+def make_candidates(clicks: DataFrame, country: str, test_day: date, folder: str) -> DataFrame:
+    """Write and return the scoring candidates of a day, and report the clicks that gave none."""
+    rows = storage.materialize(candidates.scoring_candidates(clicks, country, test_day))
+    write_candidates(rows, folder)
+    figures = {**candidates.unused_clicks(clicks, country, test_day), "candidates": rows.count()}
+    log.info("candidates: %s", figures)
+    storage.write_document(clicks.sparkSession, f"{folder}/_report.json", figures)
+    return rows
+
+
 def write_offers(counts: DataFrame, folder: str) -> DataFrame:
-    """Write offer counts as JSON, nested by app, network and advertiser, and read them back."""
-    return write_json_dictionary(counts, f"{folder}/offers_json", OFFER)
+    """Write offer counts as JSON, one line per app, nested by network and advertiser, and read them back."""
+    return write_json_dictionary(counts, f"{folder}/offers_json", OFFER, line_keys=1)
 
 
-def write_device_log(log: DataFrame, scores: DataFrame, folder: str) -> DataFrame:
+def write_device_log(history: DataFrame, scores: DataFrame, folder: str) -> DataFrame:
     """Write the device log with its bundle scores as JSON, by day and device, and read it back."""
     path = f"{folder}/device_log_json"
-    sinks.write_text(devices.log_lines(log, scores), path, ["ymd"])
-    return devices.parse_log(log.sparkSession.read.schema(devices.LOG_LINE_SCHEMA).json(path, mode="FAILFAST"))
+    sinks.write_text(devices.log_lines(history, scores), path, ["ymd"])
+    return devices.parse_log(history.sparkSession.read.schema(devices.LOG_LINE_SCHEMA).json(path, mode="FAILFAST"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.days import latest_day
-from clickmill.operators import apps, candidates, cleaning, devices, enrichment, trailing
+from clickmill.operators import apps, cleaning, devices, enrichment, trailing
 from clickmill.plans import handover
 from clickmill.plans.lookups import LookupStore
 from clickmill.plans.market_statistics import MarketStatistics
@@ -94,6 +94,4 @@ def enrich_scoring_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def generate_scoring_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The offers to score for each known device on the latest day, also written as candidate lines."""
     clicks = read_table(spark, folder, "market_clicks")
-    rows = materialize(candidates.scoring_candidates(clicks, cleaning.COUNTRY, latest_day(clicks)))
-    handover.write_candidates(rows, new_folder(spark, "candidates"))
-    return rows
+    return handover.make_candidates(clicks, cleaning.COUNTRY, latest_day(clicks), new_folder(spark, "candidates"))

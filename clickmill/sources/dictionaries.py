@@ -4,8 +4,9 @@ A dictionary may be spread over any number of lines, and is then the union of th
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.sources.sinks import write_text
@@ -20,17 +21,27 @@ def read_json_dictionary(spark: SparkSession, path: str, keys: Sequence[str], va
     return rows
 
 
-def write_json_dictionary(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def _compare(key: str, left: Column, right: Column) -> Column:
+    return (left[key] > right[key]).cast("int") - (left[key] < right[key]).cast("int")
+
+
+def write_json_dictionary(rows: DataFrame, path: str, keys: Sequence[str], line_keys: int | None = None) -> DataFrame:
     """Replace ``path`` with the rows nested by their non-null ``keys``, and return them as they read back.
 
-    The innermost value is the one other column, or an object if there are several. Each row gets a line of
-    its own, so no key's entries have to meet in one task.
+    The innermost value is the one other column, or an object if there are several. There is a line for each
+    value of the first ``line_keys`` keys. By default those are all, so no key's entries have to meet in one task.
     """
     others = [name for name in rows.columns if name not in keys]
-    nested = value = F.struct(*others) if len(others) > 1 else F.col(others[0])
-    for key in reversed(keys):
-        nested = F.create_map(F.col(key).cast("string"), nested)
-    write_text(rows.select(F.to_json(nested)), path)
+    value = F.struct(*others) if len(others) > 1 else F.col(others[0])
+    lines = rows.select(*(F.col(key).cast("string") for key in keys), value.alias("value"))
+    for depth in reversed(range(len(keys))):
+        entry = F.struct(keys[depth], "value")
+        if depth >= (line_keys or len(keys)):
+            gathered = F.map_from_entries(F.array_sort(F.collect_list(entry), partial(_compare, keys[depth])))
+            lines = lines.groupBy(*keys[:depth]).agg(gathered.alias("value"))
+        else:
+            lines = lines.withColumn("value", F.map_from_entries(F.array(entry)))
+    write_text(lines.select(F.to_json("value")), path)
 
     stored = read_json_dictionary(rows.sparkSession, path, keys, rows.select(value).dtypes[0][1])
     typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)

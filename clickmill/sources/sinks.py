@@ -12,18 +12,24 @@ from clickmill.sources.tables import small_table
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _replacing(rows: DataFrame, partition_by: Sequence[str]):
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+def _replacing(rows: DataFrame, partition_by: Sequence[str], keep_others: bool):
+    mode = "dynamic" if keep_others else "static"
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by)
 
 
-def write_text(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``path`` with the one column that is not in ``partition_by``, a line per row."""
-    _replacing(lines, partition_by).text(path, lineSep="\n")
+def write_text(lines: DataFrame, path: str, partition_by: Sequence[str] = (), *, keep_others: bool = False) -> None:
+    """Replace ``path`` with the one column that is not in ``partition_by``, a line per row.
+
+    With ``keep_others``, only the subfolders for which there are rows are replaced.
+    """
+    _replacing(lines, partition_by, keep_others).text(path, lineSep="\n")
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), header: bool = False) -> None:
-    """Replace ``path`` with the rows as CSV."""
-    _replacing(rows, partition_by).options(**CSV_OPTIONS).csv(path, header=header)
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), header: bool = False, *, keep_others: bool = False
+) -> None:
+    """Replace ``path``, or with ``keep_others`` only the subfolders for which there are rows, with CSV."""
+    _replacing(rows, partition_by, keep_others).options(**CSV_OPTIONS).csv(path, header=header)
 
 
 def report_rows(rows: DataFrame, section: Column, weight: Column, cells: Sequence[str]) -> DataFrame:
