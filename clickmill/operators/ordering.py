@@ -60,6 +60,15 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
     return Numbered(placed.select(*rows.columns, (overall - F.greatest(F.lit(0), *group_starts)).alias(name)), sizes)
 
 
+def range_number(value: Column, firsts: Sequence[int]) -> Column:
+    """The place of the last of the ascending ``firsts`` that is not above ``value``, by binary search."""
+    bounds = F.from_json(F.lit(str(list(firsts))), "array<bigint>")
+    steps = F.lit([1 << bit for bit in range(len(firsts).bit_length(), -1, -1)])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step) <= value, at + step).otherwise(at)
+    )
+
+
 def running_totals(rows: DataFrame, within: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:
     """Add running sums along ``order`` in each group of ``within``, the current row included.
 

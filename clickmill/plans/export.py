@@ -1,12 +1,13 @@
 """Jobs on the raw click dump: cleaning it for one country, and cutting it into files of equal length."""
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning
-from clickmill.operators.ordering import number_rows
+from clickmill.operators.ordering import number_rows, range_number
 from clickmill.schemas import MARKET_FIELDS
 from clickmill.session import run_together
 from clickmill.sources import sinks, storage
@@ -14,6 +15,9 @@ from clickmill.sources.tables import StoredTable
 
 LINES_PER_SHARD = 10240
 
+# Consecutive shards are written in at most this many groups, whose first line numbers every task is told.
+MAX_SHARD_GROUPS = 100_000
+
 CLEANED_SCHEMA = ", ".join(["line_no bigint", *(f"{name} string" for name in MARKET_FIELDS)])
 
 
@@ -26,14 +30,17 @@ class MarketExport:
         self.text_path = f"{root}/clicks_{self.country}.csv"
         self.devices_path = f"{root}/devices_{self.country}.csv"
 
-    def clean(self, lines: DataFrame) -> dict[str, int]:
-        """Parse the dump once, write all three outputs, and report the lines read and kept."""
+    def clean(self, lines: DataFrame, *, in_order: bool = False) -> dict[str, int]:
+        """Parse the dump once, write all three outputs, and report the lines read and kept.
+
+        The text has no line numbers. ``in_order`` sorts it, for readers that number things by first appearance.
+        """
         self._rows.replace(cleaning.market_rows(lines, self.country))
-        rows = self._rows.read()
+        rows, text_rows = self._rows.read(), self.cleaned().orderBy("line_no") if in_order else self.cleaned()
         *_, read, kept = run_together(
             self.spark,
             [
-                partial(sinks.write_text, cleaning.comma_separated(self.cleaned(), MARKET_FIELDS), self.text_path),
+                partial(sinks.write_text, cleaning.comma_separated(text_rows, MARKET_FIELDS), self.text_path),
                 partial(self.write_devices, cleaning.market_devices(rows)),
                 lines.count,
                 rows.count,
@@ -54,16 +61,18 @@ class MarketExport:
 def write_shards(lines: DataFrame, folder: str, lines_per_shard: int = LINES_PER_SHARD) -> DataFrame:
     """Cut lines into one text file per numbered subfolder of ``<folder>/shards``, and return where each went.
 
-    The files, read in the order of their paths, give back the lines in the order of ``line_no``.
+    The files, read in the order of their paths, give back the lines in the order of ``line_no``. The cuts are
+    worked out from the line numbers alone, so the text is shuffled once, straight to the task that writes it.
     """
     place = F.col("place")
-    placed = number_rows(lines.select("line_no", "line"), ["line_no"], "place").rows.withColumns(
-        {
-            "shard": F.floor(place / lines_per_shard),
-            "line_in_shard": (place % lines_per_shard + 1).cast("int"),
-        }
-    )
-    files = placed.withColumn("shard", F.format_string("%010d", "shard"))
-    files = files.repartition("shard").sortWithinPartitions("shard", "line_in_shard")
+    numbered, sizes = number_rows(lines.select("line_no"), ["line_no"], "place")
+    group_lines = lines_per_shard * max(math.ceil(sizes[()] / lines_per_shard / MAX_SHARD_GROUPS), 1)
+    firsts = sorted(line_no for line_no, _ in numbered.where(place % group_lines == 0).collect())
+
+    grouped = lines.select("line_no", "line", range_number(F.col("line_no"), firsts).cast("bigint").alias("group"))
+    in_group = F.row_number().over(Window.partitionBy("group").orderBy("line_no")) - 1
+    shard = F.format_string("%010d", F.floor((F.col("group") * group_lines + in_group) / lines_per_shard))
+    files = grouped.withColumn("shard", shard).sortWithinPartitions("shard", "line_no")
     sinks.write_text(files.select("shard", "line"), f"{folder}/shards", ["shard"])
-    return placed.select("line_no", "shard", "line_in_shard")
+    line_in_shard = (place % lines_per_shard + 1).cast("int").alias("line_in_shard")
+    return numbered.select("line_no", F.floor(place / lines_per_shard).alias("shard"), line_in_shard)

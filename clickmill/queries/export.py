@@ -1,11 +1,14 @@
-"""Cleaning, auditing and cutting the raw click dump."""
+"""Cleaning, auditing and cutting the raw click dump, and reading the other text files of a market."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning
+from clickmill.plans import text_inputs
 from clickmill.plans.export import MarketExport, write_shards
 from clickmill.sources.storage import materialize, new_folder
 from clickmill.sources.tables import read_table
+from clickmill.sources.text_files import read_lines
 
 
 def clean_market_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +33,20 @@ def export_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 def shard_export_text(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the dump into numbered files of 10,240 lines, and return where each line went."""
     return write_shards(read_table(spark, folder, "export_lines"), new_folder(spark, "shards"))
+
+
+def read_market_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one country's cleaned text file, and read it back as the typed clicks that later stages start from."""
+    export = MarketExport(spark, new_folder(spark, "export"))
+    export.clean(read_table(spark, folder, "export_lines"), in_order=True)
+    return text_inputs.read_market_file(read_lines(spark, export.text_path), export.root)
+
+
+def read_app_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the app table and the store charts as text dumps, and read both back as typed, numbered rows."""
+    output, dumps = new_folder(spark, "dumps"), []
+    for name, table in (("apps", "app_catalog"), ("ranks", "app_ranks")):
+        text_inputs.write_dump(read_table(spark, folder, table), f"{output}/{name}")
+        rows = text_inputs.read_dump(read_lines(spark, f"{output}/{name}"), table, output)
+        dumps.append(rows.select(F.lit(name).alias("dump"), "*"))
+    return dumps[0].unionByName(dumps[1], allowMissingColumns=True)
