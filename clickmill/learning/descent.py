@@ -1,43 +1,43 @@
 """Gradient descent on a cluster by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-An epoch is one Spark job. Every task starts from the same weights and takes mini-batch steps through its own
-rows, and Spark averages the tasks' weights by their row counts. Only weights travel, and a lost task can be
-run again alone.
+An epoch is one Spark job. Every shard of the rows starts from the same weights and takes mini-batch steps, and Spark
+averages the shards' weights by their row counts. Tasks only carry shards, so their number changes no result. Only
+weights travel, and a lost task can be run again alone.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.learning.kernels import Adam, Weights
-from clickmill.learning.sizing import task_count
+from clickmill.operators.joins import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 Objective = Callable[[Weights, np.ndarray, np.random.Generator], tuple[float, Weights]]
 
-# A task needs enough rows to make headway between two averagings.
-_MIN_ROWS_PER_TASK = 2_000
-
 
 @dataclass(frozen=True)
 class Descent:
-    """Settings of a descent. It ends early after ``patience`` epochs without a gain of ``tolerance``."""
+    """Settings of a descent. It ends early after ``patience`` epochs without a gain of ``tolerance``.
+
+    Rows are hashed into shards of about ``shard_rows``, which sets the steps between two averagings.
+    """
 
     epochs: int = 25
     batch_size: int = 50
     learning_rate: float = 0.002
     tolerance: float = 0.002
     patience: int = 2
+    shard_rows: int = 2_500
     seed: int = 0
 
 
@@ -56,9 +56,10 @@ def minimize(rows: DataFrame, example: Column, objective: Objective, weights: We
     row_cnt = rows.count()
     if not row_cnt:
         return Fit(weights, [])
-    tasks = task_count(rows.sparkSession, row_cnt, rows.select(F.size(example)).first()[0], _MIN_ROWS_PER_TASK)
+    shards = math.ceil(row_cnt / settings.shard_rows)
     examples = rows.select(draws.uniform(settings.seed, *rows.columns).alias("draw"), example.alias("example"))
-    examples = examples.repartition(tasks, "draw").sortWithinPartitions("draw").select("example").persist()
+    examples = examples.withColumn("shard", F.floor(F.col("draw") * shards))
+    examples = examples.repartition(min(shards, shuffle_partitions(rows.sparkSession)), "shard").persist()
 
     losses, stalled = [], 0
     try:
@@ -77,23 +78,20 @@ def _epoch(
 ) -> tuple[float, Weights]:
     batch_size, learning_rate, seed = settings.batch_size, settings.learning_rate, settings.seed
 
-    def descend(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-        optimizer, loss_sum, row_cnt = Adam(weights, learning_rate), 0.0, 0
-        for block in blocks:
-            shuffled = random.permutation(block.column(0).flatten().to_numpy().reshape(block.num_rows, -1))
-            for batch in np.array_split(shuffled, math.ceil(len(shuffled) / batch_size)):
-                loss, gradients = objective(optimizer.weights, batch, random)
-                optimizer.step(gradients)
-                loss_sum, row_cnt = loss_sum + loss * len(batch), row_cnt + len(batch)
-        if row_cnt:
-            values = np.concatenate([[loss_sum / row_cnt], *(array.ravel() for array in optimizer.weights)])
-            yield pa.record_batch(
-                {"place": np.arange(len(values)), "value": values, "row_cnt": np.full(len(values), row_cnt)}
-            )
+    def descend(shard: pa.Table) -> pa.Table:
+        random = np.random.default_rng([seed, epoch, shard["shard"][0].as_py()])
+        optimizer, loss_sum, row_cnt = Adam(weights, learning_rate), 0.0, shard.num_rows
+        matrix = shard.sort_by("draw")["example"].combine_chunks().flatten().to_numpy().reshape(row_cnt, -1)
+        for batch in np.array_split(random.permutation(matrix), math.ceil(row_cnt / batch_size)):
+            loss, gradients = objective(optimizer.weights, batch, random)
+            optimizer.step(gradients)
+            loss_sum += loss * len(batch)
+        values = np.concatenate([[loss_sum / row_cnt], *(array.ravel() for array in optimizer.weights)])
+        return pa.table({"place": np.arange(len(values)), "value": values, "row_cnt": np.full(len(values), row_cnt)})
 
     mixed = (
-        examples.mapInArrow(descend, "place bigint, value double, row_cnt bigint")
+        examples.groupBy("shard")
+        .applyInArrow(descend, "place bigint, value double, row_cnt bigint")
         .groupBy("place")
         .agg((F.sum(F.col("value") * F.col("row_cnt")) / F.sum("row_cnt")).alias("value"))
     )

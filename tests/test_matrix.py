@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from clickmill.learning import kernels
+from clickmill.learning import descent, kernels
 from clickmill.learning.descent import Descent
 from clickmill.operators import matrix, pairs
 from clickmill.plans import matrix_embeddings
@@ -121,6 +121,15 @@ def test_averaging_over_many_tasks_lowers_the_loss(spark, large_data, tmp_path):
     assert losses == sorted(losses, reverse=True) and losses[-1] < 11
 
 
+def test_the_number_of_tasks_does_not_change_an_embedding(spark, data, tmp_path, monkeypatch):
+    texts, embedded = read_table(spark, data, "matrix_lines"), []
+    for tasks in (1, 4):
+        monkeypatch.setattr(descent, "shuffle_partitions", lambda _, tasks=tasks: tasks)
+        folder, settings = str(tmp_path / str(tasks)), Descent(epochs=2, shard_rows=200)
+        embedded.append(matrix_embeddings.embed_variational(texts.repartition(tasks), folder, settings=settings))
+    assert np.allclose(*(np.stack(_by_line(rows).embedding) for rows in embedded), atol=1e-5)
+
+
 @pytest.mark.parametrize("texts", [[], ["id,1,2,1"]], ids=["no rows", "one row"])
 @pytest.mark.parametrize(
     "embed", [matrix_embeddings.embed_linear, matrix_embeddings.embed_by_pairs, matrix_embeddings.embed_variational]
