@@ -4,9 +4,12 @@ Rows carry their features either dense, in the array ``features``, or sparse, in
 ``slot_values``. ``row_id`` names a column that tells the rows apart.
 """
 
+import math
 import re
 from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,28 +20,26 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.functions.vectors import sparse_vector
-from clickmill.learning.sizing import task_count
+from clickmill.operators.evaluation import stepped_auc
 from clickmill.operators.sampling import class_counts
 from clickmill.sources import storage
 from clickmill.sources.tables import small_table
 
-# Every tree level is a Spark job, so a small training set is better off with few tasks.
-_MIN_ROWS_PER_TASK = 5_000
-
-# With fewer watched rows of a label than this, noise drowns what a single round gains.
-_MIN_WATCHED_PER_LABEL = 1_000
+# What an area under the ROC curve counts for if its own rows, or the rows fitted on, lack a label.
+CHANCE_AUC = 0.5
 
 # Each round lengthens the lineage by a whole tree; checkpoints keep tasks small and recovery short.
-_ROUNDS_PER_CHECKPOINT = 5
+_ROUNDS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted model.
+    """Settings of a boosted model. They mean the same for any number of rows and on any cluster.
 
-    Boosting ends at the first round that does not lower the loss on ``watch_share`` of the training rows,
-    but never before ``min_rounds`` or after ``max_rounds``. A training set too small to watch a share of gets
-    ``min_rounds``. Make the two equal for a fixed number.
+    The trees are always fitted on all training rows. With ``patience`` 0 there are ``max_rounds`` of them.
+    Otherwise a trial holds out ``watch_share`` of the rows, and their number is the round with the best
+    held-out AUC, the search ending ``patience`` rounds after it. Rows are hashed into shards of about
+    ``shard_cells`` feature values, each of which is a task and draws its own row samples.
     """
 
     max_depth: int = 5
@@ -48,12 +49,13 @@ class Boosting:
     positive_weight: float = 1.0
     min_leaf_weight: int = 1
     max_rounds: int = 450
-    min_rounds: int = 30
+    patience: int = 20
     watch_share: float = 0.1
+    shard_cells: int = 2_000_000
     seed: int = 27
 
     def with_rounds(self, rounds: int) -> "Boosting":
-        return replace(self, max_rounds=rounds, min_rounds=rounds)
+        return replace(self, max_rounds=rounds, patience=0)
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
@@ -73,32 +75,21 @@ class ConversionModel:
     @classmethod
     def fit(cls, rows: DataFrame, row_id: str, settings: Boosting) -> "ConversionModel":
         """Fit on rows with a 0/1 ``label``. They are read more than once, so store them first."""
+        rounds = best_round(watch_rounds(rows, row_id, settings).aucs) if settings.patience else settings.max_rounds
         positives, negatives = class_counts(rows)
         row_cnt = positives + negatives
         base_rate = positives / max(row_cnt, 1)
         if not (positives and negatives):
             return cls(None, base_rate, settings)
 
-        spark = rows.sparkSession
-        storage.shared_folder(spark)
+        storage.shared_folder(rows.sparkSession)
         width = rows.select(F.size("features") if "features" in rows.columns else "slot_cnt").first()[0]
-        tasks = task_count(spark, row_cnt, width, _MIN_ROWS_PER_TASK)
+        shards = math.ceil(row_cnt * width / settings.shard_cells)
         # Spark ML pairs rows with their residuals by position, so a recomputed partition must keep its order.
-        examples = _with_vector(rows).repartition(tasks, row_id).sortWithinPartitions(row_id)
-        examples = examples.select(
-            "_vector",
-            "label",
-            F.when(F.col("label") == 1, float(settings.positive_weight)).otherwise(1.0).alias("_weight"),
-            (draws.uniform(settings.seed, F.lit("watch"), row_id) < settings.watch_share).alias("_watched"),
-        )
-
-        least = min(settings.min_rounds, settings.max_rounds)
-        if least < settings.max_rounds and min(positives, negatives) * settings.watch_share >= _MIN_WATCHED_PER_LABEL:
-            watchful = _estimator(settings, settings.max_rounds).setValidationIndicatorCol("_watched")
-            trees = watchful.fit(examples)
-            if trees.getNumTrees >= least:
-                return cls(trees, base_rate, settings)
-        return cls(_estimator(settings, least).fit(examples), base_rate, settings)
+        examples = _with_vector(rows).repartition(shards, row_id).sortWithinPartitions(row_id)
+        weight = F.when(F.col("label") == 1, float(settings.positive_weight)).otherwise(1.0)
+        trees = _estimator(settings, rounds).fit(examples.select("_vector", "label", weight.alias("_weight")))
+        return cls(trees, base_rate, settings)
 
     @property
     def rounds(self) -> int:
@@ -129,6 +120,12 @@ class ConversionModel:
         staged = placed.select("label", F.posexplode(margins(vector_to_array("_leaves"))).alias("tree", "score"))
         return staged.select("label", (F.col("tree") + 1).alias("round_no"), "score")
 
+    def round_aucs(self, rows: DataFrame, rounds: int) -> list[float]:
+        """The area under the ROC curve on labelled rows after each of the first ``rounds`` rounds."""
+        staged = self.staged_margins(rows).where(F.col("round_no") <= rounds)
+        areas = dict(stepped_auc(staged, ["round_no"]).dropna().collect())
+        return [areas.get(round_no, CHANCE_AUC) for round_no in range(1, rounds + 1)]
+
     def importances(self, spark: SparkSession, width: int) -> DataFrame:
         """For each slot, how often the trees split on it, its share of all splits and its ``place``."""
         description = self.trees.toDebugString if self.trees else ""
@@ -138,12 +135,15 @@ class ConversionModel:
         rows = [(slot, splits[slot], splits[slot] / total, place) for place, slot in enumerate(ranked, start=1)]
         return small_table(spark, rows, "slot int, split_cnt bigint, importance double, place int")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees and then the settings, whose presence marks the model as complete."""
+    def save(self, spark: SparkSession, path: str, model_id: str = "", inputs: Mapping[str, str] | None = None) -> None:
+        """Write the trees and then the settings, whose presence marks the model as complete.
+
+        ``inputs`` says where the training rows came from.
+        """
         if self.trees:
             self.trees.write().overwrite().save(f"{path}/trees")
         description = {"boosting": asdict(self.settings), "rounds": self.rounds, "base_rate": self.base_rate}
-        storage.write_document(spark, f"{path}/settings.json", description)
+        storage.write_document(spark, f"{path}/settings.json", {"model_id": model_id, "inputs": inputs, **description})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConversionModel":
@@ -152,6 +152,58 @@ class ConversionModel:
         return cls(trees, description["base_rate"], Boosting(**description["boosting"]))
 
 
+def best_round(aucs: Sequence[float]) -> int:
+    """The earliest round with the highest area, counted from 1."""
+    return aucs.index(max(aucs)) + 1
+
+
+def until_stalled(values: Sequence[float], patience: int) -> Sequence[float]:
+    """The values up to the first that comes ``patience`` places after the highest so far."""
+    best = 0
+    for place, value in enumerate(values):
+        if value > values[best]:
+            best = place
+        elif place - best >= patience:
+            return values[: place + 1]
+    return values
+
+
+def boost_until_stalled(trial: Callable[[int], Sequence[float]], max_rounds: int, patience: int) -> Sequence[float]:
+    """The areas that ``trial`` gives for a number of rounds, up to ``patience`` rounds after the best.
+
+    Spark ML cannot go on with a fit, but a longer fit repeats the trees of a shorter one. So the length is
+    doubled until the stall lies within it, and ``max_rounds`` are fitted only if the areas keep rising.
+    """
+    rounds = patience = patience or max_rounds
+    while True:
+        rounds = min(2 * rounds, max_rounds)
+        aucs = until_stalled(trial(rounds), patience)
+        if rounds == max_rounds or best_round(aucs) + patience <= rounds:
+            return aucs
+
+
+class Watch(NamedTuple):
+    """A trial model, the rows it was fitted on, those held out, and their area after each round until the stall."""
+
+    model: ConversionModel
+    fitted: DataFrame
+    held_out: DataFrame
+    aucs: Sequence[float]
+
+
+def watch_rounds(rows: DataFrame, row_id: str, settings: Boosting) -> Watch:
+    """Boost on most of the rows for as long as the AUC of the others gains."""
+    is_watched = draws.uniform(settings.seed, F.lit("watch"), row_id) < settings.watch_share
+    fitted, held_out, models = rows.where(~is_watched), rows.where(is_watched), []
+
+    def trial(rounds: int) -> list[float]:
+        models.append(ConversionModel.fit(fitted, row_id, settings.with_rounds(rounds)))
+        return models[-1].round_aucs(held_out, rounds)
+
+    aucs = boost_until_stalled(trial, settings.max_rounds, settings.patience)
+    return Watch(models[-1], fitted, held_out, aucs)
+
+
 def _estimator(settings: Boosting, rounds: int) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="_vector",
@@ -162,7 +214,6 @@ def _estimator(settings: Boosting, rounds: int) -> GBTClassifier:
         subsamplingRate=settings.row_sampling,
         featureSubsetStrategy="all" if settings.column_sampling == 1 else str(settings.column_sampling),
         minInstancesPerNode=settings.min_leaf_weight,
-        validationTol=0.0,
         checkpointInterval=_ROUNDS_PER_CHECKPOINT,
         seed=settings.seed,
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.learning.boosting import Boosting
 from clickmill.operators import cleaning, enrichment, sampling, trailing
-from clickmill.plans import daily_model, handover
+from clickmill.plans import daily_model, handover, text_inputs
 from clickmill.plans.export import MarketExport
 from clickmill.plans.lookups import LookupStore
 from clickmill.plans.market_statistics import MarketStatistics
@@ -33,17 +33,19 @@ class MarketRun:
         start_at: str = STAGES[0],
         model_id: str = "stumps",
         settings: Boosting = daily_model.STUMPS,
+        inputs: daily_model.Inputs = None,
+        cleaned: bool = False,
     ) -> dict[str, dict]:
         """Run the ``STAGES`` from ``start_at`` on, and return the duration and row counts of each.
 
-        Only the first stage reads the ``lines`` of the dump.
+        Only the first stage reads the ``lines``, which are the raw dump's or, if ``cleaned``, the country file's.
         """
         steps = {
-            "clean": lambda: self._clean(lines),
+            "clean": lambda: self._read_cleaned(lines) if cleaned else self._clean(lines),
             "statistics": self._gather_statistics,
             "enrich": lambda: self._enrich(catalog, ranks),
             "encode": self._encode,
-            "train": lambda: self._train(model_id, settings),
+            "train": lambda: self._train(model_id, settings, inputs),
         }
         earlier = STAGES[: STAGES.index(start_at)]
         return run_steps(self.spark, steps, f"{self.root}/reports/stages_{self.country}.json", skip=earlier)
@@ -81,6 +83,9 @@ class MarketRun:
         self.export.clean(lines)
         return self._store("clicks", cleaning.typed(self.export.cleaned()), lines)
 
+    def _read_cleaned(self, lines: DataFrame) -> dict[str, object]:
+        return self._store("clicks", text_inputs.read_market_file(lines, self.export.root), lines)
+
     def _gather_statistics(self) -> dict[str, object]:
         totals = self.statistics.run(self.output("clicks"))
         return {"rows_read": totals["request_cnt"], "rows_kept": totals["stat_cnt"]}
@@ -94,8 +99,8 @@ class MarketRun:
         enriched = self.output("enriched")
         return self._store("encoded", daily_model.examples(enriched, self.lookups.load()), enriched)
 
-    def _train(self, model_id: str, settings: Boosting) -> dict[str, object]:
+    def _train(self, model_id: str, settings: Boosting, inputs: daily_model.Inputs) -> dict[str, object]:
         encoded, ranges = self.output("encoded"), self.lookups.load().app_facts.ranges
-        trained = daily_model.train_for_market(encoded, ranges, self._path("models"), model_id, settings)
+        trained = daily_model.train_for_market(encoded, ranges, self._path("models"), model_id, settings, inputs)
         scores = sampling.only(trained.scores, "test").drop("data_set")
         return {**self._store("scores", scores, encoded), "model": trained.path}

@@ -1,5 +1,6 @@
 """Boosted models: held-out accuracy, stopping, saving and the choice of settings."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.learning import selection
-from clickmill.learning.boosting import Boosting, ConversionModel
+from clickmill.learning.boosting import Boosting, ConversionModel, boost_until_stalled, until_stalled
 from clickmill.operators import sampling
 from clickmill.plans import daily_model
 from clickmill.sources.storage import materialize
@@ -56,11 +57,52 @@ def test_importances_count_every_split(spark, model):
     assert tuple(table.loc[2]) == (0, 0.0, 3) and table.importance.sum() == pytest.approx(1)
 
 
-def test_boosting_stops_when_the_watched_rows_no_longer_gain(spark):
-    large, settings = examples(spark, 30_000), Boosting(max_depth=2, min_rounds=2, max_rounds=200)
-    stopped = ConversionModel.fit(large, "id", settings).rounds
-    assert 2 < stopped < 200
-    assert ConversionModel.fit(large, "id", replace(settings, min_rounds=stopped + 2)).rounds == stopped + 2
+def test_the_area_of_each_round_is_that_of_the_shorter_model(rows, model):
+    scored = model.score(rows).toPandas()
+    assert model.round_aucs(rows, 4)[-1] == pytest.approx(auc(scored.label, scored.score), abs=1e-4)
+    assert model.round_aucs(rows.where("label = 1"), 2) == [0.5, 0.5]
+
+
+@pytest.mark.parametrize("count", [300, 19_998, 20_000])
+def test_every_size_stops_by_patience_and_then_fits_on_all_rows(spark, tmp_path, count):
+    rows = examples(spark, count).withColumn("label", (F.col("id") % 2).cast("int"))
+    settings = Boosting(max_depth=1, row_sampling=1.0, max_rounds=50, patience=2)
+    history, best = selection.stopping_history(rows, rows.limit(0), "id", settings)
+    curve = history.toPandas().set_index("round_no")
+    assert best.max_rounds == curve.holdout_auc.idxmax() == len(curve) - 2
+
+    ConversionModel.fit(rows, "id", settings).save(spark, str(tmp_path))
+    roots = spark.read.parquet(str(tmp_path / "trees" / "data")).where("nodeData.id = 0")
+    assert rows_of(roots, "nodeData.rawCount") == [(count,)] * best.max_rounds
+
+
+@pytest.mark.parametrize(
+    ("best", "fitted", "reported"), [(3, [20], 13), (11, [20, 40], 21), (99, [20, 40, 80, 100], 100)]
+)
+def test_longer_fits_are_tried_only_while_patience_lasts(best, fitted, reported):
+    tried = []
+
+    def trial(rounds: int) -> list[float]:
+        tried.append(rounds)
+        return [min(round_no, best) / 100 for round_no in range(1, rounds + 1)]
+
+    assert len(boost_until_stalled(trial, 100, patience=10)) == reported and tried == fitted
+
+
+def test_the_history_is_saved_and_test_labels_change_only_their_own_area(spark, rows, tmp_path):
+    settings = replace(QUICK, patience=2)
+    flipped = rows.withColumn("label", F.expr("if(data_set = 'test', 1 - label, label)"))
+    honest, other = (
+        daily_model.train_with_history(each, "id", str(tmp_path), "m", settings, {"files": "/in"})
+        .orderBy("round_no")
+        .toPandas()
+        for each in (rows, flipped)
+    )
+    assert honest.drop(columns="test_auc").equals(other.drop(columns="test_auc"))
+    assert (honest.test_auc + other.test_auc).tolist() == pytest.approx([1] * len(honest))
+    saved = json.loads((tmp_path / "20240301_m.model" / "settings.json").read_text())
+    assert (saved["model_id"], saved["inputs"]) == ("m", {"files": "/in"})
+    assert [saved["rounds"]] == honest.round_no[honest.is_best].tolist()
 
 
 @pytest.mark.parametrize(("kept", "score"), [("label = 0", 0.0), ("label = 1", 1.0), ("false", 0.0)])
@@ -101,7 +143,7 @@ def test_the_best_round_is_chosen_and_refitted(spark, rows, tmp_path):
 
 
 def test_selection_gives_up_after_its_patience(rows):
-    assert selection.until_stalled([0.5, 0.7, 0.7, 0.6, 0.9], patience=2) == [0.5, 0.7, 0.7, 0.6]
-    assert selection.until_stalled([0.5, 0.7, 0.6, 0.9, 0.1], patience=2) == [0.5, 0.7, 0.6, 0.9, 0.1]
+    assert until_stalled([0.5, 0.7, 0.7, 0.6, 0.9], patience=2) == [0.5, 0.7, 0.7, 0.6]
+    assert until_stalled([0.5, 0.7, 0.6, 0.9, 0.1], patience=2) == [0.5, 0.7, 0.6, 0.9, 0.1]
     curve, _ = selection.select_rounds(rows.where("label = 0"), "id", QUICK, patience=2)
     assert rows_of(curve) == [(1, 0.5, True), (2, 0.5, False), (3, 0.5, False)]
