@@ -1,6 +1,8 @@
 """The bundles, categories, handset models and apps that get a code of their own in the wide model."""
 
-from collections.abc import Mapping
+import json
+import posixpath
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +12,7 @@ from clickmill.functions.labels import callback_converts
 from clickmill.operators.joins import dimension_join
 from clickmill.operators.ordering import number_rows
 from clickmill.sources import storage
-from clickmill.sources.tables import small_table
+from clickmill.sources.tables import StoredTable
 
 # A value of these click columns gets its own code if it has more conversions than this.
 THRESHOLDS = {"media_bundle": 45, "model": 95, "app_id": 20}
@@ -18,8 +20,7 @@ THRESHOLDS = {"media_bundle": 45, "model": 95, "app_id": 20}
 COUNTED_KINDS = tuple(THRESHOLDS)
 KINDS = ("media_bundle", "category", "model", "app_id")
 
-# A snapshot travels with its model as one document. Trees cannot be fitted on vectors this wide anyway.
-MAX_SNAPSHOT_ENTRIES = 1_000_000
+_ENTRY_SCHEMA = "kind string, idx int, entry string"
 
 
 def conversion_counts(attributed: DataFrame, *also_by: str) -> DataFrame:
@@ -90,23 +91,40 @@ class Vocabulary:
         return dimension_join(rows, codes, [column], match_nulls=True).fillna({name: self.sizes[kind]})
 
     def save(self, path: str) -> None:
-        """Write the four ordered lists as one JSON document. A different snapshot is never overwritten."""
-        total = sum(self.sizes.values())
-        if total > MAX_SNAPSHOT_ENTRIES:
-            raise ValueError(f"{total} vocabulary entries are too many for a model; raise the thresholds")
-        lists = {kind: [None] * size for kind, size in self.sizes.items()}
-        for kind, idx, entry in self.entries.collect():
-            lists[kind][idx] = entry
+        """Write the four ordered lists as one JSON document. A different snapshot is never overwritten.
 
+        The document is streamed out a partition at a time. Jobs load the entries from a Parquet copy in
+        ``_entries`` beside it, whose sizes are written last and mark the snapshot as complete.
+        """
         spark = self.entries.sparkSession
-        earlier = storage.read_document(spark, path)
-        if earlier not in (None, lists):
-            raise FileExistsError(f"{path} holds another snapshot, which a saved model may depend on")
-        storage.write_document(spark, path, lists)
+        table, sizes_path = _stored_entries(spark, path)
+        if (sizes := storage.read_document(spark, sizes_path)) is not None:
+            if sizes != self.sizes or not self.entries.exceptAll(table.read()).isEmpty():
+                raise FileExistsError(f"{path} holds another snapshot, which a saved model may depend on")
+            return
+        table.replace(self.entries)
+        storage.write_pieces(spark, path, _json_lists(table.read()))
+        storage.write_document(spark, sizes_path, self.sizes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        lists = storage.require_document(spark, path)
-        rows = [(kind, idx, entry) for kind in KINDS for idx, entry in enumerate(lists[kind])]
-        entries = small_table(spark, rows, "kind string, idx int, entry string")
-        return cls(entries, {kind: len(lists[kind]) for kind in KINDS})
+        table, sizes_path = _stored_entries(spark, path)
+        return cls(table.read(), storage.require_document(spark, sizes_path))
+
+
+def _stored_entries(spark: SparkSession, path: str) -> tuple[StoredTable, str]:
+    folder = posixpath.join(posixpath.dirname(path), "_entries", posixpath.basename(path).removesuffix(".json"))
+    return StoredTable(spark, f"{folder}/table", _ENTRY_SCHEMA), f"{folder}/sizes.json"
+
+
+def _json_lists(entries: DataFrame) -> Iterator[str]:
+    """The text of an object with the list of each kind, piece by piece."""
+    rows = entries.orderBy(F.array_position(F.lit(list(KINDS)), F.col("kind")), "idx").toLocalIterator()
+    row = next(rows, None)
+    for kind in KINDS:
+        yield f'{"{" if kind == KINDS[0] else ","}\n "{kind}": ['
+        while row and row.kind == kind:
+            yield f"{',' if row.idx else ''}\n  {json.dumps(row.entry, ensure_ascii=False)}"
+            row = next(rows, None)
+        yield "\n ]"
+    yield "\n}\n"
