@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions import draws
@@ -27,16 +27,23 @@ USAGE_LIMIT = 100
 # The click columns that sampling reads.
 SAMPLED_COLUMNS = tuple("click_id click_source device_id model app_id country media_bundle ts ymd h".split())
 
+# The copies of a row are numbered in runs of this length, so that no array grows with them.
+_COPIES_PER_RUN = 10_000
+
 
 def sample_clicks(
     attributed: DataFrame, negative_chance: float = NEGATIVE_CHANCE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """Every converted row that has a device, and each other such row with ``negative_chance``.
 
-    The log has no unique key, so a row's content is its identity and exact copies are drawn together.
+    The log has no unique key, so equal rows are counted, and each copy is drawn by its content and its number.
     """
-    drawn = draws.uniform(seed, *SAMPLED_COLUMNS, *CALLBACK_COLUMNS) < negative_chance
-    kept = attributed.where(F.col("device_id").isNotNull() & (callback_converts() | drawn))
+    content = [*SAMPLED_COLUMNS, *CALLBACK_COLUMNS]
+    counted = attributed.where(F.col("device_id").isNotNull()).groupBy(content).count()
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_RUN))))
+    last = F.least(F.col("first") + _COPIES_PER_RUN - 1, "count")
+    copies = runs.withColumn("copy", F.explode(F.sequence("first", last)))
+    kept = copies.where(callback_converts() | (draws.uniform(seed, *content, "copy") < negative_chance))
     conversion = net_conversions().alias("conversion")
     return kept.select("click_id", "device_id", "model", "app_id", "country", conversion, "media_bundle", "ymd")
 
@@ -57,14 +64,21 @@ def with_device_usage(sampled: DataFrame, state: DataFrame, seed: int = ORDER_SE
     return rows.select(*content, draws.uniform(seed, *content, "ymd").alias("r"), "ymd")
 
 
-def draw_sample(attributed: DataFrame, state: DataFrame, negative_chance: float = NEGATIVE_CHANCE) -> DataFrame:
-    """``sample_clicks`` with their devices' usage. Both inputs are evaluated once.
+def of_devices(rows: DataFrame, sampled: DataFrame, *also_by: str) -> DataFrame:
+    """The rows whose device, together with the columns ``also_by``, is among the stored, sampled clicks."""
+    keys = ["device_id", *also_by]
+    # The extra shuffle lets adaptive execution split a placeholder device, without a census of the rows.
+    return rows.join(sampled.select(keys).distinct().hint("rebalance"), keys, "left_semi")
+
+
+def attach_usage(sampled: DataFrame, state: DataFrame) -> DataFrame:
+    """``with_device_usage`` for stored clicks. The state is evaluated once, and cut to their devices and days."""
+    return with_device_usage(sampled, materialize(of_devices(state, sampled, "ymd")))
 
-    Few devices are sampled on any one day, so the state is first cut down to those.
-    """
-    sampled = materialize(sample_clicks(attributed, negative_chance))
-    needed = state.join(sampled.select("device_id", "ymd").distinct(), ["device_id", "ymd"], "left_semi")
-    return with_device_usage(sampled, materialize(needed))
+
+def draw_sample(attributed: DataFrame, state: DataFrame, negative_chance: float = NEGATIVE_CHANCE) -> DataFrame:
+    """``sample_clicks`` with their devices' usage. Both inputs are evaluated once."""
+    return attach_usage(materialize(sample_clicks(attributed, negative_chance)), state)
 
 
 def with_category(rows: DataFrame, catalog: DataFrame, app_column: str, name: str) -> DataFrame:
@@ -80,6 +94,11 @@ def with_app_details(rows: DataFrame, catalog: DataFrame, ranks: DataFrame) -> D
     return dimension_join(with_category(rows, catalog, "app_id", "app_category"), charts, ["app_id", "country"])
 
 
+def is_for_training(first_day: date, excluded_apps: Collection[str] = ()) -> Column:
+    """Whether a sampled click is recent enough, and of a known app that is not excluded."""
+    return (F.col("ymd") >= first_day) & F.col("app_id").isNotNull() & ~F.col("app_id").isin(list(excluded_apps))
+
+
 def training_rows(
     sample: DataFrame,
     catalog: DataFrame,
@@ -88,13 +107,7 @@ def training_rows(
     excluded_apps: Collection[str] = (),
 ) -> DataFrame:
     """The usable rows of the sample with categories and rank. The lookups neither add nor drop rows."""
-    app_id = F.col("app_id")
-    usable = sample.where(
-        (F.col("ymd") >= first_day)
-        & (F.col("cnt") < USAGE_LIMIT)
-        & app_id.isNotNull()
-        & ~app_id.isin(list(excluded_apps))
-    )
+    usable = sample.where(is_for_training(first_day, excluded_apps) & (F.col("cnt") < USAGE_LIMIT))
     rows = with_app_details(with_category(usable, catalog, "media_bundle", "bundle_category"), catalog, ranks)
     return rows.select(
         "click_id media_bundle bundle_category model app_id app_category app_rank conversion cnt".split()

@@ -3,12 +3,12 @@
 Every step replaces whole days or whole tables, so any of them can be run again without doubling rows.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from clickmill.operators import attribution, decay, training_sample, vocabulary
 from clickmill.operators.apps import CATALOG_FIELDS
 from clickmill.plans.steps import run_steps
 from clickmill.session import run_together
-from clickmill.sources import storage
+from clickmill.sources import catalog, storage
 from clickmill.sources.tables import StoredTable, read_table
 
 STEPS = ("attribution", "counts", "apps", "state", "sample")
@@ -34,10 +34,11 @@ class Logs:
     initial_state: DataFrame
     catalog: DataFrame
 
+    TABLES = ("click_log", "callback_log", "device_bundle_counts", "device_bundle_state", "app_catalog")
+
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Logs":
-        names = ("click_log", "callback_log", "device_bundle_counts", "device_bundle_state", "app_catalog")
-        return cls(*(read_table(spark, folder, name) for name in names))
+    def read(cls, spark: SparkSession, source: str) -> "Logs":
+        return cls(*(read_table(spark, source, name) for name in cls.TABLES))
 
 
 def _fields(table: str, names: Collection[str]) -> list:
@@ -46,25 +47,42 @@ def _fields(table: str, names: Collection[str]) -> list:
 
 
 class Warehouse:
-    """The warehouse tables below ``root``, and the steps that refresh them."""
+    """The warehouse tables below ``root``, and the steps that refresh them.
+
+    With a ``namespace`` they are named tables of the session's catalog. One that does not exist yet is made at
+    ``root``; the notes of the runs go there in either case.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, rule: attribution.AttributionRule = attribution.DEFAULT_RULE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rule: attribution.AttributionRule = attribution.DEFAULT_RULE,
+        namespace: str | None = None,
+    ):
         self.spark, self.root, self.rule = spark, root, rule
+        if namespace:
+            catalog.ensure_namespace(spark, namespace, root)
+
+        def table(name: str, *layout, **options) -> StoredTable:
+            if namespace:
+                return catalog.CatalogTable(spark, f"{namespace}.{name}", *layout, **options)
+            return StoredTable(spark, f"{root}/{name}", *layout, **options)
+
         attributed = (
             _fields("click_log", attribution.CLICK_COLUMNS)
             + _fields("callback_log", attribution.CALLBACK_COLUMNS)
             + _fields("click_log", ["ymd", "h"])
         )
-        self.attributed = StoredTable(spark, f"{root}/attributed", StructType(attributed), ("ymd", "h"), gather=True)
+        self.attributed = table("attributed", StructType(attributed), ("ymd", "h"), gather=True)
         self.counts = {
-            kind: StoredTable(spark, f"{root}/{kind}_counts", f"{kind} string, click_cnt bigint, convert_cnt bigint")
+            kind: table(f"{kind}_counts", f"{kind} string, click_cnt bigint, convert_cnt bigint")
             for kind in vocabulary.COUNTED_KINDS
         }
-        self.apps = StoredTable(spark, f"{root}/apps", StructType(_fields("app_catalog", CATALOG_FIELDS)))
-        self.state = StoredTable(spark, f"{root}/state", schemas.TABLES["device_bundle_state"], ("ymd",))
-        self.sample = StoredTable(
-            spark,
-            f"{root}/sample",
+        self.apps = table("apps", StructType(_fields("app_catalog", CATALOG_FIELDS)))
+        self.state = table("state", schemas.TABLES["device_bundle_state"], ("ymd",))
+        self.sample = table(
+            "sample",
             "click_id string, device_id string, model string, app_id string, country string, "
             "conversion bigint, media_bundle string, cnt double, r double, ymd date",
             partition_by=("ymd",),
@@ -113,9 +131,9 @@ class Warehouse:
         )
         return reduce(DataFrame.union, tables)
 
-    def load_apps(self, catalog: DataFrame) -> None:
+    def load_apps(self, apps: DataFrame) -> None:
         """Replace the app table, for instance with what ``read_database_table`` returns."""
-        self.apps.replace(catalog)
+        self.apps.replace(apps)
 
     def advance_state(self, counts: DataFrame, initial_state: DataFrame, start: date, days: DayRange) -> None:
         """Store the moving average for the last of ``days``, and for any others that are still missing.
@@ -169,20 +187,32 @@ class Warehouse:
 
     def totals(self, run_day: date) -> DataFrame:
         """A row count and a control total for each table, measured on what is stored for this run day."""
-        days = self.rule.open_days(run_day)
-        measured = {
-            "attributed": (self.attributed.read(days), "revenue"),
-            **{kind: (table.read(), "convert_cnt") for kind, table in self.counts.items()},
-            "apps": (self.apps.read(), "price"),
-            "state": (self.state.read([run_day]), "cnt"),
-            "sample": (self.sample.read(days).where(F.col("conversion") > 0), "cnt"),
-        }
-        rows = (
-            table.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_cnt"),
-                F.coalesce(F.sum(column).cast("double"), F.lit(0.0)).alias("total"),
-            )
-            for name, (table, column) in measured.items()
-        )
+        measured = self._measured(self.rule.open_days(run_day), [run_day])
+        rows = (table.agg(F.lit(name).alias("table_name"), *_control(column)) for name, table, column in measured)
         return reduce(DataFrame.union, rows)
+
+    def inventory(self, state_days: Iterable[date] | None = None) -> DataFrame:
+        """Like ``totals``, but for every stored day and hour that has rows; both are null where a table has none."""
+        parts = []
+        for name, table, column in self._measured(None, state_days):
+            keys = (
+                F.col(key) if key in table.columns else F.lit(None).cast(kind).alias(key)
+                for key, kind in (("ymd", "date"), ("h", "int"))
+            )
+            labelled = table.select(F.lit(name).alias("table_name"), *keys, column)
+            parts.append(labelled.groupBy("table_name", "ymd", "h").agg(*_control(column)))
+        return reduce(DataFrame.union, parts)
+
+    def _measured(self, days: Iterable[date] | None, state_days: Iterable[date] | None) -> list[tuple]:
+        """Each table's name, its rows that count, and the column of its control total."""
+        return [
+            ("attributed", self.attributed.read(days), "revenue"),
+            *((kind, table.read(), "convert_cnt") for kind, table in self.counts.items()),
+            ("apps", self.apps.read(), "price"),
+            ("state", self.state.read(state_days), "cnt"),
+            ("sample", self.sample.read(days).where(F.col("conversion") > 0), "cnt"),
+        ]
+
+
+def _control(column: str) -> list[Column]:
+    return [F.count("*").alias("row_cnt"), F.coalesce(F.sum(column).cast("double"), F.lit(0.0)).alias("total")]

@@ -1,10 +1,13 @@
 """Attribution, count tables, the decayed state and the training sample, from the raw logs."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.days import ONE_DAY, DayRange, latest_day
 from clickmill.operators import attribution, decay, training_sample
 from clickmill.plans.warehouse import Logs, Warehouse
+from clickmill.sources import catalog
 from clickmill.sources.storage import materialize, new_folder
 from clickmill.sources.tables import read_table
 
@@ -24,10 +27,16 @@ def narrow_attributed(clicks: DataFrame, callbacks: DataFrame, days: DayRange) -
     return attribution.attribute(clicks.select(*training_sample.SAMPLED_COLUMNS), callbacks, days)
 
 
-def state_on(logs: Logs, days: DayRange) -> DataFrame:
-    """The moving average on each of these days, advanced from the initial state."""
+def state_on(logs: Logs, days: DayRange, sampled: DataFrame | None = None) -> DataFrame:
+    """The moving average on each of these days, advanced from the initial state.
+
+    With stored, ``sampled`` clicks, it is worked out for their devices only.
+    """
     state, counts = logs.initial_state, logs.bundle_counts
-    return decay.advance(state, counts, decay.starting_day(state, counts), days)
+    start = decay.starting_day(state, counts)
+    if sampled is not None:
+        state, counts = (training_sample.of_devices(rows, sampled) for rows in (state, counts))
+    return decay.advance(state, counts, start, days)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -42,6 +51,17 @@ def nightly_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.totals(run_day)
 
 
+def catalog_warehouse_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the last two nights from and into named catalog tables, and list what each partition then holds."""
+    root, name = new_folder(spark, "warehouse"), uuid.uuid4().hex
+    logs = Logs.read(spark, catalog.register_inputs(spark, folder, Logs.TABLES, f"logs_{name}", f"{root}/logs"))
+    warehouse, last_night = Warehouse(spark, root, namespace=f"warehouse_{name}"), latest_day(logs.clicks)
+    nights = DayRange.ending(last_night, 2)
+    for night in nights:
+        warehouse.run_night(logs, night)
+    return warehouse.inventory(state_days=nights)
+
+
 def attribute_late_callbacks(spark: SparkSession, folder: str) -> DataFrame:
     """The last 16 days of tracked clicks, once per callback that came within 15 days, as stored by hour."""
     (clicks, callbacks), warehouse = both_logs(spark, folder), _new_warehouse(spark)
@@ -117,5 +137,6 @@ def training_sample_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All conversions and 1 in 10,000 other clicks of 16 days, each with its device's bundle usage."""
     logs, warehouse = Logs.read(spark, folder), _new_warehouse(spark)
     days = open_days(logs.clicks)
-    warehouse.refresh_sample(narrow_attributed(logs.clicks, logs.callbacks, days), state_on(logs, days), days)
+    sampled = materialize(training_sample.sample_clicks(narrow_attributed(logs.clicks, logs.callbacks, days)))
+    warehouse.sample.replace_partitions(training_sample.attach_usage(sampled, state_on(logs, days, sampled)), days)
     return warehouse.sample.read(days)

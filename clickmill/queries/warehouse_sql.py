@@ -149,3 +149,29 @@ NIGHTLY_TOTALS = " UNION ALL ".join(
         _total("sample", "cnt", CONVERTED_SAMPLE),
     ]
 )
+
+
+def _inventory(name: str, ymd: str, hour: str, column: str, rows: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, {ymd}::DATE AS ymd, {hour}::INT AS h, count(*) AS row_cnt,
+           coalesce(sum({column}), 0)::DOUBLE AS total
+    FROM ({rows}) GROUP BY 1, 2, 3
+    """
+
+
+def _from_the_night_before(rows: str) -> str:
+    return rows.replace(f"{RUN_DAY} - 15", f"{RUN_DAY} - 16")
+
+
+TWO_NIGHT_INVENTORY = " UNION ALL ".join(
+    [
+        _inventory("attributed", "ymd", "h", "revenue", _from_the_night_before(ATTRIBUTED_CLICKS)),
+        *(
+            _inventory(kind, "NULL", "NULL", "convert_cnt", f"FROM ({CONVERSION_COUNTS}) WHERE kind = '{kind}'")
+            for kind in ("media_bundle", "model", "app_id")
+        ),
+        _inventory("apps", "NULL", "NULL", "price", APP_TABLE),
+        _inventory("state", "ymd", "NULL", "cnt", f"FROM ({daily_states(RUN_DAY)}) WHERE ymd >= {RUN_DAY} - 1"),
+        _inventory("sample", "ymd", "NULL", "cnt", _from_the_night_before(CONVERTED_SAMPLE)),
+    ]
+)

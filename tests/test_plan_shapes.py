@@ -5,10 +5,13 @@ import re
 import pytest
 
 from clickmill.days import DayRange
-from clickmill.operators import cleaning
+from clickmill.operators import cleaning, joins
+from clickmill.plans.export import write_shards
 from clickmill.plans.warehouse import Logs
 from clickmill.queries import enrichment, evaluation, market_statistics, matrix, warehouse, wide_model
+from clickmill.queries.enrichment_sql import ENRICHED_CANDIDATES
 from clickmill.sources.tables import read_table
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -73,5 +76,27 @@ def test_small_lookups_leave_the_candidates_unshuffled(spark, data, plan_of):
     ],
     ids=lambda query: query.__name__,
 )
-def test_large_inputs_need_no_broadcast_single_task_or_python(spark, data, plan_of, query):
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(query(spark, data)))
+def test_large_inputs_need_no_broadcast_single_task_or_python(spark, data, plan_of, written_plans, query):
+    plans = [plan_of(query(spark, data)), *written_plans]
+    assert len(plans) > 1
+    assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", "\n".join(plans))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_census_serves_all_lookups_that_grow_with_traffic(spark, data, monkeypatch):
+    censuses, take_census = [], joins.take_census
+
+    def recording(rows, key_sets, *others):
+        censuses.append(key_sets)
+        return take_census(rows, key_sets, *others)
+
+    monkeypatch.setattr(joins, "MAX_DIMENSION_BYTES", 1 << 25)
+    monkeypatch.setattr(joins, "take_census", recording)
+    enriched = enrichment.enrich_scoring_candidates(spark, data)
+    assert list(map(len, censuses)) == [8]
+    assert_same_rows(enriched, run_sql(ENRICHED_CANDIDATES, data))
+
+
+def test_sharding_moves_the_text_once(spark, data, tmp_path, written_plans):
+    write_shards(read_table(spark, data, "export_lines"), str(tmp_path), 100)
+    assert [plan.count("Exchange") for plan in written_plans if "line:string" in plan] == [1]

@@ -1,6 +1,8 @@
 """The nightly job, the training sample, the vocabularies and the wide vectors."""
 
 import dataclasses
+import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -49,6 +51,32 @@ def test_a_stopped_night_resumes_and_a_second_run_changes_nothing(spark, logs, t
     assert rows_of(stored.totals(day(0))) == expected
 
 
+def test_catalog_tables_go_on_from_night_to_night(spark, logs, tmp_path):
+    stored = Warehouse(spark, str(tmp_path), namespace="nights")
+    stored.run_night(logs, day(-1))
+    later = dataclasses.replace(logs, initial_state=logs.initial_state.withColumn("cnt", F.lit(0.0)))
+    stored.run_night(later, day(0))
+    inventory = rows_of(stored.inventory())
+    assert rows_of(spark.table("nights.state"), "ymd", "cnt") == [(day(-2), 64.0), (day(-1), 56.0), (day(0), 50.0)]
+    assert rows_of(spark.sql("SHOW PARTITIONS nights.attributed")) == [(f"ymd={day(n)}/h=1",) for n in (-16, -1, 0)]
+
+    stored.run_night(later, day(0))
+    assert rows_of(stored.inventory()) == inventory
+    stored.refresh_attribution(logs.clicks.where("click_id = 'a'"), logs.callbacks, stored.rule.open_days(day(0)))
+    assert rows_of(spark.table("nights.attributed"), "click_id") == [("a",), ("old",)]
+    stored.refresh_attribution(logs.clicks.limit(0), logs.callbacks, stored.rule.open_days(day(0)))
+    assert rows_of(spark.table("nights.attributed"), "click_id") == [("old",)]
+
+
+def test_exact_copies_are_drawn_independently(spark):
+    click = table(spark, "click_log", [{"click_id": "c", "device_id": "d", "ymd": day(0), "h": 0}])
+    no_callback = dict.fromkeys(("revenue", "install_conversion", "event_conversion"), F.lit(None).cast("int"))
+    copies = click.withColumns(no_callback).withColumn("nth", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    kept = training_sample.sample_clicks(copies, 0.1).count()
+    assert abs(kept - 2000) <= 217 and training_sample.sample_clicks(copies.repartition(5), 0.1).count() == kept
+    assert training_sample.sample_clicks(copies, 1.0).count() == 20_000
+
+
 def test_sample_keeps_every_conversion_and_is_stored_in_random_order(spark, data):
     sample = warehouse.training_sample_refresh(spark, data)
     assert_same_rows(sample.where("conversion > 0").drop("r"), run_sql(warehouse_sql.CONVERTED_SAMPLE, data))
@@ -107,10 +135,44 @@ def test_vocabulary_order_and_snapshot(spark, vocabulary, tmp_path):
     loaded = Vocabulary.load(spark, path)
     assert_same_rows(loaded.entries, vocabulary.entries)
     assert loaded.sizes == {"media_bundle": 3, "category": 2, "model": 0, "app_id": 1}
+    lists = {"media_bundle": [None, "", "busy"], "category": ["20", "100"], "model": [], "app_id": ["game"]}
+    assert json.loads(Path(path).read_text()) == lists
     with pytest.raises(FileExistsError):
         dataclasses.replace(vocabulary, entries=vocabulary.entries.replace("busy", "other")).save(path)
 
 
+def test_a_snapshot_has_no_size_limit(spark, tmp_path):
+    size, path = 1_000_001, tmp_path / "large.json"
+    entries = spark.range(size).selectExpr("'model' AS kind", "int(id) AS idx", "string(id) AS entry")
+    Vocabulary(entries, {"media_bundle": 0, "category": 0, "model": size, "app_id": 0}).save(str(path))
+    assert json.loads(path.read_text())["model"] == list(map(str, range(size)))
+    assert Vocabulary.load(spark, str(path)).entries.count() == size
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_vectors_equal_the_fold_without_pairing_a_hot_devices_clicks_and_bundles(spark, vocabulary, monkeypatch):
+    seen = [(f"c{n}", "hot", "busy", 1) for n in range(200)] + [("twice", "unnamed", "busy", 0)] * 2
+    seen += [("mixed", "robot", "", 1), ("mixed", "new", None, 0), ("mixed", "hot", "", 0), ("gone", "robot", "", 1)]
+    sampled = small_table(spark, seen, "click_id string, device_id string, media_bundle string, conversion bigint")
+    usage = [("hot", f"b{n}", 0.5) for n in range(300)] + [("unnamed", None, 2.0), ("robot", "busy", 100.0)]
+    state = small_table(spark, usage, "device_id string, media_bundle string, cnt double")
+    state = state.withColumn("ymd", F.lit(day(0)))
+    details = {"model": F.col("device_id"), "app_id": F.lit("game"), "country": F.lit("SAU"), "ymd": F.lit(day(0))}
+    sampled = sampled.withColumns(details)
+    apps = table(spark, "app_catalog", [{"app_id": "busy", "category_id": 20}]), table(spark, "app_ranks", [])
+    stored, materialize = [], wide_vectors.materialize
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(wide_vectors, "materialize", recording)
+    vectors = wide_vectors.sampled_vectors(sampled, state, *apps, vocabulary)
+    pairs = training_sample.training_rows(training_sample.with_device_usage(sampled, state), *apps, day(0))
+    assert_same_rows(vectors, wide_vectors.training_vectors(pairs, vocabulary))
+    assert max(rows.count() for rows in stored) <= len(seen)
+
+
 def test_rows_of_a_click_fold_into_one_vector(spark, vocabulary):
     rows = [
         ("c", "busy", 20, "z", "game", 20, 2, None, 1.5),
