@@ -19,10 +19,8 @@ def _replayed(job, spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stream_callback_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """All tracked clicks with the callbacks that came within 15 days, joined as both logs stream in."""
     logs = {name: read_table(spark, folder, name) for name in ("click_log", "callback_log")}
-    clicks = logs["click_log"]
-    job = AttributionStream.sized_for(clicks, new_folder(spark, "attribution-stream"))
-    replay(job.start, logs, in_day_order(clicks), f"{job.root}/landing")
-    job.publish_waiting(clicks)
+    job = AttributionStream.sized_for(*logs.values(), new_folder(spark, "attribution-stream"))
+    replay(job.start, logs, in_day_order(logs["click_log"]), f"{job.root}/landing")
     return job.result()
 
 

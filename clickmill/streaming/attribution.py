@@ -2,12 +2,14 @@
 
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.days import day_span
+from clickmill.days import EPOCH, day_span
+from clickmill.functions import draws
 from clickmill.operators import joins
 from clickmill.operators.attribution import CALLBACK_COLUMNS, DEFAULT_RULE, AttributionRule
 from clickmill.sources import storage
@@ -18,9 +20,11 @@ CLICK_COLUMNS = ("click_id", "ymd", "h", "device_id", "app_id", "media_bundle")
 
 SCHEMA = (
     "click_id string, ymd date, h int, device_id string, app_id string, media_bundle string, "
-    "callback_ymd date, revenue double, install_conversion int, event_conversion int"
+    "callback_ymd date, revenue double, install_conversion int, event_conversion int, batch bigint"
 )
 
+_CLICK_KEY = ["click_id", "ymd"]
+
 # Two weeks of clicks do not fit on the heap, so the join's state is kept on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,9 +63,12 @@ class AttributionStream:
     """A stream-stream outer join whose watermarks follow the arrival day, so bad timestamps drop nothing.
 
     A matched row is written to ``settled`` at once. A click without callbacks follows when its waiting
-    days have passed, and then leaves the state. The state is split into ``partitions``, by default the
-    session's shuffle partitions, and ``hot_ids`` (from ``joins.hot_keys`` on past clicks) are salted like
-    null ids. The first start fixes both, because the stored state is laid out by them.
+    days have passed, and then leaves the state. Until its day closes, every click is also kept in ``arrived``,
+    so that ``result`` can show those that still wait.
+
+    The state is split into ``partitions``, by default the session's shuffle partitions. The clicks of null ids
+    and of ``hot_ids`` are spread over all of them, and so are the callbacks of ``flooding_ids``; both come from
+    ``joins.hot_keys`` on past logs. The first start fixes all three, because the state is laid out by them.
     """
 
     def __init__(
@@ -70,27 +77,35 @@ class AttributionStream:
         root: str,
         rule: AttributionRule = DEFAULT_RULE,
         hot_ids: Collection[int] = (),
+        flooding_ids: Collection[int] = (),
         partitions: int | None = None,
     ):
         self.spark, self.root, self.rule = spark, root, rule
-        self.hot_ids, self.partitions = hot_ids, partitions or joins.shuffle_partitions(spark)
-        self.settled = StoredTable(spark, f"{root}/settled", SCHEMA, ("ymd",))
-        self.waiting = StoredTable(spark, f"{root}/waiting", SCHEMA, ("ymd",))
+        self._salting = storage.read_document(spark, f"{root}/salting.json") or {
+            "hot_ids": list(hot_ids),
+            "flooding_ids": list(flooding_ids),
+            "salts": partitions or joins.shuffle_partitions(spark),
+        }
+        self.settled = StoredTable(spark, f"{root}/settled", SCHEMA, ("ymd", "batch"), gather=True)
+        self.arrived = StoredTable(spark, f"{root}/arrived", SCHEMA, ("ymd", "batch"))
 
     @classmethod
-    def sized_for(cls, clicks: DataFrame, root: str, rule: AttributionRule = DEFAULT_RULE) -> "AttributionStream":
-        """A job whose salts and partitions suit traffic like these past clicks."""
+    def sized_for(
+        cls, clicks: DataFrame, callbacks: DataFrame, root: str, rule: AttributionRule = DEFAULT_RULE
+    ) -> "AttributionStream":
+        """A job whose salts and partitions suit traffic like these past logs."""
         spark = clicks.sparkSession
         partitions = max(spark.sparkContext.defaultParallelism, clicks.count() // CLICKS_PER_PARTITION)
-        return cls(spark, root, rule, joins.hot_keys(clicks, ["click_id"], partitions), partitions)
+        logs = (clicks, callbacks.where(rule.can_match()))
+        return cls(spark, root, rule, *(joins.hot_keys(log, ["click_id"], partitions) for log in logs), partitions)
 
     def start(self, clicks: DataFrame, callbacks: DataFrame, **trigger: object) -> StreamingQuery:
-        arrival = _midnight(F.col("ymd"))
-        clicks = clicks.where(self.rule.is_tracked()).select(*CLICK_COLUMNS, arrival.alias("click_time"))
-        callbacks = callbacks.where(self.rule.can_match()).select(
-            "click_id", F.col("ymd").alias("callback_ymd"), *CALLBACK_COLUMNS, arrival.alias("callback_time")
-        )
-        clicks, callbacks = self._salted(clicks, callbacks)
+        storage.write_document(self.spark, f"{self.root}/salting.json", self._salting)
+        arrival, arrived = _midnight(F.col("ymd")), clicks.where(self.rule.is_tracked()).select(*CLICK_COLUMNS)
+        clicks, callbacks = self._salted(arrived, callbacks.where(self.rule.can_match()))
+        clicks = clicks.withColumn("click_time", arrival)
+        callbacks = callbacks.withColumns({"callback_ymd": F.col("ymd"), "callback_time": arrival})
+        callbacks = callbacks.select("click_id", joins.SALT, "callback_ymd", *CALLBACK_COLUMNS, "callback_time")
         callbacks = callbacks.withColumnsRenamed({"click_id": "reported_id", joins.SALT: "reported_salt"})
 
         # The bound on the times lets Spark drop old state. Its extra hours absorb a change of clocks.
@@ -104,32 +119,58 @@ class AttributionStream:
         joined = clicks.withWatermark("click_time", "1 hour").join(
             callbacks.withWatermark("callback_time", "1 hour"), matches, "left"
         )
-        writer = joined.select(self.settled.columns).writeStream.format("parquet").partitionBy("ymd")
-        with _settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}):
-            return landing.start(writer.option("path", self.settled.path), self.root, trigger)
+        # Each copy of a flooded click reports if it met no callback. The first speaks for all, and is checked later.
+        joined = joined.where(F.col("callback_ymd").isNotNull() | ~self._is_flooded() | (F.col(joins.SALT) == 0))
+        rows = joined.select(*CLICK_COLUMNS, "callback_ymd", *CALLBACK_COLUMNS, F.lit(True).alias("is_settled"))
+        rows = rows.unionByName(arrived.withColumn("is_settled", F.lit(False)), allowMissingColumns=True)
+        with _settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._salting["salts"])}):
+            return landing.start(rows.writeStream.foreachBatch(self.apply), self.root, trigger)
+
+    def _is_flooded(self) -> Column:
+        return joins.has_key_in(["click_id"], self._salting["flooding_ids"])
 
     def _salted(self, clicks: DataFrame, callbacks: DataFrame) -> tuple[DataFrame, DataFrame]:
-        path = f"{self.root}/salting.json"
-        salting = storage.read_document(self.spark, path)
-        if salting is None:
-            salting = {"hot_ids": list(self.hot_ids), "salts": self.partitions}
-            storage.write_document(self.spark, path, salting)
-        is_hot = F.col("click_id").isNull() | joins.has_key_in(["click_id"], salting["hot_ids"])
-        return joins.add_salts(clicks, callbacks, is_hot, salting["salts"], CLICK_COLUMNS)
-
-    def publish_waiting(self, landed_clicks: DataFrame) -> None:
-        """Replace ``waiting`` with the clicks that have no callback yet but may still get one.
-
-        Call it when the stream has caught up with ``landed_clicks``. Days close in order and all at once,
-        so only those after the last one with an unmatched row are looked at.
-        """
-        settled, clicks = self.settled.read(), landed_clicks.where(self.rule.is_tracked())
-        if closed := day_span(settled.where(F.col("callback_ymd").isNull())):
-            settled, clicks = (rows.where(F.col("ymd") > closed.last) for rows in (settled, clicks))
-        keys = ["click_id", "ymd"]
-        unmatched = joins.lookup_join(clicks.select(*CLICK_COLUMNS), settled.select(keys).distinct(), keys, "left_anti")
-        no_callback = dict.fromkeys(("callback_ymd", *CALLBACK_COLUMNS), F.lit(None))
-        self.waiting.replace(unmatched.withColumns(no_callback))
+        """For a hot id, deal out the rows of the side that has many, and copy those of the other to every salt."""
+        salts, is_flooded = self._salting["salts"], self._is_flooded()
+        is_hot = ~is_flooded & (F.col("click_id").isNull() | joins.has_key_in(["click_id"], self._salting["hot_ids"]))
+
+        def spread(rows: DataFrame, dealt: Column, copied: Column) -> DataFrame:
+            first = F.when(dealt, draws.below(salts, "salt", *rows.columns).cast("int")).otherwise(0)
+            return rows.withColumn(joins.SALT, F.explode(F.sequence(first, F.when(copied, salts - 1).otherwise(first))))
+
+        return spread(clicks, is_hot, is_flooded), spread(callbacks, is_flooded, is_hot)
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """File a batch under its own number, so that a repeat replaces it, and only then let readers see it."""
+        _, closed = self._published()
+        with storage.scratch_scope():
+            rows = storage.materialize(rows.withColumn("batch", F.lit(batch_id)))
+            is_unmatched = F.col("is_settled") & F.col("callback_ymd").isNull()
+            closing, in_doubt = day_span(rows.where(is_unmatched)), is_unmatched & self._is_flooded()
+            settled = rows.where(F.col("is_settled") & ~in_doubt)
+            if closing and self._salting["flooding_ids"]:
+                known = self.settled.read(closing).unionByName(settled.drop("is_settled"))
+                matched = known.where(self._is_flooded() & F.col("callback_ymd").isNotNull()).select(_CLICK_KEY)
+                confirmed = rows.where(in_doubt).join(storage.materialize(matched.distinct()), _CLICK_KEY, "left_anti")
+                settled = settled.unionByName(confirmed)
+            self.settled.replace_touched(settled)
+            self.arrived.replace_touched(rows.where(~F.col("is_settled")))
+
+        # Days close in order and all at once, so the latest one with an unmatched row closes all before it.
+        now_closed = max(closed, closing.last) if closing else closed
+        storage.write_document(self.spark, f"{self.root}/published/{batch_id:012}.json", now_closed)
+        self.arrived.empty_partitions(day for day in self.arrived.days() if closed < day <= now_closed)
+
+    def _published(self) -> tuple[int, date]:
+        """The latest batch that is completely filed, and the last day that was closed by then."""
+        name, closed = storage.latest_document(self.spark, f"{self.root}/published") or ("-1", EPOCH.isoformat())
+        return int(name), date.fromisoformat(closed)
 
     def result(self) -> DataFrame:
-        return self.settled.read().unionByName(self.waiting.read())
+        """Every click that the stream has taken in: once per callback, or once without, however the job stopped."""
+        batch_id, closed = self._published()
+        settled, arrived = (table.read().where(F.col("batch") <= batch_id) for table in (self.settled, self.arrived))
+        is_open = F.col("ymd") > closed
+        matched = settled.where(is_open).select(_CLICK_KEY).distinct()
+        waiting = joins.lookup_join(arrived.where(is_open), matched, _CLICK_KEY, "left_anti")
+        return settled.unionByName(waiting).drop("batch")

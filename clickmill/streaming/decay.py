@@ -1,37 +1,64 @@
 """The moving average per device and media bundle, kept up to date from a stream of daily counts."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.days import ONE_DAY, DayRange, day_span
+from clickmill.days import EPOCH, ONE_DAY, DayRange, day_span
 from clickmill.operators import decay
 from clickmill.schemas import TABLES
+from clickmill.sources import storage
 from clickmill.sources.tables import StoredTable
 from clickmill.streaming import landing
 
+log = logging.getLogger(__name__)
+
 
 class DecayedStateStream:
     """Stores the state of the latest day, which more counts may still change, and of the day before it.
 
     A batch files its sums per pair and day under its own number, and then advances the last stored state
-    that it cannot affect. It overwrites nothing that it reads, so running it again changes nothing, and a
-    count that arrives days late is still taken in exactly. Counts without device or bundle are ignored.
+    that it cannot affect. It overwrites nothing that it reads, so running it again changes nothing. Counts
+    without device or bundle are ignored.
+
+    Counts may lag ``late_days`` behind the latest day and are still taken in exactly. Days before that are retired:
+    only the state on the last of them is kept, so faded pairs leave storage. A count for a retired day cannot be
+    taken in; it is set aside in ``too_late``, with a warning.
     """
 
-    def __init__(self, spark: SparkSession, root: str, smoothing: decay.Smoothing = decay.DEFAULT_SMOOTHING):
-        self.root, self.smoothing = root, smoothing
+    def __init__(
+        self, spark: SparkSession, root: str, smoothing: decay.Smoothing = decay.DEFAULT_SMOOTHING, late_days: int = 0
+    ):
+        self.spark, self.root, self.smoothing, self.late_days = spark, root, smoothing, late_days
         sums_schema = TABLES["device_bundle_counts"] + ", batch bigint"
         self.sums = StoredTable(spark, f"{root}/sums", sums_schema, ("ymd", "batch"))
+        self.too_late = StoredTable(spark, f"{root}/too_late", sums_schema, ("batch",))
         self.state = StoredTable(spark, f"{root}/state", TABLES["device_bundle_state"], ("ymd",))
 
     def start(self, counts: DataFrame, **trigger: object) -> StreamingQuery:
         return landing.start(counts.writeStream.foreachBatch(self.apply), self.root, trigger)
 
     def apply(self, counts: DataFrame, batch_id: int) -> None:
-        arrived = day_span(counts)
+        name, days = storage.latest_document(self.spark, f"{self.root}/applied") or ("-1", [str(EPOCH)] * 2)
+        retired_before, retired = map(date.fromisoformat, days)
+        if int(name) < batch_id:
+            retired_before, retired = retired, self._advance(counts, batch_id, retired)
+            storage.write_document(self.spark, f"{self.root}/applied/{batch_id:012}.json", [retired_before, retired])
+        self.sums.empty_partitions(day for day in self.sums.days() if retired_before < day <= retired)
+        self.state.empty_partitions(day for day in self.state.days() if retired_before <= day < retired)
+
+    def _advance(self, counts: DataFrame, batch_id: int, retired: date) -> date:
+        """Take in the counts after the ``retired`` day, and return the last day that can now be retired."""
+        arrived, in_time = day_span(counts), F.col("ymd") > retired
+        if arrived and arrived.first <= retired:
+            log.warning("batch %d has counts of %s, but days up to %s are retired", batch_id, arrived.first, retired)
+            self.too_late.replace_touched(counts.where(~in_time).withColumn("batch", F.lit(batch_id)))
+            arrived = day_span(counts := counts.where(in_time))
         if arrived is None:
-            return
+            return retired
         # Ignored counts are filed as one row per day, so that their day still moves the calendar on.
         is_known = F.col("device_id").isNotNull() & F.col("media_bundle").isNotNull()
         pair = (F.when(is_known, F.col(name)).alias(name) for name in decay.PAIR)
@@ -40,10 +67,11 @@ class DecayedStateStream:
 
         counted, stored = self.sums.days(), self.state.days()
         start = max((day for day in stored if day < arrived.first), default=counted[0] - ONE_DAY)
-        outdated = [day for day in stored if day > start]
-        kept = DayRange(max(min([*outdated, counted[-1] - ONE_DAY]), start + ONE_DAY), counted[-1])
+        outdated, retiring = [day for day in stored if day > start], counted[-1] - (self.late_days + 1) * ONE_DAY
+        kept = DayRange(max(min([*outdated, retiring]), start + ONE_DAY), counted[-1])
         since = self.sums.read(DayRange(start + ONE_DAY, kept.last)).where(is_known)
         self.state.replace_partitions(decay.advance(self.state.read([start]), since, start, kept, self.smoothing), kept)
+        return max(retired, retiring)
 
     def result(self) -> DataFrame:
         """The state on the latest day that has counts."""

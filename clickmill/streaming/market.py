@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions import draws
 from clickmill.operators import cleaning, devices, encoding, enrichment, trailing
 from clickmill.plans.export import CLEANED_SCHEMA
 from clickmill.plans.market_statistics import STATS_SCHEMA
@@ -55,31 +54,52 @@ class TrailingStatsStream:
 class DeviceStream:
     """Keeps one row per device: first-seen attributes, activity span and running counts.
 
-    Devices are filed in ``buckets`` by a hash of their id. The number must not change once the table exists.
+    A batch writes only the summaries of its own devices, to ``changes``, and reading merges those with the table.
+    They are compacted into a new generation of the table once they have ``growth`` times its rows, or number
+    ``max_batches``, so that the rows written stay in proportion to the rows that arrive.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.root, self.buckets = root, buckets
-        self.table = StoredTable(
-            spark,
-            f"{root}/devices",
-            "device_id string, app_platform int, brand string, model string, os_version string, first_day date, "
-            "latest_day date, click_cnt bigint, convert_cnt bigint, first_line_no bigint, bucket bigint",
-            ("bucket",),
-        )
+    SCHEMA = (
+        "device_id string, first_line_no bigint, app_platform int, brand string, model string, os_version string, "
+        "first_day date, latest_day date, click_cnt bigint, convert_cnt bigint, batch bigint"
+    )
+
+    def __init__(self, spark: SparkSession, root: str, growth: float = 1.0, max_batches: int = 1000):
+        self.spark, self.root, self.growth, self.max_batches = spark, root, growth, max_batches
+        self.table = StoredTable(spark, f"{root}/devices", self.SCHEMA, ("batch",))
+        self.changes = StoredTable(spark, f"{root}/changes", self.SCHEMA, ("batch",))
 
     def start(self, clicks: DataFrame, **trigger: object) -> StreamingQuery:
         return landing.start(clicks.writeStream.foreachBatch(self.apply), self.root, trigger)
 
     def apply(self, clicks: DataFrame, batch_id: int) -> None:
-        changes = self._filed(devices.summarize(clicks))
-        merge_batch(self.table, changes, batch_id, lambda rows: self._filed(devices.merge_summaries(rows)))
-
-    def _filed(self, summaries: DataFrame) -> DataFrame:
-        return summaries.withColumn("bucket", draws.below(self.buckets, "bucket", "device_id"))
+        """File a batch under its own number, so that a repeat replaces it, and compact if that is due."""
+        generation, before = self._generations()
+        if generation < batch_id:
+            self.changes.replace_touched(devices.summarize(clicks).withColumn("batch", F.lit(batch_id)))
+            changed, known = (rows.count() for rows in self._live_parts(generation))
+            if changed < self.growth * known and batch_id - generation < self.max_batches:
+                return
+            self.table.replace_touched(self._merged(generation).withColumn("batch", F.lit(batch_id)))
+            storage.write_document(self.spark, f"{self.root}/generations/{batch_id:012}.json", generation)
+            generation, before = batch_id, generation
+        self.table.empty_partitions([before])
+        self.changes.empty_partitions(range(before + 1, generation + 1))
+
+    def _generations(self) -> tuple[int, int]:
+        """The last batch in the table, and that of the generation which it replaced."""
+        name, before = storage.latest_document(self.spark, f"{self.root}/generations") or (-1, -1)
+        return int(name), before
+
+    def _live_parts(self, generation: int) -> tuple[DataFrame, DataFrame]:
+        later = [batch for batch in map(int, self.changes.partitions()) if batch > generation]
+        return self.changes.read(later), self.table.read([generation])
+
+    def _merged(self, generation: int) -> DataFrame:
+        return devices.merge_summaries(DataFrame.union(*self._live_parts(generation)))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("first_line_no", "bucket")
+        return self._merged(self._generations()[0]).drop("first_line_no")
 
 
 class CandidateFeatureStream:

@@ -66,6 +66,17 @@ def test_a_late_first_line_corrects_the_device(spark, clicks, tmp_path):
     assert_same_rows(job.result(), devices.summarize(clicks).drop("first_line_no"))
 
 
+def test_a_small_device_batch_writes_only_its_own_rows(spark, tmp_path):
+    job, batches = DeviceStream(spark, str(tmp_path)), [range(100), range(3), range(50, 200)]
+    clicks = market(spark, [{"device_id": f"d{n}", "h": batch} for batch, ids in enumerate(batches) for n in ids])
+    stored = []
+    for batch_id in (0, 1, 1, 2, 2):
+        job.apply(clicks.where(F.col("h") == batch_id), batch_id)
+        stored.append((job.table.read().count(), job.changes.read().count()))
+        assert_same_rows(job.result(), devices.summarize(clicks.where(F.col("h") <= batch_id)).drop("first_line_no"))
+    assert stored == [(100, 0), (100, 3), (100, 3), (200, 0), (200, 0)]
+
+
 def test_candidates_are_appended_once(spark, clicks, tmp_path):
     store = LookupStore(MarketStatistics(spark, str(tmp_path)))
     lookups = store.build(clicks, table(spark, "app_catalog", []), table(spark, "app_ranks", []))
@@ -75,17 +86,34 @@ def test_candidates_are_appended_once(spark, clicks, tmp_path):
     assert rows_of(job.result(), "line_no", "did_last") == [(line_no, 1) for line_no in range(1, 17, 2)]
 
 
-def test_decayed_state_with_split_late_and_idle_days(spark, tmp_path):
-    def counts(*rows):
+@pytest.fixture
+def counts(spark):
+    def make(*rows):
         fields = [{"device_id": device, "cnt": cnt, "ymd": day(number)} for device, cnt, number in rows]
         return table(spark, "device_bundle_counts", fields, media_bundle="x")
 
+    return make
+
+
+def test_faded_pairs_and_passed_days_leave_storage(spark, counts, tmp_path):
+    batches = [counts(("fades", 1, 1), ("stays", 90, 3)), counts(("stays", 7, 3), ("stays", 1, 25), ("late", 1, 2))]
+    job = DecayedStateStream(spark, str(tmp_path))
+    feed_with_a_stop(job, "device_bundle_counts", batches, tmp_path)
+
+    in_time = batches[0].union(batches[1]).where("device_id <> 'late'")
+    no_state = table(spark, "device_bundle_state", [])
+    assert_same_rows(job.result(), decay.advance(no_state, in_time, day(0), DayRange.ending(day(25))))
+    assert rows_of(job.state.read(), "device_id", "ymd") == [("stays", day(24)), ("stays", day(25))]
+    assert rows_of(job.sums.read(), "ymd") == [(day(25),)] and rows_of(job.too_late.read(), "device_id") == [("late",)]
+
+
+def test_decayed_state_with_split_late_and_idle_days(spark, counts, tmp_path):
     batches = [
         counts(("fades", 1, 1), ("stays", 90, 3), ("cancelled", 1, 6)),
         counts(("cancelled", -1, 6), (None, 5, 25)),
         counts(("stays", 7, 2)),
     ]
-    job = DecayedStateStream(spark, str(tmp_path))
+    job = DecayedStateStream(spark, str(tmp_path), late_days=30)
     feed_with_a_stop(job, "device_bundle_counts", batches, tmp_path)
 
     known = batches[0].union(batches[1]).union(batches[2]).dropna()
@@ -106,10 +134,48 @@ def test_attribution_holds_a_click_only_while_it_can_still_match(spark, tmp_path
     first_hours = (F.col("ymd") == day(0)) & (F.col("h") < 6)
     logs = {"click_log": clicks, "callback_log": callbacks}
     landing.replay(job.start, logs, [first_hours, ~first_hours], str(tmp_path))
-    job.publish_waiting(clicks)
 
     settled = [(None, None), *[("hot", day(0))] * 6, ("last day", day(15)), ("too late", None)]
     assert rows_of(job.settled.read(), "click_id", "callback_ymd") == settled
-    assert rows_of(job.waiting.read(), "click_id", "callback_ymd") == [("waiting", None)]
+    assert rows_of(job.arrived.read(), "click_id") == [("waiting",)]
+    assert rows_of(job.result(), "click_id", "callback_ymd") == [*settled, ("waiting", None)]
     held = spark.read.format("statestore").option("joinSide", "left").load(f"{tmp_path}/progress")
     assert rows_of(held, "value.click_id") == [("waiting",)]
+
+
+def attribution_logs(spark, logged: list, reported: list) -> dict:
+    def log(name: str, entries: list):
+        rows = [{"click_id": each, "ymd": day(number), "h": place} for place, (each, number) in enumerate(entries)]
+        return table(spark, name, rows, click_source=2)
+
+    return {"click_log": log("click_log", logged), "callback_log": log("callback_log", reported)}
+
+
+def test_attribution_doubles_nothing_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
+    logs = attribution_logs(spark, [("a", 0), ("b", 1)], [("other", 0), ("a", 1)])
+    job = AttributionStream(spark, str(tmp_path), partitions=2)
+    landing.replay(job.start, logs, [F.col("ymd") == day(0)], str(tmp_path))
+    assert rows_of(job.result(), "click_id", "callback_ymd") == [("a", None)]
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(job, "arrived", None)
+        landing.replay(job.start, logs, [F.col("ymd") == day(1)], str(tmp_path))
+    assert job.settled.read().count() == 1 and rows_of(job.result(), "click_id", "callback_ymd") == [("a", None)]
+
+    resumed = AttributionStream(spark, str(tmp_path))
+    landing.replay(resumed.start, logs, [F.lit(False)], str(tmp_path))
+    assert rows_of(resumed.result(), "click_id", "callback_ymd") == [("a", day(1)), ("b", None)]
+
+
+def test_an_id_that_floods_the_callbacks_is_spread_over_the_state(spark, tmp_path):
+    logged = [("flood", 0), ("once", 0), ("never", 0), ("later", 30)]
+    logs = attribution_logs(spark, logged, [*[("flood", 1)] * 60, ("once", 1), ("unknown", 30)])
+    floods = joins.hot_keys(logs["click_log"].where("click_id <> 'later'"), ["click_id"])
+    job = AttributionStream(spark, str(tmp_path), flooding_ids=floods, partitions=4)
+    landing.replay(job.start, logs, [F.col("ymd") < day(30)], str(tmp_path))
+    held = spark.read.format("statestore").option("joinSide", "right").load(f"{tmp_path}/progress")
+    assert held.where("value.reported_id = 'flood'").select("partition_id").distinct().count() > 1
+
+    landing.replay(job.start, logs, [F.col("ymd") == day(30)], str(tmp_path))
+    expected = [*[("flood", day(1))] * 60, ("later", None), ("never", None), ("once", day(1))]
+    assert rows_of(job.result(), "click_id", "callback_ymd") == expected
