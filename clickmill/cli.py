@@ -9,10 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.days import EPOCH, latest_day
-from clickmill.operators import candidates, cleaning, matrix, sampling, training_sample
+from clickmill.operators import cleaning, matrix, sampling, training_sample
 from clickmill.operators.vocabulary import Vocabulary
-from clickmill.plans import daily_model, export, matrix_embeddings, model_files, reports, warehouse, wide_model
-from clickmill.plans.handover import write_candidates
+from clickmill.plans import (
+    backtest,
+    daily_model,
+    export,
+    handover,
+    matrix_embeddings,
+    model_files,
+    reports,
+    text_inputs,
+    warehouse,
+    wide_model,
+)
 from clickmill.plans.market_run import STAGES, MarketRun
 from clickmill.session import build_session
 from clickmill.sources import storage
@@ -23,14 +33,28 @@ from clickmill.sources.text_files import read_lines
 Arguments = argparse.Namespace
 
 
+def _app_table(spark: SparkSession, args: Arguments, name: str, dump: str | None) -> DataFrame:
+    if dump is None:
+        return read_table(spark, args.tables, name)
+    return text_inputs.read_dump(read_lines(spark, dump), name, args.output)
+
+
 def _app_tables(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, args.tables, "app_catalog"), read_table(spark, args.tables, "app_ranks")
+    return _app_table(spark, args, "app_catalog", args.app_dump), _app_table(spark, args, "app_ranks", args.rank_dump)
+
+
+def _inputs(args: Arguments, *names: str) -> dict[str, str]:
+    return {name: getattr(args, name) for name in (*names, "app_dump", "rank_dump") if getattr(args, name)}
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder).withColumnRenamed("line_no", "line_id")
 
 
+def _warehouse(spark: SparkSession, args: Arguments) -> warehouse.Warehouse:
+    return warehouse.Warehouse(spark, args.warehouse, namespace=args.namespace)
+
+
 def _settings(args: Arguments):
     names = (field.name for field in dataclasses.fields(args.settings))
     return dataclasses.replace(args.settings, **{name: getattr(args, name) for name in names})
@@ -42,7 +66,7 @@ def nightly(spark: SparkSession, args: Arguments) -> None:
     if args.app_database:
         connection = storage.require_document(spark, args.app_database)
         logs = dataclasses.replace(logs, catalog=read_database_table(spark, connection, args.app_table))
-    warehouse.Warehouse(spark, args.warehouse).run_night(
+    _warehouse(spark, args).run_night(
         logs,
         args.day or latest_day(logs.clicks),
         skip=args.skip,
@@ -53,7 +77,8 @@ def nightly(spark: SparkSession, args: Arguments) -> None:
 
 def wide_train(spark: SparkSession, args: Arguments) -> None:
     """Train and save the wide model from the warehouse's count tables and sample."""
-    stored, models = warehouse.Warehouse(spark, args.warehouse), wide_model.WideModels(spark, args.models)
+    stored = _warehouse(spark, args)
+    models = wide_model.WideModels(spark, args.models, _inputs(args, "tables", "warehouse", "namespace"))
     vocabulary = Vocabulary.build(stored.read_counts(), stored.apps.read())
     vectors = wide_model.training_set(
         stored.sample.read(), *_app_tables(spark, args), vocabulary, args.first_day, args.exclude_app
@@ -66,7 +91,7 @@ def wide_score(spark: SparkSession, args: Arguments) -> None:
     """Score a day's clicks with a saved wide model."""
     clicks, models = read_table(spark, args.tables, "click_log"), wide_model.WideModels(spark, args.models)
     day = args.day or latest_day(clicks)
-    state = warehouse.Warehouse(spark, args.warehouse).state.read([day])
+    state = _warehouse(spark, args).state.read([day])
     models.score_day(args.stamp or models.latest_stamp(), day, clicks, state, *_app_tables(spark, args))
 
 
@@ -74,10 +99,23 @@ def market_run(spark: SparkSession, args: Arguments) -> None:
     """Take one country from the raw click dump to a trained model."""
     dump = read_lines(spark, args.dump) if args.start_at == STAGES[0] else None
     MarketRun(spark, args.output, args.country).run(
-        dump, *_app_tables(spark, args), start_at=args.start_at, model_id=args.model_id, settings=_settings(args)
+        dump,
+        *_app_tables(spark, args),
+        start_at=args.start_at,
+        model_id=args.model_id,
+        settings=_settings(args),
+        inputs=_inputs(args, "dump", "tables"),
+        cleaned=args.cleaned,
     )
 
 
+def market_backtest(spark: SparkSession, args: Arguments) -> None:
+    """Train on each day of a country's cleaned file, and score the next."""
+    clicks = text_inputs.read_market_file(read_lines(spark, args.file), args.output)
+    inputs = _inputs(args, "file", "tables")
+    backtest.backtest(clicks, *_app_tables(spark, args), args.output, args.model_id, _settings(args), inputs)
+
+
 def hand_over(spark: SparkSession, args: Arguments) -> None:
     """Write a market run's daily feature files, and its lookups and statistics as JSON."""
     MarketRun(spark, args.run, args.country).hand_over(*_app_tables(spark, args), args.output)
@@ -86,15 +124,13 @@ def hand_over(spark: SparkSession, args: Arguments) -> None:
 def make_candidates(spark: SparkSession, args: Arguments) -> None:
     """Write the rows to score for a day, from the clicks that a market run stored."""
     clicks = MarketRun(spark, args.run, args.country).output("clicks")
-    rows = candidates.scoring_candidates(clicks, args.country, args.day or latest_day(clicks))
-    write_candidates(rows, args.output)
+    handover.make_candidates(clicks, args.country, args.day or latest_day(clicks), args.output)
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score candidate lines with the lookups and a model of a market run."""
-    rows = cleaning.parse_candidates(read_lines(spark, args.candidates))
     lookups = MarketRun(spark, args.run, args.country).lookups.load()
-    daily_model.score_candidates(rows, lookups, args.model, args.output)
+    daily_model.score_candidates(read_lines(spark, args.candidates), lookups, args.model, args.output)
 
 
 def encode(spark: SparkSession, args: Arguments) -> None:
@@ -107,8 +143,9 @@ def encode(spark: SparkSession, args: Arguments) -> None:
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train and save a daily model on sparse files, testing it on those of the latest day."""
     rows = model_files.read_sparse_files(_files(spark, args.files), args.models, args.first_slot)
-    fit = daily_model.train_with_best_rounds if args.select_rounds else daily_model.train
-    fit(rows, "line_id", args.models, args.model_id, _settings(args))
+    fit = daily_model.train_with_history if args.patience else daily_model.train
+    fit = daily_model.train_with_best_rounds if args.select_rounds else fit
+    fit(rows, "line_id", args.models, args.model_id, _settings(args), _inputs(args, "files"))
 
 
 def evaluate(spark: SparkSession, args: Arguments) -> None:
@@ -122,6 +159,17 @@ def profile(spark: SparkSession, args: Arguments) -> None:
     reports.export_profile(read_lines(spark, args.dump), args.output)
 
 
+def market_profile(spark: SparkSession, args: Arguments) -> None:
+    """Append a profile of every field of a country's cleaned file to a CSV report."""
+    clicks = text_inputs.read_market_file(read_lines(spark, args.file), args.output)
+    reports.market_profile(clicks, f"{args.output}/profile")
+
+
+def app_report(spark: SparkSession, args: Arguments) -> None:
+    """Append the apps per platform and category, and a profile of the app table, to a CSV report."""
+    reports.catalog_report(_app_table(spark, args, "app_catalog", args.app_dump), f"{args.output}/profile")
+
+
 def shard(spark: SparkSession, args: Arguments) -> None:
     """Cut a text dump into numbered files of equal length."""
     export.write_shards(read_lines(spark, args.dump), args.output, args.lines)
@@ -146,9 +194,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(job, locations: str, settings=None) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, settings=settings)
+        command.set_defaults(job=job, settings=settings, app_dump=None, rank_dump=None)
         for location in locations.split():
-            command.add_argument(location)
+            command.add_argument(location, help="a folder, or catalog:NAMESPACE" if location == "tables" else None)
+        if "warehouse" in locations:
+            command.add_argument("--namespace", help="keep the warehouse in named tables of this catalog namespace")
+        elif "tables" in locations:
+            command.add_argument("--app-dump", help="a text dump to read in place of the table app_catalog")
+            command.add_argument("--rank-dump", help="a text dump to read in place of the table app_ranks")
         for field in dataclasses.fields(settings) if settings else ():
             option, default = "--" + field.name.replace("_", "-"), getattr(settings, field.name)
             command.add_argument(option, type=field.type, default=default, help="default: %(default)s")
@@ -177,7 +230,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--country", default=cleaning.COUNTRY)
     command.add_argument("--start-at", choices=STAGES, default=STAGES[0])
     command.add_argument("--model-id", default="stumps")
+    command.add_argument("--cleaned", action="store_true", help="the dump is a country's cleaned 15-field file")
 
+    add(market_backtest, "file tables output", daily_model.LIGHT_STUMPS).add_argument("--model-id", default="stumps")
     add(hand_over, "run tables output").add_argument("--country", default=cleaning.COUNTRY)
 
     command = add(make_candidates, "run output")
@@ -194,6 +249,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(evaluate, "files model output").add_argument("--first-slot", type=int, choices=(0, 1), default=0)
     add(profile, "dump output")
+    add(market_profile, "file output")
+    add(app_report, "tables output")
     add(shard, "dump output").add_argument("--lines", type=int, default=export.LINES_PER_SHARD)
 
     for job, settings, ratio in (
