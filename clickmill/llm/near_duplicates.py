@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickmill.llm.components import connected_components
 from clickmill.llm.corpus import join_summary, text_or_empty
 from clickmill.llm.minhash import Similarity, confirm, list_shingles, sign
+from clickmill.operators.ordering import top_per_group
 from clickmill.sources.storage import frees_scratch, materialize
 
 # How many members of an unsettled bucket are compared with the rest in the first, second and every later pass.
@@ -118,9 +119,7 @@ def _settle(texts: DataFrame, components: DataFrame, similarity: Similarity) ->
         if passes:
             peers = members.groupBy("bucket", "component_id").count()
             ranked, order = join_summary(members, peers, ["bucket", "component_id"]), ["count", *order]
-        # Spark applies a small limit on a row number before the shuffle too, so no task sorts a whole bucket.
-        ranked = ranked.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)))
-        pivots = materialize(ranked.where(F.col("place") <= _PIVOTS[min(passes, len(_PIVOTS) - 1)]))
+        pivots = materialize(top_per_group(ranked, ["bucket"], order, _PIVOTS[min(passes, len(_PIVOTS) - 1)]))
 
         links = materialize(confirm(_pivot_pairs(members, pivots, similarity), texts, similarity))
         if not links.isEmpty():
@@ -133,4 +132,7 @@ def _pivot_pairs(members: DataFrame, pivots: DataFrame, similarity: Similarity)
     met = members.join(pivots.select("bucket", F.struct(*members.columns).alias("pivot")), "bucket")
     can_link = _slack(F.least("reach", "pivot.reach"), F.col("size") + F.col("pivot.size"), similarity) >= 0
     met = met.where(can_link & (F.col("component_id") != F.col("pivot.component_id")))
-    return met.select("doc_id", F.col("pivot.doc_id").alias("other_id")).distinct()
+    # Two pivots meet twice, and any two documents may meet in many buckets.
+    ends = F.least("doc_id", "pivot.doc_id").alias("low"), F.greatest("doc_id", "pivot.doc_id").alias("high")
+    once = met.groupBy(*ends).agg(F.min("pivot.doc_id").alias("other_id"))
+    return once.select(F.coalesce(F.nullif("low", "other_id"), "high").alias("doc_id"), "other_id")
