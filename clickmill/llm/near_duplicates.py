@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickmill.llm.components import connected_components
 from clickmill.llm.corpus import join_summary, text_or_empty
 from clickmill.llm.minhash import Similarity, confirm, list_shingles, sign
+from clickmill.operators.joins import dimension_join
 from clickmill.operators.ordering import top_per_group
 from clickmill.sources.storage import frees_scratch, materialize
 
@@ -40,13 +41,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     followers = materialize(_followers(originals.select("doc_id", F.explode("buckets").alias("bucket"))))
 
     pairs = materialize(followers.select("doc_id", "other_id").distinct())
-    paired = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(paired, "doc_id", "left_semi").distinct())
+    texts = materialize(_texts_of(texts, pairs.select(F.explode(F.array("doc_id", "other_id")))).distinct())
     links = materialize(confirm(pairs, texts, similarity))
     components = connected_components(links.union(copies.select("doc_id", "other_id")))
 
-    unsettled = _unsettled(followers.select("bucket", "doc_id"), components).select("doc_id").distinct()
-    texts = materialize(texts.join(unsettled, "doc_id", "left_semi"))
+    texts = materialize(_texts_of(texts, _unsettled(followers.select("bucket", "doc_id"), components).select("doc_id")))
     if not texts.isEmpty():
         components = _settle(texts, components, similarity)
 
@@ -64,6 +63,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids. If the ids are few enough to broadcast, the other texts are not shuffled."""
+    return dimension_join(texts, materialize(ids.toDF("doc_id").distinct()), ["doc_id"], "left_semi")
+
+
 def _followers(members: DataFrame) -> DataFrame:
     """Every member of a bucket but the one with the smallest id, which is added as ``other_id``."""
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
