@@ -1,8 +1,10 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library, for whole Arrow batches."""
 
 import os
+import re
+from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,19 +14,24 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clickmill.llm.batches import offsets_of, ranges, slices
+from clickmill.llm.batches import flat_bytes, offsets_of, ranges
+from clickmill.llm.words import span_hashes
 
 # How ids are stored in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-# The text that is encoded at once. Each time, the remembered words are indexed anew.
-ENCODING_SLICE_BYTES = 4 << 20
+# The text that is encoded at once.
+ENCODING_SLICE_BYTES = 2 << 20
 
 _REMEMBERED_WORDS = 1_000_000
-_LIBRARY_SLICE_BYTES = 64 << 10
+_SLOT_BITS = 22
 
 # A tokenizer that gives this text the same ids whole and word by word pays no heed to ASCII white space.
-_PROBE = " It's a  probe,\tof\nall\r\nsix\vkinds\fof space: 12 34 . . ΟΔΟΣ Σ e ́ 's\n\n"
+_PROBE = " It's a  probe,\tof\nall\r\nsix\vkinds\fof Space. 12 34 . . ΟΔΟΣ Σ e \u0301 's\n\n"
+
+# The letters of Latin-1, and a word of them with at most one stop after it.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,8 +39,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _flatten(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), [0]
+    for own in id_lists:
+        ids.fromlist(own)
+        offsets.append(len(ids))
+    return np.array(ids, ID_TYPE), np.array(offsets)
+
+
 class Encoder:
-    """Gives the library's ids. Where white space is no part of any token, it asks only once for each word."""
+    """Gives the library's ids, by two short cuts where probes show that the tokenizer allows them.
+
+    If white space is no part of any token (``by_word``), words are encoded once and remembered. If a plain word is
+    only respelt letter by letter on its way to the tokenizer's model (``by_letter``), it is handed straight to that.
+    """
 
     def __init__(self, definition: str):
         # Spark gives a task one core.
@@ -41,14 +60,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self.by_word = np.array_equal(self._ask(pa.array([probe]))[0], self._ask(pa.array(probe.split()))[0])
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, ID_TYPE), offsets_of([])
+        self._model, self._stops = self._tokenizer.model, {stop: self._ask(stop) for stop in ("", ".", ",")}
+        self._spelling = [self._respelt(chr(code)) for code in range(256)]
+
+        added = (f"a{token.content}a" for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, _LETTERS, _LETTERS[::-1], *added])
+        self.by_word = self._ask(probe) == [each for word in probe.split() for each in self._ask(word)]
+        self.by_letter = self.by_word and all(self._ask_model(word) == self._ask(word) for word in probe.split())
+
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids, self._offsets = pa.array([""]), np.empty(0, ID_TYPE), offsets_of([0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and each text's offset in them."""
         if not self.by_word:
-            return self._ask(texts)
+            return _flatten(map(self._ask, texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         places = self._remember(coded.dictionary)
@@ -56,25 +82,39 @@ class Encoder:
         starts, lengths = starts[coded.indices], lengths[coded.indices]
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
-    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for part in slices([pa.record_batch({"text": texts})], "text", _LIBRARY_SLICE_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE))
-            lengths.extend(map(len, encodings))
-        return np.concatenate(ids), offsets_of(lengths)
+    def _ask(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _ask_model(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._ask(word)
+        letters, stop = plain.groups()
+        return [token.id for token in self._model.tokenize(letters.translate(self._spelling))] + self._stops[stop]
+
+    def _respelt(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
 
     def _remember(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memory, after adding the new ones."""
+        """The places of distinct words in the memory, after adding the new ones.
+
+        A word's hash names the one slot that may know its place. A word that has lost its slot is encoded again.
+        """
         if len(self._words) > _REMEMBERED_WORDS:
             # The words met first are mostly the frequent ones.
             kept = _REMEMBERED_WORDS * 3 // 4
             self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        ids, offsets = self._ask(words.filter(is_new))
-        self._words = pa.concat_arrays([self._words, words.filter(is_new)])
+            self._slots[self._slots >= kept] = 0
+        data, borders = flat_bytes(words)
+        slots = span_hashes(data.tobytes() + b" ", borders[:-1], np.maximum(np.diff(borders), 1)) >> 64 - _SLOT_BITS
+        places = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        self._slots[slots[is_new]] = places[is_new] = len(self._words) + np.arange(is_new.sum())
+
+        new_words = words.filter(is_new)
+        ids, offsets = _flatten(map(self._ask_model if self.by_letter else self._ask, new_words.to_pylist()))
+        self._words = pa.concat_arrays([self._words, new_words])
         self._ids = np.append(self._ids[: self._offsets[-1]], ids)
         self._offsets = np.append(self._offsets, self._offsets[-1] + offsets[1:])
         return places

@@ -17,6 +17,16 @@ def sliding_longs(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), ">u8", data + bytes(8), strides=1)
 
 
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An unsigned hash of each span of the data, taken eight bytes at a time. No span may be empty."""
+    piece_cnts = (lengths + 7) // 8
+    span, piece = places_in_runs(piece_cnts)
+    spare_bits = 8 * np.maximum(8 * (piece + 1) - lengths[span], 0).astype(np.uint64)
+    pieces = sliding_longs(data)[starts[span] + 8 * piece] >> spare_bits
+    sums = np.add.reduceat(mix(mix(pieces) + piece.astype(np.uint64)), offsets_of(piece_cnts)[:-1])
+    return mix(sums + lengths.astype(np.uint64))
+
+
 class Words(NamedTuple):
     """Lower-cased texts end to end, where each word lies in them, and the offsets of each text's words."""
 
@@ -28,12 +38,7 @@ class Words(NamedTuple):
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
         """An unsigned hash of each word, or of its first ``max_bytes``."""
         lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
-        piece_cnts = (lengths + 7) // 8
-        word, piece = places_in_runs(piece_cnts)
-        spare_bits = 8 * np.maximum(8 * (piece + 1) - lengths[word], 0).astype(np.uint64)
-        pieces = sliding_longs(self.data)[self.starts[word] + 8 * piece] >> spare_bits
-        sums = np.add.reduceat(mix(mix(pieces) + piece.astype(np.uint64)), offsets_of(piece_cnts)[:-1])
-        return mix(sums + lengths.astype(np.uint64))
+        return span_hashes(self.data, self.starts, lengths)
 
 
 def find_words(texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE) -> Words:

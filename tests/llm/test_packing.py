@@ -17,7 +17,7 @@ from clickmill.sources.tables import small_table
 from tests.llm.support import documents, ids_of, with_clashes, words
 from tests.support import rows_of
 
-AWKWARD = [*" \t\n\r\v\f\x1c\x85\xa0\u2003'sA.9Σİ\u0301😀", "<|endoftext|>", "the"]
+AWKWARD = [*" \t\n\r\v\f\x1c\x85\xa0\u2003'sA.,9ÉßµΣİ\u0301😀", "<|endoftext|>", "the"]
 
 
 def sequence_count(packed, capacity: int) -> int:
@@ -33,7 +33,7 @@ def test_remembering_words_changes_no_id(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
     library = Tokenizer.from_file(tokenizing.tokenizer_file(name))
     encoder = tokenizing.Encoder(library.to_str())
-    assert encoder.by_word == by_word
+    assert encoder.by_word == encoder.by_letter == by_word
 
     @settings(deadline=None, database=None, max_examples=200)
     @given(strategies.lists(strategies.lists(strategies.sampled_from(AWKWARD)).map("".join), min_size=1))
