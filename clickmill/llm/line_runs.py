@@ -34,10 +34,9 @@ class LineRuns:
         if runs_per_level < 2:
             raise ValueError("a level needs room for at least two runs")
         self._spark, self._folder, self._runs_per_level = spark, folder, runs_per_level
-        names = storage.list_names(spark, f"{folder}/manifests")
-        manifests = (storage.read_document(spark, f"{folder}/manifests/{name}") for name in reversed(names))
-        manifest = next(filter(None, manifests), {"buckets": shuffle_partitions(spark), "levels": []})
-        self._version, self._buckets = len(names), manifest["buckets"]
+        empty = {"buckets": shuffle_partitions(spark), "levels": []}
+        version, manifest = storage.latest_document(spark, f"{folder}/manifests") or (0, empty)
+        self._version, self._buckets = int(version), manifest["buckets"]
         self.levels: list[list[str]] = manifest["levels"]
 
     def add(self, lines: DataFrame) -> None:
@@ -57,8 +56,7 @@ class LineRuns:
 
         self.levels, self._version = levels if levels[-1] else levels[:-1], self._version + 1
         manifest = {"buckets": self._buckets, "levels": self.levels}
-        path = f"{self._folder}/manifests/{self._version:09}.json"
-        storage.write_document(self._spark, path, manifest, replace=False)
+        storage.write_document(self._spark, f"{self._folder}/manifests/{self._version:09}.json", manifest)
 
     def repeats(self, lines: DataFrame) -> DataFrame:
         """Those of the added lines that another document owns. The join is by document too, so it has no hot key."""
