@@ -51,13 +51,15 @@ class Fit(NamedTuple):
 def minimize(rows: DataFrame, example: Column, objective: Objective, weights: Weights, settings: Descent) -> Fit:
     """Lower an objective from the given weights. ``example`` is a row's numbers as one array of doubles.
 
-    All columns of ``rows`` go into the random order, so that rows with equal numbers still spread evenly.
+    The columns of ``rows`` that are not arrays tell the rows apart, and decide their shard and order. The numbers
+    do not, since their last bits can depend on the order in which statistics were summed.
     """
     row_cnt = rows.count()
     if not row_cnt:
         return Fit(weights, [])
     shards = math.ceil(row_cnt / settings.shard_rows)
-    examples = rows.select(draws.uniform(settings.seed, *rows.columns).alias("draw"), example.alias("example"))
+    identity = [name for name, kind in rows.dtypes if not kind.startswith("array")]
+    examples = rows.select(draws.uniform(settings.seed, *identity).alias("draw"), example.alias("example"))
     examples = examples.withColumn("shard", F.floor(F.col("draw") * shards))
     examples = examples.repartition(min(shards, shuffle_partitions(rows.sparkSession)), "shard").persist()
 
