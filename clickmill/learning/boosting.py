@@ -172,11 +172,11 @@ def boost_until_stalled(trial: Callable[[int], Sequence[float]], max_rounds: int
     """The areas that ``trial`` gives for a number of rounds, up to ``patience`` rounds after the best.
 
     Spark ML cannot go on with a fit, but a longer fit repeats the trees of a shorter one. So the length is
-    doubled until the stall lies within it, and ``max_rounds`` are fitted only if the areas keep rising.
+    doubled until the stall lies within it, or is so near ``max_rounds`` that those are fitted instead.
     """
     rounds = patience = patience or max_rounds
     while True:
-        rounds = min(2 * rounds, max_rounds)
+        rounds = max_rounds if 3 * rounds > max_rounds else 2 * rounds
         aucs = until_stalled(trial(rounds), patience)
         if rounds == max_rounds or best_round(aucs) + patience <= rounds:
             return aucs

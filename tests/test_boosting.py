@@ -77,7 +77,7 @@ def test_every_size_stops_by_patience_and_then_fits_on_all_rows(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("best", "fitted", "reported"), [(3, [20], 13), (11, [20, 40], 21), (99, [20, 40, 80, 100], 100)]
+    ("best", "fitted", "reported"), [(3, [20], 13), (11, [20, 40], 21), (99, [20, 40, 100], 100)]
 )
 def test_longer_fits_are_tried_only_while_patience_lasts(best, fitted, reported):
     tried = []
