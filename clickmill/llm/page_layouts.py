@@ -48,9 +48,12 @@ class _Page:
         self.main_blocks = []
 
     def markup(self) -> str:
+        if self._chance(0.04):
+            return self._article() if self._chance(0.4) else self._times(1, 3, self._paragraph)
         top = self._some((0.5, self._notice), (0.8, self._header), (8, self._menu))
         top += self._advert() * self._chance(0.5)
-        middle = self._article() + self._some((0.4, self._teasers), (0.3, self._advert), (0.7, self._comments))
+        middle = self._frame("article")("") if self._chance(0.04 * self._named) else self._article()
+        middle += self._some((0.4, self._teasers), (0.3, self._advert), (0.7, self._comments))
         if self._chance(0.3):
             middle = self._frame("body", "main" if self._chance(self._semantic) else "div")(middle)
         columns = [self._some((0.3, self._sidebar)), middle, self._some((0.6, self._sidebar))]
@@ -85,7 +88,7 @@ class _Page:
         return " ".join(word + "." * self._chance(stops) for word in words) + "." * (stops > 0)
 
     def _link(self, most_words: int = 2) -> str:
-        return f'<a href="/">{self._words(1, most_words)}</a> '
+        return f'<a href="/">{self._prose(1, most_words)}</a> '
 
     def _links(self, most_words: int = 2) -> str:
         if self._chance(0.3):
@@ -109,7 +112,7 @@ class _Page:
         return lambda inner: f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
 
     def _subtitle(self) -> str:
-        return f"<h3>{self._words(1, 3)}</h3>" * self._chance(0.6)
+        return f"<h3>{self._prose(1, 3)}</h3>" * self._chance(0.6)
 
     def _menu(self) -> str:
         return self._frame("menu")(self._links())
@@ -173,9 +176,13 @@ class _Page:
         def row() -> str:
             return f"<tr>{self._times(2, 3, lambda: self._main('td', self._words(1, 4)))}</tr>"
 
+        def items() -> str:
+            most_words = self._random.choice([2, 8, 25])
+            return f"<ul>{self._times(2, 5, lambda: self._main('li', self._prose(1, most_words)))}</ul>"
+
         return self._paragraph() + self._some(
-            (0.15, lambda: self._main("h2", self._words(1, 8)) + self._paragraph()),
-            (0.08, lambda: f"<ul>{self._times(2, 5, lambda: self._main('li', self._prose(1, 18)))}</ul>"),
+            (0.08 / self._busy, lambda: self._main("h2", self._words(1, 8)) + self._paragraph()),
+            (0.06 / self._busy, items),
             (0.05, lambda: f"<blockquote>{self._paragraph()}</blockquote>"),
             (0.04, lambda: f"<figure><img>{self._main('figcaption', self._prose(2, 14))}</figure>"),
             (0.03, lambda: f"<table>{self._times(2, 3, row)}</table>"),
@@ -190,7 +197,11 @@ class _Page:
         title += self._some((0.4, self._byline))
         if self._chance(0.2):
             title = self._frame("header")(title)
-        if self._chance(0.15):
+        if self._chance(0.06):
+            halves = [self._times(1, 5, self._passage) for _ in range(2)]
+            first, second = self._frame("plain")(title + halves[0]), self._frame("plain")(halves[1])
+            title, text = "", first + self._advert() * self._chance(self._named) + second
+        elif self._chance(0.15):
             section = self._frame("plain", "section" if self._semantic else "div")
             heading = (lambda: self._main("h2", self._words(1, 8))) if self._chance(0.6) else str
             text = self._times(2, 4, lambda: section(heading() + self._times(1, 4, self._passage)))
