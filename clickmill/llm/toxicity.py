@@ -6,6 +6,7 @@ the logarithm of their density. Weights are never negative and length dilutes on
 hide a toxic passage.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,12 +37,13 @@ _LEAST_THRESHOLD_GAP = 1e-3
 class Training:
     """The model is fitted on at most ``max_labelled`` documents, drawn at random from the labelled ones.
 
-    Of their features, the ``max_features`` that go most clearly with higher grades get a weight. ``penalty`` is the
-    lasso's price of a unit of weight, in units of log likelihood.
+    A feature qualifies if the lowest grade is rarer by ``min_lift`` among its documents than among all. The
+    ``max_features`` clearest get a weight. ``penalty`` is the lasso's price of a unit of weight, in log likelihood.
     """
 
     max_labelled: int = 40_000
     max_features: int = 4096
+    min_lift: float = 0.15
     penalty: float = 0.1
     steps: int = 600
     learning_rate: float = 0.1
@@ -82,7 +84,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, settings: Training = Traini
         sizes = dict(sorted(sample.groupBy("grade").count().collect()))
         if len(sizes) < 2:
             return SeverityModel(list(sizes) or [0.0], [], [], [])
-        features = _select_features(sample, sizes, settings.max_features)
+        features = _select_features(sample, sizes, settings)
         examples = _examples(sample, features).toArrow().sort_by("doc_id").combine_chunks()
 
     places, values = (examples[name].chunk(0) for name in ("places", "values"))
@@ -144,26 +146,27 @@ def _sparse_rows(texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarr
     return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts * _DENSITY_WORDS / lengths)
 
 
-def _select_features(sample: DataFrame, sizes: dict[float, int], count: int) -> np.ndarray:
-    """The features with the highest Cochran-Armitage trend statistic, among those of two or more documents."""
+def _select_features(sample: DataFrame, sizes: dict[float, int], settings: Training) -> np.ndarray:
+    """The features of two or more documents that go most significantly with a grade above the lowest."""
+    lowest, total = min(sizes), sum(sizes.values())
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in slices(batches, "text"):
             rows, hashes, _ = _features(batch["text"])
             order = np.argsort(hashes, kind="stable")
             once = order[run_starts(hashes[order]) | run_starts(rows[order])]
-            yield hashes[once], np.ones(len(once), np.int64), batch["grade"].to_numpy()[rows[once]]
+            is_harmless = batch["grade"].to_numpy()[rows[once]] == lowest
+            yield hashes[once], np.ones(len(once), np.int64), is_harmless.astype(np.int64)
 
     partial = sample.mapInArrow(
-        lambda batches: tally(held(batches), ["feature", "docs", "grades"]),
-        "feature bigint, docs bigint, grades double",
+        lambda batches: tally(held(batches), ["feature", "docs", "harmless"]),
+        "feature bigint, docs bigint, harmless bigint",
     )
-    total = sum(sizes.values())
-    mean = sum(grade * size for grade, size in sizes.items()) / total
     holders = F.sum("docs")
-    trend = F.try_divide(F.sum("grades") - holders * mean, F.sqrt(holders * (1 - holders / total)))
-    ranked = partial.groupBy("feature").agg(F.when(holders > 1, trend).alias("trend")).where(F.col("trend") > 0)
-    return ranked.orderBy(F.desc("trend"), "feature").limit(count).toArrow()["feature"].to_numpy()
+    lift = 1 - F.sum("harmless") / holders / (sizes[lowest] / total)
+    trend = F.when((holders > 1) & (lift >= settings.min_lift), lift * F.sqrt(F.try_divide(holders, total - holders)))
+    ranked = partial.groupBy("feature").agg(trend.alias("trend")).dropna().orderBy(F.desc("trend"), "feature")
+    return ranked.limit(settings.max_features).toArrow()["feature"].to_numpy()
 
 
 def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
