@@ -6,7 +6,6 @@ the logarithm of their density. Weights are never negative and length dilutes on
 hide a toxic passage.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
