@@ -61,16 +61,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def packing_plan(docs: DataFrame, settings: Packing = Packing()) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a standard sequence, each with its checksum as ``ids_crc32``."""
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file(WORD_TOKENIZER), end_id=1)
-    pieces = cut_pieces(docs, tokenizer, settings.capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), settings)
+    return cut_pieces(docs, tokenizer, Packing().capacity).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``packing_plan`` of all documents, for sequences of 4096 tokens."""
-    return packing_plan(read_corpus_table(spark, folder, "documents"))
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    return pack(document_pieces(read_corpus_table(spark, folder, "documents")).drop("ids"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from clickmill.llm.corpus import read_corpus_table, unwrapped
 from clickmill.llm.decontamination import drop_contaminated
 from clickmill.llm.line_dedup import drop_repeated_lines
 from clickmill.llm.near_duplicates import drop_near_duplicates
-from clickmill.llm.queries import packing_plan, toxicity_model
+from clickmill.llm.packing import pack
+from clickmill.llm.queries import document_pieces, toxicity_model
 from clickmill.llm.toxicity import drop_toxic
 from clickmill.session import build_session
 from clickmill.sources import storage
@@ -52,8 +53,11 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4096 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every document, with its token ``ids``, in a sequence of at most 4096 tokens.
+
+    ``assemble_sequences`` turns this table into one row per sequence.
+    """
+    return pack(document_pieces(docs))
 
 
 STAGES = [

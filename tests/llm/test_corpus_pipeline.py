@@ -4,8 +4,9 @@ import pytest
 
 import corpus_pipeline
 from clickmill.llm.corpus import TABLES
+from clickmill.llm.packing import assemble_sequences
 from clickmill.sources.tables import small_table
-from tests.llm.support import with_clashes, words
+from tests.llm.support import ids_of, with_clashes, words
 from tests.support import rows_of
 
 FOOTER = "this line closes many of the documents"
@@ -16,7 +17,7 @@ def write_corpus(spark, folder, **tables) -> None:
         with_clashes(small_table(spark, tables.get(name, []), TABLES[name])).write.parquet(f"{folder}/{name}.parquet")
 
 
-def test_planted_cases_and_a_restart(spark, tmp_path, monkeypatch):
+def test_planted_cases_and_a_restart(spark, tmp_path, monkeypatch, library_ids):
     # 'blarg' stands in for an insult; it is made up for the test.
     texts = {number: words(f"d{number}x", 40) + " blarg blarg" * (number < 11) for number in range(30)}
     texts |= {40: f"own\n{FOOTER}", 41: FOOTER, 42: FOOTER, 50: words("n", 100), 51: words("n", 99)}
@@ -47,6 +48,12 @@ def test_planted_cases_and_a_restart(spark, tmp_path, monkeypatch):
     assert rows_of(pieces.where("piece = 0"), "doc_id") == [(None,), *zip(sorted(left - {None}))]
     assert pieces.where("doc_id = 72").count() > 1
 
+    sequences = {row.sequence_id: ids_of(row.ids) for row in assemble_sequences(pieces).collect()}
+    read_back = {doc_id: [] for doc_id in left}
+    for row in pieces.orderBy("piece").collect():
+        read_back[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    assert read_back == {doc_id: library_ids(text, 1) for doc_id, text in rows_of(kept, "doc_id", "text")}
+
 
 def test_empty_tables(spark, tmp_path):
     write_corpus(spark, tmp_path)
