@@ -4,7 +4,6 @@ import pytest
 
 import corpus_pipeline
 from clickmill.llm.corpus import TABLES
-from clickmill.llm.packing import assemble_sequences
 from clickmill.sources.tables import small_table
 from tests.llm.support import ids_of, with_clashes, words
 from tests.support import rows_of
@@ -48,7 +47,7 @@ def test_planted_cases_and_a_restart(spark, tmp_path, monkeypatch, library_ids):
     assert rows_of(pieces.where("piece = 0"), "doc_id") == [(None,), *zip(sorted(left - {None}))]
     assert pieces.where("doc_id = 72").count() > 1
 
-    sequences = {row.sequence_id: ids_of(row.ids) for row in assemble_sequences(pieces).collect()}
+    sequences = {row.sequence_id: ids_of(row.ids) for row in corpus_pipeline.training_sequences(spark, output).collect()}
     read_back = {doc_id: [] for doc_id in left}
     for row in pieces.orderBy("piece").collect():
         read_back[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]

@@ -64,6 +64,14 @@ def test_sequences_give_back_every_document(spark, tokenizer, library_ids):
     assert sequence_count(packed, 64) == math.ceil(sum(row.length for row in pieces) / 64)
 
 
+def test_a_plan_is_filled_with_the_ids_of_null_and_repeated_rows(spark, library_ids):
+    rows = [(None, "one"), (None, "two"), (None, None), (1, "again"), (1, "again"), (1, "other")]
+    docs = documents(spark, rows)
+    (sequence,) = queries.planned_sequences(docs, queries.packing_plan(docs)).collect()
+    stored = zip(sequence.doc_ids, (ids.tolist() for ids in np.split(ids_of(sequence.ids), sequence.offsets[1:])))
+    assert sorted(stored, key=str) == sorted(((doc_id, library_ids(text, 1)) for doc_id, text in rows), key=str)
+
+
 def test_underfull_bins_are_merged_up_the_tree(spark):
     lengths = Random(0).choices(range(1, 12), k=1200)
     pieces = with_clashes(small_table(spark, zip(lengths), "length int"))
