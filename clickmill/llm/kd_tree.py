@@ -8,6 +8,9 @@ import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
 
+# Every open node holds a bound for each query of a walk, so this limits the memory of the frontier.
+_QUERIES_PER_WALK = 2048
+
 
 class Node(NamedTuple):
     """The tight box around some points, upper corner first, and either their rows or two children."""
@@ -48,15 +51,31 @@ def search(
 ) -> Found:
     """The ``k`` best points for each query that score at least its floor, ties going to the smaller id.
 
-    The queries walk the tree together, most promising node first. A query leaves a node out if no point of its box
-    can reach the query's floor, which rises to its k-th best score so far.
+    The tree is built once. Groups of queries walk it together, most promising node first. A query leaves a node out
+    if no point of its box can reach the query's floor, which rises to its k-th best score so far.
     """
     largest = float(np.abs(points).max()) * float(np.abs(queries).max()) * points.shape[1]
     # Doubles multiply faster, and exactly while every sum stays below 2**53. Beyond that, bounds get a margin.
     number, margin = (float, 0.0) if largest < 2**53 else (np.int64, largest * 1e-12)
+    tree = _Tree(build(points, np.arange(len(points)), leaf_size), points.astype(number), ids, margin)
+
+    groups = (slice(first, first + _QUERIES_PER_WALK) for first in range(0, len(queries), _QUERIES_PER_WALK))
+    walks = (_walk(tree, queries[each], None if own_ids is None else own_ids[each], floors[each], k) for each in groups)
+    best_scores, best_ids, comparisons = zip(*walks)
+    return Found(np.vstack(best_scores), np.vstack(best_ids), sum(comparisons))
+
+
+class _Tree(NamedTuple):
+    root: Node
+    points: np.ndarray
+    ids: np.ndarray
+    margin: float
+
+
+def _walk(tree: _Tree, queries: np.ndarray, own_ids: np.ndarray | None, floors: np.ndarray, k: int) -> Found:
+    root, points, ids, margin = tree
     signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(float)
-    root = build(points, np.arange(len(points)), leaf_size)
-    points, queries, floors = points.astype(number), queries.astype(number), floors.copy()
+    queries, floors = queries.astype(points.dtype), floors.copy()
 
     best_scores, best_ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
     arrival, comparisons = count(), 0
@@ -72,12 +91,12 @@ def search(
                 heapq.heappush(frontier, (-bounds.max(), next(arrival), child, asking, bounds))
             continue
 
-        scores = (queries[asking] @ points[node.rows].T).astype(np.int64)
+        scores = points[node.rows] @ queries[asking].T
         comparisons += scores.size
+        gains = scores.max(axis=0).astype(np.int64) >= floors[asking]
+        asking, scores = asking[gains], scores.T[gains].astype(np.int64)
         if own_ids is not None:
             scores[own_ids[asking, None] == ids[node.rows]] = NO_SCORE
-        gains = scores.max(axis=1) >= floors[asking]
-        asking, scores = asking[gains], scores[gains]
         all_ids = np.hstack([best_ids[asking], np.broadcast_to(ids[node.rows], scores.shape)])
         all_scores = np.hstack([best_scores[asking], np.where(scores >= floors[asking, None], scores, NO_SCORE)])
         order = np.lexsort((all_ids, ~all_scores))[:, :k]

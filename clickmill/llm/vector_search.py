@@ -3,6 +3,9 @@
 Vectors are dealt into shards and queries into blocks, both of a size that fits a task. Each block first searches one
 shard. The k-th score found there then travels with the query to all other shards as a floor, below which boxes are
 skipped and nothing is sent back.
+
+Every vector is shuffled once per block and every query once per shard. So blocks are as large as memory allows, and
+shards grow with them, which keeps the copies of the queries from outnumbering those of the vectors.
 """
 
 import math
@@ -16,18 +19,29 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.functions.text import evaluated_once, is_finite
-from clickmill.llm.batches import places_in_runs
 from clickmill.llm.kd_tree import NO_SCORE, search
 from clickmill.sources.storage import materialize
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """How many vectors make a shard and a leaf, and how many queries a block. These change no result."""
+    """How many vectors make a shard and a leaf, and how many queries a block. These change no result.
+
+    A shard gets more vectors if a block has more queries than that. Both are cut down to about ``max_components``
+    numbers, so that a task's memory does not grow with the length of the vectors.
+    """
 
     shard_vectors: int = 16_384
     leaf_vectors: int = 64
-    block_queries: int = 4096
+    block_queries: int = 65_536
+    max_components: int = 1 << 22
+
+    def shards_and_blocks(self, vector_cnt: int, query_cnt: int, width: int) -> tuple[int, int]:
+        """Into how many parts to deal the vectors and the queries, if the longest has ``width`` components."""
+        most_rows = max(self.max_components // max(width, 1), 1)
+        blocks = max(math.ceil(query_cnt / min(self.block_queries, most_rows)), 1)
+        shard_rows = min(max(self.shard_vectors, query_cnt // blocks), most_rows)
+        return max(math.ceil(vector_cnt / shard_rows), 1), blocks
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -50,8 +64,8 @@ def top_inner_products(
     """
     vectors = materialize(_usable(vectors).withColumn("row", F.monotonically_increasing_id()))
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    shards = max(math.ceil(vectors.count() / sharding.shard_vectors), 1)
-    blocks = max(math.ceil(queries.count() / sharding.block_queries), 1)
+    counts, widths = zip(*map(_count_and_width, (vectors, queries)))
+    shards, blocks = sharding.shards_and_blocks(*counts, max(widths))
 
     def each_below(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
@@ -85,13 +99,17 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & fits)
 
 
+def _count_and_width(rows: DataFrame) -> tuple[int, int]:
+    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first())
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own: bool, leaf_size: int) -> pa.Table:
     if not shard.num_rows or not block.num_rows:
         return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
     lengths = [pc.list_value_length(side["vector"]).to_numpy() for side in (shard, block)]
     points, queries = (np.zeros((len(each), max(1, *map(np.max, lengths))), np.int64) for each in lengths)
     for matrix, side, side_lengths in zip((points, queries), (shard, block), lengths):
-        matrix[places_in_runs(side_lengths)] = pc.list_flatten(side["vector"]).to_numpy()
+        matrix[np.arange(matrix.shape[1]) < side_lengths[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
 
     query_ids, floors = block["vec_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
     found = search(points, shard["vec_id"].to_numpy(), queries, query_ids if skip_own else None, floors, k, leaf_size)

@@ -1,6 +1,7 @@
 """The trees find what scoring every vector finds, with less work where the data allows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm.kd_tree import NO_SCORE, search
@@ -48,6 +49,23 @@ def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     assert rows.select(quantize(F.col("x"), 256)).first()[0] == [255, -1, None, None, None]
 
 
+@pytest.mark.parametrize("width", [0, 3, 64, 1024, 4096])
+@pytest.mark.parametrize(("vector_cnt", "query_cnt"), [(0, 0), (100_000, 2000), (3_000_000, 60_000), (10**9, 10**7)])
+def test_tasks_stay_bounded_and_queries_are_copied_no_more_than_vectors(vector_cnt, query_cnt, width):
+    shards, blocks = Sharding().shards_and_blocks(vector_cnt, query_cnt, width)
+    assert max(vector_cnt / shards, query_cnt / blocks) * width <= Sharding().max_components
+    assert query_cnt * (shards - 1) <= 1.001 * vector_cnt * blocks
+
+
+def test_a_block_of_several_walks_keeps_each_query_with_its_own_id_and_floor():
+    points, ids = np.random.default_rng(2).integers(-9, 10, (5000, 4)), np.arange(5000)
+    scores = points @ points[:300].T
+    scores[ids[:300], ids[:300]] = -(10**6)
+    best = np.argsort(-scores, kind="stable")[::-1, :3]
+    floors = np.take_along_axis(scores[::-1], best, 1)[:, -1]
+    assert (search(points[:300], ids[:300], points[::-1], ids[::-1], floors, 3, 8).ids == best).all()
+
+
 def test_boxes_and_floors_spare_most_comparisons():
     random = np.random.default_rng(1)
     points, queries = random.integers(-1000, 1000, (20_000, 3)), random.integers(-1000, 1000, (50, 3))
