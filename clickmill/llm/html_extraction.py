@@ -157,8 +157,8 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
     The text is the chosen blocks in page order, one per line, with character references decoded and white space
     turned into single spaces. A page that is null, empty or without an article gives ''. Broken markup is read as
-    far as it goes, at any length and depth. Rows are read one by one, so ids and repeats do not matter, and no rows
-    give no rows.
+    far as it goes, at any length and depth; as in a browser, a tag or comment that never ends shows nothing. Rows
+    are read one by one, so ids and repeats do not matter, and no rows give no rows.
     """
 
     @F.arrow_udf("string")

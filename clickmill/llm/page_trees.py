@@ -15,8 +15,10 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
+    "title video".split()
 )
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTROL_TAGS = frozenset("button input select textarea".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
@@ -59,6 +61,9 @@ _CONTENT_WORDS = frozenset(CONTENT_WORDS.split())
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to convert thousands of digits, and eight are already beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Nodes(NamedTuple):
     """The nodes of some pages in document order, one array per property. A page's root is its own parent.
@@ -114,9 +119,11 @@ class _TreeBuilder(HTMLParser):
         self._run, self._link_chars, self._aside_chars = [], 0, 0
         self.nodes.append([len(self.nodes)] + [0] * (len(Nodes._fields) - 1))
         self.texts.append("")
-        # The parser rejects most marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<!_["))
-        self.close()
+        # The parser rejects most marked sections and misses the end of '<!-->'. Browsers read both as comments.
+        html = html.removeprefix("\ufeff").replace("<![", "<!_[").replace("<!-->", "<!---->")
+        # A tag or comment that never ends takes the rest of the page, as in a browser. Closing the parser would try
+        # again at every later '<', in quadratic time, so a space flushes the last text instead.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html) + " ")
         self._end_run()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -126,6 +133,8 @@ class _TreeBuilder(HTMLParser):
                 if self._open[-1].unseen and self._open[-1].tag != self._open[-1].block_tag:
                     break
                 self.handle_endtag(self._open[-1].block_tag)
+        elif tag == self._open[-1].tag == "a":
+            self.handle_endtag(tag)
         around = self._open[-1]
         if not is_block:
             self.nodes[around.node][_CONTROLS if tag in _CONTROL_TAGS else _INLINE_TAGS] += 1
@@ -151,11 +160,20 @@ class _TreeBuilder(HTMLParser):
             self._open.append(_Open(tag, node, tag, linked, unseen))
         else:
             aside = around.aside or (furniture and tag not in ("html", "body"))
+            if (linked, unseen, aside) == (around.linked, around.unseen, around.aside) and not self._open_tags[tag]:
+                # Mere formatting is not tracked, so that its end tag cannot close the blocks that began within it.
+                return
             self._open.append(_Open(tag, around.node, around.block_tag, linked, unseen, aside))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        closed = None
+        around, closed = self._open[-1], None
+        if tag in _HEADING_TAGS and around.block_tag in _HEADING_TAGS:
+            tag = around.block_tag
+        elif tag == "br":
+            self.handle_data(" ")
+        elif tag == "p" and not around.unseen:
+            self._end_run()
         while closed != tag and self._open_tags[tag]:
             closed = self._open[-1].tag
             if closed in _BLOCK_TAGS and not self._open[-1].unseen:

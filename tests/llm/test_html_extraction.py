@@ -73,6 +73,31 @@ def test_blocks_of_broken_and_unseen_markup(markup, blocks):
     assert [text for text in parse_pages([markup])[1] if text] == blocks
 
 
+# Deliberately corrupted markup, made up for the test.
+CORRUPTED = {
+    "endless reference": (f"<p class='&#{'9' * 5000};'>a &#{'9' * 5000}; &#{'0' * 5000}65;", ["a \ufffd A"]),
+    "endless tags": ("<p>kept" + "<a " * 100_000, ["kept"]),
+    "endless comments": ("<p>kept" + "<!--" * 100_000, ["kept"]),
+    "empty comment": ("<p>a<!-->b", ["ab"]),
+    "ampersand at the end": ("\ufeff<p>R&D", ["R&D"]),
+    "bracket at the end": ("<p>1 <", ["1 <"]),
+    "formatting over blocks": ("<body><font><p>one</font> two</body> three</p>", ["one two three"]),
+    "nested in hidden": ("<p>a<span hidden><span>x</span>y</span>b", ["ab"]),
+    "wrong heading": ("<div><h2>a</h3>b</div>", ["a", "b"]),
+    "stray ends": ("<div>a</br>b</p>c</div>", ["a b", "c"]),
+    "fallbacks": ("<noframes>x</noframes><noembed>y</noembed><datalist><option>z</datalist>a", ["a"]),
+}
+
+
+@pytest.mark.parametrize(("markup", "blocks"), CORRUPTED.values(), ids=CORRUPTED)
+def test_corrupted_markup_gives_what_a_browser_shows(markup, blocks):
+    assert [text for text in parse_pages([markup, "<p>next page"])[1] if text] == [*blocks, "next page"]
+
+
+def test_a_link_left_open_ends_at_the_next():
+    assert parse_pages(['<p><a href="/1">one<a href="/2">two</a> plain'])[0].link_chars.sum() == len("onetwo")
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     random = Random(0)
     for _ in range(100):
