@@ -24,13 +24,6 @@ def read_market_file(lines: DataFrame, folder: str) -> DataFrame:
     return _counted(clicks, lines, folder, "market")
 
 
-def write_dump(rows: DataFrame, path: str) -> None:
-    """Write the columns after ``row_no`` in its order, between U+0001, with NULL for null and no line breaks."""
-    fields = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT.upper())) for name in rows.columns[1:])
-    line = F.regexp_replace(F.concat_ws(schemas.EXPORT_SEPARATOR, *fields), "[\r\n]", " ")
-    sinks.write_text(rows.orderBy("row_no").select(line), path)
-
-
 def read_dump(lines: DataFrame, table: str, folder: str) -> DataFrame:
     """The complete lines of a dump of 'app_catalog' or 'app_ranks', lower-cased, with that table's columns.
 

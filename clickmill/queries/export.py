@@ -1,7 +1,6 @@
-"""Cleaning, auditing and cutting the raw click dump, and reading the other text files of a market."""
+"""Cleaning, auditing and cutting the raw click dump, and reading a market's cleaned file."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning
 from clickmill.plans import text_inputs
@@ -40,13 +39,3 @@ def read_market_file(spark: SparkSession, folder: str) -> DataFrame:
     export = MarketExport(spark, new_folder(spark, "export"))
     export.clean(read_table(spark, folder, "export_lines"), in_order=True)
     return text_inputs.read_market_file(read_lines(spark, export.text_path), export.root)
-
-
-def read_app_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the app table and the store charts as text dumps, and read both back as typed, numbered rows."""
-    output, dumps = new_folder(spark, "dumps"), []
-    for name, table in (("apps", "app_catalog"), ("ranks", "app_ranks")):
-        text_inputs.write_dump(read_table(spark, folder, table), f"{output}/{name}")
-        rows = text_inputs.read_dump(read_lines(spark, f"{output}/{name}"), table, output)
-        dumps.append(rows.select(F.lit(name).alias("dump"), "*"))
-    return dumps[0].unionByName(dumps[1], allowMissingColumns=True)

@@ -54,25 +54,3 @@ FROM (
 )
 WHERE ymd IS NOT NULL
 """
-
-
-def _dump(table: str, columns: str) -> str:
-    fields = ", ".join(f"coalesce({name}::VARCHAR, 'NULL')" for name in columns.split())
-    line = lowered(stripped(f"translate(concat_ws(chr(1), {fields}), chr(10) || chr(13), '  ')"))
-    return f"""
-    SELECT row_no, [nullif(field, 'null') FOR field IN fields] AS f
-    FROM (SELECT row_number() OVER (ORDER BY row_no) AS row_no, string_split({line}, chr(1)) AS fields FROM {table})
-    WHERE len(fields) = {len(columns.split())}
-    """
-
-
-APP_DUMP_ROWS = f"""
-SELECT 'apps' AS dump, row_no, coalesce(f[1]::INT, 0) AS plat, coalesce(f[2], '') AS app_id,
-       coalesce(f[3], '') AS category, f[4]::BIGINT AS category_id, coalesce(f[5]::DOUBLE, 0) AS rating_value,
-       coalesce(f[6]::DOUBLE, 0) AS price, coalesce(f[7]::BIGINT, 0) AS file_size
-FROM ({_dump("app_catalog", "plat app_id category category_id rating_value price file_size")})
-UNION ALL BY NAME
-SELECT 'ranks' AS dump, row_no, coalesce(f[1], '') AS app_id, coalesce(f[2], '') AS country,
-       coalesce(f[3]::INT, 0) AS app_rank
-FROM ({_dump("app_ranks", "app_id country app_rank")})
-"""
