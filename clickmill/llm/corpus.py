@@ -38,11 +38,21 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def numbered(names: list[str]) -> dict[str, str]:
+    """The names by stand-ins that are all different and need no quoting."""
+    return {f"_{place}": name for place, name in enumerate(names)}
+
+
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
-    """The fields of the struct ``row`` and then the results, which replace fields of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    columns |= {name: value.alias(name) for name, value in results.items()}
-    return rows.select(*columns.values())
+    """The fields of the struct ``row`` and then the results, which replace fields of the same name.
+
+    Fields are taken by position, so those that share a name, as after a join, all come back.
+    """
+    fields = numbered(rows.schema["row"].dataType.names)
+    names = {name.lower() if name.lower() in results else number: name for number, name in fields.items()}
+    names |= {name: name for name in results}
+    # The results come first, where no field can shadow a column that they read.
+    return rows.select(*results.values(), "row.*").toDF(*results, *fields).select(*names).toDF(*names.values())
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

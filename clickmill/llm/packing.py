@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.llm.batches import binary_array, offsets_of, places_in_runs, slices
-from clickmill.llm.corpus import text_or_empty, unwrapped
+from clickmill.llm.corpus import numbered, text_or_empty, unwrapped
 from clickmill.llm.tokenizing import ENCODING_SLICE_BYTES, SharedTokenizer
 from clickmill.sources.storage import materialize
 
@@ -71,8 +71,8 @@ def pack(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
     The two replace columns of the same names. Equal and repeated rows are all placed. A row whose length is null,
     below 1 or above the capacity gets nulls, and no rows give no rows.
     """
-    length = F.col("length").cast("bigint")
-    rows = materialize(pieces.select(F.struct("*").alias("row"), length, F.monotonically_increasing_id().alias("item")))
+    length, fields = F.col("length").cast("bigint"), numbered(pieces.columns)
+    rows = materialize(pieces.select("*", length, F.monotonically_increasing_id()).toDF(*fields, "length", "item"))
     groups = max(math.ceil(rows.count() / settings.group_items), 1)
     items = rows.where(length.between(1, settings.capacity))
     items = items.select(draws.below(groups, "packing", "item").alias("group"), "item", "length")
@@ -90,7 +90,8 @@ def pack(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
         levels.append(_pack_groups(items, settings.capacity))
 
     placed = rows.join(reduce(_place_within, reversed(levels)), "item", "left")
-    return unwrapped(placed, sequence_id=F.col("bin"), offset=F.col("offset"))
+    row = F.struct(*(F.col(number).alias(name) for number, name in fields.items()))
+    return unwrapped(placed.withColumn("row", row), sequence_id=F.col("bin"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
