@@ -19,6 +19,7 @@ from clickmill.llm.chat import Template, format_conversations
 from clickmill.llm.corpus import read_corpus_table
 from clickmill.llm.decontamination import mark_leaks
 from clickmill.llm.html_extraction import extract_main_text, layout_extractor
+from clickmill.llm.language_id import fit_languages, identify_languages
 from clickmill.llm.line_dedup import drop_repeated_lines
 from clickmill.llm.lm_scoring import score_documents
 from clickmill.llm.minhash import Similarity
@@ -27,8 +28,10 @@ from clickmill.llm.packing import Packing, assemble_sequences, cut_pieces, pack
 from clickmill.llm.token_files import read_documents, write_token_files
 from clickmill.llm.tokenizing import SharedTokenizer, tokenizer_file
 from clickmill.llm.toxicity import SeverityModel, fit_severity, score_toxicity
+from clickmill.llm.vector_codes import encode_vectors, fit_codebooks
 from clickmill.llm.vector_search import quantize, top_inner_products
-from clickmill.sources.storage import scratch_folder
+from clickmill.operators.joins import lookup_join
+from clickmill.sources.storage import materialize, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -128,6 +131,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, toxicity_model(docs, folder)).select("doc_id", "severity", "toxic")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and its number of spans, by a model learnt from two thirds of the corpus."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", held_out, "text", "lang")
+    found = identify_languages(docs.drop("lang"), fit_languages(docs.where(~F.col("held_out"))))
+    return found.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding, in steps of 1/4096, as a code of eight bytes, with its squared error and that of its label."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = materialize(embeddings.select("vec_id", "label", quantize(F.col("embedding"), 4096).alias("vector")))
+    codebooks = fit_codebooks(vectors)
+    codes = materialize(encode_vectors(vectors, codebooks).drop("vector"))
+    per_label = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.sha256).alias("codebooks_sha256")
+    joined = lookup_join(codes, per_label, ["label"], match_nulls=True)
+    return joined.select("vec_id", code, "error", "label_error", digest)
+
+
 def conversation_digests(turns: DataFrame, template: Template = Template(), max_turns: int = 1024) -> DataFrame:
     """Format the conversations, and report their turns and the text under the loss mask as read back from that.
 
