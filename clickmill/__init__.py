@@ -1 +1,8 @@
 """Spark jobs that turn mobile ad clicks and callbacks into conversion features and models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive the code that they run with their closure, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,219 +1,139 @@
-"""Boosted trees for the probability that a click converts, on Spark ML.
+"""Boosted trees for the probability that a click converts.
 
 Rows carry their features either dense, in the array ``features``, or sparse, in ``slot_cnt``, ``slots`` and
-``slot_values``. ``row_id`` names a column that tells the rows apart.
+``slot_values``. A value that is null, NaN or absent from a sparse row is missing, and each split learns where to send
+it. ``row_id`` names a column that tells the rows apart.
 """
 
-import math
-import re
+import json
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import NamedTuple
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions import draws
-from clickmill.functions.vectors import sparse_vector
-from clickmill.operators.evaluation import stepped_auc
+from clickmill.learning.blocks import Trial
+from clickmill.learning.newton import best_round, boost, sparse_columns
+from clickmill.learning.settings import Boosting
+from clickmill.learning.trees import Features, is_split, logistic, present_values, trees_from_lists
 from clickmill.operators.sampling import class_counts
 from clickmill.sources import storage
 from clickmill.sources.tables import small_table
 
-# What an area under the ROC curve counts for if its own rows, or the rows fitted on, lack a label.
-CHANCE_AUC = 0.5
+# The parts of the rows in a trial that stops early.
+FITTED, HELD_OUT = 0, 1
 
-# Each round lengthens the lineage by a whole tree; checkpoints keep tasks small and recovery short.
-_ROUNDS_PER_CHECKPOINT = 10
+NODE_SCHEMA = (
+    "round_no int, node int, depth int, left_node int, slot int, threshold double, missing_left boolean, gain double, "
+    "value double, weight double"
+)
+ROOT_SCHEMA = (
+    "round_no int, offered array<int>, slot int, threshold double, missing_left boolean, gain double, "
+    "left_value double, right_value double"
+)
 
+_SPLIT_FIELDS = ["slot", "threshold", "missing_left", "gain"]
 
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of a boosted model. They mean the same for any number of rows and on any cluster.
 
-    The trees are always fitted on all training rows. With ``patience`` 0 there are ``max_rounds`` of them.
-    Otherwise a trial holds out ``watch_share`` of the rows, and their number is the round with the best
-    held-out AUC, the search ending ``patience`` rounds after it. Rows are hashed into shards of about
-    ``shard_cells`` feature values, each of which is a task and draws its own row samples.
-    """
-
-    max_depth: int = 5
-    learning_rate: float = 0.25
-    row_sampling: float = 0.8
-    column_sampling: float = 1.0
-    positive_weight: float = 1.0
-    min_leaf_weight: int = 1
-    max_rounds: int = 450
-    patience: int = 20
-    watch_share: float = 0.1
-    shard_cells: int = 2_000_000
-    seed: int = 27
-
-    def with_rounds(self, rounds: int) -> "Boosting":
-        return replace(self, max_rounds=rounds, patience=0)
+def watch_part(row_id: str, settings: Boosting) -> Column:
+    """``HELD_OUT`` for a repeatable ``watch_share`` of the rows, and ``FITTED`` for the others."""
+    is_watched = draws.uniform(settings.seed, F.lit("watch"), row_id) < settings.watch_share
+    return F.when(is_watched, HELD_OUT).otherwise(FITTED)
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    if "features" in rows.columns:
-        return rows.withColumn("_vector", array_to_vector("features"))
-    return rows.withColumn("_vector", sparse_vector(F.col("slot_cnt"), F.col("slots"), F.col("slot_values")))
+def with_settled_rounds(rows: DataFrame, row_id: str, settings: Boosting, progress: str | None = None) -> Boosting:
+    """The settings with their ``patience``, if any, turned into the number of rounds that a trial finds best."""
+    if not settings.patience:
+        return settings
+    trial = boost(rows, row_id, [Trial(settings, [FITTED], [HELD_OUT])], watch_part(row_id, settings), progress)
+    return settings.with_rounds(best_round(trial.watched))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ConversionModel:
-    """Fitted trees. If training saw only one label there are none, and every score is ``base_rate``."""
+    """Fitted trees. If training lacked a label, they cannot tell rows apart and every score is ``base_rate``."""
 
-    trees: GBTClassificationModel | None
+    trees: list[np.ndarray]
     base_rate: float
     settings: Boosting
 
     @classmethod
-    def fit(cls, rows: DataFrame, row_id: str, settings: Boosting) -> "ConversionModel":
-        """Fit on rows with a 0/1 ``label``. They are read more than once, so store them first."""
-        rounds = best_round(watch_rounds(rows, row_id, settings).aucs) if settings.patience else settings.max_rounds
+    def fit(cls, rows: DataFrame, row_id: str, settings: Boosting, progress: str | None = None) -> "ConversionModel":
+        """Fit on stored rows with a 0/1 ``label``. With a ``progress`` folder, a stopped fit goes on where it was."""
+        settled = with_settled_rounds(rows, row_id, settings, progress)
+        trees = [tree for (tree,) in boost(rows, row_id, [Trial(settled)], progress=progress).trees]
         positives, negatives = class_counts(rows)
-        row_cnt = positives + negatives
-        base_rate = positives / max(row_cnt, 1)
-        if not (positives and negatives):
-            return cls(None, base_rate, settings)
-
-        storage.shared_folder(rows.sparkSession)
-        width = rows.select(F.size("features") if "features" in rows.columns else "slot_cnt").first()[0]
-        shards = math.ceil(row_cnt * width / settings.shard_cells)
-        # Spark ML pairs rows with their residuals by position, so a recomputed partition must keep its order.
-        examples = _with_vector(rows).repartition(shards, row_id).sortWithinPartitions(row_id)
-        weight = F.when(F.col("label") == 1, float(settings.positive_weight)).otherwise(1.0)
-        trees = _estimator(settings, rounds).fit(examples.select("_vector", "label", weight.alias("_weight")))
-        return cls(trees, base_rate, settings)
+        return cls(trees, positives / max(positives + negatives, 1), settings)
 
     @property
     def rounds(self) -> int:
-        return self.trees.getNumTrees if self.trees else 0
+        return len(self.trees)
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability of label 1."""
-        if self.trees is None:
+        """Add the probability of label 1 to a table or a stream."""
+        if self.base_rate in (0, 1):
             return rows.withColumn(name, F.lit(self.base_rate))
-        scored = self.trees.transform(_with_vector(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-    def staged_margins(self, rows: DataFrame) -> DataFrame:
-        """Per row and ``round_no``, its ``label`` and as ``score`` the margin after that many rounds."""
-        if self.trees is None:
-            return small_table(rows.sparkSession, [], "label int, round_no int, score double")
-        per_tree = [re.findall(r"Predict: (\S+)", tree) for tree in self.trees.toDebugString.split("  Tree ")[1:]]
-        first_leaf = np.cumsum([0, *map(len, per_tree[:-1])])
-        gains = np.concatenate(
-            [weight * np.array(leaves, dtype=float) for weight, leaves in zip(self.trees.treeWeights, per_tree)]
-        )
-
-        @F.pandas_udf("array<double>")
-        def margins(leaves: pd.Series) -> pd.Series:
-            return pd.Series(list(gains[np.stack(leaves).astype(int) + first_leaf].cumsum(axis=1)))
-
-        placed = self.trees.transform(_with_vector(rows), {self.trees.leafCol: "_leaves"})
-        staged = placed.select("label", F.posexplode(margins(vector_to_array("_leaves"))).alias("tree", "score"))
-        return staged.select("label", (F.col("tree") + 1).alias("round_no"), "score")
-
-    def round_aucs(self, rows: DataFrame, rounds: int) -> list[float]:
-        """The area under the ROC curve on labelled rows after each of the first ``rounds`` rounds."""
-        staged = self.staged_margins(rows).where(F.col("round_no") <= rounds)
-        areas = dict(stepped_auc(staged, ["round_no"]).dropna().collect())
-        return [areas.get(round_no, CHANCE_AUC) for round_no in range(1, rounds + 1)]
+        trees, last_slot = self.trees, max(tree["slot"].max() for tree in self.trees)
+
+        @F.arrow_udf("double")
+        def probability(slots: pa.Array, values: pa.Array) -> pa.Array:
+            offsets, flat_slots, flat_values = present_values(slots, values)
+            features = Features(offsets, flat_slots, flat_values, int(flat_slots.max(initial=last_slot)) + 1)
+            return pa.array(logistic(features.advance(np.zeros(len(slots)), trees, np.arange(len(slots)))))
+
+        return rows.withColumn(name, probability(*sparse_columns(rows, self.settings)[1:]))
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """Every node of every tree. Its right child follows ``left_node``, and a leaf has nulls for its split."""
+        rows = []
+        for round_no, tree in enumerate(self.trees, start=1):
+            for place, (node, splits) in enumerate(zip(tree, is_split(tree))):
+                split = node[["left", *_SPLIT_FIELDS]].item() if splits else [None] * 5
+                rows.append((round_no, place, int(node["depth"]), *split, *node[["value", "weight"]].item()))
+        return small_table(spark, rows, NODE_SCHEMA)
+
+    def roots(self, spark: SparkSession, width: int) -> DataFrame:
+        """Each tree's first split, the slots it was chosen from, and the values of its sides: all there is to a stump.
+
+        A tree without a split has nulls for it, and its one value on both sides.
+        """
+        rows = []
+        for round_no, tree in enumerate(self.trees, start=1):
+            split, sides = (tree[0][_SPLIT_FIELDS].item(), [1, 2]) if len(tree) > 1 else ([None] * 4, [0, 0])
+            offered = self.settings.offered_slots(width, round_no).tolist()
+            rows.append((round_no, offered, *split, *tree["value"][sides].tolist()))
+        return small_table(spark, rows, ROOT_SCHEMA)
 
     def importances(self, spark: SparkSession, width: int) -> DataFrame:
         """For each slot, how often the trees split on it, its share of all splits and its ``place``."""
-        description = self.trees.toDebugString if self.trees else ""
-        splits = Counter(map(int, re.findall(r"If \(feature (\d+) ", description)))
+        splits = Counter(slot for tree in self.trees for slot in tree["slot"][is_split(tree)].tolist())
         ranked = sorted(range(width), key=lambda slot: (-splits[slot], slot))
         total = max(splits.total(), 1)
         rows = [(slot, splits[slot], splits[slot] / total, place) for place, slot in enumerate(ranked, start=1)]
         return small_table(spark, rows, "slot int, split_cnt bigint, importance double, place int")
 
+    def to_document(self) -> dict:
+        trees = [tree.tolist() for tree in self.trees]
+        return {"boosting": asdict(self.settings), "rounds": self.rounds, "base_rate": self.base_rate, "trees": trees}
+
+    @classmethod
+    def from_document(cls, document: Mapping) -> "ConversionModel":
+        return cls(trees_from_lists(document["trees"]), document["base_rate"], Boosting(**document["boosting"]))
+
     def save(self, spark: SparkSession, path: str, model_id: str = "", inputs: Mapping[str, str] | None = None) -> None:
         """Write the trees and then the settings, whose presence marks the model as complete.
 
         ``inputs`` says where the training rows came from.
         """
-        if self.trees:
-            self.trees.write().overwrite().save(f"{path}/trees")
-        description = {"boosting": asdict(self.settings), "rounds": self.rounds, "base_rate": self.base_rate}
+        description = self.to_document()
+        storage.write_pieces(spark, f"{path}/trees.json", [json.dumps(description.pop("trees"))])
         storage.write_document(spark, f"{path}/settings.json", {"model_id": model_id, "inputs": inputs, **description})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConversionModel":
-        description = storage.require_document(spark, f"{path}/settings.json")
-        trees = GBTClassificationModel.load(f"{path}/trees") if description["rounds"] else None
-        return cls(trees, description["base_rate"], Boosting(**description["boosting"]))
-
-
-def best_round(aucs: Sequence[float]) -> int:
-    """The earliest round with the highest area, counted from 1."""
-    return aucs.index(max(aucs)) + 1
-
-
-def until_stalled(values: Sequence[float], patience: int) -> Sequence[float]:
-    """The values up to the first that comes ``patience`` places after the highest so far."""
-    best = 0
-    for place, value in enumerate(values):
-        if value > values[best]:
-            best = place
-        elif place - best >= patience:
-            return values[: place + 1]
-    return values
-
-
-def boost_until_stalled(trial: Callable[[int], Sequence[float]], max_rounds: int, patience: int) -> Sequence[float]:
-    """The areas that ``trial`` gives for a number of rounds, up to ``patience`` rounds after the best.
-
-    Spark ML cannot go on with a fit, but a longer fit repeats the trees of a shorter one. So the length is
-    doubled until the stall lies within it, or is so near ``max_rounds`` that those are fitted instead.
-    """
-    rounds = patience = patience or max_rounds
-    while True:
-        rounds = max_rounds if 3 * rounds > max_rounds else 2 * rounds
-        aucs = until_stalled(trial(rounds), patience)
-        if rounds == max_rounds or best_round(aucs) + patience <= rounds:
-            return aucs
-
-
-class Watch(NamedTuple):
-    """A trial model, the rows it was fitted on, those held out, and their area after each round until the stall."""
-
-    model: ConversionModel
-    fitted: DataFrame
-    held_out: DataFrame
-    aucs: Sequence[float]
-
-
-def watch_rounds(rows: DataFrame, row_id: str, settings: Boosting) -> Watch:
-    """Boost on most of the rows for as long as the AUC of the others gains."""
-    is_watched = draws.uniform(settings.seed, F.lit("watch"), row_id) < settings.watch_share
-    fitted, held_out, models = rows.where(~is_watched), rows.where(is_watched), []
-
-    def trial(rounds: int) -> list[float]:
-        models.append(ConversionModel.fit(fitted, row_id, settings.with_rounds(rounds)))
-        return models[-1].round_aucs(held_out, rounds)
-
-    aucs = boost_until_stalled(trial, settings.max_rounds, settings.patience)
-    return Watch(models[-1], fitted, held_out, aucs)
-
-
-def _estimator(settings: Boosting, rounds: int) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="_vector",
-        weightCol="_weight",
-        maxIter=rounds,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_sampling,
-        featureSubsetStrategy="all" if settings.column_sampling == 1 else str(settings.column_sampling),
-        minInstancesPerNode=settings.min_leaf_weight,
-        checkpointInterval=_ROUNDS_PER_CHECKPOINT,
-        seed=settings.seed,
-    )
+        description, trees = (storage.require_document(spark, f"{path}/{name}.json") for name in ("settings", "trees"))
+        return cls.from_document({**description, "trees": trees})

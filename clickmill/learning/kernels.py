@@ -4,13 +4,7 @@ An *objective* takes the weights (a list of arrays), a batch (one example per ro
 and returns the batch's mean loss and its gradient for each weight array.
 """
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks receive this code with their closure, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Weights = list[np.ndarray]
 

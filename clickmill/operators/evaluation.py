@@ -91,16 +91,6 @@ def exact_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _descending_counts(scored, by).groupBy(*by).agg(*totals, _area())
 
 
-def stepped_auc(scored: DataFrame, by: Sequence[str], step: float = 1e-4) -> DataFrame:
-    """The ``auc`` of scores that count as equal within a ``step``.
-
-    Tasks reduce their rows to class counts per step, so what is shuffled and sorted does not grow with the rows.
-    """
-    counts = scored.groupBy(*by, F.floor(F.col("score") / step).alias("step")).agg(*_class_counts())
-    curve = counts.withColumn("tp", F.sum("positives").over(Window.partitionBy(*by).orderBy(F.desc("step"))))
-    return curve.groupBy(*by).agg(_area())
-
-
 def approx_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
     """``exact_auc`` to within ``tolerance``, in one pass that shuffles only quantile sketches.
 

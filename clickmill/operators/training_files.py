@@ -21,6 +21,9 @@ SPARSE_SUFFIX = ".data"
 
 ROW_COLUMNS = ("line_id", "ymd", "data_set")
 
+# A line's features as it was written, with slots from 0. Unlike the dense form, this tells an absent slot from a 0.
+SPARSE_COLUMNS = ("slot_cnt", "slots", "slot_values")
+
 _SPARSE_LINE = rf"\A\s*+[01](?:\s++[0-9]++:{text.DECIMAL_PATTERN})*+\s*+\z"
 
 
@@ -66,7 +69,7 @@ def malformed_feature_lines(lines: DataFrame) -> DataFrame:
 
 
 def sparse_rows(lines: DataFrame, first_slot: int = 0, width: int = WIDTH) -> DataFrame:
-    """The ``label`` and dense ``features`` of each valid line of dated sparse files.
+    """The ``label`` and dense ``features`` of each valid line of dated sparse files, and its ``SPARSE_COLUMNS``.
 
     A line is valid if it has a 0/1 label and then slot:value pairs whose values are finite and whose slots,
     counted from ``first_slot``, ascend strictly and lie within ``width``.
@@ -85,4 +88,7 @@ def sparse_rows(lines: DataFrame, first_slot: int = 0, width: int = WIDTH) -> Da
         *ROW_COLUMNS,
         text.strip(line).startswith("1").cast("int").alias("label"),
         dense_array(allowed, slots, values).alias("features"),
+        F.lit(width).alias("slot_cnt"),
+        F.transform(slots, lambda slot: slot - first_slot).alias("slots"),
+        values.alias("slot_values"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.days import distinct_days
-from clickmill.learning.boosting import Boosting, ConversionModel
+from clickmill.learning.boosting import ConversionModel
+from clickmill.learning.settings import Boosting
 from clickmill.operators import encoding, enrichment, evaluation, sampling, trailing
 from clickmill.plans import daily_model
 from clickmill.plans.lookups import LookupStore

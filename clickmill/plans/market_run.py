@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.learning.boosting import Boosting
+from clickmill.learning.settings import Boosting
 from clickmill.operators import cleaning, enrichment, sampling, trailing
 from clickmill.plans import daily_model, handover, text_inputs
 from clickmill.plans.export import MarketExport

@@ -13,6 +13,7 @@ from functools import wraps
 from itertools import batched
 from typing import Any
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -165,6 +166,36 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def rolling_checkpoints(spark: SparkSession) -> Iterator[Callable[[RDD], RDD]]:
+    """Give an iterative job a function that caches its next state and checkpoints it in the shared folder.
+
+    Each checkpoint that it makes is removed when the next one is complete, and the last when the block ends.
+    """
+    shared_folder(spark)
+    made = []
+
+    def release() -> None:
+        state, (file_system, location) = made.pop(0)
+        state.unpersist()
+        file_system.delete(location, True)
+
+    def checkpoint(state: RDD) -> RDD:
+        state = state.mapPartitions(iter).persist(StorageLevel.MEMORY_AND_DISK)
+        state.checkpoint()
+        state.count()
+        made.append((state, _locate(spark, state.getCheckpointFile())))
+        if len(made) > 1:
+            release()
+        return state
+
+    try:
+        yield checkpoint
+    finally:
+        while made:
+            release()
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

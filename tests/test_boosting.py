@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.learning import selection
-from clickmill.learning.boosting import Boosting, ConversionModel, boost_until_stalled, until_stalled
+from clickmill.learning.boosting import FITTED, ConversionModel, watch_part
+from clickmill.learning.newton import until_stalled
+from clickmill.learning.settings import Boosting
 from clickmill.operators import sampling
 from clickmill.plans import daily_model
 from clickmill.sources.storage import materialize
@@ -44,23 +46,29 @@ def test_fit_generalises_and_ignores_partitioning(rows, model):
     assert_same_rows(again.score(rows), model.score(rows))
 
 
-def test_staged_margins_are_those_of_shorter_models(rows, model):
+def test_a_shorter_fit_has_the_first_trees_of_a_longer_one(spark, rows, model):
     shorter = ConversionModel.fit(sampling.only(rows, "train"), "id", QUICK.with_rounds(2))
-    margins = model.staged_margins(rows).where("round_no = 2")
-    probabilities = margins.select("label", F.expr("1 / (1 + exp(-2 * score))").alias("score"))
-    assert_same_rows(probabilities, shorter.score(rows).select("label", "score"))
+    assert rows_of(shorter.nodes(spark)) == rows_of(model.nodes(spark).where("round_no <= 2"))
 
 
 def test_importances_count_every_split(spark, model):
     table = model.importances(spark, 3).toPandas().set_index("slot")
-    assert table.split_cnt.sum() == (model.trees.totalNumNodes - model.rounds) / 2
+    assert table.split_cnt.sum() == (model.nodes(spark).count() - model.rounds) / 2
     assert tuple(table.loc[2]) == (0, 0.0, 3) and table.importance.sum() == pytest.approx(1)
 
 
-def test_the_area_of_each_round_is_that_of_the_shorter_model(rows, model):
-    scored = model.score(rows).toPandas()
-    assert model.round_aucs(rows, 4)[-1] == pytest.approx(auc(scored.label, scored.score), abs=1e-4)
-    assert model.round_aucs(rows.where("label = 1"), 2) == [0.5, 0.5]
+def test_the_areas_of_each_round_are_those_of_the_shorter_model(rows):
+    settings = replace(QUICK, block_values=1000, task_blocks=3, checkpoint_rounds=3)
+    training, testing = sampling.only(rows, "train"), sampling.only(rows, "test")
+    history = selection.stopping_history(training, testing, "id", settings).candidates.collect()
+
+    is_fitted = watch_part("id", settings) == FITTED
+    trial = ConversionModel.fit(training.where(is_fitted), "id", settings)
+    name = F.when(F.col("data_set") == "test", "test_auc").when(is_fitted, "fit_auc").otherwise("holdout_auc")
+    for areas in history:
+        scored = replace(trial, trees=trial.trees[: areas.round_no]).score(rows.withColumn("name", name)).toPandas()
+        for column, part in scored.groupby("name"):
+            assert areas[column] == pytest.approx(auc(part.label, part.score), abs=1e-12)
 
 
 @pytest.mark.parametrize("count", [300, 19_998, 20_000])
@@ -70,23 +78,11 @@ def test_every_size_stops_by_patience_and_then_fits_on_all_rows(spark, tmp_path,
     history, best = selection.stopping_history(rows, rows.limit(0), "id", settings)
     curve = history.toPandas().set_index("round_no")
     assert best.max_rounds == curve.holdout_auc.idxmax() == len(curve) - 2
+    assert (curve.test_auc == 0.5).all()
 
     ConversionModel.fit(rows, "id", settings).save(spark, str(tmp_path))
-    roots = spark.read.parquet(str(tmp_path / "trees" / "data")).where("nodeData.id = 0")
-    assert rows_of(roots, "nodeData.rawCount") == [(count,)] * best.max_rounds
-
-
-@pytest.mark.parametrize(
-    ("best", "fitted", "reported"), [(3, [20], 13), (11, [20, 40], 21), (99, [20, 40, 100], 100)]
-)
-def test_longer_fits_are_tried_only_while_patience_lasts(best, fitted, reported):
-    tried = []
-
-    def trial(rounds: int) -> list[float]:
-        tried.append(rounds)
-        return [min(round_no, best) / 100 for round_no in range(1, rounds + 1)]
-
-    assert len(boost_until_stalled(trial, 100, patience=10)) == reported and tried == fitted
+    saved = ConversionModel.load(spark, str(tmp_path))
+    assert saved.rounds == best.max_rounds and saved.trees[0]["weight"][0] == count / 4
 
 
 def test_the_history_is_saved_and_test_labels_change_only_their_own_area(spark, rows, tmp_path):
