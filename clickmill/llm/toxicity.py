@@ -1,13 +1,14 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse text features (McCullagh, 1980).
 
-A text has one score, a weighted sum of its features, and the chance that its grade is above the j-th is
-``sigmoid(score - threshold[j])``. Features are the hashed words and word beginnings of the whole text, valued by
-the logarithm of their density. Weights are never negative and length dilutes only so far, so harmless padding cannot
-hide a toxic passage.
+A text has one score, and the chance that its grade is above the j-th is ``sigmoid(score - threshold[j])``. The text
+is covered by windows that overlap by half, each with a weighted sum of its features: its hashed words and word
+beginnings, valued by the logarithm of their density. The text's odds are the mean of its windows' odds. So length
+alone neither raises a clean text's score nor dilutes a toxic passage by more than the logarithm of the windows.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,19 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.arrays import offsets_of, run_starts
 from clickmill.functions import draws
 from clickmill.learning.kernels import Adam
-from clickmill.llm.batches import list_array, places_in_runs, run_starts, slices, tally, value_counts
+from clickmill.llm.batches import list_array, places_in_runs, slices, tally, value_counts
 from clickmill.llm.corpus import text_or_empty
-from clickmill.llm.words import LETTERS_AND_DIGITS, find_words
+from clickmill.llm.words import LETTERS_AND_DIGITS, Words, find_words
 from clickmill.sources import storage
 
 # Inflected forms of a word share this many first bytes.
 _STEM_BYTES = 5
 
-# A feature's density is its count per this many words. A text counts as having some more words than it has, so that
-# one word does not decide a short one, but never more than the last number.
-_DENSITY_WORDS, _ADDED_WORDS, _MAX_DILUTING_WORDS = 300, 100, 2000
+# A feature's density is its count per this many words. A window counts as having some more words than it has, so that
+# one word does not decide a short text.
+_DENSITY_WORDS, _ADDED_WORDS = 300, 100
 
 _LEAST_THRESHOLD_GAP = 1e-3
 
@@ -36,11 +38,14 @@ _LEAST_THRESHOLD_GAP = 1e-3
 class Training:
     """The model is fitted on at most ``max_labelled`` documents, drawn at random from the labelled ones.
 
+    They are thinned at random if their whole texts exceed ``max_labelled_bytes``. A window has up to ``window_words``.
     A feature qualifies if the lowest grade is rarer by ``min_lift`` among its documents than among all. The
     ``max_features`` clearest get a weight. ``penalty`` is the lasso's price of a unit of weight, in log likelihood.
     """
 
     max_labelled: int = 40_000
+    max_labelled_bytes: int = 1 << 30
+    window_words: int = 200
     max_features: int = 4096
     min_lift: float = 0.15
     penalty: float = 0.1
@@ -57,6 +62,7 @@ class SeverityModel:
     thresholds: list[float]
     features: list[int]
     weights: list[float]
+    window_words: int
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_document(spark, path, vars(self))
@@ -79,20 +85,25 @@ def fit_severity(docs: DataFrame, grades: DataFrame, settings: Training = Traini
         drawn = grades.orderBy(draws.uniform(settings.seed, "doc_id"), "doc_id").limit(settings.max_labelled)
         sample = docs.select("doc_id", text_or_empty()).join(F.broadcast(drawn), "doc_id")
         sample = storage.materialize(sample.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
+        text_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        draw = draws.uniform(settings.seed, F.lit("bytes"), "doc_id")
+        sample = sample.where(draw < settings.max_labelled_bytes / text_bytes)
 
         sizes = dict(sorted(sample.groupBy("grade").count().collect()))
         if len(sizes) < 2:
-            return SeverityModel(list(sizes) or [0.0], [], [], [])
+            return SeverityModel(list(sizes) or [0.0], [], [], [], settings.window_words)
         features = _select_features(sample, sizes, settings)
-        examples = _examples(sample, features).toArrow().sort_by("doc_id").combine_chunks()
+        examples = _examples(sample, features, settings.window_words).toArrow()
 
+    examples = examples.sort_by([("doc_id", "ascending"), ("window", "ascending")]).combine_chunks()
     places, values = (examples[name].chunk(0) for name in ("places", "values"))
-    rows = places.value_parent_indices().to_numpy()
-    levels = np.searchsorted(list(sizes), examples["grade"].to_numpy())
-    matrix = rows, places.flatten().to_numpy(), values.flatten().to_numpy()
-    weights, thresholds = _maximize_likelihood(*matrix, levels, len(features), settings)
-    used = weights > 0
-    return SeverityModel(list(sizes), thresholds.tolist(), features[used].tolist(), weights[used].tolist())
+    firsts = np.flatnonzero(run_starts(examples["doc_id"].to_numpy()))
+    cells = (column.to_numpy() for column in (places.value_parent_indices(), places.flatten(), values.flatten()))
+    windows = _Windows(np.append(firsts, len(examples)), *cells)
+    levels = np.searchsorted(list(sizes), examples["grade"].to_numpy()[firsts])
+    weights, thresholds = _maximize_likelihood(windows, levels, len(features), settings)
+    features, weights = features[weights > 0].tolist(), weights[weights > 0].tolist()
+    return SeverityModel(list(sizes), thresholds.tolist(), features, weights, settings.window_words)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
@@ -102,14 +113,13 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
     there is. Rows are scored one by one, so ids and repeats do not matter, and no rows give no rows.
     """
     grades, thresholds, weights = np.array(model.grades), np.array(model.thresholds), np.array(model.weights)
-    features = np.array(model.features, np.int64)
+    features, window_words = np.array(model.features, np.int64), model.window_words
 
     @F.arrow_udf("double")
     def expected_grade(texts: pa.Array) -> pa.Array:
         index, scores = pd.Index(features), [np.empty(0)]
         for batch in slices([pa.record_batch({"text": texts})], "text"):
-            rows, places, values = _sparse_rows(batch["text"], index)
-            scores.append(np.bincount(rows, weights[places] * values, batch.num_rows))
+            scores.append(_windows(batch["text"], index, window_words).pooled(weights)[0])
         return pa.array(grades[0] + _sigmoid(np.concatenate(scores)[:, None] - thresholds) @ np.diff(grades))
 
     # Marked so that a filter on the result does not make Spark score every text a second time.
@@ -127,22 +137,47 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and the hash of every occurrence of a feature, and the number of words of each row."""
-    words = find_words(texts, LETTERS_AND_DIGITS)
-    rows, _ = places_in_runs(np.diff(words.offsets))
-    has_ending = words.lengths > _STEM_BYTES
+class _Windows(NamedTuple):
+    """The offsets of each text's windows, and the window, the place and the value of each feature that one has."""
+
+    offsets: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+    def pooled(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's score, and each window's share in its text's odds."""
+        firsts, counts = self.offsets[:-1], np.diff(self.offsets)
+        scores = np.bincount(self.rows, weights[self.places] * self.values, self.offsets[-1]).astype(float)
+        totals = np.logaddexp.reduceat(scores, firsts)
+        return totals - np.log(counts), np.exp(scores - np.repeat(totals, counts))
+
+
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the word, and the hash, of every occurrence of a feature."""
+    numbers, has_ending = np.arange(len(words.starts)), words.lengths > _STEM_BYTES
     stems = ~words.hashes(_STEM_BYTES)[has_ending]
-    return np.append(rows, rows[has_ending]), np.append(words.hashes(), stems).view(np.int64), np.diff(words.offsets)
+    return np.append(numbers, numbers[has_ending]), np.append(words.hashes(), stems).view(np.int64)
+
 
+def _windows(texts: pa.Array, index: pd.Index, window_words: int) -> _Windows:
+    """Cut each text evenly into two or more strides. Every two neighbouring ones are a window."""
+    words = find_words(texts, LETTERS_AND_DIGITS)
+    word_cnts = np.diff(words.offsets)
+    strides = np.maximum(-(-2 * word_cnts // window_words), 2)
+    offsets = offsets_of(strides - 1)
 
-def _sparse_rows(texts: pa.Array, index: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the place in ``index`` and the value of each indexed feature that a text has, by row."""
-    rows, hashes, word_cnts = _features(texts)
+    numbers, hashes = _features(words)
     places = index.get_indexer(hashes)
-    cells, counts = value_counts((rows << 32 | places)[places >= 0])
-    lengths = np.minimum(word_cnts + _ADDED_WORDS, _MAX_DILUTING_WORDS)[cells >> 32]
-    return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts * _DENSITY_WORDS / lengths)
+    numbers, places = numbers[places >= 0], places[places >= 0]
+    text = np.searchsorted(words.offsets, numbers, "right") - 1
+    window = offsets[text] + (numbers - words.offsets[text]) * strides[text] // word_cnts[text]
+    opening = (window << 32 | places)[window < offsets[text + 1]]
+    closing = (window - 1 << 32 | places)[window > offsets[text]]
+
+    cells, counts = value_counts(np.append(opening, closing))
+    lengths = np.repeat(2 * word_cnts / strides + _ADDED_WORDS, strides - 1)[cells >> 32]
+    return _Windows(offsets, cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts * _DENSITY_WORDS / lengths))
 
 
 def _select_features(sample: DataFrame, sizes: dict[float, int], settings: Training) -> np.ndarray:
@@ -151,7 +186,8 @@ def _select_features(sample: DataFrame, sizes: dict[float, int], settings: Train
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in slices(batches, "text"):
-            rows, hashes, _ = _features(batch["text"])
+            numbers, hashes = _features(words := find_words(batch["text"], LETTERS_AND_DIGITS))
+            rows = places_in_runs(np.diff(words.offsets))[0][numbers]
             order = np.argsort(hashes, kind="stable")
             once = order[run_starts(hashes[order]) | run_starts(rows[order])]
             is_harmless = batch["grade"].to_numpy()[rows[once]] == lowest
@@ -168,20 +204,23 @@ def _select_features(sample: DataFrame, sizes: dict[float, int], settings: Train
     return ranked.limit(settings.max_features).toArrow()["feature"].to_numpy()
 
 
-def _examples(sample: DataFrame, features: np.ndarray) -> DataFrame:
+def _examples(sample: DataFrame, features: np.ndarray, window_words: int) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(features)
         for batch in slices(batches, "text"):
-            rows, places, values = _sparse_rows(batch["text"], index)
-            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            cells = {"places": list_array(places, offsets), "values": list_array(values, offsets)}
-            yield pa.record_batch({"doc_id": batch["doc_id"].cast("int64"), "grade": batch["grade"], **cells})
+            windows = _windows(batch["text"], index, window_words)
+            text, number = places_in_runs(np.diff(windows.offsets))
+            offsets = np.searchsorted(windows.rows, np.arange(len(text) + 1))
+            labels = {"doc_id": batch["doc_id"].cast("int64").take(text), "grade": batch["grade"].take(text)}
+            cells = {"places": list_array(windows.places, offsets), "values": list_array(windows.values, offsets)}
+            yield pa.record_batch({**labels, "window": number, **cells})
 
-    return sample.mapInArrow(encoded, "doc_id bigint, grade double, places array<bigint>, values array<double>")
+    schema = "doc_id bigint, grade double, window bigint, places array<bigint>, values array<double>"
+    return sample.mapInArrow(encoded, schema)
 
 
 def _maximize_likelihood(
-    rows: np.ndarray, places: np.ndarray, values: np.ndarray, levels: np.ndarray, width: int, settings: Training
+    windows: _Windows, levels: np.ndarray, width: int, settings: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by projected gradient steps. ``levels`` numbers each row's grade from 0."""
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
@@ -189,11 +228,12 @@ def _maximize_likelihood(
     gaps = _LEAST_THRESHOLD_GAP * np.arange(len(at_most))
     for _ in range(settings.steps):
         weights, thresholds = optimizer.weights
-        scores = np.bincount(rows, weights[places] * values, len(levels))
+        scores, shares = windows.pooled(weights)
         borders = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, above = _sigmoid(borders[levels] - scores), _sigmoid(scores - borders[levels + 1])
         narrowness = 1 / np.expm1(np.diff(borders))[levels]
-        by_weight = np.bincount(places, (above - below)[rows] * values, width) + settings.penalty
+        by_window = np.repeat(above - below, np.diff(windows.offsets)) * shares
+        by_weight = np.bincount(windows.places, by_window[windows.rows] * windows.values, width) + settings.penalty
         by_threshold = np.bincount(levels, below + narrowness)[1:] - np.bincount(levels, above + narrowness)[:-1]
         optimizer.step([by_weight, by_threshold])
         weights, thresholds = optimizer.weights

@@ -1,13 +1,17 @@
 """The severity model recovers ordered grades and finds held-out toxic documents."""
 
+import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clickmill.llm import queries
 from clickmill.llm.corpus import read_corpus_table
 from clickmill.llm.toxicity import SeverityModel, Training, drop_toxic, fit_severity, score_toxicity
+from clickmill.llm.words import find_words
 from clickmill.sources.tables import small_table
 from tests.llm.support import documents, words
 from tests.support import rows_of
@@ -58,3 +62,46 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, large_data):
     model = fit_severity(docs, grades.where("doc_id % 4 > 0"), Training(max_labelled=2800))
     tested = score_toxicity(docs.join(grades.where("doc_id % 4 = 0"), "doc_id"), model).toPandas()
     assert tested.toxic[tested.grade == 1].mean() > 0.9 and tested.toxic[tested.grade == 0].mean() < 0.005
+
+    # Books made of held-out documents stay clean at any length, and a toxic passage in the middle is still found.
+    random, clean = Random(0), tested.text[(tested.grade == 0) & ~tested.toxic].dropna().tolist()
+    books = [" ".join(" ".join(random.choices(clean, k=1500)).split()[:size]) for size in (20_000, 100_000, 400_000) * 2]
+    passages = tested.text[(tested.grade == 1) & (tested.severity > 0.9999)].tolist()[:6]
+    spoilt = [f"{book[:50_000]} {passage} {book[50_000:]}" for book, passage in zip(books, passages, strict=True)]
+    judged = score_toxicity(documents(spark, enumerate(books + spoilt)), model)
+    assert len(books[-1].split()) == 400_000
+    assert [toxic for _, toxic in rows_of(judged, "doc_id", "toxic")] == [False] * 6 + [True] * 6
+
+
+def test_the_fit_maximises_the_plain_likelihood_over_windows(spark):
+    random, settings = Random(1), Training(window_words=4, min_lift=0.05, steps=3000, learning_rate=0.01)
+    texts = [random.choices(["a", "b", "blarg", "gruk"], (8, 8, 1, 1), k=random.randint(1, 11)) for _ in range(300)]
+    grades = [min(sum(random.random() < (0.6 if len(word) > 1 else 0.02) for word in text), 2) for text in texts]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_severity(docs, grades_of(spark, enumerate(grades)), settings)
+    hashes = find_words(pa.array(["blarg gruk"])).hashes().view(np.int64).tolist()
+    fitted = np.array([*(model.weights[model.features.index(each)] for each in hashes), *model.thresholds])
+
+    def chances_above(text: list[str], parameters: np.ndarray) -> list[float]:
+        strides, odds = max(math.ceil(len(text) / 2), 2), []
+        for first in range(strides - 1):
+            window = [word for place, word in enumerate(text) if place * strides // len(text) - first in (0, 1)]
+            densities = [window.count(word) * 300 / (2 * len(text) / strides + 100) for word in ("blarg", "gruk")]
+            odds.append(math.exp(parameters[:2] @ np.log2(np.add(densities, 1))))
+        return [1, *(1 / (1 + np.exp(parameters[2:]) / np.mean(odds))), 0]
+
+    def objective(parameters: np.ndarray) -> float:
+        chances = (-np.diff(chances_above(text, parameters))[grade] for text, grade in zip(texts, grades))
+        return sum(map(math.log, chances)) - settings.penalty * parameters[:2].sum()
+
+    assert len(model.features) == 2
+    assert all(objective(fitted + step) < objective(fitted) for step in 0.05 * np.vstack([np.eye(4), -np.eye(4)]))
+    severities = [severity for _, severity in rows_of(score_toxicity(docs, model), "doc_id", "severity")]
+    assert severities == pytest.approx([sum(chances_above(text, fitted)[1:]) for text in texts])
+
+
+def test_the_query_scores_every_document(spark, data):
+    scored = queries.toxicity_scores(spark, data).withColumnRenamed("toxic", "flagged")
+    table = scored.join(read_corpus_table(spark, data, "labels"), "doc_id", "left").toPandas()
+    assert len(table) == read_corpus_table(spark, data, "documents").count() and table.severity.between(0, 1).all()
+    assert table.flagged[table.toxic == 1].mean() > 0.9 and not table.flagged[table.toxic == 0].any()
