@@ -8,6 +8,9 @@ import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
 
+# Stands, with its sign, for a score that 64 bits cannot hold.
+OVERFLOW = np.iinfo(np.int64).max
+
 # Every open node holds a bound for each query of a walk, so this limits the memory of the frontier.
 _QUERIES_PER_WALK = 2048
 
@@ -54,9 +57,9 @@ def search(
     The tree is built once. Groups of queries walk it together, most promising node first. A query leaves a node out
     if no point of its box can reach the query's floor, which rises to its k-th best score so far.
     """
-    largest = float(np.abs(points).max()) * float(np.abs(queries).max()) * points.shape[1]
+    largest = np.abs(points, dtype=float).max() * np.abs(queries, dtype=float).max() * points.shape[1]
     # Doubles multiply faster, and exactly while every sum stays below 2**53. Beyond that, bounds get a margin.
-    number, margin = (float, 0.0) if largest < 2**53 else (np.int64, largest * 1e-12)
+    number, margin = (float, 0.0) if largest < 2**53 else (np.int64 if largest < 2**62 else object, largest * 1e-12)
     tree = _Tree(build(points, np.arange(len(points)), leaf_size), points.astype(number), ids, margin)
 
     groups = (slice(first, first + _QUERIES_PER_WALK) for first in range(0, len(queries), _QUERIES_PER_WALK))
@@ -82,7 +85,7 @@ def _walk(tree: _Tree, queries: np.ndarray, own_ids: np.ndarray | None, floors:
     frontier = [(0.0, next(arrival), root, np.arange(len(queries)), signed @ root.box + margin)]
     while frontier:
         *_, node, asking, bounds = heapq.heappop(frontier)
-        asking = asking[bounds >= floors[asking]]
+        asking = asking[np.maximum(bounds, NO_SCORE) >= floors[asking]]
         if not len(asking):
             continue
         if node.children:
@@ -92,6 +95,8 @@ def _walk(tree: _Tree, queries: np.ndarray, own_ids: np.ndarray | None, floors:
             continue
 
         scores = points[node.rows] @ queries[asking].T
+        if scores.dtype == object:
+            scores = scores.clip(-OVERFLOW, OVERFLOW)
         comparisons += scores.size
         gains = scores.max(axis=0).astype(np.int64) >= floors[asking]
         asking, scores = asking[gains], scores.T[gains].astype(np.int64)

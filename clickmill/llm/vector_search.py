@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import draws
 from clickmill.functions.text import evaluated_once, is_finite
-from clickmill.llm.kd_tree import NO_SCORE, search
+from clickmill.llm.kd_tree import NO_SCORE, OVERFLOW, search
 from clickmill.sources.storage import materialize
 
 
@@ -57,10 +57,10 @@ def top_inner_products(
     Both inputs are ``(vec_id, vector)`` with integer components. Ranks count from 1, and ties go to the smaller id.
     With ``skip_own``, a vector with the query's id is no candidate.
 
-    A row takes no part if its id, its vector or a component is null, or if its components are so large that a score
-    could overflow a bigint. Shorter vectors count as padded with zeros. A repeated vector row is a candidate each
-    time; a repeated query id is asked once, with its least vector. Other columns are ignored, and no queries or no
-    vectors give no rows.
+    A row takes no part if its id, its vector or a component is null. Components may have any size; only a score that
+    is to be returned and does not fit a bigint stops the job. Shorter vectors count as padded with zeros. A repeated
+    vector row is a candidate each time; a repeated query id is asked once, with its least vector. Other columns are
+    ignored, and no queries or no vectors give no rows.
     """
     vectors = materialize(_usable(vectors).withColumn("row", F.monotonically_increasing_id()))
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
@@ -89,14 +89,15 @@ def top_inner_products(
     rest = search_shards(queries.join(floors, "vec_id", "left"), ~is_first_shard)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return first.union(rest).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = first.union(rest).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    error = F.raise_error(F.format_string("the score of %d for query %d does not fit a bigint", "vec_id", "query_id"))
+    return best.withColumn("score", F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(error))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = evaluated_once(F.col("vector").cast("array<bigint>")).alias("vector")
     rows = rows.select(F.col("vec_id").cast("bigint"), vector)
-    fits = F.forall("vector", lambda x: F.pow(x, 2) * F.size("vector") < float(1 << 63))
-    return rows.where(F.col("vec_id").isNotNull() & fits)
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _count_and_width(rows: DataFrame) -> tuple[int, int]:

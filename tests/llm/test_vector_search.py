@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickmill.llm.kd_tree import NO_SCORE, search
@@ -34,11 +35,19 @@ def test_many_shards_and_blocks_with_ties_and_a_hot_vector(spark):
 
 def test_odd_vectors(spark):
     usable = [(1, [2**30 + 1, 3]), (2, [2**30 + 3, 1]), (3, [-1]), (4, []), (5, [1, 1, 9])]
-    unusable = [(6, None), (7, [1, None]), (None, [5, 5]), (8, [2**40, 0])]
+    unusable = [(6, None), (7, [1, None]), (None, [5, 5])]
     rows = vectors_of(spark, [*usable, usable[2], *unusable])
     assert rows_of(top_inner_products(rows, rows, 9)) == brute_force([*usable, usable[2]], usable, 9)
 
 
+def test_huge_vectors_are_candidates_and_only_a_returned_overflow_is_an_error(spark):
+    rows = [(1, [256, 0]), (2, [256 * 10**7, 0]), (3, [-(2**62), 2**62]), (4, [2, 1]), (5, [2**50 + 1, -(2**62)])]
+    vectors, query = vectors_of(spark, rows), vectors_of(spark, rows[:1])
+    assert rows_of(top_inner_products(vectors, query, 3)) == brute_force(rows, rows[:1], 3)
+    with pytest.raises(PySparkException, match="score of 3 for query 1 does not fit"):
+        top_inner_products(vectors, query, 4, sharding=Sharding(leaf_vectors=1)).collect()
+
+
 def test_empty_tables(spark):
     some, none = vectors_of(spark, [(1, [1])]), vectors_of(spark, [])
     assert rows_of(top_inner_products(none, some, 3)) == rows_of(top_inner_products(some, none, 3)) == []
