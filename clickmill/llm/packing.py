@@ -3,6 +3,9 @@
 Pieces are dealt into groups that fit a task, and each group is packed by best fit decreasing. Nearly full bins are
 final. The others become the items of the next level, where neighbouring groups are merged and packed again, up a
 tree. The levels move only lengths; a piece's other columns are joined on once, at the end.
+
+``pack_sequences`` delivers the ids themselves. Its first groups are the pieces as they are encoded, so most ids reach
+their sequence without any shuffle.
 """
 
 import math
@@ -10,17 +13,18 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.arrays import offsets_of
 from clickmill.functions import draws
-from clickmill.llm.batches import binary_array, offsets_of, places_in_runs, slices
+from clickmill.llm.batches import binary_array, flat_bytes, list_array, places_in_runs, slices, value_counts
 from clickmill.llm.corpus import numbered, text_or_empty, unwrapped
-from clickmill.llm.tokenizing import ENCODING_SLICE_BYTES, SharedTokenizer
+from clickmill.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, SharedTokenizer
 from clickmill.sources.storage import materialize
 
 
@@ -28,14 +32,20 @@ from clickmill.sources.storage import materialize
 class Packing:
     """Sequences hold ``capacity`` tokens, and are final from ``full_share`` of that.
 
-    A task packs about ``group_items`` items, and a level merges up to ``fan_in`` groups into one.
+    A task packs about ``group_items`` items, and a level merges up to ``fan_in`` groups into one. A task
+    that packs pieces together with their ids holds about ``group_tokens`` of those.
     """
 
     capacity: int = 4096
     full_share: float = 0.995
     group_items: int = 50_000
+    group_tokens: int = 1 << 23
     fan_in: int = 32
 
+    def __post_init__(self):
+        if self.capacity < 1 or self.fan_in < 2:
+            raise ValueError("a sequence needs room for a token, and a level must merge at least two groups")
+
 
 def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, capacity: int) -> DataFrame:
     """Encode each row of ``(doc_id, text)``, and cut only those longer than ``capacity`` into pieces of that size.
@@ -44,25 +54,40 @@ def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, capacity: int) -> Da
     (little-endian unsigned 32-bit). A null or empty text is the end id alone. Ids are passed through, null or not,
     and a repeated row gives its pieces again. Other columns are ignored.
     """
+    pieces = partial(_pieces, tokenizer=tokenizer, capacity=capacity, id_type=ID_TYPE)
+    return _texts(docs).mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+
+
+def pack_sequences(docs: DataFrame, tokenizer: SharedTokenizer, settings: Packing = Packing()) -> DataFrame:
+    """Encode each text once, and return one row per training sequence of its ``cut_pieces``.
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", ENCODING_SLICE_BYTES):
-            ids, offsets = tokenizer.encode(batch["text"])
-            sizes = np.diff(offsets)
-            row, piece = places_in_runs((sizes + capacity - 1) // capacity)
-            lengths = np.minimum(sizes[row] - piece * capacity, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": lengths,
-                    "ids": binary_array(ids, offsets_of(lengths)),
-                }
-            )
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
-    return texts.mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    The columns are ``sequence_id``, ``n_tokens`` and ``ids``, which are little-endian and two bytes each if the
+    tokenizer allows, else four. ``doc_ids``, ``starts`` and ``lengths`` list the pieces in order. Odd rows are treated
+    as in ``cut_pieces``, and no rows give no rows.
+    """
+    id_type = tokenizer.narrowest_type()
+
+    def local_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = []
+        for pieces in _pieces(batches, tokenizer, settings.capacity, id_type):
+            if sum(held["length"].sum().as_py() for held in group) >= settings.group_tokens:
+                yield _filled_bins(pa.concat_batches(group), settings.capacity)
+                group.clear()
+            group.append(pieces)
+        if group:
+            yield _filled_bins(pa.concat_batches(group), settings.capacity)
+
+    schema = "length bigint, ids binary, pieces array<struct<doc_id: bigint, start: bigint, length: bigint>>"
+    bins = _texts(docs).mapInArrow(local_bins, schema)
+    bins = materialize(bins.select(F.monotonically_increasing_id().alias("bin"), "*"))
+    is_final = F.col("length") >= settings.full_share * settings.capacity
+
+    members = F.sort_array(F.collect_list(F.struct("offset", "ids", "pieces")))
+    merged = pack(bins.where(~is_final), settings).groupBy("sequence_id")
+    merged = merged.agg(F.min("bin"), F.sum("length"), _joined(members["ids"]), F.flatten(members["pieces"]))
+    sequences = bins.where(is_final).union(merged.drop("sequence_id"))
+    sequences = sequences.select("bin", "length", "ids", "pieces.doc_id", "pieces.start", "pieces.length")
+    return sequences.toDF("sequence_id", "n_tokens", "ids", "doc_ids", "starts", "lengths")
 
 
 def pack(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
@@ -80,13 +105,13 @@ def pack(pieces: DataFrame, settings: Packing = Packing()) -> DataFrame:
     levels = [_pack_groups(items, settings.capacity)]
     while groups > 1:
         bins = levels[-1].where((F.col("offset") == 0) & (F.col("fill") < settings.full_share * settings.capacity))
-        most_bins = bins.groupBy("group").count().agg(F.max("count")).first()[0]
-        fan_in = min(settings.fan_in, settings.group_items // most_bins) if most_bins else 0
-        if fan_in < 2:
-            # Nothing is left, or so much that two groups overfill a task; no two bins of a group fit together.
-            break
-        items = bins.select(F.floor(F.col("group") / fan_in).alias("group"), "item", F.col("fill").alias("length"))
-        groups = math.ceil(groups / fan_in)
+        # No two bins of a group fit together, so at most one is half empty, and every merge needs such a bin. A group's
+        # emptiest bins can thus take in all that it will meet on the way up, and the others could not be merged.
+        needed = settings.fan_in * math.ceil(math.log(groups, settings.fan_in)) + 1
+        place = F.row_number().over(Window.partitionBy("group").orderBy("fill", "item"))
+        bins = bins.withColumn("place", place).where(F.col("place") <= needed)
+        items = bins.select(F.floor(F.col("group") / settings.fan_in), "item", "fill").toDF("group", "item", "length")
+        groups = math.ceil(groups / settings.fan_in)
         levels.append(_pack_groups(items, settings.capacity))
 
     placed = rows.join(reduce(_place_within, reversed(levels)), "item", "left")
@@ -102,7 +127,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+            _joined(F.col("pieces.ids")).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -129,6 +154,49 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
+
+
+def _joined(binaries: Column) -> Column:
+    return F.aggregate(binaries, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+
+
+def _pieces(
+    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, capacity: int, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", ENCODING_SLICE_BYTES):
+        ids, offsets = tokenizer.encode(batch["text"])
+        sizes = np.diff(offsets)
+        row, piece = places_in_runs((sizes + capacity - 1) // capacity)
+        lengths = np.minimum(sizes[row] - piece * capacity, capacity)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(row),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": lengths,
+                "ids": binary_array(ids.astype(id_type, copy=False), offsets_of(lengths)),
+            }
+        )
+
+
+def _filled_bins(pieces: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
+    """The bins of best fit decreasing, each with its length, its ids and the list of its pieces."""
+    longest_first = np.argsort(-pieces["length"].to_numpy(), kind="stable")
+    bins, _ = best_fit(pieces["length"].take(longest_first).to_pylist(), capacity)
+    pieces = pieces.take(longest_first[np.argsort(bins, kind="stable")])
+    borders = offsets_of(value_counts(np.array(bins))[1])
+    ids, id_offsets = flat_bytes(pieces["ids"])
+    return pa.record_batch(
+        {
+            "length": np.add.reduceat(pieces["length"].to_numpy(), borders[:-1]),
+            "ids": binary_array(ids, id_offsets[borders]),
+            "pieces": list_array(pieces.select(["doc_id", "start", "length"]).to_struct_array(), borders),
+        }
+    )
+
+
 def _pack_groups(items: DataFrame, capacity: int) -> DataFrame:
     """Each item's ``bin``, named after the item at its start, its ``offset`` there, and the bin's ``fill``."""
 

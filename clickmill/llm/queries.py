@@ -24,7 +24,7 @@ from clickmill.llm.line_dedup import drop_repeated_lines
 from clickmill.llm.lm_scoring import score_documents
 from clickmill.llm.minhash import Similarity
 from clickmill.llm.near_duplicates import find_near_duplicates
-from clickmill.llm.packing import Packing, assemble_sequences, cut_pieces, pack
+from clickmill.llm.packing import Packing, cut_pieces, pack
 from clickmill.llm.token_files import read_documents, write_token_files
 from clickmill.llm.tokenizing import SharedTokenizer, tokenizer_file
 from clickmill.llm.toxicity import SeverityModel, fit_severity, score_toxicity
@@ -64,30 +64,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def document_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' token ids in pieces that fit a standard sequence, each with its checksum as ``ids_crc32``."""
-    tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_file(WORD_TOKENIZER), end_id=1)
-    return cut_pieces(docs, tokenizer, Packing().capacity).withColumn("ids_crc32", F.crc32("ids"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    return pack(document_pieces(docs).drop("ids"))
-
-
-def planned_sequences(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Encode the documents again, and assemble the sequences of their ``packing_plan``.
-
-    Pieces are matched by id, number, length and checksum, so those of null and repeated ids find their places too.
-    """
-    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
-    ids = document_pieces(docs).select(key, "ids").dropDuplicates(["key"])
-    return assemble_sequences(plan.select(key, "doc_id", "sequence_id", "offset").join(ids, "key"))
+def packing_tokenizer(spark: SparkSession) -> SharedTokenizer:
+    """The tokenizer of the training sequences."""
+    return SharedTokenizer.load(spark, tokenizer_file(WORD_TOKENIZER), end_id=1)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``packing_plan`` of all documents, for sequences of 4096 tokens."""
-    return packing_plan(read_corpus_table(spark, folder, "documents"))
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(read_corpus_table(spark, folder, "documents"), packing_tokenizer(spark), Packing().capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clickmill.llm.batches import flat_bytes, offsets_of, ranges
+from clickmill.arrays import offsets_of, ranges
+from clickmill.llm.batches import flat_bytes
 from clickmill.llm.words import span_hashes
 
 # How ids are stored in binary columns.
@@ -132,6 +133,11 @@ class SharedTokenizer:
         """Read the file on this machine only; executors receive its content."""
         return cls(spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")}), end_id)
 
+    def narrowest_type(self) -> np.dtype:
+        """Two bytes, little-endian, if they hold every id, and otherwise four."""
+        largest = max(self.end_id, *Tokenizer.from_str(self.state.value["definition"]).get_vocab().values())
+        return np.dtype("<u2") if largest < 1 << 16 else ID_TYPE
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and each text's offset in them."""
         # A worker keeps a broadcast value from task to task, and with it the words that the encoder knows.

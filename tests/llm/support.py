@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.sources.tables import small_table
@@ -28,3 +28,13 @@ def words(stem: str, stop: int, start: int = 0) -> str:
 
 def ids_of(binary: bytes) -> list[int]:
     return np.frombuffer(binary, "<u4").tolist()
+
+
+def pieces_of(sequences: Iterable[Row]) -> list[tuple[int | None, int, list[int]]]:
+    """The document, the start and the ids of every piece in collected training sequences."""
+    return [
+        (doc_id, start, ids.tolist())
+        for row in sequences
+        for cuts in [np.cumsum(row.lengths)]
+        for doc_id, start, ids in zip(row.doc_ids, row.starts, np.split(np.frombuffer(row.ids, "<u2"), cuts))
+    ]

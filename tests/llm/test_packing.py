@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
-from clickmill.llm import queries, tokenizing
+from clickmill.llm import packing, queries, tokenizing
 from clickmill.llm.corpus import read_corpus_table
-from clickmill.llm.packing import Packing, assemble_sequences, best_fit, cut_pieces, pack
+from clickmill.llm.packing import Packing, assemble_sequences, best_fit, cut_pieces, pack, pack_sequences
 from clickmill.sources.tables import small_table
-from tests.llm.support import documents, ids_of, with_clashes, words
+from tests.llm.support import documents, ids_of, pieces_of, with_clashes, words
 from tests.support import rows_of
 
 AWKWARD = [*" \t\n\r\v\f\x1c\x85\xa0\u2003'sA.,9ÉßµΣİ\u0301😀", "<|endoftext|>", "the"]
@@ -64,12 +64,37 @@ def test_sequences_give_back_every_document(spark, tokenizer, library_ids):
     assert sequence_count(packed, 64) == math.ceil(sum(row.length for row in pieces) / 64)
 
 
-def test_a_plan_is_filled_with_the_ids_of_null_and_repeated_rows(spark, library_ids):
-    rows = [(None, "one"), (None, "two"), (None, None), (1, "again"), (1, "again"), (1, "other")]
-    docs = documents(spark, rows)
-    (sequence,) = queries.planned_sequences(docs, queries.packing_plan(docs)).collect()
-    stored = zip(sequence.doc_ids, (ids.tolist() for ids in np.split(ids_of(sequence.ids), sequence.offsets[1:])))
-    assert sorted(stored, key=str) == sorted(((doc_id, library_ids(text, 1)) for doc_id, text in rows), key=str)
+@given(strategies.lists(strategies.integers(1, 20)))
+@settings(deadline=None, database=None)
+def test_best_fit_fills_bins_like_a_plain_packer(lengths):
+    fills, offsets = [], []
+    for length in lengths:
+        offsets.append(max((fill for fill in fills if fill + length <= 20), default=0))
+        fills += [] if offsets[-1] else [0]
+        fills[fills.index(offsets[-1])] += length
+    bins, found = best_fit(lengths, 20)
+    assert found == offsets and sorted(filter(None, np.bincount(np.array(bins, int), lengths))) == sorted(fills)
+
+
+def test_locally_packed_sequences_hold_the_ids_of_every_row(spark, tokenizer, library_ids, monkeypatch):
+    monkeypatch.setattr(packing, "ENCODING_SLICE_BYTES", 50)
+    rows = [(None, "one"), (None, "two"), (None, None), (1, "again"), (1, "again"), (1, ""), (2, words("w", 500))]
+    rows += [(10 + number, words("x", number % 17)) for number in range(80)]
+    sequences = pack_sequences(documents(spark, rows), tokenizer, Packing(64, group_tokens=100)).collect()
+    expected = [
+        (doc_id, start, ids[start : start + 64])
+        for doc_id, ids in ((doc_id, library_ids(text)) for doc_id, text in rows)
+        for start in range(0, len(ids), 64)
+    ]
+    assert sorted(pieces_of(sequences), key=str) == sorted(expected, key=str)
+    assert all(sum(row.lengths) == row.n_tokens == len(row.ids) / 2 <= 64 for row in sequences)
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    assert sum(sorted(row.n_tokens for row in sequences)[:2]) > 64
+
+
+def test_crowded_groups_still_take_in_the_small_bins_of_others(spark):
+    pieces = small_table(spark, zip([*range(960, 990)] * 12 + [550] + [50] * 9), "length int")
+    assert sequence_count(pack(pieces, Packing(capacity=1000, group_items=30, fan_in=4)), 1000) == 361
 
 
 def test_underfull_bins_are_merged_up_the_tree(spark):
