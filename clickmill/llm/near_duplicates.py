@@ -47,22 +47,43 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     texts = materialize(_texts_of(texts, _unsettled(followers.select("bucket", "doc_id"), components).select("doc_id")))
     if not texts.isEmpty():
-        components = _settle(texts, components, similarity)
+        components = _settle(texts, components, pairs, similarity)
 
     return _with_component(signed.select("doc_id", "n_shingles"), components).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns. Of rows that repeat an id, one stays."""
-    dropped = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), uncut: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, with all their columns. Of rows that repeat an id, one stays.
+
+    A copy from which shared lines were removed no longer looks like one. So ``uncut`` can give the texts from before
+    that: a document is then linked through both of its texts, and of each group the one that lost the least stays.
+    """
+    if uncut is None:
+        dropped = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+    else:
+        dropped = _less_whole_copies(docs.select("doc_id", "text"), uncut.select("doc_id", "text"), similarity)
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     kept = rows.join(dropped, "doc_id", "left_anti").withColumn("repeat", repeat).where(F.col("repeat") == 1)
     return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
+@frees_scratch
+def _less_whole_copies(docs: DataFrame, uncut: DataFrame, similarity: Similarity) -> DataFrame:
+    before, after = (texts.groupBy("doc_id").agg(F.max(F.octet_length("text"))) for texts in (uncut, docs))
+    sizes = before.toDF("doc_id", "before").join(after.toDF("doc_id", "after"), "doc_id")
+    losses = materialize(sizes.selectExpr("doc_id", "before - after AS lost").where(F.col("lost") > 0))
+
+    groups = find_near_duplicates(docs.union(_texts_of(uncut, losses.select("doc_id"))), similarity)
+    groups = groups.select("doc_id", "component_id").dropna().join(losses, "doc_id", "left")
+    keepers = groups.groupBy("component_id").agg(F.min(F.struct("lost", "doc_id"))["doc_id"].alias("doc_id"))
+    return groups.select("doc_id").join(keepers, "doc_id", "left_anti")
+
+
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts with these ids. If the ids are few enough to broadcast, the other texts are not shuffled."""
     return dimension_join(texts, materialize(ids.toDF("doc_id").distinct()), ["doc_id"], "left_semi")
@@ -109,8 +130,8 @@ def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return members.where(can_link).select("bucket", "doc_id", "size", "reach")
 
 
-def _settle(texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add every link among the texts that joins two components.
+def _settle(texts: DataFrame, components: DataFrame, verified: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add every link among the texts that joins two components. No pair is verified twice.
 
     In each pass a few pivots per bucket are compared with its members of other components, and leave it. The first
     pivots are those that could link the most members. Later ones come from the bucket's smallest components, so
@@ -125,18 +146,23 @@ def _settle(texts: DataFrame, components: DataFrame, similarity: Similarity) ->
             ranked, order = join_summary(members, peers, ["bucket", "component_id"]), ["count", *order]
         pivots = materialize(top_per_group(ranked, ["bucket"], order, _PIVOTS[min(passes, len(_PIVOTS) - 1)]))
 
-        links = materialize(confirm(_pivot_pairs(members, pivots, similarity), texts, similarity))
+        pairs = materialize(_pivot_pairs(members, pivots, verified, similarity))
+        links, verified = materialize(confirm(pairs, texts, similarity)), verified.union(pairs)
         if not links.isEmpty():
             components = connected_components(components.union(links))
         members, passes = members.join(pivots, columns, "left_anti").select(columns), passes + 1
     return components
 
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
+def _ends(*ids: str) -> tuple[Column, Column]:
+    return F.least(*ids).alias("low"), F.greatest(*ids).alias("high")
+
+
+def _pivot_pairs(members: DataFrame, pivots: DataFrame, verified: DataFrame, similarity: Similarity) -> DataFrame:
     met = members.join(pivots.select("bucket", F.struct(*members.columns).alias("pivot")), "bucket")
     can_link = _slack(F.least("reach", "pivot.reach"), F.col("size") + F.col("pivot.size"), similarity) >= 0
     met = met.where(can_link & (F.col("component_id") != F.col("pivot.component_id")))
     # Two pivots meet twice, and any two documents may meet in many buckets.
-    ends = F.least("doc_id", "pivot.doc_id").alias("low"), F.greatest("doc_id", "pivot.doc_id").alias("high")
-    once = met.groupBy(*ends).agg(F.min("pivot.doc_id").alias("other_id"))
+    once = met.groupBy(*_ends("doc_id", "pivot.doc_id")).agg(F.min("pivot.doc_id").alias("other_id"))
+    once = once.join(verified.select(*_ends("doc_id", "other_id")), ["low", "high"], "left_anti")
     return once.select(F.coalesce(F.nullif("low", "other_id"), "high").alias("doc_id"), "other_id")

@@ -91,6 +91,20 @@ def test_a_bucket_of_all_documents_loses_no_link_and_is_not_expanded(spark, monk
     assert len(compared) > 2 and sum(compared) < 4 * len(texts)
 
 
+def test_no_pair_of_templated_texts_is_verified_twice(spark, monkeypatch):
+    random, verified = Random(2), []
+    texts = [" ".join(f"{words(f's{slot}_', 12)} {random.choice('ab')}" for slot in range(12)) for _ in range(50)]
+
+    def recording(pairs, *others):
+        verified.extend(map(frozenset, pairs.collect()))
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "confirm", recording)
+    found = rows_of(find_near_duplicates(documents(spark, enumerate(texts)), Similarity(shingle_words=8)))
+    assert found == brute_force(dict(enumerate(texts)), 8) and 1 < sum(kept for *_, kept in found) < len(texts)
+    assert len(verified) == len(set(verified))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = words("w", 60)
     docs = documents(spark, [(3, text), (1, text + " more"), (1, text + " more"), (None, text), (4, None), (5, None)])
