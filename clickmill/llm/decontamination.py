@@ -3,7 +3,8 @@
 A window's fingerprint is the least hash of its grams. Equal windows have equal fingerprints, and neighbouring
 windows mostly share theirs, so a fraction of a document's hashes is joined with the benchmark and yet no shared
 window is missed. Each hit is extended to the windows that could have chosen it, and those are compared word for
-word. Only DataFrame operations are used.
+word. Items too short for a window are all found in one more pass, each through its longest word. Only DataFrame
+operations are used.
 """
 
 from dataclasses import dataclass
@@ -31,6 +32,10 @@ class Winnowing:
         if not 1 <= self.gram_words <= self.window_words:
             raise ValueError("a gram needs at least one word, and must fit a window")
 
+    @property
+    def grams_per_window(self) -> int:
+        return self.window_words - self.gram_words + 1
+
 
 def mark_leaks(docs: DataFrame, items: DataFrame, settings: Winnowing = Winnowing()) -> DataFrame:
     """Add to every row of ``(doc_id, text, ...)`` where it holds windows of the items ``(item_id, text)``.
@@ -69,76 +74,89 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", evaluated_once(_words(lower_ascii(F.col("text")))))
 
 
-def _run(array: str, start: Column, count: Column, at_most: int) -> list[Column]:
-    """``count`` elements from ``start``, and nulls up to ``at_most``. Hashing and ``least`` pass over nulls."""
-    return [F.get(array, start), *(F.when(count > step, F.get(array, start + step)) for step in range(1, at_most))]
-
+def _run(array: str, start: Column, count: int) -> list[Column]:
+    return [F.get(array, start + step) for step in range(count)]
 
-def _phrase(start: Column, length: Column, settings: Winnowing) -> Column:
-    return F.concat_ws(" ", *_run("words", start, length, settings.window_words)).alias("phrase")
 
-
-def _grams_per_window(settings: Winnowing) -> Column:
-    return F.greatest(F.col("length") - settings.gram_words + 1, F.lit(1))
+def _phrase(start: Column, length: Column | int) -> Column:
+    return F.array_join(F.slice("words", start + 1, length), " ").alias("phrase")
 
 
 def _with_minima(rows: DataFrame, settings: Winnowing) -> DataFrame:
-    """Add the ``hashes`` of all grams of ``words``, and their ``minima`` in all windows of ``length`` words."""
-    rows = rows.where(F.col("length").between(1, F.size("words"))).withColumns(
-        {"gram": F.least("length", F.lit(settings.gram_words)), "span": _grams_per_window(settings)}
-    )
+    """The rows whose ``words`` fill a window, with the ``hashes`` of all grams and their ``minima`` in all windows."""
 
-    def starts(width: str) -> Column:
-        return F.sequence(F.lit(0), F.size("words") - F.col(width))
+    def starts(width: int) -> Column:
+        return F.sequence(F.lit(0), F.size("words") - width)
 
     def gram_hash(start: Column) -> Column:
-        return F.xxhash64(*_run("words", start, F.col("gram"), settings.gram_words))
+        return F.xxhash64(*_run("words", start, settings.gram_words))
 
     def least_hash(start: Column) -> Column:
-        return F.least(*_run("hashes", start, F.col("span"), max(settings.window_words - settings.gram_words + 1, 2)))
+        hashes = _run("hashes", start, settings.grams_per_window)
+        return F.least(*hashes) if len(hashes) > 1 else hashes[0]
 
-    rows = rows.withColumn("hashes", evaluated_once(F.transform(starts("gram"), gram_hash)))
-    return rows.withColumn("minima", evaluated_once(F.transform(starts("length"), least_hash)))
+    rows = rows.where(F.size("words") >= settings.window_words)
+    rows = rows.withColumn("hashes", evaluated_once(F.transform(starts(settings.gram_words), gram_hash)))
+    return rows.withColumn("minima", evaluated_once(F.transform(starts(settings.window_words), least_hash)))
 
 
 def _item_windows(items: DataFrame, settings: Winnowing) -> DataFrame:
-    items = _with_words(items.select("item_id", "text").where(F.col("text").isNotNull()))
-    items = _with_minima(items.withColumn("length", F.least(F.size("words"), F.lit(settings.window_words))), settings)
-    windows = F.transform(
-        "minima", lambda least, start: F.struct(least.alias("fingerprint"), _phrase(start, F.col("length"), settings))
+    """Every window's ``fingerprint``. That of a short item is the hash of the word at the place ``anchor``."""
+    items, size = _with_words(items.select("item_id", "text").where(F.col("text").isNotNull())), settings.window_words
+    windows = F.transform("minima", lambda least, start: F.struct(least.alias("fingerprint"), _phrase(start, size)))
+    whole = _with_minima(items, settings).select("item_id", F.lit(size).alias("length"), F.inline(windows))
+
+    lengths = F.transform("words", lambda word: F.length(word))
+    anchor = (F.array_position(lengths, F.array_max(lengths)).cast("int") - 1).alias("anchor")
+    short = items.where(F.size("words").between(1, size - 1)).select(
+        "item_id",
+        F.size("words").alias("length"),
+        F.xxhash64(F.get("words", anchor)).alias("fingerprint"),
+        _phrase(F.lit(0), size),
+        anchor,
     )
-    return items.select("item_id", "length", F.inline(windows)).distinct()
+    return whole.unionByName(short, allowMissingColumns=True).distinct()
 
 
-def _fingerprints(rows: DataFrame, lengths: list[int], settings: Winnowing) -> DataFrame:
-    """For each window length, every chosen gram once, with the ``start`` of the first window that chose it."""
-    rows = _with_words(rows).withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+def _fingerprints(rows: DataFrame, settings: Winnowing) -> DataFrame:
+    """Every chosen gram once, with the ``start`` of the first window that chose it."""
 
     def newly_chosen(least: Column, start: Column) -> Column:
         # Of equal hashes the rightmost is chosen, so a choice never lasts longer than a window.
-        entered = least == F.get("hashes", start + F.col("span") - 1)
+        entered = least == F.get("hashes", start + settings.grams_per_window - 1)
         return F.when(entered | ~least.eqNullSafe(F.get("minima", start - 1)), least)
 
     chosen = F.posexplode(F.transform("minima", newly_chosen)).alias("start", "fingerprint")
-    return _with_minima(rows, settings).select(*DOCUMENT_KEY, "length", chosen).where(F.col("fingerprint").isNotNull())
+    return _with_minima(_with_words(rows), settings).select(*DOCUMENT_KEY, chosen).dropna(subset="fingerprint")
+
+
+def _suspect_windows(rows: DataFrame, windows: DataFrame, settings: Winnowing) -> DataFrame:
+    """The ``start`` and ``length`` of every stretch of a document that its fingerprints cannot tell from a window."""
+    wanted = materialize(windows.where(F.col("anchor").isNull()).select("length", "fingerprint").distinct())
+    hits = dimension_join(_fingerprints(rows, settings), wanted, ["fingerprint"], "inner")
+    hits = hits.withColumn("start", F.explode(F.sequence("start", F.col("start") + settings.grams_per_window - 1)))
+
+    anchors = windows.select("length", "fingerprint", "anchor").dropna()
+    if anchors.isEmpty():
+        return hits
+    words = _with_words(rows).select(*DOCUMENT_KEY, F.posexplode("words").alias("start", "fingerprint"))
+    words = words.withColumn("fingerprint", F.xxhash64("fingerprint"))
+    anchored = dimension_join(words, materialize(anchors.distinct()), ["fingerprint"], "inner")
+    anchored = anchored.withColumn("start", F.col("start") - F.col("anchor")).where(F.col("start") >= 0)
+    return hits.unionByName(anchored.drop("anchor"))
 
 
 @frees_scratch
 def _find_leaks(rows: DataFrame, items: DataFrame, settings: Winnowing) -> DataFrame:
     """``leaks`` and ``item_ids`` of the contaminated documents."""
     windows = materialize(_item_windows(items, settings))
-    wanted = materialize(windows.select("length", "fingerprint").distinct())
-    lengths = sorted(length for (length,) in wanted.select("length").distinct().collect())
-
-    hits = dimension_join(_fingerprints(rows, lengths, settings), wanted, ["length", "fingerprint"], "inner")
-    last_start = F.col("start") + _grams_per_window(settings) - 1
-    extended = hits.withColumn("start", F.explode(F.sequence("start", last_start)))
+    extended = _suspect_windows(rows, windows, settings)
     suspects = extended.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "length")).alias("spots"))
     suspects = _with_words(dimension_join(rows, materialize(suspects), DOCUMENT_KEY, "inner"))
 
     def spelt_out(spot: Column) -> Column:
         start, length = spot["start"], spot["length"]
-        return F.struct(start.alias("start"), length.alias("length"), _phrase(start, length, settings))
+        return F.struct(start.alias("start"), length.alias("length"), _phrase(start, length))
 
     phrases = suspects.select(*DOCUMENT_KEY, F.inline(F.transform("spots", spelt_out)))
     matches = dimension_join(phrases, windows.drop("fingerprint"), ["length", "phrase"], "inner")

@@ -57,10 +57,17 @@ def test_repetitive_texts_whose_hashes_tie(spark, settings):
 
 
 def test_winnowing_keeps_about_two_hashes_in_seven(spark):
-    chosen = _fingerprints(keyed(documents(spark, [(1, words("w", 7000))])), [10], Winnowing())
+    chosen = _fingerprints(keyed(documents(spark, [(1, words("w", 7000))])), Winnowing())
     assert chosen.count() == pytest.approx(2000, rel=0.1)
 
 
+def test_short_items_of_all_lengths_take_one_more_pass(spark, written_plans):
+    items = [(size, words("q", 12, 12 - size)) for size in range(1, 11)]
+    texts = [words("q", 12), words("q", 14, 7), words("q", 11, 3), "q10", "q11 q10"]
+    assert_matches_brute_force(spark, list(enumerate(texts)), items)
+    assert max(len(re.findall("Generate posexplode", plan)) for plan in written_plans) == 2
+
+
 def test_empty_tables(spark):
     assert_matches_brute_force(spark, [(1, "some text")], [])
     assert_matches_brute_force(spark, [], [(1, "some item")])
