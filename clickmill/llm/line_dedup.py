@@ -38,7 +38,7 @@ def drop_seen_lines(batch: DataFrame, runs: LineRuns, min_chars: int = 20) -> Da
     rows = keyed(batch)
     lines = materialize(_line_hashes(rows, min_chars))
     runs.add(lines)
-    return _without_lines(rows, _per_document(runs.repeats(lines)))
+    return _without_lines(rows, _per_document(runs.repeats_in_batch(lines)))
 
 
 def _line_hashes(rows: DataFrame, min_chars: int) -> DataFrame:

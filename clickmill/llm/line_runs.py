@@ -63,6 +63,13 @@ class LineRuns:
         owners = reduce(DataFrame.union, self._runs(), small_table(self._spark, [], _RUN_SCHEMA))
         return lines.join(owners, [*LINE_HASH, "doc_key"], "left_anti")
 
+    def repeats_in_batch(self, lines: DataFrame) -> DataFrame:
+        """Like ``repeats`` for lines that are few beside the runs: their hashes are merged with each where it lies."""
+        hashes = lines.select(*LINE_HASH).distinct()
+        owners = (hashes.join(run.hint("merge"), LINE_HASH) for run in self._runs())
+        owners = storage.materialize(reduce(DataFrame.union, owners, small_table(self._spark, [], _RUN_SCHEMA)))
+        return lines.join(owners, [*LINE_HASH, "doc_key"], "left_anti")
+
     def _runs(self) -> list[DataFrame]:
         return [self._read(name) for names in reversed(self.levels) for name in names]
 

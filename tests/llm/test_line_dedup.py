@@ -1,6 +1,8 @@
 """Repeated lines go as a plain count says, and the runs behind that stay sorted, disjoint and levelled."""
 
 import re
+from collections import defaultdict
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +38,23 @@ def test_odd_rows_give_the_same_in_any_number_of_batches(spark, batches):
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped") == [(case[0], *case[2:]) for case in cases]
 
 
+def test_random_documents_equal_a_plain_count(spark):
+    random, holders = Random(0), defaultdict(set)
+    pool = [f"{pad}{stem} {number}" for pad in ("", " \t") for stem in (TWICE, TWICE.upper(), "") for number in range(90)]
+    texts = {doc_id: random.choices(pool, k=random.randint(1, 6)) for doc_id in random.sample(range(-99, 999), 120)}
+
+    def key(line: str) -> str:
+        return line.strip(" \t").lower()
+
+    for doc_id, lines in texts.items():
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    owners = {line: max(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    kept = {each: [line for line in lines if owners.get(key(line), each) == each] for each, lines in texts.items()}
+    cleaned = drop_repeated_lines(documents(spark, zip(texts, map("\n".join, texts.values()))))
+    assert kept != texts and rows_of(cleaned, "doc_id", "text") == sorted(zip(kept, map("\n".join, kept.values())))
+
+
 def test_no_documents(spark):
     assert rows_of(drop_repeated_lines(documents(spark, []))) == []
 
@@ -52,6 +71,9 @@ def test_a_growing_corpus_merges_with_runs_that_are_never_shuffled(spark, tmp_pa
     buckets = [pq.read_table(path)["hash_high"].to_pylist() for path in files]
     assert sum(map(len, buckets)) == 4 and all(hashes == sorted(hashes) for hashes in buckets)
 
-    merges = [plan for plan in written_plans if "SortMergeJoin" in plan]
+    merges = [plan for plan in written_plans if re.search("SortMergeJoin.*LeftAnti", plan)]
     assert len(merges) == 3 and all(len(re.findall("Exchange", plan)) == 1 for plan in merges)
+    lookups = [plan for plan in written_plans if re.search("SortMergeJoin.*Inner", plan)]
+    assert len(lookups) == 4
+    assert all(plan.count("Exchange") == plan.count("SortMergeJoin") == plan.count("Bucketed: true") for plan in lookups)
     assert not any(re.search("Python|Arrow|Pandas", plan) for plan in written_plans)
