@@ -4,7 +4,7 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 return the columns they were given. Null, empty and very long texts, null and repeated ids, further columns and empty
 tables are treated as the stage's operator describes.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT [--sequences FOLDER]
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 import argparse
@@ -16,7 +16,8 @@ from clickmill.llm.corpus import read_corpus_table, unwrapped
 from clickmill.llm.decontamination import drop_contaminated
 from clickmill.llm.line_dedup import drop_repeated_lines
 from clickmill.llm.near_duplicates import drop_near_duplicates
-from clickmill.llm.queries import packing_plan, planned_sequences, toxicity_model
+from clickmill.llm.packing import pack_sequences
+from clickmill.llm.queries import packing_tokenizer, toxicity_model
 from clickmill.llm.toxicity import drop_toxic
 from clickmill.session import build_session
 from clickmill.sources import storage
@@ -42,8 +43,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the most complete of each group of documents linked by 80% of their five-word shingles.
+
+    Documents that have just lost lines are also compared as they were before, since those may be what they shared.
+    """
+    return drop_near_duplicates(docs, uncut=read_corpus_table(spark, sf_dir, "documents"))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +56,8 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4096 tokens."""
-    return packing_plan(docs)
+    """The training sequences of at most 4096 tokens, each with its token ids and the documents they come from."""
+    return pack_sequences(docs, packing_tokenizer(spark))
 
 
 STAGES = [
@@ -86,20 +90,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
-def training_sequences(spark: SparkSession, output: str) -> DataFrame:
-    """One row of token ids for each sequence that a complete ``run`` has planned in ``output``."""
-    records = [f"{output}/{number}_{name}.json" for number, (name, _) in enumerate(STAGES, start=1)]
-    tables = (storage.require_document(spark, record)["table"] for record in records[-2:])
-    docs, plan = (spark.read.parquet(f"{output}/{table}") for table in tables)
-    return planned_sequences(docs, plan)
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="the folder for the table of each stage")
-    parser.add_argument("--sequences", metavar="FOLDER", help="a new folder for the token ids of each sequence")
-    arguments, session = parser.parse_args(), build_session()
-    run(session, arguments.tables, arguments.output)
-    if arguments.sequences:
-        training_sequences(session, arguments.output).write.parquet(arguments.sequences)
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
