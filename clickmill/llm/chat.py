@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.batches import SLICE_BYTES, flat_bytes, list_array, offsets_of, ranges, slices_by_weight
+from clickmill.arrays import offsets_of, ranges
+from clickmill.llm.batches import SLICE_BYTES, flat_bytes, list_array, slices_by_weight
 from clickmill.llm.corpus import text_or_empty
 from clickmill.operators.joins import dimension_join
 from clickmill.operators.ordering import running_totals

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.llm.batches import SLICE_BYTES, list_array, offsets_of, slices
+from clickmill.arrays import offsets_of
+from clickmill.llm.batches import SLICE_BYTES, list_array, slices
 from clickmill.llm.corpus import text_or_empty, unwrapped
 from clickmill.llm.scripts import SCRIPTS, Alphabet, ScriptWords
 from clickmill.llm.viterbi import best_spans

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickmill.llm.batches import list_array, mix, offsets_of, run_starts, slices
+from clickmill.arrays import mix, offsets_of, run_starts
+from clickmill.llm.batches import list_array, slices
 from clickmill.llm.words import find_words
 
 # The shingles whose coordinates are held at once, so that a long text stays within the processor's cache.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from clickmill.llm.batches import offsets_of, ranges, run_starts
+from clickmill.arrays import offsets_of, ranges, run_starts
 
 # The Unicode blocks of each script, by first and last code point. All other letters share the script 'other'.
 SCRIPT_RANGES = {

@@ -5,7 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from clickmill.llm.batches import flat_bytes, mix, offsets_of, places_in_runs
+from clickmill.arrays import mix, offsets_of
+from clickmill.llm.batches import flat_bytes, places_in_runs
 
 # Tables for ``bytes.translate`` that give 1 for the bytes of a word. All non-ASCII characters count as letters.
 NOT_WHITE_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))

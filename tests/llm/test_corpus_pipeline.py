@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from clickmill.llm.corpus import TABLES
 from clickmill.sources.tables import small_table
-from tests.llm.support import ids_of, with_clashes, words
+from tests.llm.support import pieces_of, with_clashes, words
 from tests.support import rows_of
 
 FOOTER = "this line closes many of the documents"
@@ -21,6 +21,8 @@ def test_planted_cases_and_a_restart(spark, tmp_path, monkeypatch, library_ids):
     texts = {number: words(f"d{number}x", 40) + " blarg blarg" * (number < 11) for number in range(30)}
     texts |= {40: f"own\n{FOOTER}", 41: FOOTER, 42: FOOTER, 50: words("n", 100), 51: words("n", 99)}
     texts |= {60: words("q", 50), 70: None, 71: "", 72: words("long", 5000), None: "no id"}
+    # Near copies, of which the line stage leaves only the last whole.
+    texts |= {number: f"{words('shared', 90)}\nending {number}" for number in (80, 81, 82)}
     write_corpus(
         spark,
         tmp_path,
@@ -37,23 +39,30 @@ def test_planted_cases_and_a_restart(spark, tmp_path, monkeypatch, library_ids):
     with pytest.raises(OSError, match="stopped"):
         corpus_pipeline.run(spark, str(tmp_path), output)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
-    pieces = corpus_pipeline.run(spark, str(tmp_path), output)
+    sequences = corpus_pipeline.run(spark, str(tmp_path), output).collect()
 
     left, schema = set(texts), spark.read.parquet(f"{tmp_path}/documents.parquet").schema
-    for number, gone in enumerate([set(range(11)), {41}, {51}, {60}], start=1):
+    for number, gone in enumerate([set(range(11)), {41}, {51, 80, 81}, {60}], start=1):
         kept, left = spark.read.parquet(f"{output}/{number}_*/attempt_1"), left - gone
         assert kept.schema == schema and {doc_id for (doc_id,) in rows_of(kept, "doc_id")} == left
     assert rows_of(kept.where("doc_id IN (40, 42)"), "text", "n_chars") == [("own", 3), (FOOTER, len(FOOTER))]
-    assert rows_of(pieces.where("piece = 0"), "doc_id") == [(None,), *zip(sorted(left - {None}))]
-    assert pieces.where("doc_id = 72").count() > 1
+    assert rows_of(kept.where("doc_id = 82"), "text") == [(texts[82],)]
+    assert sum(72 in row.doc_ids for row in sequences) > 1 and max(row.n_tokens for row in sequences) == 4096
 
-    sequences = {row.sequence_id: ids_of(row.ids) for row in corpus_pipeline.training_sequences(spark, output).collect()}
     read_back = {doc_id: [] for doc_id in left}
-    for row in pieces.orderBy("piece").collect():
-        read_back[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    for doc_id, _, ids in sorted(pieces_of(sequences), key=lambda piece: piece[1]):
+        read_back[doc_id] += ids
     assert read_back == {doc_id: library_ids(text, 1) for doc_id, text in rows_of(kept, "doc_id", "text")}
 
 
+@pytest.mark.parametrize("stage", ["toxicity", "line_dedup", "near_dedup"])
+def test_two_further_columns_of_one_name_come_through(spark, tmp_path, stage):
+    write_corpus(spark, tmp_path)
+    docs = small_table(spark, [(1, "a text")], "doc_id bigint, text string").selectExpr("*", "1 AS row", "'two' AS row")
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.collect() == docs.collect()
+
+
 def test_empty_tables(spark, tmp_path):
     write_corpus(spark, tmp_path)
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
