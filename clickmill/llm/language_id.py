@@ -123,12 +123,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switching: Switchi
     A null text or one without letters is 'und' with score 0. Words in a script that no language has go with their
     neighbours, or else to the commonest language. Rows are judged one by one, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     slice_bytes = SLICE_BYTES * 8 // max(len(model.languages), 8)
 
     @F.arrow_udf(_FOUND)
     def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labeller = _Labeller(shared.value, switching)
+        labeller = _Labeller(LanguageModel(**shared.value), switching)
         for texts in batches:
             parts = slices([pa.record_batch({"text": texts})], "text", slice_bytes)
             yield pa.concat_arrays([labeller.label(part["text"]) for part in parts])

@@ -40,7 +40,7 @@ def test_odd_rows_give_the_same_in_any_number_of_batches(spark, batches):
 
 def test_random_documents_equal_a_plain_count(spark):
     random, holders = Random(0), defaultdict(set)
-    pool = [f"{pad}{stem} {number}" for pad in ("", " \t") for stem in (TWICE, TWICE.upper(), "") for number in range(90)]
+    pool = [f"{pad}{stem} {n}" for pad in ("", " \t") for stem in (TWICE, TWICE.upper(), "") for n in range(90)]
     texts = {doc_id: random.choices(pool, k=random.randint(1, 6)) for doc_id in random.sample(range(-99, 999), 120)}
 
     def key(line: str) -> str:
@@ -75,5 +75,6 @@ def test_a_growing_corpus_merges_with_runs_that_are_never_shuffled(spark, tmp_pa
     assert len(merges) == 3 and all(len(re.findall("Exchange", plan)) == 1 for plan in merges)
     lookups = [plan for plan in written_plans if re.search("SortMergeJoin.*Inner", plan)]
     assert len(lookups) == 4
-    assert all(plan.count("Exchange") == plan.count("SortMergeJoin") == plan.count("Bucketed: true") for plan in lookups)
+    for plan in lookups:
+        assert plan.count("Exchange") == plan.count("SortMergeJoin") == plan.count("Bucketed: true")
     assert not any(re.search("Python|Arrow|Pandas", plan) for plan in written_plans)

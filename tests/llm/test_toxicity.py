@@ -65,7 +65,8 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, large_data):
 
     # Books made of held-out documents stay clean at any length, and a toxic passage in the middle is still found.
     random, clean = Random(0), tested.text[(tested.grade == 0) & ~tested.toxic].dropna().tolist()
-    books = [" ".join(" ".join(random.choices(clean, k=1500)).split()[:size]) for size in (20_000, 100_000, 400_000) * 2]
+    sizes = (20_000, 100_000, 400_000) * 2
+    books = [" ".join(" ".join(random.choices(clean, k=1500)).split()[:size]) for size in sizes]
     passages = tested.text[(tested.grade == 1) & (tested.severity > 0.9999)].tolist()[:6]
     spoilt = [f"{book[:50_000]} {passage} {book[50_000:]}" for book, passage in zip(books, passages, strict=True)]
     judged = score_toxicity(documents(spark, enumerate(books + spoilt)), model)
