@@ -194,9 +194,10 @@ class _Grower:
 
     def __init__(self, examples: _Examples, trials: Sequence[Trial]):
         self._examples, self._trials, self._spark = examples, trials, examples.spark
-        self._bins = bins = self._spark.sparkContext.broadcast(examples.bins())
-        width, trial_cnt = examples.width, len(trials)
-        self.blocks = examples.blocks(lambda rows: Block.of(rows, bins.value, width, trial_cnt))
+        self._bins, width, trial_cnt = examples.bins(), examples.width, len(trials)
+        # A broadcast cannot carry code, so it holds a plain tuple.
+        self._shared = shared = self._spark.sparkContext.broadcast(tuple(self._bins))
+        self.blocks = examples.blocks(lambda rows: Block.of(rows, Bins(*shared.value), width, trial_cnt))
 
     def advanced(self, rounds: list[list[np.ndarray]]) -> RDD:
         """The blocks with these rounds' trees added to their margins."""
@@ -208,7 +209,7 @@ class _Grower:
         return list(map(list, zip(*run_together(self._spark, fits))))
 
     def measure(self, rounds: list[list[np.ndarray]]) -> list[list[list[float]]]:
-        """The areas after each of the next rounds. Margins are ranked in ranges, more of them the more rows there are."""
+        """The areas after each of the next rounds. Margins are ranked in ranges, the more rows the narrower."""
         areas = [[[CHANCE_AUC] * len(trial.measured) for trial in self._trials] for _ in rounds]
         if not any(areas[0]):
             return areas
@@ -236,25 +237,27 @@ class _Grower:
                 if tree["depth"][-1] < depth or not self._examples.task_cnt:
                     break
                 is_offered = np.isin(np.arange(width), trial.settings.offered_slots(width, round_no, depth))
-                level = Level(trial_no, trial, round_no, recent, tree, is_offered, len(self._bins.value.slots), unit)
+                level = Level(trial_no, trial, round_no, recent, tree, is_offered, len(self._bins.slots), unit)
                 tree = histograms.grown(tree, self._best_cuts(level), trial.settings)
             recent.append(tree)
         return recent
 
     def _best_cuts(self, level: Level) -> np.ndarray:
-        bins, settings, unit = self._bins, level.trial.settings, level.unit
+        shared, settings, unit = self._shared, level.trial.settings, level.unit
         shares = min(self._examples.task_cnt, _SEARCH_SHARES)
-        may_doubt = bool(settings.exact_splits and bins.value.is_mixed.any())
+        may_doubt = bool(settings.exact_splits and self._bins.is_mixed.any())
 
         def in_shares(blocks: Iterable[tuple]) -> Iterator[tuple[int, Histogram]]:
             cells, sums = level.bin_histogram(blocks, may_doubt)
             nodes, numbers = np.divmod(cells, level.bin_cnt)
-            owners = (nodes + bins.value.slots[numbers]) % shares
+            owners = (nodes + Bins(*shared.value).slots[numbers]) % shares
             for share in range(shares):
                 is_own = (owners == share) | (numbers == 0)
                 yield share, (cells[is_own], sums[is_own])
 
-        searched = self._merged(in_shares).map(lambda own: histograms.search_bins(own[1], bins.value, unit, settings))
+        searched = self._merged(in_shares).map(
+            lambda own: histograms.search_bins(own[1], Bins(*shared.value), unit, settings)
+        )
         cuts, doubts = map(np.concatenate, zip(*searched.collect()))
         cuts = histograms.best_per_node(cuts)
         if not len(doubts := histograms.still_in_doubt(doubts, cuts)):

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # As on a cluster, the workers cannot import the package from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -226,7 +226,8 @@ def test_a_task_of_a_wide_fit_holds_far_more_than_it_sends():
         """Rows whose slots and values are skewed, as those of bundles and their counts are."""
         shape = (DEEP_TREES.block_values // (per_row + 1), per_row)
         slots = np.arange(per_row) * 55 + (random.zipf(2, shape) - 1) % 55
-        lists = (pa.FixedSizeListArray.from_arrays(each.ravel(), per_row) for each in (slots, random.zipf(2, shape) / 1))
+        values = random.zipf(2, shape).astype(float)
+        lists = (pa.FixedSizeListArray.from_arrays(each.ravel(), per_row) for each in (slots, values))
         columns = {"key": random.integers(1 << 62, size=shape[0]), "label": random.integers(2, size=shape[0])}
         rows = pa.table({**columns, "part": [0] * shape[0], **dict(zip(("slots", "slot_values"), lists))})
         return tuple(Block.of(rows, bins, width, 1))
