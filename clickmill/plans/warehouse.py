@@ -16,6 +16,7 @@ from clickmill import schemas
 from clickmill.days import DayRange
 from clickmill.operators import attribution, decay, training_sample, vocabulary
 from clickmill.operators.apps import CATALOG_FIELDS
+from clickmill.plans.click_index import ClickIndex
 from clickmill.plans.steps import run_steps
 from clickmill.session import run_together
 from clickmill.sources import catalog, storage
@@ -75,6 +76,7 @@ class Warehouse:
             + _fields("click_log", ["ymd", "h"])
         )
         self.attributed = table("attributed", StructType(attributed), ("ymd", "h"), gather=True)
+        self.click_index = ClickIndex(spark, f"{root}/click_index", rule)
         self.counts = {
             kind: table(f"{kind}_counts", f"{kind} string, click_cnt bigint, convert_cnt bigint")
             for kind in vocabulary.COUNTED_KINDS
@@ -96,11 +98,12 @@ class Warehouse:
         """Replace these click days with their conversions as the callbacks now report them."""
         self.attributed.replace_partitions(self._attribute(clicks, callbacks, days), days)
 
-    def merge_night(self, clicks: DataFrame, callbacks: DataFrame, run_day: date) -> None:
+    def merge_night(self, clicks: DataFrame, callbacks: DataFrame, run_day: date, *, indexed: bool = False) -> None:
         """Bring the attributed table to what was known on ``run_day``, disregarding all that came later.
 
         Only the hours that changed since the last merged night are written. They are derived from the logs
-        and the night is noted last, so a run that stopped half way can simply be repeated.
+        and the night is noted last, so a run that stopped half way can simply be repeated. If ``indexed``, they are
+        found through ``click_index``, and the clicks of all other hours are not even read.
         """
         days, known = self.rule.open_days(run_day), callbacks.where(F.col("ymd") <= run_day)
         note = f"{self.root}/runs/last_merged_night.json"
@@ -108,6 +111,9 @@ class Warehouse:
         last_merged = noted and date.fromisoformat(noted)
         if last_merged is None or last_merged > run_day:
             self.refresh_attribution(clicks, known, days)
+        elif indexed:
+            changed = clicks.where(self.click_index.changed_since(clicks, known, days, last_merged))
+            self.attributed.replace_touched(self._attribute(changed, known, days))
         else:
             hours = storage.materialize(attribution.changed_hours(clicks, known, days, last_merged, self.rule))
             changed = clicks.join(F.broadcast(hours), ["ymd", "h"], "left_semi")

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.days import ONE_DAY, DayRange, latest_day
+from clickmill.days import ONE_DAY, DayRange, distinct_days, latest_day
 from clickmill.operators import attribution, decay, training_sample
 from clickmill.plans.warehouse import Logs, Warehouse
 from clickmill.sources import catalog
@@ -70,21 +70,39 @@ def attribute_late_callbacks(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.attributed.read(days)
 
 
-def attribution_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the last two nights into one table, and return each day's rows and conversions after either."""
+def _two_merged_nights(spark: SparkSession, folder: str, indexed: bool) -> DataFrame:
     (clicks, callbacks), warehouse = both_logs(spark, folder), _new_warehouse(spark)
     last_night = latest_day(clicks)
 
-    warehouse.merge_night(clicks, callbacks, last_night - ONE_DAY)
+    warehouse.merge_night(clicks, callbacks, last_night - ONE_DAY, indexed=indexed)
     before = attribution.daily_totals(warehouse.attributed.read()).toDF("ymd", "rows_before", "converted_before")
     before = materialize(before)
-    warehouse.merge_night(clicks, callbacks, last_night)
+    warehouse.merge_night(clicks, callbacks, last_night, indexed=indexed)
     after = attribution.daily_totals(warehouse.attributed.read()).toDF("ymd", "rows_after", "converted_after")
 
     compared = before.join(after, "ymd", "full").fillna(0)
     return compared.select("ymd", "rows_before", "rows_after", "converted_before", "converted_after")
 
 
+def attribution_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the last two nights into one table, and return each day's rows and conversions after either."""
+    return _two_merged_nights(spark, folder, indexed=False)
+
+
+def indexed_attribution_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``attribution_daily_merge``, but the second night reads only the hours that the click index names."""
+    return _two_merged_nights(spark, folder, indexed=True)
+
+
+def callback_partition_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The days and hours that each callback may change, according to a stored Bloom index of the click ids."""
+    (clicks, callbacks), index = both_logs(spark, folder), _new_warehouse(spark).click_index
+    index.add_days(clicks, distinct_days(clicks))
+    found = materialize(index.lookup(callbacks))
+    index.audit(clicks, callbacks, found)
+    return found
+
+
 def attribution_per_click(spark: SparkSession, folder: str) -> DataFrame:
     """One row per click id with its callbacks, revenue and days to conversion; repeats count once."""
     return attribution.attribute_per_click(*both_logs(spark, folder))
