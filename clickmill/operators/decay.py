@@ -29,8 +29,13 @@ class Smoothing:
 
     def step(self, previous: Column, today: Column) -> Column:
         """The average after one more day, or null if the pair is dropped. Pass 0.0 for what is missing."""
-        blended = (2.0 * today + (self.span_days - 1.0) * previous) / (self.span_days + 1.0)
-        return F.when((today > 0.0) | (previous > self.floor), blended)
+        return F.when(self.keeps(previous, today), self.blend(previous, today))
+
+    def keeps(self, previous: Column | float, today: Column | float) -> Column | bool:
+        return (today > 0.0) | (previous > self.floor)
+
+    def blend(self, previous: Column | float, today: Column | float) -> Column | float:
+        return (2.0 * today + (self.span_days - 1.0) * previous) / (self.span_days + 1.0)
 
 
 DEFAULT_SMOOTHING = Smoothing()

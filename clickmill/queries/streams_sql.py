@@ -23,6 +23,19 @@ _STATES = warehouse_sql.daily_states(
 
 LATEST_STATE = f"SELECT * FROM ({_STATES}) WHERE ymd = {_LAST_DAY}"
 
+STATE_CHANGES = f"""
+WITH states AS MATERIALIZED ({_STATES}),
+     days_after AS (SELECT device_id, media_bundle, ymd + 1 AS ymd, cnt AS previous FROM states),
+     counted AS (SELECT device_id, media_bundle, ymd, sum(cnt) AS today FROM device_bundle_counts GROUP BY ALL)
+SELECT device_id, media_bundle, ymd,
+       CASE WHEN previous IS NULL THEN 'insert' WHEN cnt IS NULL THEN 'expire' WHEN today <> 0 THEN 'update' END
+           AS change_kind,
+       cnt
+FROM states FULL JOIN days_after USING (device_id, media_bundle, ymd)
+LEFT JOIN counted USING (device_id, media_bundle, ymd)
+WHERE change_kind IS NOT NULL AND ymd <= {_LAST_DAY}
+"""
+
 _FOLLOWING_DAYS = "SELECT DISTINCT ymd + unnest([1, 2, 3, 4, 5]) AS ymd FROM market_clicks"
 
 SLIDING_STATS = f"SELECT * EXCLUDE (gap_days) FROM ({stats_for(_FOLLOWING_DAYS)})"

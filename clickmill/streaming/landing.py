@@ -14,10 +14,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickmill import schemas
 from clickmill.days import ONE_DAY, day_span
 from clickmill.functions import draws
+from clickmill.session import with_settings
 from clickmill.sources import storage
 
 REPLAY_PARTS = 3
 
+# Weeks of clicks or of device pairs do not fit on the heap, so state is kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+STATE_ROWS_PER_PARTITION = 20_000_000
+
+_SECONDS_PER_DAY = 86400
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder`` as a stream, with the declared schema of ``table``."""
@@ -31,6 +45,29 @@ def start(writer: DataStreamWriter, root: str, trigger: Mapping[str, object]) ->
     return timed.option("checkpointLocation", f"{root}/progress").start()
 
 
+def start_stateful(
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    root: str,
+    trigger: Mapping[str, object],
+    partitions: int | None,
+) -> StreamingQuery:
+    """``start`` a query that hands its batches to ``apply``, and has its state on disk in ``partitions``."""
+    layout = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    with with_settings(rows.sparkSession, STATE_SETTINGS | layout):
+        return start(rows.writeStream.foreachBatch(apply), root, trigger)
+
+
+def state_partitions(history: DataFrame) -> int:
+    """Enough partitions for the cluster's cores, and for a state as large as these past rows."""
+    return max(history.sparkSession.sparkContext.defaultParallelism, history.count() // STATE_ROWS_PER_PARTITION)
+
+
+def midnight(day: Column) -> Column:
+    """The start of a day in UTC, as an event time."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+
+
 def in_day_order(rows: DataFrame, parts: int = REPLAY_PARTS) -> list[Column]:
     """Conditions that cut the calendar into consecutive periods, spread evenly over the days of ``rows``."""
     span = day_span(rows)
