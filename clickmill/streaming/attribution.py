@@ -1,7 +1,7 @@
 """Attributing callbacks to clicks while both logs stream in, each in the order of its arrival days."""
 
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,38 +25,8 @@ SCHEMA = (
 
 _CLICK_KEY = ["click_id", "ymd"]
 
-# Two weeks of clicks do not fit on the heap, so the join's state is kept on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
-CLICKS_PER_PARTITION = 20_000_000
-
-_SECONDS_PER_DAY = 86400
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just while a query starts and takes its copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def _midnight(day: Column) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+# An id with fewer rows than this in the state is not worth spreading, whatever its share.
+MIN_HOT_ROWS = 1000
 
 
 class AttributionStream:
@@ -68,7 +38,8 @@ class AttributionStream:
 
     The state is split into ``partitions``, by default the session's shuffle partitions. The clicks of null ids
     and of ``hot_ids`` are spread over all of them, and so are the callbacks of ``flooding_ids``; both come from
-    ``joins.hot_keys`` on past logs. The first start fixes all three, because the state is laid out by them.
+    ``joins.hot_keys`` on past logs. The first start fixes all three, because the state is laid out by them. Ids that
+    turn hot later are added by ``spread_hot_ids``.
     """
 
     def __init__(
@@ -81,11 +52,13 @@ class AttributionStream:
         partitions: int | None = None,
     ):
         self.spark, self.root, self.rule = spark, root, rule
-        self._salting = storage.read_document(spark, f"{root}/salting.json") or {
+        first_layout = {
             "hot_ids": list(hot_ids),
             "flooding_ids": list(flooding_ids),
             "salts": partitions or joins.shuffle_partitions(spark),
+            "handovers": [],
         }
+        _, self._salting = storage.latest_document(spark, f"{root}/layouts") or (None, first_layout)
         self.settled = StoredTable(spark, f"{root}/settled", SCHEMA, ("ymd", "batch"), gather=True)
         self.arrived = StoredTable(spark, f"{root}/arrived", SCHEMA, ("ymd", "batch"))
 
@@ -94,19 +67,22 @@ class AttributionStream:
         cls, clicks: DataFrame, callbacks: DataFrame, root: str, rule: AttributionRule = DEFAULT_RULE
     ) -> "AttributionStream":
         """A job whose salts and partitions suit traffic like these past logs."""
-        spark = clicks.sparkSession
-        partitions = max(spark.sparkContext.defaultParallelism, clicks.count() // CLICKS_PER_PARTITION)
+        spark, partitions = clicks.sparkSession, landing.state_partitions(clicks)
         logs = (clicks, callbacks.where(rule.can_match()))
         return cls(spark, root, rule, *(joins.hot_keys(log, ["click_id"], partitions) for log in logs), partitions)
 
     def start(self, clicks: DataFrame, callbacks: DataFrame, **trigger: object) -> StreamingQuery:
-        storage.write_document(self.spark, f"{self.root}/salting.json", self._salting)
-        arrival, arrived = _midnight(F.col("ymd")), clicks.where(self.rule.is_tracked()).select(*CLICK_COLUMNS)
+        if stored := storage.latest_document(self.spark, f"{self.root}/layouts"):
+            self._salting = stored[1]
+        else:
+            self._save_layout(self._salting)
+        arrival, arrived = landing.midnight(F.col("ymd")), clicks.where(self.rule.is_tracked()).select(*CLICK_COLUMNS)
         clicks, callbacks = self._salted(arrived, callbacks.where(self.rule.can_match()))
         clicks = clicks.withColumn("click_time", arrival)
         callbacks = callbacks.withColumns({"callback_ymd": F.col("ymd"), "callback_time": arrival})
         callbacks = callbacks.select("click_id", joins.SALT, "callback_ymd", *CALLBACK_COLUMNS, "callback_time")
         callbacks = callbacks.withColumnsRenamed({"click_id": "reported_id", joins.SALT: "reported_salt"})
+        clicks, callbacks = self._with_handed_over(clicks, "left"), self._with_handed_over(callbacks, "right")
 
         # The bound on the times lets Spark drop old state. Its extra hours absorb a change of clocks.
         deadline = F.expr(f"click_time + INTERVAL {self.rule.wait_days} DAYS 2 HOURS")
@@ -114,6 +90,7 @@ class AttributionStream:
             (F.col("click_id") == F.col("reported_id"))
             & (F.col(joins.SALT) == F.col("reported_salt"))
             & F.col("callback_time").between(F.col("click_time"), deadline)
+            & self.rule.in_time()
         )
         # A day may span several batches, so the watermark stays just short of the latest day seen.
         joined = clicks.withWatermark("click_time", "1 hour").join(
@@ -123,8 +100,73 @@ class AttributionStream:
         joined = joined.where(F.col("callback_ymd").isNotNull() | ~self._is_flooded() | (F.col(joins.SALT) == 0))
         rows = joined.select(*CLICK_COLUMNS, "callback_ymd", *CALLBACK_COLUMNS, F.lit(True).alias("is_settled"))
         rows = rows.unionByName(arrived.withColumn("is_settled", F.lit(False)), allowMissingColumns=True)
-        with _settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._salting["salts"])}):
-            return landing.start(rows.writeStream.foreachBatch(self.apply), self.root, trigger)
+        return landing.start_stateful(rows, self.apply, self.root, trigger, self._salting["salts"])
+
+    def state(self, side: str) -> DataFrame:
+        """The clicks ('left') or callbacks ('right') that the join holds, each with its ``partition_id``."""
+        stored = self.spark.read.format("statestore").option("joinSide", side).load(f"{self.root}/progress")
+        return stored.select("value.*", "partition_id")
+
+    def spread_hot_ids(self, min_rows: int = MIN_HOT_ROWS) -> dict[str, list[int]]:
+        """Find the ids that crowd the state of the stopped job, and have its next start spread them too.
+
+        Such an id's rows wait under salt 0, and stay there. From now on its crowded side is dealt out over all salts,
+        so the waiting rows of its other side are copied to the other salts, through a folder that the stream reads.
+        The copies count only once the new layout names them, so a handover that stops half way has no effect.
+        Returns the hashes of the ids that were added.
+        """
+        begun, finished = (
+            max(map(int, storage.list_names(self.spark, f"{self.root}/progress/{log}")), default=None)
+            for log in ("offsets", "commits")
+        )
+        if begun is None or begun != finished:
+            raise RuntimeError("the job must have finished its latest batch; start it and let it catch up first")
+
+        with storage.scratch_scope():
+            clicks, callbacks = (storage.materialize(self.state(side)) for side in ("left", "right"))
+            spread = self._salting["hot_ids"] + self._salting["flooding_ids"]
+            flooding = self._crowding(callbacks, "reported_id", spread, min_rows)
+            hot = self._crowding(clicks, "click_id", spread + flooding, min_rows)
+            added = {"hot_ids": hot, "flooding_ids": flooding}
+            if hot or flooding:
+                news = added | {"handovers": [self._hand_over(clicks, callbacks, hot, flooding)]}
+                self._save_layout(self._salting | {key: self._salting[key] + new for key, new in news.items()})
+        return added
+
+    def _crowding(self, rows: DataFrame, key: str, known: Collection[int], min_rows: int) -> list[int]:
+        """The hashes of the other ids that would fill half a partition alone. There are at most two per partition."""
+        least = max(rows.count() / (2 * self._salting["salts"]), min_rows)
+        counts = rows.where(F.col(key).isNotNull() & ~joins.has_key_in([key], known)).groupBy(F.xxhash64(key)).count()
+        return sorted(key_hash for key_hash, _ in counts.where(F.col("count") >= least).collect())
+
+    def _hand_over(
+        self, clicks: DataFrame, callbacks: DataFrame, hot_ids: Collection[int], flooding_ids: Collection[int]
+    ) -> str:
+        """Write the copies for newly spread ids, and return the name that they bear."""
+        # Older clicks would be dropped as late, so their copies enter on the day that both logs have reached.
+        latest = [clicks.agg(F.max("ymd")).first()[0], callbacks.agg(F.max("callback_ymd")).first()[0]]
+        reached = landing.midnight(F.lit(min(day or EPOCH for day in latest)))
+        clicks = clicks.withColumn("click_time", F.greatest("click_time", reached))
+
+        name, other_salts = uuid.uuid4().hex, F.lit(list(range(1, self._salting["salts"]))).cast("array<int>")
+        for side, waiting, salt in (
+            ("left", clicks.where(joins.has_key_in(["click_id"], flooding_ids)), joins.SALT),
+            ("right", callbacks.where(joins.has_key_in(["reported_id"], hot_ids)), "reported_salt"),
+        ):
+            copies = waiting.withColumn(salt, F.explode(other_salts)).withColumn("handover", F.lit(name))
+            copies.write.mode("append").parquet(f"{self.root}/handed_over/{side}")
+        return name
+
+    def _with_handed_over(self, rows: DataFrame, side: str) -> DataFrame:
+        storage.make_folder(self.spark, folder := f"{self.root}/handed_over/{side}")
+        copies = self.spark.readStream.schema(rows.withColumn("handover", F.lit("")).schema).parquet(folder)
+        copies = copies.where(F.col("handover").isin(self._salting["handovers"])).drop("handover")
+        # Files make the salt nullable, and the state's schema must be the same in batches with and without copies.
+        return rows.unionByName(copies.fillna(0, [field.name for field in rows.schema if not field.nullable]))
+
+    def _save_layout(self, layout: dict) -> None:
+        storage.write_document(self.spark, f"{self.root}/layouts/{len(layout['handovers']):06}.json", layout)
+        self._salting = layout
 
     def _is_flooded(self) -> Column:
         return joins.has_key_in(["click_id"], self._salting["flooding_ids"])

@@ -179,3 +179,35 @@ def test_an_id_that_floods_the_callbacks_is_spread_over_the_state(spark, tmp_pat
     landing.replay(job.start, logs, [F.col("ymd") == day(30)], str(tmp_path))
     expected = [*[("flood", day(1))] * 60, ("later", None), ("never", None), ("once", day(1))]
     assert rows_of(job.result(), "click_id", "callback_ymd") == expected
+
+
+def test_ids_that_turn_hot_later_are_handed_over_with_no_row_lost_or_doubled(spark, tmp_path, monkeypatch):
+    logged = [("flood", 0), ("flood", 4), ("calm", 0), ("never", 1), *[("hot", 5)] * 20]
+    reported = [("calm", 2), ("hot", 5), *[("flood", 5)] * 20]
+    later_logged = [*[("hot", 5)] * 20, ("flood", 17), ("last", 50)]
+    later_reported = [("hot", 6), *[("flood", 15)] * 20, *[("flood", 16)] * 20, ("last", 50)]
+    logs = attribution_logs(spark, logged + later_logged, [*reported, (None, 5), (None, 5), *later_reported])
+    is_early, job = F.col("h") < len(logged), AttributionStream(spark, str(tmp_path), partitions=3)
+
+    def partitions_of(side: str, condition: str) -> int:
+        return job.state(side).where(condition).select("partition_id").distinct().count()
+
+    with pytest.raises(RuntimeError, match="catch up"):
+        job.spread_hot_ids()
+    landing.replay(job.start, logs, [is_early], str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(job, "_save_layout", None)
+        job.spread_hot_ids(min_rows=10)
+    assert [len(added) for added in job.spread_hot_ids(min_rows=10).values()] == [1, 1]
+
+    job = AttributionStream(spark, str(tmp_path))
+    landing.replay(job.start, logs, [~is_early & (F.col("ymd") < day(50))], str(tmp_path))
+    assert partitions_of("left", "click_id = 'hot'") > 1 and partitions_of("right", "reported_id = 'flood'") > 1
+    landing.replay(job.start, logs, [F.col("ymd") == day(50)], str(tmp_path))
+
+    def arrivals(click_id: str, number: int) -> list:
+        return [day(n) for each, n in reported + later_reported if each == click_id and 0 <= n - number <= 15] or [None]
+
+    clicks = enumerate(logged + later_logged)
+    expected = [(click[0], hour, arrival) for hour, click in clicks for arrival in arrivals(*click)]
+    assert rows_of(job.result(), "click_id", "h", "callback_ymd") == sorted(expected)
