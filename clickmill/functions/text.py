@@ -35,6 +35,11 @@ def split_line(line: Column, separator: str) -> Column:
     return F.split(strip(lower_ascii(line)), re.escape(separator))
 
 
+def json_string(text: Column) -> Column:
+    """The text in quotes, with JSON's escapes. A string alone cannot be turned into JSON, but an array of it can."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` in such a way that later filters use the result instead of working it out again.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.labels import click_label
+from clickmill.functions.text import json_string
 from clickmill.operators.dictionaries import DEVICE_ATTRIBUTES
 from clickmill.operators.trailing import DEFAULT_HISTORY, SUM_DECIMALS, History
 
@@ -89,17 +90,20 @@ def bundle_scores(clicks: DataFrame, targets: Collection[date], history: History
     return pairs.select(*KEY, "media_bundle", F.round(score, SUM_DECIMALS).alias("score"))
 
 
-def log_lines(log: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per day, a JSON ``line`` for each device: {"device_id": ..., "log": [last, days, apps, scores]}."""
+def log_items(log: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per day and device, the JSON text ``items``: [last, days, apps, scores]."""
     entries = F.sort_array(F.collect_list(F.struct("media_bundle", "score")))
     by_bundle = scores.groupBy(*KEY).agg(F.to_json(F.map_from_entries(entries)).alias("scores"))
-    # A string alone cannot be turned into JSON, so it is quoted inside an array.
-    quoted_id = F.btrim(F.to_json(F.array("device_id")), F.lit("[]"))
     items = F.concat_ws(
         ",", "did_last", "did_cnt", F.to_json("converted_apps"), F.coalesce("scores", F.lit("{}"))
     )
-    line = F.concat(F.lit('{"device_id":'), quoted_id, F.lit(',"log":['), items, F.lit("]}"))
-    return log.join(by_bundle, list(KEY), "left").select("ymd", line.alias("line"))
+    return log.join(by_bundle, list(KEY), "left").select(*KEY, F.concat(F.lit("["), items, F.lit("]")).alias("items"))
+
+
+def log_lines(log: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per day, a JSON ``line`` for each device: {"device_id": ..., "log": [last, days, apps, scores]}."""
+    line = F.concat(F.lit('{"device_id":'), json_string(F.col("device_id")), F.lit(',"log":'), "items", F.lit("}"))
+    return log_items(log, scores).select("ymd", line.alias("line"))
 
 
 def parse_log(records: DataFrame) -> DataFrame:

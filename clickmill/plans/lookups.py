@@ -58,18 +58,22 @@ class LookupStore:
         *,
         days: Sequence[date] | None = None,
         with_statistics: bool = True,
+        device_log: DataFrame | None = None,
     ) -> enrichment.Lookups:
         """Store and return the lookups for ``days``, by default the two latest of the clicks.
 
-        Turn ``with_statistics`` off if the statistics stage has already run on the same clicks.
+        Turn ``with_statistics`` off if the statistics stage has already run on the same clicks. A ``device_log``,
+        such as that of ``DictionaryFiles``, takes the place of the stage's own.
         """
         days = trailing.target_days(clicks) if days is None else days
         writes = [partial(self.write_app_facts, trailing.on_days(clicks, days), catalog, ranks)]
         if with_statistics:
             writes.append(partial(self.statistics.write_segment_stats, clicks, days))
+        if with_statistics and device_log is None:
             writes.append(partial(self.statistics.write_device_log, clicks, days))
         facts, *_ = run_together(self.spark, writes)
-        self.device_profiles.replace(enrichment.device_profiles(self.statistics.device_log.read(), facts.apps))
+        device_log = self.statistics.device_log.read() if device_log is None else device_log
+        self.device_profiles.replace(enrichment.device_profiles(device_log, facts.apps))
 
         defaults = {"days": days, "category_cnt": facts.category_cnt, "ranges": facts.ranges.to_document()}
         storage.write_document(self.spark, f"{self.root}/defaults.json", defaults)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.learning.settings import Boosting
 from clickmill.operators import cleaning, enrichment, sampling, trailing
 from clickmill.plans import daily_model, handover, text_inputs
+from clickmill.plans.dictionary_files import DictionaryFiles
 from clickmill.plans.export import MarketExport
 from clickmill.plans.lookups import LookupStore
 from clickmill.plans.market_statistics import MarketStatistics
@@ -35,15 +36,17 @@ class MarketRun:
         settings: Boosting = daily_model.STUMPS,
         inputs: daily_model.Inputs = None,
         cleaned: bool = False,
+        dictionaries: str | None = None,
     ) -> dict[str, dict]:
         """Run the ``STAGES`` from ``start_at`` on, and return the duration and row counts of each.
 
         Only the first stage reads the ``lines``, which are the raw dump's or, if ``cleaned``, the country file's.
+        ``dictionaries`` names a folder of ``DictionaryFiles`` from which the enrichment is to take the device log.
         """
         steps = {
             "clean": lambda: self._read_cleaned(lines) if cleaned else self._clean(lines),
             "statistics": self._gather_statistics,
-            "enrich": lambda: self._enrich(catalog, ranks),
+            "enrich": lambda: self._enrich(catalog, ranks, dictionaries),
             "encode": self._encode,
             "train": lambda: self._train(model_id, settings, inputs),
         }
@@ -73,6 +76,12 @@ class MarketRun:
         for name, (rows, keys) in dictionaries.items():
             write_json_dictionary(rows, f"{folder}/{name}_json", keys)
 
+    def write_dictionaries(self, folder: str) -> None:
+        """Write a run's device and offer dictionaries, and its device log, as single-line JSON files."""
+        stored = self.statistics
+        tables = (stored.devices, stored.offers, stored.device_log, stored.bundle_scores)
+        DictionaryFiles(self.spark, folder, self.country).write(*(table.read() for table in tables))
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}_{self.country}"
 
@@ -90,9 +99,10 @@ class MarketRun:
         totals = self.statistics.run(self.output("clicks"))
         return {"rows_read": totals["request_cnt"], "rows_kept": totals["stat_cnt"]}
 
-    def _enrich(self, catalog: DataFrame, ranks: DataFrame) -> dict[str, object]:
+    def _enrich(self, catalog: DataFrame, ranks: DataFrame, dictionaries: str | None) -> dict[str, object]:
         clicks = self.output("clicks")
-        lookups = self.lookups.build(clicks, catalog, ranks, with_statistics=False)
+        device_log = DictionaryFiles(self.spark, dictionaries, self.country).device_log() if dictionaries else None
+        lookups = self.lookups.build(clicks, catalog, ranks, with_statistics=False, device_log=device_log)
         return self._store("enriched", enrichment.enrich(clicks, lookups), clicks)
 
     def _encode(self) -> dict[str, object]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.days import distinct_days
 from clickmill.operators import devices, dictionaries, trailing
 from clickmill.plans import handover
+from clickmill.plans.dictionary_files import DictionaryFiles
 from clickmill.plans.market_statistics import TOTALS_SCHEMA, MarketStatistics
 from clickmill.sources.storage import materialize, new_folder
 from clickmill.sources.tables import read_table, small_table
@@ -98,3 +99,12 @@ def connection_type_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def app_advertiser_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The clicks of each app by network and advertiser, as written to nested JSON."""
     return handover.write_offers(dictionaries.offer_counts(_clicks(spark, folder)), new_folder(spark, "statistics"))
+
+
+def read_json_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stage's four dictionaries as single-line JSON files, and list every value that reads back."""
+    clicks, files = _clicks(spark, folder), DictionaryFiles(spark, new_folder(spark, "dictionaries"))
+    days, numbered = trailing.target_days(clicks), dictionaries.device_dictionary(clicks)
+    log, scores = devices.trailing_log(clicks, days), devices.bundle_scores(clicks, days)
+    files.write(numbered, dictionaries.offer_counts(clicks), log, scores)
+    return files.values()

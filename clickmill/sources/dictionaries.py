@@ -1,6 +1,7 @@
 """Lookups as nested JSON objects such as {"sau": {"some.app": 3}}, for programs that do not read Parquet.
 
-A dictionary may be spread over any number of lines, and is then the union of their objects.
+A dictionary may be spread over any number of lines, and is then the union of their objects. That is the form
+to prefer. For programs that need a single line there is ``write_one_line``, and ``json_ranges`` to read such files.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.text import json_string
+from clickmill.operators.joins import lookup_join
+from clickmill.sources import storage
 from clickmill.sources.sinks import write_text
+from clickmill.sources.tables import small_table
 
 
 def read_json_dictionary(spark: SparkSession, path: str, keys: Sequence[str], value_type: str) -> DataFrame:
@@ -46,3 +51,33 @@ def write_json_dictionary(rows: DataFrame, path: str, keys: Sequence[str], line_
     stored = read_json_dictionary(rows.sparkSession, path, keys, rows.select(value).dtypes[0][1])
     typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
     return stored.select(*typed_keys, "value.*" if len(others) > 1 else "value").toDF(*keys, *others)
+
+
+def write_one_line(rows: DataFrame, path: str) -> None:
+    """Replace the file ``path`` with one nested object on one line, which may be larger than any task's memory.
+
+    The last column is each entry's value as JSON text, and those before it are its non-null, distinct keys. Entries
+    and brackets are sorted into place and written by the executors; their parts are then joined end to end.
+    """
+    spark, keys = rows.sparkSession, [f"key_{depth}" for depth in range(len(rows.columns) - 1)]
+    # Every key is marked with an 'a', so that a 'b' sorts after all entries of its object.
+    place, after_all = F.array(*(F.concat(F.lit("a"), F.col(key).cast("string")) for key in keys)), "b"
+    with storage.scratch_scope():
+        leaves = rows.toDF(*keys, "text").select(place.alias("place"), F.col("text").cast("string"))
+        entries = leaves = storage.materialize(leaves)
+        for depth in range(1, len(keys)):
+            entries = entries.union(leaves.select(F.slice("place", 1, depth), F.lit("{")).distinct())
+        parent, key = F.slice("place", 1, F.size("place") - 1), F.element_at("place", -1)
+        entries = entries.withColumn("parent", parent)
+        objects = storage.materialize(entries.groupBy("parent").agg(F.min(key).alias("first_key")))
+
+        comma = F.when(key == F.col("first_key"), "").otherwise(",")
+        text = F.concat(comma, json_string(F.substr(key, F.lit(2))), F.lit(":"), "text")
+        pieces = (
+            small_table(spark, [([], "{"), ([after_all], "}")], "place array<string>, text string")
+            .union(lookup_join(entries, objects, ["parent"], "inner").select("place", text))
+            .union(objects.where(F.size("parent") > 0).select(F.array_append("parent", after_all), F.lit("}")))
+        )
+        parts = storage.scratch_folder(spark)
+        pieces.orderBy("place").select("text").write.mode("append").text(parts, "none", lineSep=" ")
+        storage.join_files(spark, parts, path)

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import wraps
@@ -75,6 +75,16 @@ def write_pieces(spark: SparkSession, path: str, pieces: Iterable[str], *, repla
         stream.close()
 
 
+def join_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the files of a folder, in the order of their names, as one file. Their bytes are streamed, not held."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as joined:
+        for name in list_names(spark, folder):
+            own_system, part = _locate(spark, f"{folder}/{name}")
+            with closing(own_system.open(part)) as stream:
+                stream.transferTo(joined)
+
+
 def write_document(spark: SparkSession, path: str, content: Any, *, replace: bool = True) -> None:
     """Write settings, progress or a few figures as one JSON file."""
     write_pieces(spark, path, [json.dumps(content, ensure_ascii=False, indent=1, default=str)], replace=replace)
