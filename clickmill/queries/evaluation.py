@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import evaluation
+from clickmill.plans import calibration
 from clickmill.sources.sinks import append_record
 from clickmill.sources.storage import materialize, new_folder
 from clickmill.sources.tables import read_table
@@ -35,3 +36,10 @@ def approx_auc(spark: SparkSession, folder: str) -> DataFrame:
 def roc_curve_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every operating point, for choosing a decision threshold."""
     return evaluation.roc_points(_predictions(spark, folder), _GROUP)
+
+
+def calibrate_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every score as a probability, by a saved curve that matches the rates seen on its model's training rows."""
+    predictions, curves = read_table(spark, folder, "prediction_log"), new_folder(spark, "calibration")
+    calibration.save_curves(predictions, curves)
+    return calibration.apply_curves(predictions.drop("converted"), curves)
