@@ -22,12 +22,12 @@ from clickmill.operators.joins import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
-Objective = Callable[[Weights, np.ndarray, np.random.Generator], tuple[float, Weights]]
+Objective = Callable[[Weights, np.ndarray, np.random.Generator], tuple[float | np.ndarray, Weights]]
 
 
 @dataclass(frozen=True)
 class Descent:
-    """Settings of a descent. It ends early after ``patience`` epochs without a gain of ``tolerance``.
+    """Settings of a descent. With ``patience``, it ends after that many epochs without a gain of ``tolerance``.
 
     Rows are hashed into shards of about ``shard_rows``, which sets the steps between two averagings.
     """
@@ -41,6 +41,14 @@ class Descent:
     seed: int = 0
 
 
+class Epoch(NamedTuple):
+    """An epoch's number from 1, the rows that it trained on, and their mean of each term of the loss."""
+
+    number: int
+    row_cnt: int
+    terms: list[float]
+
+
 class Fit(NamedTuple):
     """The final weights, and the mean loss of each epoch."""
 
@@ -48,7 +56,14 @@ class Fit(NamedTuple):
     losses: list[float]
 
 
-def minimize(rows: DataFrame, example: Column, objective: Objective, weights: Weights, settings: Descent) -> Fit:
+def minimize(
+    rows: DataFrame,
+    example: Column,
+    objective: Objective,
+    weights: Weights,
+    settings: Descent,
+    on_epoch: Callable[[Epoch], None] | None = None,
+) -> Fit:
     """Lower an objective from the given weights. ``example`` is a row's numbers as one array of doubles.
 
     The columns of ``rows`` that are not arrays tell the rows apart, and decide their shard and order. The numbers
@@ -65,11 +80,14 @@ def minimize(rows: DataFrame, example: Column, objective: Objective, weights: We
 
     losses, stalled = [], 0
     try:
-        while len(losses) < settings.epochs and stalled < settings.patience:
-            loss, weights = _epoch(examples, objective, weights, settings, len(losses))
-            stalled = stalled + 1 if losses and loss >= min(losses) * (1 - settings.tolerance) else 0
+        while len(losses) < settings.epochs and not 0 < settings.patience <= stalled:
+            epoch, weights = _epoch(examples, objective, weights, settings, len(losses))
+            loss = sum(epoch.terms)
+            stalled = stalled + 1 if losses and min(losses) - loss <= abs(min(losses)) * settings.tolerance else 0
             losses.append(loss)
             log.info("epoch %d: loss %.5f", len(losses), loss)
+            if on_epoch:
+                on_epoch(epoch)
     finally:
         examples.unpersist()
     return Fit(weights, losses)
@@ -77,7 +95,7 @@ def minimize(rows: DataFrame, example: Column, objective: Objective, weights: We
 
 def _epoch(
     examples: DataFrame, objective: Objective, weights: Weights, settings: Descent, epoch: int
-) -> tuple[float, Weights]:
+) -> tuple[Epoch, Weights]:
     batch_size, learning_rate, seed = settings.batch_size, settings.learning_rate, settings.seed
 
     def descend(shard: pa.Table) -> pa.Table:
@@ -88,15 +106,16 @@ def _epoch(
             loss, gradients = objective(optimizer.weights, batch, random)
             optimizer.step(gradients)
             loss_sum += loss * len(batch)
-        values = np.concatenate([[loss_sum / row_cnt], *(array.ravel() for array in optimizer.weights)])
+        values = np.concatenate([np.ravel(array) for array in (*optimizer.weights, loss_sum / row_cnt)])
         return pa.table({"place": np.arange(len(values)), "value": values, "row_cnt": np.full(len(values), row_cnt)})
 
     mixed = (
         examples.groupBy("shard")
         .applyInArrow(descend, "place bigint, value double, row_cnt bigint")
         .groupBy("place")
-        .agg((F.sum(F.col("value") * F.col("row_cnt")) / F.sum("row_cnt")).alias("value"))
+        .agg(F.sum(F.col("value") * F.col("row_cnt")).alias("value"), F.sum("row_cnt").alias("row_cnt"))
     )
-    values = mixed.toArrow().sort_by("place")["value"].to_numpy()
-    loss, *flat, _ = np.split(values, np.cumsum([1, *(array.size for array in weights)]))
-    return float(loss[0]), [numbers.reshape(array.shape) for numbers, array in zip(flat, weights)]
+    _, sums, row_cnts = (column.to_numpy() for column in mixed.toArrow().sort_by("place").columns)
+    *flat, terms = np.split(sums / row_cnts, np.cumsum([array.size for array in weights]))
+    mixed_weights = [numbers.reshape(array.shape) for numbers, array in zip(flat, weights)]
+    return Epoch(epoch + 1, int(row_cnts[0]), terms.tolist()), mixed_weights

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import vectors
 from clickmill.learning import kernels
-from clickmill.learning.descent import Descent, minimize
+from clickmill.learning.descent import Descent, Epoch, Fit, minimize
 from clickmill.operators.pairs import class_pairs
 from clickmill.operators.sampling import class_counts
 from clickmill.sources.storage import materialize
@@ -101,8 +101,15 @@ def pair_embedding(rows: DataFrame, width: int, size: int, settings: Descent) ->
     )
 
 
-def variational_embedding(rows: DataFrame, width: int, size: int, settings: Descent) -> Embedded:
-    """Learn a variational autoencoder with ``size`` latent numbers. A row's embedding is their mean.
+def fit_autoencoder(
+    rows: DataFrame,
+    width: int,
+    size: int,
+    settings: Descent,
+    likelihood: Callable = kernels.gaussian_loss,
+    on_epoch: Callable[[Epoch], None] | None = None,
+) -> Fit:
+    """Learn a variational autoencoder with ``size`` latent numbers, whose decoder is judged by ``likelihood``.
 
     Encoder and decoder each have two hidden layers of twice that size. Labels play no role.
     """
@@ -112,6 +119,12 @@ def variational_embedding(rows: DataFrame, width: int, size: int, settings: Desc
         np.vstack([random.standard_normal((inputs, outputs)) / np.sqrt(inputs), np.zeros(outputs)])
         for inputs, outputs in shapes
     ]
-    fit = minimize(rows, F.col("z"), partial(kernels.variational_objective, keep=DROPOUT_KEEP), weights, settings)
+    objective = partial(kernels.variational_objective, keep=DROPOUT_KEEP, likelihood=likelihood)
+    return minimize(rows, F.col("z"), objective, weights, settings, on_epoch)
+
+
+def variational_embedding(rows: DataFrame, width: int, size: int, settings: Descent) -> Embedded:
+    """Embed each row as the mean of its latent numbers under ``fit_autoencoder``."""
+    fit = fit_autoencoder(rows, width, size, settings)
     embedding = _mapped(partial(kernels.posterior_mean, fit.weights))
     return Embedded(rows.withColumn("embedding", embedding), {"negative_evidence_bound": fit.losses})

@@ -1,7 +1,7 @@
 """The arithmetic that a task applies to its own batch of rows while an embedding is trained.
 
 An *objective* takes the weights (a list of arrays), a batch (one example per row) and a random generator,
-and returns the batch's mean loss and its gradient for each weight array.
+and returns the batch's mean loss, or the terms that add up to it, and its gradient for each weight array.
 """
 
 import numpy as np
@@ -10,6 +10,9 @@ Weights = list[np.ndarray]
 
 _MIN_DEVIATION = 1e-6
 
+# Keeps the logarithms of variances and of decoded probabilities finite.
+_LOG_GUARD = 1e-8
+
 
 class Adam:
     """The update rule of Kingma and Ba (2015), with their recommended decay rates."""
@@ -115,8 +118,21 @@ def posterior_mean(weights: Weights, batch: np.ndarray) -> np.ndarray:
     return np.hsplit(_forward(weights[:_LAYERS_PER_NETWORK], _ENCODER_ACTIVATIONS, batch)[0], 2)[0]
 
 
-def variational_objective(weights: Weights, batch: np.ndarray, random, *, keep: float) -> tuple[float, Weights]:
-    """The negative evidence lower bound (Kingma and Welling, 2014) with a unit-variance Gaussian decoder."""
+def gaussian_loss(decoded: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's loss, and its slope, under a normal distribution of unit variance around the decoded one."""
+    return (decoded - batch) ** 2 / 2, decoded - batch
+
+
+def bernoulli_loss(decoded: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's cross-entropy with a decoded, clipped probability, and its slope. It can be negative."""
+    chances = np.clip(unclipped := _sigmoid(decoded), _LOG_GUARD, 1 - _LOG_GUARD)
+    return -batch * np.log(chances) - (1 - batch) * np.log1p(-chances), (chances - batch) * (chances == unclipped)
+
+
+def variational_objective(
+    weights: Weights, batch: np.ndarray, random, *, keep: float, likelihood=gaussian_loss
+) -> tuple[np.ndarray, Weights]:
+    """The negative evidence lower bound (Kingma and Welling, 2014), as its likelihood and its divergence term."""
     encoder, decoder = weights[:_LAYERS_PER_NETWORK], weights[_LAYERS_PER_NETWORK:]
     encoded, encoder_trail = _forward(encoder, _ENCODER_ACTIVATIONS, batch, random, keep)
     mean, spread = np.hsplit(encoded, 2)
@@ -124,9 +140,10 @@ def variational_objective(weights: Weights, batch: np.ndarray, random, *, keep:
     noise = random.standard_normal(mean.shape)
     rebuilt, decoder_trail = _forward(decoder, _DECODER_ACTIVATIONS, mean + deviation * noise, random, keep)
 
-    error = rebuilt - batch
-    divergence = (mean**2 + deviation**2 - 1) / 2 - np.log(deviation)
-    decoder_gradients, latent_slope = _backward(decoder, decoder_trail, error)
-    spread_slope = (latent_slope * noise + deviation - 1 / deviation) * _sigmoid(spread)
+    losses, slope = likelihood(rebuilt, batch)
+    variance = deviation**2 + _LOG_GUARD
+    divergence = (mean**2 + deviation**2 - np.log(variance) - 1) / 2
+    decoder_gradients, latent_slope = _backward(decoder, decoder_trail, slope)
+    spread_slope = (latent_slope * noise + deviation - deviation / variance) * _sigmoid(spread)
     encoder_gradients, _ = _backward(encoder, encoder_trail, np.hstack([latent_slope + mean, spread_slope]))
-    return (np.sum(error**2) / 2 + np.sum(divergence)) / len(batch), encoder_gradients + decoder_gradients
+    return np.array([losses.sum(), divergence.sum()]) / len(batch), encoder_gradients + decoder_gradients

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.learning import embeddings
-from clickmill.learning.descent import Descent
+from clickmill.learning import embeddings, kernels
+from clickmill.learning.descent import Descent, Epoch
 from clickmill.operators import evaluation, matrix, pairs
 from clickmill.sources import storage
-from clickmill.sources.tables import write_table
+from clickmill.sources.tables import small_table, write_table
 
 PAIR_DESCENT = Descent(epochs=25)
 VARIATIONAL_DESCENT = Descent(epochs=20)
+HISTORY_DESCENT = Descent(epochs=20, patience=0)
+
+HISTORY_SCHEMA = "epoch_no int, row_cnt bigint, likelihood_loss double, divergence_loss double, total_loss double"
 
 # Keeps the logarithm finite where a classifier is certain and wrong.
 _MIN_PROBABILITY = 1e-15
@@ -82,3 +85,22 @@ def embed_variational(
     """Learn a variational autoencoder, store each row's latent vector, and report the losses."""
     rows = standardized(lines, width)
     return _export(embeddings.variational_embedding(rows, width, int(ratio * width), settings), folder)
+
+
+def variational_losses(
+    lines: DataFrame, folder: str, ratio: float = 1.0, width: int = matrix.WIDTH, settings: Descent = HISTORY_DESCENT
+) -> DataFrame:
+    """Train a variational autoencoder with a Bernoulli decoder, and store both terms of every epoch's loss.
+
+    Each epoch is also reported as it ends. A divergence near 0 means that the latent numbers say nothing of a row.
+    """
+    spark, history = lines.sparkSession, []
+
+    def report(epoch: Epoch) -> None:
+        losses = dict(zip(("likelihood", "divergence", "total"), (*epoch.terms, sum(epoch.terms)), strict=True))
+        storage.report(spark, folder, f"epoch_{epoch.number:04}", {"rows": epoch.row_cnt, **losses})
+        history.append((epoch.number, epoch.row_cnt, *losses.values()))
+
+    rows = standardized(lines, width).drop("label")
+    embeddings.fit_autoencoder(rows, width, int(ratio * width), settings, kernels.bernoulli_loss, report)
+    return write_table(small_table(spark, history, HISTORY_SCHEMA), f"{folder}/loss_history")

@@ -56,3 +56,8 @@ def pair_embedding_train(spark: SparkSession, folder: str) -> DataFrame:
 def variational_embedding_train(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's 24 latent numbers under a variational autoencoder learnt on the matrix."""
     return matrix_embeddings.embed_variational(_lines(spark, folder), new_folder(spark, "embedding"))
+
+
+def variational_loss_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The likelihood and the divergence loss of each of a variational autoencoder's 20 epochs."""
+    return matrix_embeddings.variational_losses(_lines(spark, folder), new_folder(spark, "autoencoder"))

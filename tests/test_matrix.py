@@ -15,6 +15,8 @@ from clickmill.sources import storage
 from clickmill.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, auc, is_plausible, lines, rows_of
 
+AUTOENCODER_SHAPES = [(4, 5), (6, 5), (6, 4), (3, 5), (6, 5), (6, 3)]
+
 
 @pytest.fixture(scope="module")
 def standardized(spark, data):
@@ -121,6 +123,26 @@ def test_averaging_over_many_tasks_lowers_the_loss(spark, large_data, tmp_path):
     assert losses == sorted(losses, reverse=True) and losses[-1] < 11
 
 
+def test_every_epoch_reports_both_losses_over_all_rows(spark, data, standardized, tmp_path):
+    texts = read_table(spark, data, "matrix_lines").where(f"line_no <= {standardized.index[499]}")
+    history = matrix_embeddings.variational_losses(texts, str(tmp_path)).toPandas().set_index("epoch_no").sort_index()
+    assert list(history.index) == list(range(1, 21)) and set(history.row_cnt) == {500}
+    assert np.allclose(history.likelihood_loss + history.divergence_loss, history.total_loss)
+    assert history.total_loss[20] < min(history.total_loss[1], -10) and history.divergence_loss[20] > 1
+    assert storage.read_document(spark, f"{tmp_path}/reports/epoch_0007.json")["total"] == history.total_loss[7]
+    assert matrix_embeddings.variational_losses(texts.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_the_two_losses_follow_their_definitions():
+    weights, batch = [np.zeros(shape) for shape in AUTOENCODER_SHAPES], np.array([[2.0, -1.0, 0.5]] * 2)
+    weights[2][-1], weights[5][-1] = [1, -2, 0, -50], [50, -50, 0]
+    means, deviations, decoded = np.array([1, -2]), np.array([np.log(2), 0]) + 1e-6, np.array([1 - 1e-8, 1e-8, 0.5])
+    likelihood = np.sum(-batch[0] * np.log(decoded) - (1 - batch[0]) * np.log(1 - decoded))
+    divergence = np.sum(means**2 + deviations**2 - np.log(1e-8 + deviations**2) - 1) / 2
+    objective = partial(kernels.variational_objective, keep=1, likelihood=kernels.bernoulli_loss)
+    assert objective(weights, batch, np.random.default_rng(0))[0] == pytest.approx([likelihood, divergence])
+
+
 def test_the_number_of_tasks_does_not_change_an_embedding(spark, data, tmp_path, monkeypatch):
     texts, embedded = read_table(spark, data, "matrix_lines"), []
     for tasks in (1, 4):
@@ -145,9 +167,10 @@ def test_embeddings_of_next_to_nothing(spark, tmp_path, embed, texts):
     [
         (kernels.classification_objective, [(4, 2), (3, 1)], 4),
         (partial(kernels.pair_objective, same_margin=0.8, mixed_margin=0.2, guard=1e-8), [(4, 2)], 7),
-        (partial(kernels.variational_objective, keep=0.9), [(4, 5), (6, 5), (6, 4), (3, 5), (6, 5), (6, 3)], 3),
+        (partial(kernels.variational_objective, keep=0.9), AUTOENCODER_SHAPES, 3),
+        (partial(kernels.variational_objective, keep=0.9, likelihood=kernels.bernoulli_loss), AUTOENCODER_SHAPES, 3),
     ],
-    ids=["classification", "pair", "variational"],
+    ids=["classification", "pair", "gaussian", "bernoulli"],
 )
 def test_gradients_equal_finite_differences(objective, shapes, width):
     random = np.random.default_rng(0)
@@ -160,8 +183,8 @@ def test_gradients_equal_finite_differences(objective, shapes, width):
     for array, gradient in zip(weights, evaluate()[1], strict=True):
         for place in np.ndindex(array.shape):
             array[place] += 1e-6
-            above = evaluate()[0]
+            above = np.sum(evaluate()[0])
             array[place] -= 2e-6
-            below = evaluate()[0]
+            below = np.sum(evaluate()[0])
             array[place] += 1e-6
             assert gradient[place] == pytest.approx((above - below) / 2e-6, abs=1e-5)
