@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.operators import cleaning, encoding, enrichment
+from clickmill.plans.daily_model import load_pipeline
+from clickmill.queries.daily_model import trained_market
 from clickmill.queries.enrichment import stored_lookups
 from clickmill.sources.storage import new_folder
 from clickmill.sources.tables import read_table
 from clickmill.streaming import market
 from clickmill.streaming.attribution import AttributionStream
 from clickmill.streaming.decay import DecayedStateStream
-from clickmill.streaming.landing import in_any_order, in_day_order, replay
+from clickmill.streaming.landing import in_any_order, in_day_order, replay, state_partitions
+from clickmill.streaming.state_log import StateChangeLogStream
 
 
 def _replayed(job, spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,6 +28,25 @@ def stream_callback_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return job.result()
 
 
+def stream_attribution_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows from a stream that starts knowing no hot ids, and spreads those that it finds in its state."""
+    logs = {name: read_table(spark, folder, name) for name in ("click_log", "callback_log")}
+    partitions = state_partitions(logs["click_log"])
+    job = AttributionStream(spark, new_folder(spark, "attribution-stream"), partitions=partitions)
+    for part in in_day_order(logs["click_log"]):
+        replay(job.start, logs, [part], f"{job.root}/landing")
+        job.spread_hot_ids()
+    return job.result()
+
+
+def stream_state_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The device and bundle pairs that entered the moving average, changed in it or faded from it, day by day."""
+    counts = read_table(spark, folder, "device_bundle_counts")
+    job = StateChangeLogStream(spark, new_folder(spark, "state-log"), partitions=state_partitions(counts))
+    replay(job.start, {"device_bundle_counts": counts}, in_day_order(counts), f"{job.root}/landing")
+    return job.result()
+
+
 def stream_decayed_state(spark: SparkSession, folder: str) -> DataFrame:
     """The moving average per device and bundle on the latest day, built up from a stream of counts."""
     counts = read_table(spark, folder, "device_bundle_counts")
@@ -54,3 +77,15 @@ def stream_candidate_features(spark: SparkSession, folder: str) -> DataFrame:
     """The daily model's inputs for each candidate line, attached from stored lookups as it arrives."""
     job = market.CandidateFeatureStream(spark, new_folder(spark, "candidate-stream"), stored_lookups(spark, folder))
     return _replayed(job, spark, folder, "candidate_lines")
+
+
+def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each arriving candidate's score from the saved pipeline, beside that from the model before it was saved."""
+    root, lines = new_folder(spark, "scoring-stream"), read_table(spark, folder, "candidate_lines")
+    lookups, trained = trained_market(spark, folder, root)
+    job = market.CandidateScoringStream(spark, root, lookups, load_pipeline(trained.path))
+    streamed = _replayed(job, spark, folder, "candidate_lines")
+
+    enriched = enrichment.enrich(cleaning.parse_candidates(lines), lookups, labelled=False)
+    fresh = trained.model.score(encoding.encode(enriched, lookups.app_facts.ranges, "line_no"), "fresh_score")
+    return streamed.join(fresh, "line_no", "full").select("line_no", "ymd", "fresh_score", "score", "predicted")

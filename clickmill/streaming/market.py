@@ -1,5 +1,6 @@
 """Streaming jobs for one country's clicks. Rows may arrive in any order and however late."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -123,3 +124,24 @@ class CandidateFeatureStream:
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch")
+
+
+class CandidateScoringStream:
+    """Enriches arriving candidate lines from fixed lookups, scores them with a pipeline, and appends them by day."""
+
+    SCHEMA = "line_no bigint, ymd date, score double, predicted int, batch bigint"
+
+    def __init__(self, spark: SparkSession, root: str, lookups: enrichment.Lookups, pipeline: PipelineModel):
+        self.root, self.lookups, self.pipeline = root, lookups, pipeline
+        self.table = StoredTable(spark, f"{root}/scores", self.SCHEMA, ("ymd", "batch"))
+
+    def start(self, lines: DataFrame, **trigger: object) -> StreamingQuery:
+        return landing.start(lines.writeStream.foreachBatch(self.apply), self.root, trigger)
+
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        """Write a batch under its own number within each day, so that a repeat replaces it."""
+        enriched = enrichment.enrich(cleaning.parse_candidates(lines), self.lookups, labelled=False)
+        self.table.replace_touched(self.pipeline.transform(enriched).withColumn("batch", F.lit(batch_id)))
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch")
