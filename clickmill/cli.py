@@ -13,6 +13,7 @@ from clickmill.operators import cleaning, matrix, sampling, training_sample
 from clickmill.operators.vocabulary import Vocabulary
 from clickmill.plans import (
     backtest,
+    calibration,
     daily_model,
     export,
     handover,
@@ -27,8 +28,12 @@ from clickmill.plans.market_run import STAGES, MarketRun
 from clickmill.session import build_session
 from clickmill.sources import storage
 from clickmill.sources.database import read_database_table
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import read_table, write_table
 from clickmill.sources.text_files import read_lines
+from clickmill.streaming.attribution import AttributionStream
+from clickmill.streaming.landing import read_landing
+from clickmill.streaming.market import CandidateScoringStream
+from clickmill.streaming.state_log import StateChangeLogStream
 
 Arguments = argparse.Namespace
 
@@ -75,6 +80,26 @@ def nightly(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def merge_night(spark: SparkSession, args: Arguments) -> None:
+    """Bring the attributed clicks forward, reading only the hours that the index of click ids names."""
+    clicks, callbacks = (read_table(spark, args.tables, name) for name in ("click_log", "callback_log"))
+    _warehouse(spark, args).merge_night(clicks, callbacks, args.day or latest_day(clicks), indexed=True)
+
+
+def stream_attribution(spark: SparkSession, args: Arguments) -> None:
+    """Attribute the clicks and callbacks that have landed, and then spread the ids that have turned hot."""
+    job = AttributionStream(spark, args.output)
+    logs = read_landing(spark, args.clicks, "click_log"), read_landing(spark, args.callbacks, "callback_log")
+    job.start(*logs).awaitTermination()
+    storage.report(spark, args.output, "newly_spread", job.spread_hot_ids())
+
+
+def stream_state_log(spark: SparkSession, args: Arguments) -> None:
+    """Log how the daily counts that have landed change the moving average per device and bundle."""
+    counts = read_landing(spark, args.counts, "device_bundle_counts")
+    StateChangeLogStream(spark, args.output).start(counts).awaitTermination()
+
+
 def wide_train(spark: SparkSession, args: Arguments) -> None:
     """Train and save the wide model from the warehouse's count tables and sample."""
     stored = _warehouse(spark, args)
@@ -106,6 +131,7 @@ def market_run(spark: SparkSession, args: Arguments) -> None:
         settings=_settings(args),
         inputs=_inputs(args, "dump", "tables"),
         cleaned=args.cleaned,
+        dictionaries=args.dictionaries,
     )
 
 
@@ -121,6 +147,11 @@ def hand_over(spark: SparkSession, args: Arguments) -> None:
     MarketRun(spark, args.run, args.country).hand_over(*_app_tables(spark, args), args.output)
 
 
+def write_dictionaries(spark: SparkSession, args: Arguments) -> None:
+    """Write a market run's dictionaries and device log as single-line JSON files."""
+    MarketRun(spark, args.run, args.country).write_dictionaries(args.output)
+
+
 def make_candidates(spark: SparkSession, args: Arguments) -> None:
     """Write the rows to score for a day, from the clicks that a market run stored."""
     clicks = MarketRun(spark, args.run, args.country).output("clicks")
@@ -133,6 +164,21 @@ def score(spark: SparkSession, args: Arguments) -> None:
     daily_model.score_candidates(read_lines(spark, args.candidates), lookups, args.model, args.output)
 
 
+def stream_scores(spark: SparkSession, args: Arguments) -> None:
+    """Score the candidate lines that have landed, with the lookups and the saved pipeline of a market run."""
+    lookups = MarketRun(spark, args.run, args.country).lookups.load()
+    job = CandidateScoringStream(spark, args.output, lookups, daily_model.load_pipeline(args.model))
+    job.start(read_landing(spark, args.candidates, "candidate_lines")).awaitTermination()
+
+
+def calibrate(spark: SparkSession, args: Arguments) -> None:
+    """Turn the scores of a prediction log into probabilities, by curves that are fitted on it and saved."""
+    predictions = read_table(spark, args.predictions, "prediction_log")
+    if not args.saved:
+        calibration.save_curves(predictions, args.curves)
+    write_table(calibration.apply_curves(predictions, args.curves), f"{args.output}/calibrated")
+
+
 def encode(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of daily feature files into sparse training and test files."""
     encoded = model_files.encode_feature_files(_files(spark, args.files))
@@ -187,6 +233,12 @@ def embed_variational(spark: SparkSession, args: Arguments) -> None:
     matrix_embeddings.embed_variational(lines, args.output, args.ratio, args.width, _settings(args))
 
 
+def variational_losses(spark: SparkSession, args: Arguments) -> None:
+    """Train a variational autoencoder on a CSV matrix, and store the two terms of each epoch's loss."""
+    lines = read_lines(spark, args.matrix)
+    matrix_embeddings.variational_losses(lines, args.output, args.ratio, args.width, _settings(args))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Locations are positional, and every setting is an option."""
     parser = argparse.ArgumentParser(prog="clickmill", description=__doc__, fromfile_prefix_chars="@")
@@ -204,7 +256,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--rank-dump", help="a text dump to read in place of the table app_ranks")
         for field in dataclasses.fields(settings) if settings else ():
             option, default = "--" + field.name.replace("_", "-"), getattr(settings, field.name)
-            command.add_argument(option, type=field.type, default=default, help="default: %(default)s")
+            reading = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
+            command.add_argument(option, **reading, default=default, help="default: %(default)s")
         return command
 
     day = {"type": date.fromisoformat, "help": "YYYY-MM-DD; default: the latest day with clicks"}
@@ -217,6 +270,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--app-database", help="a JSON file of JDBC options, to load the apps from a database")
     command.add_argument("--app-table", default="app")
 
+    add(merge_night, "tables warehouse").add_argument("--day", **day)
+    add(stream_attribution, "clicks callbacks output")
+    add(stream_state_log, "counts output")
+
     command = add(wide_train, "tables warehouse models", wide_model.DEEP_TREES)
     command.add_argument("--first-day", type=date.fromisoformat, default=EPOCH)
     command.add_argument("--exclude-app", nargs="+", default=[])
@@ -231,15 +288,20 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--start-at", choices=STAGES, default=STAGES[0])
     command.add_argument("--model-id", default="stumps")
     command.add_argument("--cleaned", action="store_true", help="the dump is a country's cleaned 15-field file")
+    command.add_argument("--dictionaries", help="a folder of single-line JSON files to take the device log from")
 
     add(market_backtest, "file tables output", daily_model.LIGHT_STUMPS).add_argument("--model-id", default="stumps")
     add(hand_over, "run tables output").add_argument("--country", default=cleaning.COUNTRY)
+    add(write_dictionaries, "run output").add_argument("--country", default=cleaning.COUNTRY)
 
     command = add(make_candidates, "run output")
     command.add_argument("--country", default=cleaning.COUNTRY)
     command.add_argument("--day", **day)
 
     add(score, "candidates run model output").add_argument("--country", default=cleaning.COUNTRY)
+    add(stream_scores, "candidates run model output").add_argument("--country", default=cleaning.COUNTRY)
+    command = add(calibrate, "predictions curves output")
+    command.add_argument("--saved", action="store_true", help="use the curves that are there, without fitting")
     add(encode, "files output", model_files.DEFAULT_SETTINGS)
 
     command = add(train, "files models", daily_model.STUMPS)
@@ -256,6 +318,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job, settings, ratio in (
         (embed_pairs, matrix_embeddings.PAIR_DESCENT, 0.5),
         (embed_variational, matrix_embeddings.VARIATIONAL_DESCENT, 1.0),
+        (variational_losses, matrix_embeddings.HISTORY_DESCENT, 1.0),
     ):
         command = add(job, "matrix output", settings)
         command.add_argument("--ratio", type=float, default=ratio, help="embedding size over feature count")
