@@ -35,6 +35,44 @@ def build(points: np.ndarray, rows: np.ndarray, leaf_size: int) -> Node:
     return Node(box, None, tuple(build(points, half, leaf_size) for half in halves))
 
 
+class Cuts(NamedTuple):
+    """The top of a KD-tree. Node n, from 1, sends a point to 2n, or to 2n + 1 if it reaches the node's value."""
+
+    axes: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def at_medians(cls, points: np.ndarray, depth: int) -> "Cuts":
+        (axes, values), waiting = np.zeros((2, 1 << depth), np.int64), {1: points}
+        for node in range(1, 1 << depth):
+            if len(inside := waiting.pop(node)):
+                axes[node] = np.argmax(np.ptp(inside.astype(float), axis=0))
+                values[node] = np.sort(inside[:, axes[node]])[len(inside) // 2]
+            is_high = inside[:, axes[node]] >= values[node]
+            waiting[2 * node], waiting[2 * node + 1] = inside[~is_high], inside[is_high]
+        return cls(axes, values)
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        nodes, rows = np.ones(len(points), np.int64), np.arange(len(points))
+        for _ in range(len(self.axes).bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.values[nodes])
+        return nodes
+
+
+def outline(points: np.ndarray) -> np.ndarray:
+    """The upper and the lower corner of the tight box around some points, and then their greatest length."""
+    points = points.astype(float)
+    return np.concatenate([points.max(axis=0), points.min(axis=0), [np.linalg.norm(points, axis=1).max()]])
+
+
+def ceilings(queries: np.ndarray, outlines: np.ndarray) -> np.ndarray:
+    """For each query and ``outline``, a score that none of its points exceeds, even after rounding."""
+    queries, boxes = queries.astype(float), outlines[:, :-1]
+    by_box = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ boxes.T
+    by_length = np.outer(np.linalg.norm(queries, axis=1), outlines[:, -1])
+    return np.maximum(np.minimum(by_box, by_length) + 1e-9 * by_length, NO_SCORE)
+
+
 class Found(NamedTuple):
     """Each query's best scores and their ids, with ``NO_SCORE`` in unused places, and how many were worked out."""
 

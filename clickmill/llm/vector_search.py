@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, with a KD-tree per shard.
 
-Vectors are dealt into shards and queries into blocks, both of a size that fits a task. Each block first searches one
-shard. The k-th score found there then travels with the query to all other shards as a floor, below which boxes are
-skipped and nothing is sent back.
+Median splits cut the vectors into shards that fit a task, and each shard's box and greatest length are noted. A query
+first searches the shard that promises it the most. The k-th score found there is its floor: it then goes only to the
+shards whose bound reaches that, skips their boxes below it, and gets nothing lower sent back.
 
-Every vector is shuffled once per block and every query once per shard. So blocks are as large as memory allows, and
-shards grow with them, which keeps the copies of the queries from outnumbering those of the vectors.
+So clustered vectors are mostly never compared. Vectors that spread evenly over many dimensions leave no bound of any
+use: every query is then shuffled once per shard, and every vector once per block of queries. For that case blocks are
+as large as memory allows, and shards grow with them, so that the queries' copies do not outnumber the vectors'.
 """
 
 import math
@@ -14,27 +15,35 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
+from clickmill.arrays import offsets_of
 from clickmill.functions import draws
 from clickmill.functions.text import evaluated_once, is_finite
-from clickmill.llm.kd_tree import NO_SCORE, OVERFLOW, search
+from clickmill.llm.batches import list_array
+from clickmill.llm.kd_tree import NO_SCORE, OVERFLOW, Cuts, ceilings, outline, search
+from clickmill.operators.joins import dimension_join
 from clickmill.sources.storage import materialize
 
+# The shards whose outlines a task holds a block of queries against.
+_OUTLINES_PER_TASK = 128
+
 
 @dataclass(frozen=True)
 class Sharding:
     """How many vectors make a shard and a leaf, and how many queries a block. These change no result.
 
     A shard gets more vectors if a block has more queries than that. Both are cut down to about ``max_components``
-    numbers, so that a task's memory does not grow with the length of the vectors.
+    numbers, so that a task's memory does not grow with the length of the vectors. The splits between shards are the
+    medians of a sample, which has ``shard_sample`` vectors for each, and no more components than that in all.
     """
 
     shard_vectors: int = 16_384
     leaf_vectors: int = 64
     block_queries: int = 65_536
     max_components: int = 1 << 22
+    shard_sample: int = 64
 
     def shards_and_blocks(self, vector_cnt: int, query_cnt: int, width: int) -> tuple[int, int]:
         """Into how many parts to deal the vectors and the queries, if the longest has ``width`` components."""
@@ -65,35 +74,90 @@ def top_inner_products(
     vectors = materialize(_usable(vectors).withColumn("row", F.monotonically_increasing_id()))
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     counts, widths = zip(*map(_count_and_width, (vectors, queries)))
-    shards, blocks = sharding.shards_and_blocks(*counts, max(widths))
-
-    def each_below(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
-
-    vectors = vectors.select("vec_id", "vector", draws.below(shards, "shard", "row").alias("shard"))
-    vectors = vectors.withColumn("block", each_below(blocks))
-    queries = queries.withColumn("block", draws.below(blocks, "block", "vec_id"))
-    is_first_shard = F.col("shard") == F.col("block") % shards
-
-    def search_shards(queries: DataFrame, meets: Column) -> DataFrame:
-        queries = queries.withColumn("shard", each_below(shards)).where(meets).groupBy("shard", "block")
-        meetings = vectors.where(meets).groupBy("shard", "block").cogroup(queries)
-        return meetings.applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, skip_own, sharding.leaf_vectors),
+    width = max(1, *widths)
+    shards, blocks = sharding.shards_and_blocks(*counts, width)
+    index = _ShardedVectors(vectors, counts[0], width, shards, sharding)
+
+    def search_shards(floors: DataFrame, best_only: bool) -> DataFrame:
+        visits = index.route(floors.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE))), blocks, best_only)
+        return index.meet(visits, max(math.ceil(counts[1] / blocks), 1)).applyInArrow(
+            lambda shard, block: _search_shard(shard, block, width, k, skip_own, sharding.leaf_vectors),
             "query_id bigint, vec_id bigint, score bigint",
         )
 
-    first = materialize(search_shards(queries.withColumn("floor", F.lit(None).cast("bigint")), is_first_shard))
+    first = search_shards(queries.withColumn("floor", F.lit(None)), best_only=True)
     floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
     floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
-    rest = search_shards(queries.join(floors, "vec_id", "left"), ~is_first_shard)
+    found = search_shards(queries.join(floors, "vec_id", "left"), best_only=False)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = first.union(rest).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
     error = F.raise_error(F.format_string("the score of %d for query %d does not fit a bigint", "vec_id", "query_id"))
     return best.withColumn("score", F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(error))
 
 
+class _ShardedVectors:
+    """Stored vectors with their ``shard``, and each shard's ``outline``. A crowded cell is dealt into several."""
+
+    def __init__(self, vectors: DataFrame, count: int, width: int, shards: int, sharding: Sharding):
+        sampled = max(min(sharding.shard_sample * shards, sharding.max_components // width), 1)
+        sample = vectors.where(draws.uniform("sample", "row") * count < sampled).toArrow()["vector"]
+        cuts = Cuts.at_medians(_matrix(sample, width), (min(shards, sampled) - 1).bit_length())
+
+        @F.arrow_udf("bigint")
+        def cell(points: pa.Array) -> pa.Array:
+            return pa.array(cuts.cells(_matrix(points, width)))
+
+        def outlined(shard: pa.Table) -> pa.Table:
+            return pa.table({"shard": shard["shard"][:1], "outline": [outline(_matrix(shard["vector"], width))]})
+
+        placed = materialize(vectors.withColumn("cell", cell("vector")))
+        even_shares = F.round(F.count("*") * shards / max(count, 1)).cast("bigint")
+        parts = placed.groupBy("cell").agg(F.greatest(even_shares, F.lit(1)).alias("parts"))
+        shard = F.shiftleft("cell", 32) + draws.below(F.col("parts"), "shard", "row")
+        placed = dimension_join(placed, materialize(parts), ["cell"], "inner")
+        self._vectors, self._width = placed.select("vec_id", "vector", shard.alias("shard")), width
+        outlines = self._vectors.groupBy("shard").applyInArrow(outlined, "shard bigint, outline array<double>")
+        self._outlines = materialize(outlines)
+        self._outline_groups = max(math.ceil(self._outlines.count() / _OUTLINES_PER_TASK), 1)
+
+    def route(self, queries: DataFrame, blocks: int, best_only: bool) -> DataFrame:
+        """Each query once for every ``shard`` that could reach its ``floor``, or only for the most promising."""
+        width = self._width
+
+        def reached(group: pa.Table, block: pa.Table) -> pa.Table:
+            block = block.select(["vec_id", "vector", "floor"])[: len(block) if len(group) else 0]
+            outlines = pc.list_flatten(group["outline"]).to_numpy().reshape(-1, 2 * width + 1)
+            bounds = ceilings(_matrix(block["vector"], width), outlines)
+            highest = bounds.max(axis=1, initial=NO_SCORE)
+            chosen = bounds >= (highest if best_only else block["floor"].to_numpy())[:, None]
+            shards = list_array(group["shard"].to_numpy()[chosen.nonzero()[1]], offsets_of(chosen.sum(axis=1)))
+            return block.append_column("bound", [highest]).append_column("shards", shards)
+
+        groups = self._outlines.withColumn("group", draws.below(self._outline_groups, "group", "shard"))
+        groups = groups.withColumn("block", _each_below(blocks)).groupBy("group", "block")
+        asking = queries.withColumn("block", draws.below(blocks, "block", "vec_id"))
+        asking = asking.withColumn("group", _each_below(self._outline_groups)).groupBy("group", "block")
+        schema = "vec_id bigint, vector array<bigint>, floor bigint, bound double, shards array<bigint>"
+        routes = groups.cogroup(asking).applyInArrow(reached, schema)
+        if best_only:
+            routes = routes.groupBy("vec_id").agg(F.max_by(F.struct("*"), "bound").alias("best")).select("best.*")
+            routes = routes.withColumn("shards", F.slice("shards", 1, 1))
+        return materialize(routes).select("vec_id", "vector", "floor", F.explode("shards").alias("shard"))
+
+    def meet(self, visits: DataFrame, block_queries: int) -> PandasCogroupedOps:
+        """Each shard with its visitors. It is copied only as often as they fill a block, and not at all without any."""
+        blocks = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+        vectors, visits = (dimension_join(side, blocks, ["shard"], "inner") for side in (self._vectors, visits))
+        vectors = vectors.withColumn("block", _each_below(F.col("blocks"))).drop("blocks")
+        visits = visits.withColumn("block", draws.below(F.col("blocks"), "block", "vec_id")).drop("blocks")
+        return vectors.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
+
+
+def _each_below(count: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count) - 1))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = evaluated_once(F.col("vector").cast("array<bigint>")).alias("vector")
     rows = rows.select(F.col("vec_id").cast("bigint"), vector)
@@ -104,15 +168,17 @@ def _count_and_width(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first())
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own: bool, leaf_size: int) -> pa.Table:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
+def _search_shard(shard: pa.Table, block: pa.Table, width: int, k: int, skip_own: bool, leaf_size: int) -> pa.Table:
     if not shard.num_rows or not block.num_rows:
         return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
-    lengths = [pc.list_value_length(side["vector"]).to_numpy() for side in (shard, block)]
-    points, queries = (np.zeros((len(each), max(1, *map(np.max, lengths))), np.int64) for each in lengths)
-    for matrix, side, side_lengths in zip((points, queries), (shard, block), lengths):
-        matrix[np.arange(matrix.shape[1]) < side_lengths[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
-
-    query_ids, floors = block["vec_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
+    points, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
+    query_ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
     found = search(points, shard["vec_id"].to_numpy(), queries, query_ids if skip_own else None, floors, k, leaf_size)
     used = found.scores > NO_SCORE
     return pa.table({"query_id": query_ids[used.nonzero()[0]], "vec_id": found.ids[used], "score": found.scores[used]})

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clickmill.llm import vector_search
 from clickmill.llm.kd_tree import NO_SCORE, search
 from clickmill.llm.vector_search import Sharding, quantize, top_inner_products
 from clickmill.sources.tables import small_table
@@ -33,6 +34,24 @@ def test_many_shards_and_blocks_with_ties_and_a_hot_vector(spark):
     assert rows_of(found) == brute_force(rows, rows[::7], 5)
 
 
+def test_queries_skip_most_shards_of_clustered_vectors(spark, monkeypatch):
+    random, visits, meet = np.random.default_rng(4), [], vector_search._ShardedVectors.meet
+    centres = random.normal(size=(32, 12))
+    points = (1000 * centres / np.linalg.norm(centres, axis=1, keepdims=True)).repeat(60, axis=0)
+    rows = list(enumerate((points + random.normal(0, 20, points.shape)).astype(int).tolist()))
+
+    def counting(index, routed, block_queries):
+        visits.append(routed.count())
+        return meet(index, routed, block_queries)
+
+    monkeypatch.setattr(vector_search._ShardedVectors, "meet", counting)
+    monkeypatch.setattr(vector_search, "_OUTLINES_PER_TASK", 20)
+    queries, sharding = rows[::32], Sharding(shard_vectors=60)
+    found = top_inner_products(vectors_of(spark, rows), vectors_of(spark, queries), 5, sharding=sharding)
+    assert rows_of(found) == brute_force(rows, queries, 5)
+    assert visits[0] == len(queries) and visits[1] < 0.3 * 32 * len(queries)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [2**30 + 1, 3]), (2, [2**30 + 3, 1]), (3, [-1]), (4, []), (5, [1, 1, 9])]
     unusable = [(6, None), (7, [1, None]), (None, [5, 5])]
