@@ -89,8 +89,10 @@ def decode(parents: list[int], is_leaf: list[bool], log_odds: list[float]) -> np
 def fit_extractor(examples: DataFrame, folder: str, settings: Training = Training()) -> Extractor:
     """Learn from pages ``(html, main_text)``, whose main text has one block per line, and save a model in ``folder``.
 
-    Nulls are empty, and repeated pages count again. At least one page is needed.
+    Nulls are empty, and repeated pages count again. Without pages nothing is saved, and the extractor finds no text.
     """
+    if examples.isEmpty():
+        return Extractor(*[np.empty(0, int)] * len(Extractor._fields))
 
     def labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

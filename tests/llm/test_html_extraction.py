@@ -10,11 +10,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector
 
 from clickmill.llm import queries
 from clickmill.llm.corpus import read_corpus_table
-from clickmill.llm.html_extraction import decode, extract_main_text, layout_extractor
-from clickmill.llm.page_layouts import make_page
+from clickmill.llm.html_extraction import Training, decode, extract_main_text, fit_extractor, layout_extractor
+from clickmill.llm.page_features import node_features
+from clickmill.llm.page_layouts import layout_examples, make_page
 from clickmill.llm.page_trees import parse_pages
 from clickmill.sources.tables import small_table
 from tests.llm.support import with_clashes
@@ -125,6 +128,18 @@ def test_held_out_layouts(extractor):
     assert shared > 0.98 * sum(map(len, found)) and shared > 0.98 * sum(map(len, wanted))
 
 
+def test_tasks_predict_what_the_saved_model_does(spark, tmp_path):
+    examples, folder = layout_examples(spark, 20), str(tmp_path / "model")
+    assert fit_extractor(examples.limit(0), folder).main_texts([PAGES["semantic"]]) == [""]
+
+    small = fit_extractor(examples, folder, Training(trees=3, depth=4))
+    features = node_features(parse_pages(list(PAGES.values()))[0])
+    nodes = small_table(spark, enumerate(features.tolist()), "node int, features array<double>")
+    judged = GBTClassificationModel.load(folder).transform(nodes.withColumn("features", array_to_vector("features")))
+    chances = [probability[1] for _, probability in sorted(judged.select("node", "probability").collect())]
+    assert 1 / (1 + np.exp(-small.predict(features))) == pytest.approx(chances)
+
+
 def test_odd_pages(spark, extractor):
     paragraphs = [f"{FIRST} Part {number}." for number in range(20_000)]
     long_page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(paragraphs)}</article>"
