@@ -22,6 +22,9 @@ SALT = "_salt"
 # The stored size up to which broadcasting a dimension is always cheaper than shuffling the facts.
 MAX_DIMENSION_BYTES = 32 * 1024 * 1024
 
+# Rows can shrink to next to nothing when stored, so their number is bounded too.
+MAX_DIMENSION_ROWS = 2_000_000
+
 # A key below one part in this many is never salted, which bounds the list of hot keys.
 MAX_HOT_KEYS = 1000
 
@@ -134,9 +137,10 @@ def dimension_join(
 ) -> DataFrame:
     """Join facts with a table that does not grow with traffic, such as the app catalogue or a vocabulary.
 
-    It is broadcast if it is within ``MAX_DIMENSION_BYTES``, and otherwise left to ``lookup_join``.
+    It is broadcast if it is within ``MAX_DIMENSION_BYTES`` and ``MAX_DIMENSION_ROWS``, and else left to ``lookup_join``.
     """
-    if _size_in_bytes(dimension) > MAX_DIMENSION_BYTES:
+    is_small = _size_in_bytes(dimension) <= MAX_DIMENSION_BYTES
+    if not (is_small and (is_broadcastable(dimension) or dimension.count() <= MAX_DIMENSION_ROWS)):
         return lookup_join(facts, dimension, keys, how, match_nulls=match_nulls)
     return _join(facts, F.broadcast(dimension), keys, how, None, match_nulls)
 

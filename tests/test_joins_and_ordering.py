@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickmill.operators import joins, ordering
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 ROWS = 6000
 
@@ -97,3 +97,11 @@ def test_first_and_last_rows_are_taken_whole(spark):
     rows = spark.sql("VALUES ('a', 1, NULL), ('a', 2, 'x'), (NULL, 3, 'y'), (NULL, 4, NULL)").toDF("key", "n", "note")
     assert rows_of(ordering.first_per_key(rows, ["key"], ["n"])) == [(None, 3, "y"), ("a", 1, None)]
     assert rows_of(ordering.last_per_key(rows, ["key"], ["n"])) == [(None, 4, None), ("a", 2, "x")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("most_rows", [399, 400])
+def test_a_dimension_is_broadcast_only_if_its_rows_are_few_too(facts, lookup, monkeypatch, most_rows):
+    monkeypatch.setattr(joins, "MAX_DIMENSION_BYTES", 1 << 25)
+    monkeypatch.setattr(joins, "MAX_DIMENSION_ROWS", most_rows)
+    assert ("Broadcast" in physical_plan(joins.dimension_join(facts, lookup, ["key"]))) == (most_rows == 400)
