@@ -1,6 +1,7 @@
 """Every split and leaf is that of a brute-force search, and a fit neither repeats rounds nor depends on its tasks."""
 
 import pickle
+from collections.abc import Iterable
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
@@ -16,14 +17,13 @@ from clickmill.learning.blocks import Block, Level, Trial
 from clickmill.learning.boosting import ConversionModel
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE, is_split
-from clickmill.operators import sampling
 from clickmill.plans import daily_model as daily_plans
 from clickmill.plans import model_files
 from clickmill.plans.wide_model import DEEP_TREES
 from clickmill.queries import daily_model
-from clickmill.queries.model_files import read_sparse_files
+from clickmill.queries.model_files_sql import SPARSE_ROWS
 from clickmill.sources.storage import materialize
-from clickmill.sources.tables import read_table, small_table
+from clickmill.sources.tables import small_table
 from tests.support import rows_of, table
 
 EXACT = Boosting(
@@ -80,6 +80,22 @@ def check_model(model: ConversionModel, matrix: np.ndarray, labels: np.ndarray)
     return 1 / (1 + np.exp(-margins))
 
 
+def check_stumps(listed: Iterable[tuple], folder: str) -> None:
+    """Hold the rows of ``regularized_boosting_trees`` against the training lines as they are written."""
+    statement = f"SELECT line FROM ({SPARSE_ROWS}) JOIN training_files USING (line_id) WHERE data_set = 'train'"
+    lines = [line.split() for line in run_sql(statement, folder)["line"].to_pylist()]
+    matrix, labels = np.full((len(lines), 30), np.nan), np.array([int(label) for label, *_ in lines])
+    for row, (_, *pairs) in zip(matrix, lines):
+        for slot, value in (pair.split(":") for pair in pairs):
+            row[int(slot)] = float(value)
+
+    settings, margins = daily_plans.EXACT_STUMPS, np.zeros(len(lines))
+    for round_no, offered, *split, left, right in listed:
+        nodes = [(0, 1, *split, 0, 0), (1, 1, 0, 0, 0, 0, left, 0), (1, 2, 0, 0, 0, 0, right, 0)]
+        assert list(offered) == settings.offered_slots(30, round_no).tolist()
+        margins = check_tree(np.array(nodes, NODE), matrix, labels, margins, settings, round_no)
+
+
 @pytest.fixture(scope="module")
 def sample(spark):
     """Sparse rows with ties, a flag, a constant, empty slots and telling gaps, and the same as a matrix."""
@@ -126,19 +142,9 @@ def test_trees_and_scores_equal_brute_force(sample, changes):
 
 
 def test_the_listed_stumps_equal_brute_force(spark, data, monkeypatch):
-    monkeypatch.setattr(daily_plans, "EXACT_STUMPS", settings := daily_plans.EXACT_STUMPS.with_rounds(60))
-    lines = sampling.only(read_sparse_files(spark, data), "train")
-    lines = lines.join(read_table(spark, data, "training_files"), "line_id").select("label", "line").collect()
-    matrix, labels = np.full((len(lines), 30), np.nan), np.array([label for label, _ in lines])
-    for row, (_, line) in zip(matrix, lines):
-        for slot, value in (pair.split(":") for pair in line.split()[1:]):
-            row[int(slot)] = float(value)
-
-    listed, margins = rows_of(daily_model.regularized_boosting_trees(spark, data)), np.zeros(len(lines))
-    for round_no, offered, *split, left, right in listed:
-        nodes = [(0, 1, *split, 0, 0), (1, 1, 0, 0, 0, 0, left, 0), (1, 2, 0, 0, 0, 0, right, 0)]
-        assert offered == settings.offered_slots(30, round_no).tolist()
-        margins = check_tree(np.array(nodes, NODE), matrix, labels, margins, settings, round_no)
+    monkeypatch.setattr(daily_plans, "EXACT_STUMPS", daily_plans.EXACT_STUMPS.with_rounds(60))
+    listed = rows_of(daily_model.regularized_boosting_trees(spark, data))
+    check_stumps(listed, data)
     assert [row[0] for row in listed] == list(range(1, 61))
 
 

@@ -187,10 +187,11 @@ def test_ids_that_turn_hot_later_are_handed_over_with_no_row_lost_or_doubled(spa
     later_logged = [*[("hot", 5)] * 20, ("flood", 17), ("last", 50)]
     later_reported = [("hot", 6), *[("flood", 15)] * 20, *[("flood", 16)] * 20, ("last", 50)]
     logs = attribution_logs(spark, logged + later_logged, [*reported, (None, 5), (None, 5), *later_reported])
-    is_early, job = F.col("h") < len(logged), AttributionStream(spark, str(tmp_path), partitions=3)
+    is_early, job = F.col("h") < len(logged), AttributionStream(spark, str(tmp_path), partitions=4)
 
-    def partitions_of(side: str, condition: str) -> int:
-        return job.state(side).where(condition).select("partition_id").distinct().count()
+    def is_spread(side: str, condition: str, salt: str) -> bool:
+        salts, partitions = map(set, zip(*rows_of(job.state(side).where(condition), salt, "partition_id")))
+        return len(salts) == 4 and len(partitions) > 1
 
     with pytest.raises(RuntimeError, match="catch up"):
         job.spread_hot_ids()
@@ -202,7 +203,8 @@ def test_ids_that_turn_hot_later_are_handed_over_with_no_row_lost_or_doubled(spa
 
     job = AttributionStream(spark, str(tmp_path))
     landing.replay(job.start, logs, [~is_early & (F.col("ymd") < day(50))], str(tmp_path))
-    assert partitions_of("left", "click_id = 'hot'") > 1 and partitions_of("right", "reported_id = 'flood'") > 1
+    assert is_spread("left", "click_id = 'hot'", joins.SALT)
+    assert is_spread("right", "reported_id = 'flood'", "reported_salt")
     landing.replay(job.start, logs, [F.col("ymd") == day(50)], str(tmp_path))
 
     def arrivals(click_id: str, number: int) -> list:
