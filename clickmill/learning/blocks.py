@@ -1,6 +1,8 @@
 """Blocks of training rows with their margins, and what a task sums up over its blocks in one pass."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -8,10 +10,13 @@ import numpy as np
 import pyarrow as pa
 
 from clickmill.arrays import ranges, redrawn, run_starts
-from clickmill.learning.histograms import Bins, Histogram, merged, summed
+from clickmill.learning.histograms import Bins, Histogram, merged, search_bins, search_values, summed
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import Features, logistic, present_values
 
+# A level's histogram is searched by up to this many tasks.
+_SEARCH_SHARES = 32
+
 
 class Trial(NamedTuple):
     """One of the models that share a fit: the parts of the rows that it learns from, and those it is measured on."""
@@ -34,101 +39,136 @@ class Block(NamedTuple):
     slots: np.ndarray
     values: np.ndarray
     bins: np.ndarray
-    width: int
     margins: np.ndarray
 
-    @classmethod
-    def of(cls, rows: pa.Table, bins: Bins, width: int, trial_cnt: int) -> "Block":
-        rows = rows.sort_by("key")
-        offsets, slots, values = present_values(rows["slots"].combine_chunks(), rows["slot_values"].combine_chunks())
-        per_row = (rows[name].to_numpy() for name in ("key", "label", "part"))
-        return cls(*per_row, offsets, slots, values, bins.find(slots, values), width, np.zeros((trial_cnt, len(rows))))
-
-    def features(self) -> Features:
-        return Features(self.offsets, self.slots, self.values, self.width)
-
 
 class Level(NamedTuple):
-    """The next level of a trial's ``tree``. The blocks' margins lack the ``recent`` trees before it."""
+    """The next level of a trial's ``tree``. The blocks' margins lack the ``recent`` trees before it.
+
+    It too travels as a plain tuple.
+    """
 
     trial_no: int
-    trial: Trial
     round_no: int
     recent: list[np.ndarray]
     tree: np.ndarray
-    is_offered: np.ndarray
-    bin_cnt: int
-    unit: float
 
-    def bin_histogram(self, blocks: Iterable[tuple], with_absolute: bool) -> Histogram:
-        """The sums per node and bin, and in bin 0 those of the whole node."""
-        sum_cnt = 3 if with_absolute else 2
 
-        def of_block(block: tuple) -> Histogram:
-            block = Block(*block)
-            bases, amounts, owners, entries = self._entries(block)
+@dataclass(frozen=True)
+class Passes:
+    """The work of a fit's tasks. Each pass turns blocks into keyed histograms, and concludes from the merged ones."""
+
+    trials: Sequence[Trial]
+    bins: Bins
+    width: int
+    unit: float
+    task_cnt: int
+
+    def pack(self, rows: pa.Table) -> tuple:
+        """A new block of rows with ``key``, ``label``, ``part``, ``slots`` and ``slot_values``."""
+        rows = rows.sort_by("key")
+        offsets, slots, values = present_values(rows["slots"].combine_chunks(), rows["slot_values"].combine_chunks())
+        keys, labels, parts = (rows[name].to_numpy() for name in ("key", "label", "part"))
+        margins = np.zeros((len(self.trials), len(rows)))
+        return tuple(Block(keys, labels, parts, offsets, slots, values, self.bins.find(slots, values), margins))
+
+    def advance(self, block: tuple, rounds: list[list[np.ndarray]]) -> tuple:
+        """The block with these rounds' trees added to the margins of each trial."""
+        block = Block(*block)
+        features, rows = self._features(block), np.arange(len(block.keys))
+        margins = [features.advance(before, trees, rows) for before, *trees in zip(block.margins, *rounds)]
+        return tuple(block._replace(margins=np.array(margins)))
+
+    def bin_histograms(self, blocks: Iterable[tuple], level: tuple) -> Iterator[tuple[int, Histogram]]:
+        """The sums per node and bin, cut into shares by node and slot. Each share has the nodes' own sums in bin 0."""
+        level = Level(*level)
+        sum_cnt = 3 if self.trials[level.trial_no].settings.exact_splits and self.bins.is_mixed.any() else 2
+
+        def of_block(block: Block) -> Histogram:
+            bases, amounts, owners, entries = self._entries(block, level)
             per_bin = [column[owners] for column in amounts[:sum_cnt]]
             totals = summed(bases, amounts[:sum_cnt], self.unit)
             return merged(totals, summed(bases[owners] + block.bins[entries], per_bin, self.unit))
 
-        return reduce(merged, map(of_block, blocks), (np.empty(0, int), np.empty((0, sum_cnt), np.int64)))
-
-    def value_histograms(self, blocks: Iterable[tuple], cells: np.ndarray) -> Iterator[tuple[int, Histogram]]:
-        """For some cells of the ``bin_histogram``, each block's sums per distinct value."""
+        nothing = np.empty(0, int), np.empty((0, sum_cnt), np.int64)
+        cells, sums = reduce(merged, map(of_block, map(Block._make, blocks)), nothing)
+        shares, (nodes, numbers) = min(self.task_cnt, _SEARCH_SHARES), np.divmod(cells, len(self.bins.slots))
+        owners = (nodes + self.bins.slots[numbers]) % shares
+        for share in range(shares):
+            is_own = (owners == share) | (numbers == 0)
+            yield share, (cells[is_own], sums[is_own])
+
+    def cuts_between_bins(self, histogram: Histogram, trial_no: int) -> tuple[np.ndarray, np.ndarray]:
+        return search_bins(histogram, self.bins, self.unit, self.trials[trial_no].settings)
+
+    def value_histograms(
+        self, blocks: Iterable[tuple], level: tuple, cells: np.ndarray
+    ) -> Iterator[tuple[int, Histogram]]:
+        """For some cells of the ``bin_histograms``, each block's sums per distinct value."""
         for block in map(Block._make, blocks):
-            bases, amounts, owners, entries = self._entries(block)
+            bases, amounts, owners, entries = self._entries(block, Level(*level))
             keys = bases[owners] + block.bins[entries]
             wanted = np.flatnonzero(np.isin(keys, cells))
             for cell, own in _grouped(keys[wanted], wanted):
                 yield cell, summed(block.values[entries[own]], [each[owners[own]] for each in amounts[:2]], self.unit)
 
-    def _entries(self, block: Block) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    def cut_inside_bin(self, histogram: Histogram, trial_no: int, doubt: np.ndarray) -> np.ndarray:
+        return search_values(histogram, doubt, self.unit, self.trials[trial_no].settings)
+
+    def margin_histograms(
+        self, blocks: Iterable[tuple], rounds: list[list[np.ndarray]]
+    ) -> Iterator[tuple[tuple[int, ...], Histogram]]:
+        """Each block's positives and negatives per distinct margin, after each of these further rounds.
+
+        The keys are the round's place, the trial, the place of its measured part and a range of margins. The more
+        rows there are, the narrower the ranges.
+        """
+        ranges_per_unit = math.isqrt(16 * (self.task_cnt - 1))
+        for block in map(Block._make, blocks):
+            features = self._features(block)
+            for trial_no, trial in enumerate(self.trials):
+                for part_no, part in enumerate(trial.measured):
+                    rows = np.flatnonzero(block.parts == part)
+                    margins, classes = block.margins[trial_no, rows], [block.labels[rows], 1 - block.labels[rows]]
+                    for place, trees in enumerate(rounds):
+                        margins = features.advance(margins, [trees[trial_no]], rows)
+                        distinct, counts = summed(margins, classes, 1)
+                        for step, own in _grouped(np.floor(distinct * ranges_per_unit), np.arange(len(distinct))):
+                            yield (place, trial_no, part_no, step), (distinct[own], counts[own])
+
+    @staticmethod
+    def ranking(histogram: Histogram) -> tuple[float, int, int]:
+        """How often a positive beats a negative in a range of margins, ties counting half, and how many there are."""
+        positives, negatives = histogram[1].T
+        return float(positives @ (np.cumsum(negatives) - negatives / 2)), int(positives.sum()), int(negatives.sum())
+
+    def _features(self, block: Block) -> Features:
+        return Features(block.offsets, block.slots, block.values, self.width)
+
+    def _entries(self, block: Block, level: Level) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
         """The drawn rows in the deepest nodes, and their offered values.
 
         Per row: its node's first cell; its gradient, Hessian and absolute gradient. Per value: its row among those,
         and its place in the block.
         """
-        settings, features = self.trial.settings, block.features()
-        is_drawn = redrawn(block.keys, self.round_no) >> 11 < settings.row_sampling * (1 << 53)
-        rows = np.flatnonzero(is_drawn & np.isin(block.parts, self.trial.fitted))
-        nodes = features.leaves(self.tree, rows)
-        is_open = self.tree["depth"][nodes] == self.tree["depth"][-1]
+        (settings, fitted, _), depths = self.trials[level.trial_no], level.tree["depth"]
+        is_drawn = redrawn(block.keys, level.round_no) >> 11 < settings.row_sampling * (1 << 53)
+        features, rows = self._features(block), np.flatnonzero(is_drawn & np.isin(block.parts, fitted))
+        nodes = features.leaves(level.tree, rows)
+        is_open = depths[nodes] == depths[-1]
         rows, nodes = rows[is_open], nodes[is_open]
 
         labels = block.labels[rows]
-        chances = logistic(features.advance(block.margins[self.trial_no, rows], self.recent, rows))
+        chances = logistic(features.advance(block.margins[level.trial_no, rows], level.recent, rows))
         weights = np.where(labels == 1, settings.positive_weight, 1.0)
         gradients, hessians = weights * (chances - labels), weights * chances * (1 - chances)
 
-        lengths = np.diff(block.offsets)[rows]
+        lengths, is_offered = np.diff(block.offsets)[rows], np.zeros(self.width, bool)
+        is_offered[settings.offered_slots(self.width, level.round_no, int(depths[-1]))] = True
         entries, owners = ranges(block.offsets[rows], lengths), np.repeat(np.arange(len(rows)), lengths)
-        offered = np.flatnonzero(self.is_offered[block.slots[entries]])
-        return nodes * self.bin_cnt, [gradients, hessians, np.abs(gradients)], owners[offered], entries[offered]
-
-
-def advanced(block: tuple, recent: Sequence[list[np.ndarray]]) -> tuple:
-    """The block with each trial's recent trees added to its margins."""
-    block = Block(*block)
-    features, rows = block.features(), np.arange(len(block.keys))
-    margins = [features.advance(before, trees, rows) for before, trees in zip(block.margins, recent)]
-    return tuple(block._replace(margins=np.array(margins)))
-
-
-def margin_histograms(
-    blocks: Iterable[tuple], trials: Sequence[Trial], recent: Sequence[list[np.ndarray]], steps_per_unit: int
-) -> Iterator[tuple[tuple[int, ...], Histogram]]:
-    """Each block's positives and negatives per distinct margin, by recent round, trial, measure and step of margins."""
-    for block in map(Block._make, blocks):
-        features = block.features()
-        for trial_no, (trial, trees) in enumerate(zip(trials, recent)):
-            for measure_no, part in enumerate(trial.measured):
-                rows = np.flatnonzero(block.parts == part)
-                margins, classes = block.margins[trial_no, rows], [block.labels[rows], 1 - block.labels[rows]]
-                for tree_no, tree in enumerate(trees):
-                    margins = features.advance(margins, [tree], rows)
-                    distinct, counts = summed(margins, classes, 1)
-                    for step, own in _grouped(np.floor(distinct * steps_per_unit), np.arange(len(distinct))):
-                        yield (tree_no, trial_no, measure_no, step), (distinct[own], counts[own])
+        offered = np.flatnonzero(is_offered[block.slots[entries]])
+        amounts = [gradients, hessians, np.abs(gradients)]
+        return nodes * len(self.bins.slots), amounts, owners[offered], entries[offered]
 
 
 def _grouped(keys: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

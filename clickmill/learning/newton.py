@@ -27,13 +27,12 @@ from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.learning import histograms
-from clickmill.learning.blocks import Block, Level, Trial, advanced, margin_histograms
-from clickmill.learning.histograms import CUT, Bins, Histogram
+from clickmill.learning.blocks import Level, Passes, Trial
+from clickmill.learning.histograms import Bins, Histogram, best_per_node, grown, merged, still_in_doubt
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE, trees_from_lists
 from clickmill.operators.ordering import running_totals
-from clickmill.session import run_together
+from clickmill.session import run_together, share
 from clickmill.sources import storage
 
 log = logging.getLogger(__name__)
@@ -41,8 +40,8 @@ log = logging.getLogger(__name__)
 # What an area under the ROC curve counts for if its own rows, or the rows fitted on, lack a label.
 CHANCE_AUC = 0.5
 
-# A merging task hears from this many others at most, and a level's histogram is searched in up to this many shares.
-_FAN_IN, _SEARCH_SHARES = 64, 32
+# A merging task hears from this many others at most.
+_FAN_IN = 64
 
 
 class Boosted(NamedTuple):
@@ -179,9 +178,9 @@ class _Examples:
         slots, lows, sizes = (found[name].to_numpy() for name in ("slot", "low", "size"))
         return Bins(np.append(-1, slots), np.append(0.0, lows), np.append(1, sizes) > 1)
 
-    def blocks(self, pack: Callable[[pa.Table], Block]) -> RDD:
+    def blocks(self, passes: Callable[[], Passes]) -> RDD:
         def packed(rows: pa.Table) -> pa.Table:
-            return pa.table({"block": [pickle.dumps(tuple(pack(rows)))]})
+            return pa.table({"block": [pickle.dumps(passes().pack(rows))]})
 
         other = self._fitted_blocks + F.pmod("key", max(self._other_blocks, 1))
         number = F.when(F.col("is_fitted"), F.pmod("key", max(self._fitted_blocks, 1))).otherwise(other)
@@ -190,18 +189,18 @@ class _Examples:
 
 
 class _Grower:
-    """The jobs on the blocks. Their closures take local copies, since this object cannot travel to the tasks."""
+    """The jobs on the blocks. The tasks' code is broadcast once, so that a job carries little more than its trees."""
 
     def __init__(self, examples: _Examples, trials: Sequence[Trial]):
-        self._examples, self._trials, self._spark = examples, trials, examples.spark
-        self._bins, width, trial_cnt = examples.bins(), examples.width, len(trials)
-        # A broadcast cannot carry code, so it holds a plain tuple.
-        self._shared = shared = self._spark.sparkContext.broadcast(tuple(self._bins))
-        self.blocks = examples.blocks(lambda rows: Block.of(rows, Bins(*shared.value), width, trial_cnt))
+        self._spark, self._task_cnt, self._trials = examples.spark, examples.task_cnt, trials
+        passes = Passes(trials, examples.bins(), examples.width, examples.unit, examples.task_cnt)
+        self._passes = share(self._spark, passes)
+        self.blocks = examples.blocks(self._passes)
 
     def advanced(self, rounds: list[list[np.ndarray]]) -> RDD:
         """The blocks with these rounds' trees added to their margins."""
-        return self.blocks.map(partial(advanced, recent=list(zip(*rounds)))) if rounds else self.blocks
+        passes = self._passes
+        return self.blocks.map(lambda block: passes().advance(block, rounds))
 
     def grow(self, round_nos: range) -> list[list[np.ndarray]]:
         """Every trial's tree for each of the next rounds."""
@@ -209,76 +208,65 @@ class _Grower:
         return list(map(list, zip(*run_together(self._spark, fits))))
 
     def measure(self, rounds: list[list[np.ndarray]]) -> list[list[list[float]]]:
-        """The areas after each of the next rounds. Margins are ranked in ranges, the more rows the narrower."""
+        """The areas after each of the next rounds."""
         areas = [[[CHANCE_AUC] * len(trial.measured) for trial in self._trials] for _ in rounds]
-        if not any(areas[0]):
+        if not (self._task_cnt and any(areas[0])):
             return areas
-        steps = math.isqrt(16 * max(self._examples.task_cnt - 1, 0))
-        counted = partial(margin_histograms, trials=self._trials, recent=list(zip(*rounds)), steps_per_unit=steps)
-
-        def ranked(histogram: Histogram) -> tuple[float, int, int]:
-            positives, negatives = histogram[1].T
-            return float(positives @ (np.cumsum(negatives) - negatives / 2)), int(positives.sum()), int(negatives.sum())
-
+        rankings = self._run(
+            lambda passes, blocks: passes.margin_histograms(blocks, rounds),
+            lambda passes, key, histogram: (key, passes.ranking(histogram)),
+        )
         so_far = defaultdict(lambda: (0.0, 0, 0))
-        for (*curve, _), (wins, positives, negatives) in sorted(self._merged(counted).mapValues(ranked).collect()):
-            all_wins, above, below = so_far[tuple(curve)]
-            so_far[tuple(curve)] = all_wins + wins + positives * below, above + positives, below + negatives
-        for (tree_no, trial_no, measure_no), (wins, positives, negatives) in so_far.items():
+        for key, (wins, positives, negatives) in sorted(rankings):
+            all_wins, all_positives, below = so_far[key[:-1]]
+            so_far[key[:-1]] = all_wins + wins + positives * below, all_positives + positives, below + negatives
+        for (place, trial_no, part_no), (wins, positives, negatives) in so_far.items():
             if positives and negatives:
-                areas[tree_no][trial_no][measure_no] = wins / (positives * negatives)
+                areas[place][trial_no][part_no] = wins / (positives * negatives)
         return areas
 
     def _grow_trial(self, trial_no: int, round_nos: range) -> list[np.ndarray]:
-        trial, width, unit, recent = self._trials[trial_no], self._examples.width, self._examples.unit, []
+        settings, recent = self._trials[trial_no].settings, []
         for round_no in round_nos:
             tree = np.zeros(1, NODE)
-            for depth in range(trial.settings.max_depth):
-                if tree["depth"][-1] < depth or not self._examples.task_cnt:
-                    break
-                is_offered = np.isin(np.arange(width), trial.settings.offered_slots(width, round_no, depth))
-                level = Level(trial_no, trial, round_no, recent, tree, is_offered, len(self._bins.slots), unit)
-                tree = histograms.grown(tree, self._best_cuts(level), trial.settings)
+            for depth in range(settings.max_depth):
+                if self._task_cnt and tree["depth"][-1] == depth:
+                    tree = grown(tree, self._best_cuts(Level(trial_no, round_no, recent, tree)), settings)
             recent.append(tree)
         return recent
 
     def _best_cuts(self, level: Level) -> np.ndarray:
-        shared, settings, unit = self._shared, level.trial.settings, level.unit
-        shares = min(self._examples.task_cnt, _SEARCH_SHARES)
-        may_doubt = bool(settings.exact_splits and self._bins.is_mixed.any())
-
-        def in_shares(blocks: Iterable[tuple]) -> Iterator[tuple[int, Histogram]]:
-            cells, sums = level.bin_histogram(blocks, may_doubt)
-            nodes, numbers = np.divmod(cells, level.bin_cnt)
-            owners = (nodes + Bins(*shared.value).slots[numbers]) % shares
-            for share in range(shares):
-                is_own = (owners == share) | (numbers == 0)
-                yield share, (cells[is_own], sums[is_own])
-
-        searched = self._merged(in_shares).map(
-            lambda own: histograms.search_bins(own[1], Bins(*shared.value), unit, settings)
+        trial_no, level = level.trial_no, tuple(level)
+        searched = self._run(
+            lambda passes, blocks: passes.bin_histograms(blocks, level),
+            lambda passes, _, histogram: passes.cuts_between_bins(histogram, trial_no),
         )
-        cuts, doubts = map(np.concatenate, zip(*searched.collect()))
-        cuts = histograms.best_per_node(cuts)
-        if not len(doubts := histograms.still_in_doubt(doubts, cuts)):
+        cuts, doubts = map(np.concatenate, zip(*searched))
+        cuts = best_per_node(cuts)
+        if not len(doubts := still_in_doubt(doubts, cuts)):
             return cuts
-
-        closer = self._merged(partial(level.value_histograms, cells=doubts["cell"])).map(
-            lambda own: histograms.search_values(own[1], doubts[doubts["cell"] == own[0]], unit, settings)
+        closer = self._run(
+            lambda passes, blocks: passes.value_histograms(blocks, level, doubts["cell"]),
+            lambda passes, cell, histogram: passes.cut_inside_bin(histogram, trial_no, doubts[doubts["cell"] == cell]),
         )
-        return histograms.best_per_node(np.concatenate([cuts, *closer.collect()], dtype=CUT))
+        return best_per_node(np.concatenate([cuts, *closer]))
 
-    def _merged(self, summarize: Callable[[Iterable[tuple]], Iterable[tuple[Hashable, Histogram]]]) -> RDD:
-        """The keyed histograms of all tasks' blocks, added up by key: first in each task, and then up a tree."""
+    def _run(
+        self,
+        summarize: Callable[[Passes, Iterable[tuple]], Iterable[tuple[Hashable, Histogram]]],
+        conclude: Callable[[Passes, Hashable, Histogram], object],
+    ) -> list:
+        """One job: add the blocks' histograms up by key, first in each task and then up a tree, and conclude."""
+        passes = self._passes
 
-        def in_task(task_no: int, blocks: Iterable[tuple]) -> Iterable[tuple]:
+        def in_task(task_no: int, blocks: Iterable[tuple]) -> Iterator[tuple]:
             held = {}
-            for key, histogram in summarize(blocks):
-                held[key] = histograms.merged(held[key], histogram) if key in held else histogram
+            for key, histogram in summarize(passes(), blocks):
+                held[key] = merged(held[key], histogram) if key in held else histogram
             return (((key, task_no), histogram) for key, histogram in held.items())
 
-        pieces, senders = self.blocks.mapPartitionsWithIndex(in_task), self._examples.task_cnt
+        pieces, senders = self.blocks.mapPartitionsWithIndex(in_task), self._task_cnt
         while senders > 1:
             regrouped = pieces.map(lambda piece: ((piece[0][0], piece[0][1] // _FAN_IN), piece[1]))
-            pieces, senders = regrouped.reduceByKey(histograms.merged, senders), math.ceil(senders / _FAN_IN)
-        return pieces.map(lambda piece: (piece[0][0], piece[1]))
+            pieces, senders = regrouped.reduceByKey(merged, senders), math.ceil(senders / _FAN_IN)
+        return pieces.map(lambda piece: conclude(passes(), piece[0][0], piece[1])).collect()

@@ -1,11 +1,12 @@
 """A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -48,6 +49,18 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def share(spark: SparkSession, value: Result) -> Callable[[], Result]:
+    """Broadcast an object together with its code. Tasks call the result to get it, and a worker unpacks it once."""
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get() -> Result:
+        if "unpacked" not in shared.value:
+            shared.value["unpacked"] = pickle.loads(shared.value["packed"])
+        return shared.value["unpacked"]
+
+    return get
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side, and return their results in the order given."""
     with ThreadPoolExecutor(max_workers=limit) as pool:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.learning import histograms, newton
-from clickmill.learning.blocks import Block, Level, Trial
+from clickmill.learning.blocks import Level, Passes, Trial
 from clickmill.learning.boosting import ConversionModel
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE, is_split
@@ -227,6 +227,7 @@ def test_a_task_of_a_wide_fit_holds_far_more_than_it_sends():
     random, width, per_row = np.random.default_rng(0), 1595, 29
     lows = np.tile(np.arange(DEEP_TREES.max_bins, dtype=float), width)
     bins = histograms.Bins(np.append(-1, np.arange(width).repeat(DEEP_TREES.max_bins)), np.append(0, lows), None)
+    passes = Passes([Trial(DEEP_TREES)], bins, width, unit=1e-9, task_cnt=1)
 
     def block() -> tuple:
         """Rows whose slots and values are skewed, as those of bundles and their counts are."""
@@ -236,13 +237,12 @@ def test_a_task_of_a_wide_fit_holds_far_more_than_it_sends():
         lists = (pa.FixedSizeListArray.from_arrays(each.ravel(), per_row) for each in (slots, values))
         columns = {"key": random.integers(1 << 62, size=shape[0]), "label": random.integers(2, size=shape[0])}
         rows = pa.table({**columns, "part": [0] * shape[0], **dict(zip(("slots", "slot_values"), lists))})
-        return tuple(Block.of(rows, bins, width, 1))
+        return passes.pack(rows)
 
     blocks, tree = [block() for _ in range(DEEP_TREES.task_blocks)], np.zeros(2**DEEP_TREES.max_depth - 1, NODE)
     places = np.arange(len(tree))
     tree["depth"], tree["missing_left"] = np.log2(places + 1), True
     tree["slot"], tree["left"] = 55 * tree["depth"], np.where(places < len(tree) // 2, 2 * places + 1, places)
-    is_offered = np.isin(np.arange(width), DEEP_TREES.offered_slots(width, 1))
-    deepest = Level(0, Trial(DEEP_TREES), 1, [], tree, is_offered, len(bins.slots), 1e-9).bin_histogram(blocks, False)
+    [(_, deepest)] = passes.bin_histograms(blocks, Level(0, 1, [], tree))
     assert len(set(deepest[0] // len(bins.slots))) == 256
     assert len(pickle.dumps(deepest)) < 0.1 * len(pickle.dumps(blocks))
