@@ -52,6 +52,7 @@ def test_cuts_inside_strings_keys_and_arrays_change_nothing(spark, tmp_path):
     assert sorted(found, key=str) == sorted(expected, key=str) and len(stored.inputFiles()) > 25
 
 
+# These files are deliberately corrupted for the test.
 @pytest.mark.parametrize(
     ("text", "error", "message"),
     [

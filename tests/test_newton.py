@@ -24,7 +24,7 @@ from clickmill.queries import daily_model
 from clickmill.queries.model_files_sql import SPARSE_ROWS
 from clickmill.sources.storage import materialize
 from clickmill.sources.tables import small_table
-from tests.support import rows_of, table
+from tests.support import rows_of, run_sql, table
 
 EXACT = Boosting(
     max_depth=3,
@@ -188,6 +188,7 @@ def test_a_stopped_fit_resumes_to_the_same_bits_on_other_tasks(spark, sample, tm
     fitted_rounds[:] = [-7]
     with pytest.raises(OSError, match="stopped"):
         ConversionModel.fit(rows, "id", settings, progress)
+    # Deliberately cut off for the test, as by a stop in the middle of writing.
     [last_saved] = tmp_path.glob("*/000005.json")
     newton.storage.write_pieces(spark, str(last_saved), [last_saved.read_text()[:100]])
 
