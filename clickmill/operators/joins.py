@@ -137,7 +137,7 @@ def dimension_join(
 ) -> DataFrame:
     """Join facts with a table that does not grow with traffic, such as the app catalogue or a vocabulary.
 
-    It is broadcast if it is within ``MAX_DIMENSION_BYTES`` and ``MAX_DIMENSION_ROWS``, and else left to ``lookup_join``.
+    It is broadcast within ``MAX_DIMENSION_BYTES`` and ``MAX_DIMENSION_ROWS``, and else left to ``lookup_join``.
     """
     is_small = _size_in_bytes(dimension) <= MAX_DIMENSION_BYTES
     if not (is_small and (is_broadcastable(dimension) or dimension.count() <= MAX_DIMENSION_ROWS)):
