@@ -51,10 +51,12 @@ class Features:
     """Sparse rows with ascending slots below ``width``, ready to be sent down trees."""
 
     def __init__(self, offsets: np.ndarray, slots: np.ndarray, values: np.ndarray, width: int):
-        self._width, cell_cnt = width, width * (len(offsets) - 1)
+        self._width, self._cells, self._values = width, None, values
+        if (cell_cnt := width * (len(offsets) - 1)) == len(values):
+            return
         cells = np.repeat(np.arange(len(offsets) - 1) * width, np.diff(offsets)) + slots
         if cell_cnt <= _CELLS_PER_VALUE * len(values):
-            self._cells, self._values = None, np.full(cell_cnt, np.nan)
+            self._values = np.full(cell_cnt, np.nan)
             self._values[cells] = values
         else:
             self._cells, self._values = np.append(cells, cell_cnt), np.append(values, np.nan)
