@@ -4,12 +4,15 @@ A draw is a hash of a seed and the row's identity. Unlike ``rand`` it does not d
 row order, so a rerun, or a task retried after its executor was lost, makes the same choices.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Seed = int | str
 
 _MANTISSA_BITS = 53
+_NEVER = (1 << 63) - 1
 
 
 def uniform(seed: Seed, *identity: Column | str) -> Column:
@@ -21,3 +24,10 @@ def uniform(seed: Seed, *identity: Column | str) -> Column:
 def below(bound: Column | int, seed: Seed, *identity: Column | str) -> Column:
     """A bigint from 0 to ``bound`` - 1."""
     return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(bound))
+
+
+def failures(chance: float, seed: Seed, *identity: Column | str) -> Column:
+    """How many tries with this chance fail before the first succeeds; the largest bigint if none can."""
+    if not 0 < chance < 1:
+        return F.lit(0 if chance >= 1 else _NEVER).cast("bigint")
+    return F.floor(F.log1p(-uniform(seed, *identity)) / math.log1p(-chance))

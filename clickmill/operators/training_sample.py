@@ -10,6 +10,7 @@ from clickmill.functions import draws
 from clickmill.functions.labels import callback_converts, net_conversions
 from clickmill.operators.attribution import CALLBACK_COLUMNS
 from clickmill.operators.joins import dimension_join, lookup_join
+from clickmill.operators.log_sampling import sample_log
 from clickmill.operators.ordering import last_per_key
 from clickmill.operators.sampling import ORDER_SEED
 from clickmill.sources.storage import materialize
@@ -27,23 +28,13 @@ USAGE_LIMIT = 100
 # The click columns that sampling reads.
 SAMPLED_COLUMNS = tuple("click_id click_source device_id model app_id country media_bundle ts ymd h".split())
 
-# The copies of a row are numbered in runs of this length, so that no array grows with them.
-_COPIES_PER_RUN = 10_000
-
 
 def sample_clicks(
     attributed: DataFrame, negative_chance: float = NEGATIVE_CHANCE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Every converted row that has a device, and each other such row with ``negative_chance``.
-
-    The log has no unique key, so equal rows are counted, and each copy is drawn by its content and its number.
-    """
-    content = [*SAMPLED_COLUMNS, *CALLBACK_COLUMNS]
-    counted = attributed.where(F.col("device_id").isNotNull()).groupBy(content).count()
-    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_RUN))))
-    last = F.least(F.col("first") + _COPIES_PER_RUN - 1, "count")
-    copies = runs.withColumn("copy", F.explode(F.sequence("first", last)))
-    kept = copies.where(callback_converts() | (draws.uniform(seed, *content, "copy") < negative_chance))
+    """Every converted row that has a device, and each other such row with ``negative_chance``, as stored rows."""
+    clicks = attributed.where(F.col("device_id").isNotNull()).select(*SAMPLED_COLUMNS, *CALLBACK_COLUMNS)
+    kept = sample_log(clicks, callback_converts(), negative_chance, seed)
     conversion = net_conversions().alias("conversion")
     return kept.select("click_id", "device_id", "model", "app_id", "country", conversion, "media_bundle", "ymd")
 
@@ -77,8 +68,8 @@ def attach_usage(sampled: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def draw_sample(attributed: DataFrame, state: DataFrame, negative_chance: float = NEGATIVE_CHANCE) -> DataFrame:
-    """``sample_clicks`` with their devices' usage. Both inputs are evaluated once."""
-    return attach_usage(materialize(sample_clicks(attributed, negative_chance)), state)
+    """``sample_clicks`` with their devices' usage."""
+    return attach_usage(sample_clicks(attributed, negative_chance), state)
 
 
 def with_category(rows: DataFrame, catalog: DataFrame, app_column: str, name: str) -> DataFrame:

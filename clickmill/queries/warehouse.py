@@ -155,6 +155,6 @@ def training_sample_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All conversions and 1 in 10,000 other clicks of 16 days, each with its device's bundle usage."""
     logs, warehouse = Logs.read(spark, folder), _new_warehouse(spark)
     days = open_days(logs.clicks)
-    sampled = materialize(training_sample.sample_clicks(narrow_attributed(logs.clicks, logs.callbacks, days)))
+    sampled = training_sample.sample_clicks(narrow_attributed(logs.clicks, logs.callbacks, days))
     warehouse.sample.replace_partitions(training_sample.attach_usage(sampled, state_on(logs, days, sampled)), days)
     return warehouse.sample.read(days)
