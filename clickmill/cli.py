@@ -33,6 +33,7 @@ from clickmill.sources.text_files import read_lines
 from clickmill.streaming.attribution import AttributionStream
 from clickmill.streaming.landing import read_landing
 from clickmill.streaming.market import CandidateScoringStream
+from clickmill.streaming.scoring import ClickScoringStream
 from clickmill.streaming.state_log import StateChangeLogStream
 
 Arguments = argparse.Namespace
@@ -108,8 +109,15 @@ def wide_train(spark: SparkSession, args: Arguments) -> None:
     vectors = wide_model.training_set(
         stored.sample.read(), *_app_tables(spark, args), vocabulary, args.first_day, args.exclude_app
     )
-    fit = models.tune if args.tune else models.train
-    fit(vectors, vocabulary, storage.minute_stamp(), _settings(args))
+    fit, stamp = models.tune if args.tune else models.train, storage.minute_stamp()
+    fit(vectors, vocabulary, stamp, _settings(args))
+    models.publish(stamp, *_app_tables(spark, args))
+
+
+def wide_publish(spark: SparkSession, args: Arguments) -> None:
+    """Save a new edition of a wide model's pipeline, with the app categories and ranks as they are now."""
+    models = wide_model.WideModels(spark, args.models)
+    models.publish(args.stamp or models.latest_stamp(), *_app_tables(spark, args))
 
 
 def wide_score(spark: SparkSession, args: Arguments) -> None:
@@ -171,6 +179,14 @@ def stream_scores(spark: SparkSession, args: Arguments) -> None:
     job.start(read_landing(spark, args.candidates, "candidate_lines")).awaitTermination()
 
 
+def stream_wide_scores(spark: SparkSession, args: Arguments) -> None:
+    """Score the clicks that have landed, with a published wide model and the warehouse's latest state."""
+    models = wide_model.WideModels(spark, args.models)
+    pipeline = models.load_pipeline(args.stamp or models.latest_stamp())
+    job = ClickScoringStream(spark, args.output, pipeline, _warehouse(spark, args).state)
+    job.start(read_landing(spark, args.clicks, "click_log")).awaitTermination()
+
+
 def calibrate(spark: SparkSession, args: Arguments) -> None:
     """Turn the scores of a prediction log into probabilities, by curves that are fitted on it and saved."""
     predictions = read_table(spark, args.predictions, "prediction_log")
@@ -251,7 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(location, help="a folder, or catalog:NAMESPACE" if location == "tables" else None)
         if "warehouse" in locations:
             command.add_argument("--namespace", help="keep the warehouse in named tables of this catalog namespace")
-        elif "tables" in locations:
+        elif "tables" in locations and "output" in locations:
             command.add_argument("--app-dump", help="a text dump to read in place of the table app_catalog")
             command.add_argument("--rank-dump", help="a text dump to read in place of the table app_ranks")
         for field in dataclasses.fields(settings) if settings else ():
@@ -279,9 +295,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--exclude-app", nargs="+", default=[])
     command.add_argument("--tune", action="store_true", help="search depth and leaf weight first")
 
-    command = add(wide_score, "tables warehouse models")
-    command.add_argument("--day", **day)
-    command.add_argument("--stamp", help="default: that of the newest model")
+    scoring, publishing = add(wide_score, "tables warehouse models"), add(wide_publish, "tables models")
+    scoring.add_argument("--day", **day)
+    for command in (scoring, publishing, add(stream_wide_scores, "clicks warehouse models output")):
+        command.add_argument("--stamp", help="default: that of the newest model")
 
     command = add(market_run, "dump tables output", daily_model.STUMPS)
     command.add_argument("--country", default=cleaning.COUNTRY)

@@ -95,10 +95,10 @@ def lookup_join(
     A lookup within the broadcast threshold is broadcast. A larger one is shuffled, with the hot keys of the
     facts salted. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti', and ``where`` is a further join
     condition. In a chain of joins, pass the unjoined facts as ``census``: hot keys are then counted there,
-    without running the earlier joins.
+    without running the earlier joins. A stream cannot be counted, and is joined without salts.
     """
     census = facts if census is None else census
-    hot = [] if is_broadcastable(lookup) else hot_keys(census, keys)
+    hot = [] if census.isStreaming or is_broadcastable(lookup) else hot_keys(census, keys)
     return _join(*_salted(facts, lookup, keys, hot, census), how, where, match_nulls)
 
 

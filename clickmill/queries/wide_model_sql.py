@@ -116,3 +116,8 @@ FROM (
 """
 
 SCORING_VECTORS = _vectors(_with_app_details(_SCORING_PAIRS))
+
+SCORABLE_CLICKS = """
+SELECT DISTINCT click_id, ymd FROM click_log
+WHERE click_source IN (2, 5) AND click_id IS NOT NULL AND device_id IS NOT NULL
+"""
