@@ -71,3 +71,38 @@ SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT word) AS n_hit,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
+
+_NEAREST_ENTRIES = """
+nearest{step} AS (
+    SELECT vec_id, label, part, point, number,
+        list_sum([(point[i] - entry[i]) * (point[i] - entry[i]) FOR i IN range(1, len(point) + 1)]) AS distance
+    FROM parts JOIN codebooks{step} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, number) = 1
+)"""
+
+_IMPROVED_CODEBOOKS = _NEAREST_ENTRIES + """,
+codebooks{following} AS MATERIALIZED (
+    WITH cells AS (SELECT part, number, generate_subscripts(point, 1) AS place, unnest(point) AS x FROM nearest{step}),
+    means AS (SELECT part, number, place, floor(sum(x) / count(*))::BIGINT AS mean FROM cells GROUP BY ALL),
+    moved AS (SELECT part, number, list(mean ORDER BY place) AS centre FROM means GROUP BY part, number)
+    SELECT part, number, coalesce(centre, entry) AS entry FROM codebooks{step} LEFT JOIN moved USING (part, number)
+),"""
+
+COMPRESSED_VECTORS = f"""
+WITH vectors AS (
+    SELECT vec_id, label, [floor(4096 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector, len(embedding) // 8 AS width
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+parts AS MATERIALIZED (
+    SELECT vec_id, label, part, vector[part * width + 1 : (part + 1) * width] AS point FROM vectors, range(8) t(part)
+),
+codebooks0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS number, point AS entry
+    FROM parts QUALIFY number < 16
+),{"".join(_IMPROVED_CODEBOOKS.format(step=step, following=step + 1) for step in range(6))}
+{_NEAREST_ENTRIES.format(step=6)}
+SELECT vec_id, string_agg(printf('%02x', number), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+    (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(array_to_string(flatten(list(entry ORDER BY part, number)), ',')) FROM codebooks6) codebooks_sha256
+FROM nearest6 GROUP BY vec_id, label
+"""

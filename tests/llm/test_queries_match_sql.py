@@ -10,6 +10,7 @@ STATEMENTS = {
     queries.repeated_lines: queries_sql.REPEATED_LINES,
     queries.nearest_vectors: queries_sql.NEAREST_VECTORS,
     queries.benchmark_leaks: queries_sql.BENCHMARK_LEAKS,
+    queries.compressed_vectors: queries_sql.COMPRESSED_VECTORS,
 }
 
 
