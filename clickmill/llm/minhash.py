@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,6 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmill.arrays import mix, offsets_of, run_starts
 from clickmill.llm.batches import list_array, slices
@@ -42,6 +44,11 @@ class Similarity:
         differs = 1 - (self.percent / 100) ** self.band_rows
         return math.ceil(math.log(self.miss_chance) / math.log(differs)) if differs else 1
 
+    def holds(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two whole sets are similar."""
+        union = np.count_nonzero(run_starts(np.sort(np.concatenate([left, right]))))
+        return union > 0 and 100 * (len(left) + len(right) - union) >= self.percent * union
+
 
 def _odd_multipliers(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
@@ -117,14 +124,39 @@ def list_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs ``(doc_id, other_id)`` whose whole sets are similar. Only ``other_id`` may be a hot key."""
 
-    def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
-        union = np.count_nonzero(run_starts(np.sort(np.concatenate([left, right]))))
-        return union > 0 and 100 * (len(left) + len(right) - union) >= similarity.percent * union
-
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text"), "other_text"):
             sides = (shingle_sets(batch[name], similarity.shingle_words) for name in ("text", "other_text"))
-            yield batch.select(["doc_id", "other_id"]).filter(np.fromiter(map(is_similar, *sides), bool))
+            yield batch.select(["doc_id", "other_id"]).filter(np.fromiter(map(similarity.holds, *sides), bool))
 
     both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
     return both.mapInArrow(confirmed, "doc_id bigint, other_id bigint")
+
+
+def tile_members(pairs: DataFrame) -> DataFrame:
+    """Each document once per ``tile`` of pairs that it is in, with the ``partners`` there that have smaller ids."""
+    low, high = F.least("doc_id", "other_id"), F.greatest("doc_id", "other_id")
+    ends = pairs.select("tile", low.alias("low"), F.explode(F.array(low, high)).alias("doc_id"))
+    return ends.groupBy("tile", "doc_id").agg(F.collect_list(F.nullif("low", "doc_id")).alias("partners"))
+
+
+def confirm_in_tiles(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``confirm`` for many pairs among few documents: a text is moved and shingled once per ``tile``, not per pair.
+
+    A task holds the sets of one tile at a time, so each tile must name a bounded number of shingles.
+    """
+
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_tile, held = None, {}
+        for batch in slices(batches, "text"):
+            members = (batch[name].to_pylist() for name in ("tile", "doc_id", "partners"))
+            links = []
+            for tile, doc_id, partners, own in zip(*members, shingle_sets(batch["text"], similarity.shingle_words)):
+                if tile != open_tile:
+                    open_tile, held = tile, defaultdict(list)
+                links += [(doc_id, other) for other in partners for its in held[other] if similarity.holds(own, its)]
+                held[doc_id].append(own)
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
+
+    tiles = tile_members(pairs).join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    return tiles.mapInArrow(confirmed, "doc_id bigint, other_id bigint")

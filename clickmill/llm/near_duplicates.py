@@ -10,9 +10,10 @@ bucket is capped and none is expanded into all its pairs.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions import draws
 from clickmill.llm.components import connected_components
 from clickmill.llm.corpus import join_summary, text_or_empty
-from clickmill.llm.minhash import Similarity, confirm, list_shingles, sign
+from clickmill.llm.minhash import Similarity, confirm, confirm_in_tiles, list_shingles, sign
 from clickmill.operators.joins import dimension_join
 from clickmill.operators.ordering import top_per_group
 from clickmill.sources.storage import frees_scratch, materialize
@@ -20,6 +21,11 @@ from clickmill.sources.storage import frees_scratch, materialize
 # How many members of an unsettled bucket are compared with the rest in the first, second and every later pass.
 _PIVOTS = (8, 64, 512)
 
+# Pairs are verified in tiles, each side of which has about this many shingles. A document counts as at least
+# ``_LEAST_WEIGHT`` of them, which bounds the pairs of a tile too.
+_SIDE_SHINGLES = 1 << 20
+_LEAST_WEIGHT = 1 << 10
+
 
 @frees_scratch
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -127,7 +133,7 @@ def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.withColumn("reach", F.row_number().over(commonest_first).cast("bigint"))
     reach, size = F.col("reach"), F.col("size")
     can_link = (100 * reach >= similarity.percent * size) & (_slack(reach, size + F.col("least_size"), similarity) >= 0)
-    return members.where(can_link).select("bucket", "doc_id", "size", "reach")
+    return members.where(can_link).select("bucket", "doc_id", "size", "reach", "holders")
 
 
 def _settle(texts: DataFrame, components: DataFrame, verified: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,10 +150,11 @@ def _settle(texts: DataFrame, components: DataFrame, verified: DataFrame, simila
         if passes:
             peers = members.groupBy("bucket", "component_id").count()
             ranked, order = join_summary(members, peers, ["bucket", "component_id"]), ["count", *order]
-        pivots = materialize(top_per_group(ranked, ["bucket"], order, _PIVOTS[min(passes, len(_PIVOTS) - 1)]))
+        pivot_cnt = _PIVOTS[min(passes, len(_PIVOTS) - 1)]
+        pivots = materialize(top_per_group(ranked, ["bucket"], order, pivot_cnt))
 
-        pairs = materialize(_pivot_pairs(members, pivots, verified, similarity))
-        links, verified = materialize(confirm(pairs, texts, similarity)), verified.union(pairs)
+        pairs = materialize(_pivot_pairs(members, pivots, pivot_cnt, verified, similarity))
+        links, verified = materialize(confirm_in_tiles(pairs, texts, similarity)), verified.union(pairs.drop("tile"))
         if not links.isEmpty():
             components = connected_components(components.union(links))
         members, passes = members.join(pivots, columns, "left_anti").select(columns), passes + 1
@@ -158,11 +165,24 @@ def _ends(*ids: str) -> tuple[Column, Column]:
     return F.least(*ids).alias("low"), F.greatest(*ids).alias("high")
 
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, verified: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile(pivot_cnt: int) -> Column:
+    """Where a member meets a pivot, when a bucket's members and pivots of about their size are cut into sides.
+
+    Tiles sort by their bucket. So if each pair goes to the least of its tiles, the pairs gather in few buckets.
+    """
+    weight = F.pow(2, F.ceil(F.log2(F.greatest("size", "pivot.size", F.lit(_LEAST_WEIGHT)))))
+    counts = {"doc_id": F.col("holders"), "pivot.doc_id": F.least("holders", F.lit(pivot_cnt))}
+    sides = (draws.below(F.ceil(count * weight / _SIDE_SHINGLES), "tile", name) for name, count in counts.items())
+    return F.col("bucket").bitwiseXOR(F.shiftrightunsigned(F.xxhash64(weight, *sides), 32))
+
+
+def _pivot_pairs(
+    members: DataFrame, pivots: DataFrame, pivot_cnt: int, verified: DataFrame, similarity: Similarity
+) -> DataFrame:
     met = members.join(pivots.select("bucket", F.struct(*members.columns).alias("pivot")), "bucket")
     can_link = _slack(F.least("reach", "pivot.reach"), F.col("size") + F.col("pivot.size"), similarity) >= 0
     met = met.where(can_link & (F.col("component_id") != F.col("pivot.component_id")))
     # Two pivots meet twice, and any two documents may meet in many buckets.
-    once = met.groupBy(*_ends("doc_id", "pivot.doc_id")).agg(F.min("pivot.doc_id").alias("other_id"))
+    once = met.groupBy(*_ends("doc_id", "pivot.doc_id")).agg(F.min(_tile(pivot_cnt)).alias("tile"))
     once = once.join(verified.select(*_ends("doc_id", "other_id")), ["low", "high"], "left_anti")
-    return once.select(F.coalesce(F.nullif("low", "other_id"), "high").alias("doc_id"), "other_id")
+    return once.toDF("doc_id", "other_id", "tile")

@@ -1,5 +1,6 @@
 """Near-duplicate groups equal those of comparing every pair."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 
 from clickmill.llm import near_duplicates
 from clickmill.llm.components import connected_components
-from clickmill.llm.minhash import CirculantMinHash, Similarity, confirm, shingle_sets
+from clickmill.llm.minhash import CirculantMinHash, Similarity, confirm, confirm_in_tiles, shingle_sets
 from clickmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from clickmill.sources.tables import small_table
 from tests.llm.support import documents, words
@@ -39,6 +40,23 @@ def brute_force(texts: dict, width: int) -> list[tuple]:
     return sorted((each, len(sets[each]), root, each == root) for each, root in smallest_reachable(sets, links).items())
 
 
+@pytest.fixture
+def verified(monkeypatch) -> list[list]:
+    """The pairs of every verification that the test makes."""
+    calls = []
+
+    def recording(verify):
+        def record(pairs, *others):
+            calls.append(pairs.collect())
+            return verify(pairs, *others)
+
+        return record
+
+    for verify in (confirm, confirm_in_tiles):
+        monkeypatch.setattr(near_duplicates, verify.__name__, recording(verify))
+    return calls
+
+
 def test_coordinates_are_one_permutation_shifted_round():
     hasher, hashes = CirculantMinHash(6, 8, seed=3), shingle_sets(pa.array([words("w", 3000)]), 5)[0][::200]
     random = np.random.default_rng(3)
@@ -69,40 +87,50 @@ def test_groups_match_brute_force_on_odd_and_borderline_texts(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_bucket_of_all_documents_loses_no_link_and_is_not_expanded(spark, monkeypatch):
+def test_a_bucket_of_all_documents_loses_no_link_and_is_not_expanded(spark, monkeypatch, verified):
     random, passage = Random(1), words("common", 60)
     texts = [f"{passage} {words(f'own{number}_', random.randint(6, 60))}" for number in range(200)]
     texts += [f"{text} end" for text in texts[100:130]]
     # These differ only in words that many of them have, so that no filter tells them apart.
     texts += [" ".join(random.sample(words("pool", 40).split(), 30)) for _ in range(30)]
     random.shuffle(texts)
-    sign, compared = near_duplicates.sign, []
-
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(near_duplicates, "confirm", counting)
+    sign = near_duplicates.sign
     monkeypatch.setattr(
         near_duplicates, "sign", lambda *given: sign(*given).selectExpr("* EXCEPT (buckets)", "array(1L) AS buckets")
     )
     found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(shingle_words=1))
     assert rows_of(found) == brute_force(dict(enumerate(texts)), 1)
-    assert len(compared) > 2 and sum(compared) < 4 * len(texts)
+    assert len(verified) > 2 and sum(map(len, verified)) < 4 * len(texts)
 
 
-def test_no_pair_of_templated_texts_is_verified_twice(spark, monkeypatch):
-    random, verified = Random(2), []
+def test_no_pair_of_templated_texts_is_verified_twice(spark, verified):
+    random = Random(2)
     texts = [" ".join(f"{words(f's{slot}_', 12)} {random.choice('ab')}" for slot in range(12)) for _ in range(50)]
-
-    def recording(pairs, *others):
-        verified.extend(map(frozenset, pairs.collect()))
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(near_duplicates, "confirm", recording)
     found = rows_of(find_near_duplicates(documents(spark, enumerate(texts)), Similarity(shingle_words=8)))
     assert found == brute_force(dict(enumerate(texts)), 8) and 1 < sum(kept for *_, kept in found) < len(texts)
-    assert len(verified) == len(set(verified))
+    assert max(Counter(frozenset(pair[:2]) for pairs in verified for pair in pairs).values()) == 1
+
+
+def test_tiles_stay_small_and_move_far_fewer_texts_than_pairs_would(spark, monkeypatch, verified):
+    random = Random(3)
+    texts = [" ".join(f"{words(f's{slot}_', 9)} {random.choice('ab')}" for slot in range(24)) for _ in range(160)]
+    monkeypatch.setattr(near_duplicates, "_PIVOTS", (512,))
+    monkeypatch.setattr(near_duplicates, "_SIDE_SHINGLES", 16 * near_duplicates._LEAST_WEIGHT)
+    found = rows_of(find_near_duplicates(documents(spark, enumerate(texts))))
+    assert found == brute_force(dict(enumerate(texts)), 5) and 1 < sum(kept for *_, kept in found) < len(texts)
+
+    pairs = [pair for pairs in verified[1:] for pair in pairs]
+    tiles = Counter(tile for tile, _ in {(pair.tile, end) for pair in pairs for end in pair[:2]})
+    assert len(pairs) > 3000 and tiles.total() < 2 * len(pairs) / 4 and max(tiles.values()) <= 3 * 16
+
+
+def test_tiles_confirm_the_same_pairs_also_of_an_id_with_two_texts(spark):
+    texts = [(1, words("a", 50)), (1, words("b", 50)), (2, words("a", 49)), (3, words("b", 49)), (4, words("a", 9))]
+    texts = small_table(spark, texts, "doc_id bigint, text string")
+    pairs = [(1, 2, 7), (3, 1, 7), (2, 3, 7), (4, 1, 8), (2, 4, 9)]
+    pairs = small_table(spark, pairs, "doc_id bigint, other_id bigint, tile bigint")
+    for verify in (confirm, confirm_in_tiles):
+        assert sorted(map(sorted, rows_of(verify(pairs, texts, Similarity())))) == [[1, 2], [1, 3]]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
