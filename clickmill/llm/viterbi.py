@@ -11,6 +11,9 @@ import numpy as np
 
 _LANE_WORDS = 128
 
+# How often all lanes whose start has changed run side by side.
+_GUESSED_RUNS = 3
+
 
 class Spans(NamedTuple):
     """Runs of words with one label, in order. Together they hold every word, and none crosses a text's border."""
@@ -31,38 +34,49 @@ def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> Spans:
         return Spans(*[texts] * 4)
     floors = np.full(len(scores), -penalty, scores.dtype)
     floors[offsets[texts]] = 0
-    lags = _lags(scores, floors)
+    # Of several words in a row that favour no label, only the first can change the lags.
+    is_telling = scores.any(axis=1)
+    matters = is_telling | np.roll(is_telling, 1) | (floors == 0)
+    lags = _lags(scores.compress(matters, axis=0), floors[matters]).take(np.cumsum(matters) - 1, axis=0)
 
     is_entered = np.roll(lags, 1, axis=0) < -penalty
     is_entered[offsets[texts]] = True
-    since = np.maximum.accumulate(is_entered * np.arange(len(lags), dtype=np.int32)[:, None], axis=0)
+    places, labels = np.arange(len(lags), dtype=np.int32), lags.argmax(axis=1)
+    firsts = np.maximum.accumulate(is_entered * places[:, None], axis=0)[places, labels]
+    lasts = _traced_back(offsets[texts + 1] - 1, firsts - 1)
+    return Spans(np.searchsorted(offsets, lasts, "right") - 1, firsts[lasts], lasts, labels[lasts])
+
 
-    found, lasts = [], offsets[texts + 1] - 1
-    while len(texts):
-        labels = lags[lasts].argmax(axis=1)
-        firsts = since[lasts, labels]
-        found.append((texts, firsts, lasts, labels))
-        goes_on = firsts > offsets[texts]
-        texts, lasts = texts[goes_on], firsts[goes_on] - 1
-    spans = Spans(*map(np.concatenate, zip(*found)))
-    order = np.argsort(spans.firsts)
-    return Spans(*(column[order] for column in spans))
+def _traced_back(ends: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """All places on the ways from ``ends`` along ``before`` to -1, ascending. Each round doubles the step."""
+    steps, is_reached = np.append(before, -1), np.zeros(len(before) + 1, bool)
+    is_reached[ends] = is_reached[-1] = True
+    while not is_reached[further := steps[is_reached]].all():
+        is_reached[further], steps = True, steps[steps]
+    return np.flatnonzero(is_reached[:-1])
 
 
 def _lags(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """How far the best path that gives a word each label lies below the best of all paths to that word."""
     spare = -len(scores) % _LANE_WORDS
-    steps = np.pad(scores, ((0, spare), (0, 0))).reshape(-1, _LANE_WORDS, scores.shape[1]).transpose(1, 2, 0)
-    floors = np.pad(floors, (0, spare)).reshape(-1, _LANE_WORDS).T
+    steps = np.pad(scores, ((0, spare), (0, 0))).reshape(-1, _LANE_WORDS, scores.shape[1]).transpose(1, 2, 0).copy()
+    floors = np.pad(floors, (0, spare)).reshape(-1, _LANE_WORDS).T.copy()
 
-    lags, incoming, stale = np.empty_like(steps), np.zeros_like(steps[0]), np.arange(steps.shape[2])
+    lags, incoming, lane_cnt = np.empty_like(steps), np.zeros_like(steps[0]), steps.shape[2]
+    stale, runs = np.arange(lane_cnt), 0
     while len(stale):
-        current, run = incoming[:, stale], steps.take(stale, axis=2)
-        for step, floor in zip(run, floors.take(stale, axis=1)):
+        # Where guesses keep failing, a lane waits for the one before it, instead of running again after each of them.
+        is_due = (runs < _GUESSED_RUNS) | (np.diff(stale, prepend=-2) > 1)
+        due = stale[is_due]
+        if runs:
+            incoming[:, due] = lags[-1][:, due - 1]
+        current, run = incoming[:, due], steps.take(due, axis=2)
+        for step, floor in zip(run, floors.take(due, axis=1)):
             step += np.maximum(current, floor)
             step -= step.max(axis=0)
             current = step
-        lags[:, :, stale] = run
-        stale = 1 + np.flatnonzero((incoming[:, 1:] != lags[-1, :, :-1]).any(axis=0))
-        incoming[:, 1:] = lags[-1, :, :-1]
+        lags[:, :, due] = run
+        after = due[due + 1 < lane_cnt] + 1
+        is_outdated = (incoming[:, after] != lags[-1][:, after - 1]).any(axis=0)
+        stale, runs = np.union1d(stale[~is_due], after[is_outdated]), runs + 1
     return lags.transpose(2, 0, 1).reshape(-1, scores.shape[1])[: len(scores)]

@@ -69,6 +69,38 @@ def test_faint_evidence_is_carried_through_many_lanes():
     assert (labels_of(scores, np.array([0, 2000, 3000]), 10) == [1] * 2000 + [0] * 1000).all()
 
 
+def word_by_word(scores: np.ndarray, penalty: int) -> int:
+    totals = [0] * scores.shape[1]
+    for row in scores.tolist():
+        floor = max(totals) - penalty
+        totals = [max(total, floor) + score for total, score in zip(totals, row)]
+    return max(totals)
+
+
+@pytest.mark.parametrize("kind", ["silent", "twins", "drifting", "alternating", "patchy"])
+def test_long_texts_that_defeat_the_guesses_equal_a_plain_pass(kind):
+    random, size, penalty = np.random.default_rng(0), 20_000, 3000
+    scores = np.zeros((size, 3), np.int32)
+    if kind == "twins":
+        scores[:, 2] = random.integers(-900, 0, size)
+    elif kind == "drifting":
+        scores[:] = random.integers(-2, 1, scores.shape)
+    elif kind == "alternating":
+        scores[::2, :2] = scores[1::2, 2] = -8000
+    elif kind == "patchy":
+        scores[:] = random.integers(-1500, 1, scores.shape) * (random.random((size, 1)) < 0.1)
+    scores[0, 0] -= 5
+    assert worth(scores, labels_of(scores, np.array([0, size]), penalty), penalty) == word_by_word(scores, penalty)
+
+
+def test_words_without_evidence_take_no_steps(monkeypatch):
+    stepped, lags = [], viterbi._lags
+    monkeypatch.setattr(viterbi, "_lags", lambda scores, floors: stepped.append(len(scores)) or lags(scores, floors))
+    scores = np.zeros((1_000_000, 2), np.int32)
+    scores[0, 0] = -1
+    assert labels_of(scores, np.array([0, len(scores)]), 10).all() and stepped == [2]
+
+
 def test_words_end_where_the_script_changes_and_keep_their_marks():
     words = Alphabet().words(pa.array(["́ CaféДом 7😀", "", "हिन्दी 天気"]))
     assert words.spelt().tobytes().decode("utf-32-le").split("\0") == ["café", "дом", "हिन्दी", "天", "気", ""]
