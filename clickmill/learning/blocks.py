@@ -12,7 +12,7 @@ import pyarrow as pa
 from clickmill.arrays import ranges, redrawn, run_starts
 from clickmill.learning.histograms import Bins, Histogram, merged, search_bins, search_values, summed
 from clickmill.learning.settings import Boosting
-from clickmill.learning.trees import Features, logistic, present_values
+from clickmill.learning.trees import Coded, Features, is_sparse, logistic, present_values
 
 # A level's histogram is searched by up to this many tasks.
 _SEARCH_SHARES = 32
@@ -29,6 +29,10 @@ class Trial(NamedTuple):
 class Block(NamedTuple):
     """Rows in the order of their ``keys``, which are hashes of their ids. ``margins`` has a row for each trial.
 
+    A value is held as the number of its bin, usually in two bytes. That tells its slot, and its side of every split
+    between bins. The ``values`` themselves are kept if a split can fall inside a bin. Sparse rows keep those and their
+    ``slots``, because every pass would have to look all of them up again.
+
     Spark holds blocks as plain tuples.
     """
 
@@ -36,8 +40,8 @@ class Block(NamedTuple):
     labels: np.ndarray
     parts: np.ndarray
     offsets: np.ndarray
-    slots: np.ndarray
-    values: np.ndarray
+    slots: np.ndarray | None
+    values: np.ndarray | None
     bins: np.ndarray
     margins: np.ndarray
 
@@ -69,8 +73,14 @@ class Passes:
         rows = rows.sort_by("key")
         offsets, slots, values = present_values(rows["slots"].combine_chunks(), rows["slot_values"].combine_chunks())
         keys, labels, parts = (rows[name].to_numpy() for name in ("key", "label", "part"))
+        # A row that is only measured can lie below all bins of a slot, so each slot has a further number for that.
+        found, bin_cnt = self.bins.find(slots, values), len(self.bins.slots)
+        bins = np.where(self.bins.slots[found] == slots, found, bin_cnt + slots)
+        bins = bins.astype(np.min_scalar_type(bin_cnt + self.width))
+        if not is_sparse(self.width * len(rows), len(values)):
+            slots, values = None, values if any(map(self._splits_bins, self.trials)) else None
         margins = np.zeros((len(self.trials), len(rows)))
-        return tuple(Block(keys, labels, parts, offsets, slots, values, self.bins.find(slots, values), margins))
+        return tuple(Block(keys, labels, parts, offsets, slots, values, bins, margins))
 
     def advance(self, block: tuple, rounds: list[list[np.ndarray]]) -> tuple:
         """The block with these rounds' trees added to the margins of each trial."""
@@ -82,7 +92,7 @@ class Passes:
     def bin_histograms(self, blocks: Iterable[tuple], level: tuple) -> Iterator[tuple[int, Histogram]]:
         """The sums per node and bin, cut into shares by node and slot. Each share has the nodes' own sums in bin 0."""
         level = Level(*level)
-        sum_cnt = 3 if self.trials[level.trial_no].settings.exact_splits and self.bins.is_mixed.any() else 2
+        sum_cnt = 3 if self._splits_bins(self.trials[level.trial_no]) else 2
 
         def of_block(block: Block) -> Histogram:
             bases, amounts, owners, entries = self._entries(block, level)
@@ -142,8 +152,16 @@ class Passes:
         positives, negatives = histogram[1].T
         return float(positives @ (np.cumsum(negatives) - negatives / 2)), int(positives.sum()), int(negatives.sum())
 
+    def _splits_bins(self, trial: Trial) -> bool:
+        return trial.settings.exact_splits and self.bins.is_mixed.any()
+
     def _features(self, block: Block) -> Features:
-        return Features(block.offsets, block.slots, block.values, self.width)
+        slots, values = block.slots, block.values
+        if slots is None:
+            slots = Coded(np.append(self.bins.slots, np.arange(self.width)), block.bins)
+        if values is None:
+            values = Coded(np.append(self.bins.lows, np.full(self.width, -np.inf)), block.bins)
+        return Features(block.offsets, slots, values, self.width)
 
     def _entries(self, block: Block, level: Level) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
         """The drawn rows in the deepest nodes, and their offered values.
@@ -163,10 +181,10 @@ class Passes:
         weights = np.where(labels == 1, settings.positive_weight, 1.0)
         gradients, hessians = weights * (chances - labels), weights * chances * (1 - chances)
 
-        lengths, is_offered = np.diff(block.offsets)[rows], np.zeros(self.width, bool)
+        lengths, is_offered = np.diff(block.offsets)[rows], np.zeros(self.width + 1, bool)
         is_offered[settings.offered_slots(self.width, level.round_no, int(depths[-1]))] = True
         entries, owners = ranges(block.offsets[rows], lengths), np.repeat(np.arange(len(rows)), lengths)
-        offered = np.flatnonzero(is_offered[block.slots[entries]])
+        offered = np.flatnonzero(Coded(is_offered[self.bins.slots], block.bins)[entries])
         amounts = [gradients, hessians, np.abs(gradients)]
         return nodes * len(self.bins.slots), amounts, owners[offered], entries[offered]
 

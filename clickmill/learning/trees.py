@@ -47,15 +47,32 @@ def present_values(slots: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.nd
     return offsets, slots.flatten().to_numpy()[is_present], numbers[is_present]
 
 
+def is_sparse(cell_cnt: int, value_cnt: int) -> bool:
+    return cell_cnt > _CELLS_PER_VALUE * value_cnt
+
+
+class Coded:
+    """An array that is held as places in a small table, and looked up only where it is indexed."""
+
+    def __init__(self, table: np.ndarray, codes: np.ndarray):
+        self._table, self._codes = table, codes
+
+    def __len__(self) -> int:
+        return len(self._codes)
+
+    def __getitem__(self, places: np.ndarray | slice) -> np.ndarray:
+        return self._table.take(self._codes[places])
+
+
 class Features:
     """Sparse rows with ascending slots below ``width``, ready to be sent down trees."""
 
-    def __init__(self, offsets: np.ndarray, slots: np.ndarray, values: np.ndarray, width: int):
+    def __init__(self, offsets: np.ndarray, slots: np.ndarray | Coded, values: np.ndarray | Coded, width: int):
         self._width, self._cells, self._values = width, None, values
         if (cell_cnt := width * (len(offsets) - 1)) == len(values):
             return
-        cells = np.repeat(np.arange(len(offsets) - 1) * width, np.diff(offsets)) + slots
-        if cell_cnt <= _CELLS_PER_VALUE * len(values):
+        cells, values = np.repeat(np.arange(len(offsets) - 1) * width, np.diff(offsets)) + slots[:], values[:]
+        if not is_sparse(cell_cnt, len(values)):
             self._values = np.full(cell_cnt, np.nan)
             self._values[cells] = values
         else:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.learning import histograms, newton
-from clickmill.learning.blocks import Level, Passes, Trial
+from clickmill.learning.blocks import Block, Level, Passes, Trial
 from clickmill.learning.boosting import ConversionModel
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE, is_split
@@ -224,6 +224,26 @@ def test_lost_caches_are_read_back_from_the_checkpoint(sample, monkeypatch):
     check_model(ConversionModel.fit(rows, "id", settings), matrix, labels)
 
 
+@pytest.mark.parametrize("present", [1.0, 0.6], ids=["dense", "with gaps"])
+def test_blocks_of_bin_numbers_are_small_and_go_down_trees_like_their_values(present):
+    random, (row_cnt, width) = np.random.default_rng(2), (2000, 40)
+    matrix = random.choice([-np.inf, -5, -1, -0.5, 0, 0.3, 1, 7, np.inf], (row_cnt, width))
+    matrix[random.random(matrix.shape) >= present] = np.nan
+    # The last slot has no bins, and every other one has values below its first.
+    slots, lows = np.arange(width - 1).repeat(9), np.tile(np.arange(-1.0, 8), width - 1)
+    bins = histograms.Bins(np.append(-1, slots), np.append(0, lows), np.ones(len(slots) + 1, bool))
+    passes = Passes([Trial(Boosting())], bins, width, unit=1e-9, task_cnt=1)
+    lists = {"slots": [list(range(width))] * row_cnt, "slot_values": matrix.tolist()}
+    block = passes.pack(pa.table({"key": range(row_cnt), "label": [0] * row_cnt, "part": [0] * row_cnt, **lists}))
+    assert Block(*block).values is None and Block(*block).bins.nbytes == 2 * np.count_nonzero(~np.isnan(matrix))
+
+    for slot, threshold, missing_left in product((0, 17, width - 2), (-1, 0, 1, 7), (False, True)):
+        leaves = [(1, place, 0, 0, 0, 0, place, 0) for place in (1, 2)]
+        stump = np.array([(0, 1, slot, threshold, missing_left, 0, 0, 0), *leaves], NODE)
+        goes_left = np.where(np.isnan(matrix[:, slot]), missing_left, matrix[:, slot] < threshold)
+        assert (Block(*passes.advance(block, [[stump]])).margins[0] == np.where(goes_left, 1, 2)).all()
+
+
 def test_a_task_of_a_wide_fit_holds_far_more_than_it_sends():
     random, width, per_row = np.random.default_rng(0), 1595, 29
     lows = np.tile(np.arange(DEEP_TREES.max_bins, dtype=float), width)
