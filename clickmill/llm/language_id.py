@@ -5,9 +5,10 @@ the word's letter grams scores them. The Viterbi algorithm then labels all words
 every change of language.
 
 Learning is one pass in which tasks count grams and Spark adds the counts up. Neither it nor prediction moves a text.
+A long text is scored piece by piece, so a task's memory does not grow with its length times the languages.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from clickmill.arrays import offsets_of
 from clickmill.llm.batches import SLICE_BYTES, list_array, slices
 from clickmill.llm.corpus import text_or_empty, unwrapped
 from clickmill.llm.scripts import SCRIPTS, Alphabet, ScriptWords
-from clickmill.llm.viterbi import best_spans
+from clickmill.llm.viterbi import Spans, best_spans
 from clickmill.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -128,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switching: Switchi
 
     @F.arrow_udf(_FOUND)
     def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labeller = _Labeller(LanguageModel(**shared.value), switching)
+        labeller = _Labeller(LanguageModel(**shared.value), switching, 2 * slice_bytes)
         for texts in batches:
             parts = slices([pa.record_batch({"text": texts})], "text", slice_bytes)
             yield pa.concat_arrays([labeller.label(part["text"]) for part in parts])
@@ -157,8 +158,8 @@ def _count(labelled: DataFrame, languages: list[str], settings: Learning) -> np.
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 letters, grams = np.split(counts[languages.index(lang)], [len(SCRIPTS)])
-                for part in slices([batch.filter(pc.equal(batch["lang"], lang))], "text"):
-                    words = alphabet.words(part["text"])
+                parts = slices([batch.filter(pc.equal(batch["lang"], lang))], "text")
+                for words in (piece for part in parts for piece in alphabet.words(part["text"]).pieces(SLICE_BYTES)):
                     np.add.at(letters, words.scripts, words.lengths)
                     for places in _gram_buckets(words.spelt(), settings.longest_gram, buckets):
                         grams += np.bincount(places, minlength=buckets)
@@ -171,11 +172,25 @@ def _count(labelled: DataFrame, languages: list[str], settings: Learning) -> np.
     return counts
 
 
+def _chances(pieces: Iterable[np.ndarray], spans: Spans) -> np.ndarray:
+    """How probable each span's language is, given the scores of all its words."""
+    chances, done, unfinished = np.empty(len(spans.lasts)), 0, 0
+    for scores in pieces:
+        ending = slice(*np.searchsorted(spans.lasts, [done, done + len(scores)]))
+        cuts = np.append(0, spans.lasts[ending] + 1 - done)
+        sums = np.add.reduceat(np.pad(scores, ((0, 1), (0, 0))), cuts, dtype=np.int64)
+        sums[0] += unfinished
+        evidence, unfinished, done = sums[:-1] / STEPS_PER_NAT, sums[-1], done + len(scores)
+        own = evidence[np.arange(len(evidence)), spans.labels[ending]]
+        chances[ending] = np.exp(own - np.logaddexp.reduce(evidence, axis=1))
+    return chances
+
+
 class _Labeller:
-    """What a task needs to label its texts."""
+    """What a task needs to label its texts. It holds the scores of about ``piece_size`` code points at a time."""
 
-    def __init__(self, model: LanguageModel, switching: Switching):
-        self._model, self._alphabet = model, Alphabet()
+    def __init__(self, model: LanguageModel, switching: Switching, piece_size: int):
+        self._model, self._alphabet, self._piece_size = model, Alphabet(), piece_size
         self._names = pa.array([*model.languages, UNDETERMINED])
         self._penalty = round(STEPS_PER_NAT * switching.penalty)
         self._word_evidence = round(STEPS_PER_NAT * switching.word_evidence)
@@ -200,13 +215,14 @@ class _Labeller:
 
     def label(self, texts: pa.Array) -> pa.Array:
         words = self._alphabet.words(texts)
-        scores = self.word_scores(words)
-        spans = best_spans(scores, words.word_offsets, self._penalty)
+        pieces = words.pieces(self._piece_size)
+        # The scores are needed twice, and are worked out again unless they are a single piece.
+        held = [self.word_scores(words)] if len(pieces) == 1 else None
+        spans = best_spans(held or map(self.word_scores, pieces), words.word_offsets, self._penalty)
+        chances = _chances(held or map(self.word_scores, pieces), spans)
 
-        evidence = np.add.reduceat(scores, spans.firsts, dtype=np.int64) / STEPS_PER_NAT
-        chances = np.exp(evidence[np.arange(len(evidence)), spans.labels] - np.logaddexp.reduce(evidence, axis=1))
         sizes = np.add.reduceat(words.lengths, spans.firsts)
-        letters, likely_letters = np.zeros((2, len(texts), scores.shape[1]))
+        letters, likely_letters = np.zeros((2, len(texts), len(self._model.languages)))
         np.add.at(letters, (spans.texts, spans.labels), sizes)
         np.add.at(likely_letters, (spans.texts, spans.labels), sizes * np.minimum(chances, 1))
 

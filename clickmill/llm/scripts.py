@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +64,14 @@ class ScriptWords(NamedTuple):
         letters[np.cumsum(sizes) - 1] = 0
         return letters
 
+    def pieces(self, size: int) -> list["ScriptWords"]:
+        """The words in order, in runs that span about ``size`` code points. Each keeps the offsets of the whole."""
+        cuts = [*np.flatnonzero(run_starts(self.starts // size)), len(self.starts)]
+        runs = (slice(first, stop) for first, stop in pairwise(cuts))
+        return [
+            self._replace(scripts=self.scripts[run], starts=self.starts[run], lengths=self.lengths[run]) for run in runs
+        ]
+
 
 class Alphabet:
     """Lookup tables over all code points, which a task builds once."""

@@ -5,6 +5,7 @@ and runs again if the lane before it ends otherwise (Maleki, Musuvathi and Mytko
 penalty behind forget their past, so two runs are usually enough, and integer scores make the outcome exact.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,29 +25,47 @@ class Spans(NamedTuple):
     labels: np.ndarray
 
 
-def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> Spans:
+def best_spans(pieces: Iterable[np.ndarray], offsets: np.ndarray, penalty: int) -> Spans:
     """Label each text's words so that their ``scores[word, label]``, less ``penalty`` per change, add up the most.
 
+    The scores come in ``pieces`` of consecutive words, which may cut through texts, and only one is held at a time.
     Of equally good labellings, the one that ends with the lower label wins, and then the longer last span.
     """
     texts = np.flatnonzero(np.diff(offsets))
     if not len(texts):
         return Spans(*[texts] * 4)
-    floors = np.full(len(scores), -penalty, scores.dtype)
-    floors[offsets[texts]] = 0
-    # Of several words in a row that favour no label, only the first can change the lags.
-    is_telling = scores.any(axis=1)
-    matters = is_telling | np.roll(is_telling, 1) | (floors == 0)
-    lags = _lags(scores.compress(matters, axis=0), floors[matters]).take(np.cumsum(matters) - 1, axis=0)
-
-    is_entered = np.roll(lags, 1, axis=0) < -penalty
-    is_entered[offsets[texts]] = True
-    places, labels = np.arange(len(lags), dtype=np.int32), lags.argmax(axis=1)
-    firsts = np.maximum.accumulate(is_entered * places[:, None], axis=0)[places, labels]
+    starts_text = np.zeros(offsets[-1], bool)
+    starts_text[offsets[texts]] = True
+    labels, firsts = map(np.concatenate, zip(*_last_spans(pieces, starts_text, penalty)))
     lasts = _traced_back(offsets[texts + 1] - 1, firsts - 1)
     return Spans(np.searchsorted(offsets, lasts, "right") - 1, firsts[lasts], lasts, labels[lasts])
 
 
+def _last_spans(
+    pieces: Iterable[np.ndarray], starts_text: np.ndarray, penalty: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the words of each piece, the label and the first word of the span with which their best paths end."""
+    done, last_lags, last_since = 0, 0, 0
+    for piece in pieces:
+        places = np.arange(done, done + len(piece), dtype=np.int32)
+        # The word before the piece goes in front, as the start of a text whose scores are that word's lags.
+        scores, is_first = np.pad(piece, ((1, 0), (0, 0))), np.append(True, starts_text[places])
+        scores[0] = last_lags
+        floors = np.where(is_first, 0, -penalty).astype(scores.dtype)
+
+        # Of several words in a row that favour no label, only the first can change the lags.
+        is_telling = scores.any(axis=1)
+        matters = is_telling | np.roll(is_telling, 1) | is_first
+        lags = _lags(scores.compress(matters, axis=0), floors[matters]).take(np.cumsum(matters) - 1, axis=0)
+
+        is_entered = lags[:-1] < -penalty
+        is_entered[is_first[1:]] = True
+        since = np.maximum.accumulate(np.where(is_entered, places[:, None], last_since), axis=0)
+        labels = lags[1:].argmax(axis=1)
+        yield labels, since[places - done, labels]
+        done, last_lags, last_since = done + len(piece), lags[-1], since[-1]
+
+
 def _traced_back(ends: np.ndarray, before: np.ndarray) -> np.ndarray:
     """All places on the ways from ``ends`` along ``before`` to -1, ascending. Each round doubles the step."""
     steps, is_reached = np.append(before, -1), np.zeros(len(before) + 1, bool)

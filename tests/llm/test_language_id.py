@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.arrays import offsets_of
-from clickmill.llm import queries, viterbi
+from clickmill.llm import language_id, queries, viterbi
 from clickmill.llm.corpus import read_corpus_table
 from clickmill.llm.language_id import LanguageModel, Learning, fit_languages, identify_languages
 from clickmill.llm.scripts import SCRIPTS, Alphabet
@@ -45,8 +45,8 @@ def worth(scores: np.ndarray, labels, penalty: int) -> int:
     return sum(row[label] for row, label in zip(scores, labels)) - penalty * sum(a != b for a, b in pairwise(labels))
 
 
-def labels_of(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> np.ndarray:
-    spans = viterbi.best_spans(scores, offsets, penalty)
+def labels_of(scores: np.ndarray, offsets: np.ndarray, penalty: int, pieces: int = 1) -> np.ndarray:
+    spans = viterbi.best_spans(np.array_split(scores, pieces), offsets, penalty)
     assert (spans.firsts >= offsets[spans.texts]).all() and (spans.lasts < offsets[spans.texts + 1]).all()
     return np.repeat(spans.labels, spans.lasts - spans.firsts + 1)
 
@@ -58,6 +58,7 @@ def test_no_labelling_is_better(monkeypatch, penalty):
     offsets = offsets_of(random.integers(0, 8, 25))
     scores = random.integers(-6, 1, (offsets[-1], 3)).astype(np.int32)
     labels = labels_of(scores, offsets, penalty)
+    assert all((labels_of(scores, offsets, penalty, pieces) == labels).all() for pieces in (2, 13, len(scores)))
     for first, stop in pairwise(offsets):
         best = max(worth(scores[first:stop], each, penalty) for each in product(range(3), repeat=stop - first))
         assert worth(scores[first:stop], labels[first:stop], penalty) == best
@@ -98,7 +99,16 @@ def test_words_without_evidence_take_no_steps(monkeypatch):
     monkeypatch.setattr(viterbi, "_lags", lambda scores, floors: stepped.append(len(scores)) or lags(scores, floors))
     scores = np.zeros((1_000_000, 2), np.int32)
     scores[0, 0] = -1
-    assert labels_of(scores, np.array([0, len(scores)]), 10).all() and stepped == [2]
+    assert labels_of(scores, np.array([0, len(scores)]), 10).all() and stepped == [3]
+
+
+def test_texts_that_are_scored_in_pieces_get_the_same_spans_and_scores(spark, model, monkeypatch):
+    mixed = " ".join(text for text, _ in LESSONS if text) + " αβγ δεζ " * 20
+    docs = documents(spark, enumerate([mixed * 5, None, "x" * 500, LESSONS[2][0] * 30, "12"]))
+    whole = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score", "spans")
+    monkeypatch.setattr(language_id, "SLICE_BYTES", 16)
+    assert rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score", "spans") == whole
+    assert len(whole[0][3]) > 15 and np.array_equal(fit_languages(lessons(spark, LESSONS)).weights, model.weights)
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
