@@ -1,11 +1,11 @@
 """Decision trees as arrays of nodes, and the rows that they sort into leaves."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from clickmill.arrays import offsets_of
+from clickmill.arrays import offsets_of, ranges
 
 # Nodes lie level by level. Values below the threshold go to the node ``left`` and others to the one after it; a leaf
 # is its own ``left``. ``weight`` is the Hessian sum of the rows that the node was fitted on.
@@ -25,6 +25,9 @@ NODE = np.dtype(
 # Rows are spread out into a full table if that has at most this many cells for each value.
 _CELLS_PER_VALUE = 4
 
+# Sparser rows are spread out too, but this many cells at a time, before they go down at least this many levels.
+_TABLE_CELLS, _LEVELS_WORTH_A_TABLE = 1 << 21, 24
+
 
 def is_split(tree: np.ndarray) -> np.ndarray:
     return tree["left"] != np.arange(len(tree))
@@ -77,6 +80,7 @@ class Features:
             self._values[cells] = values
         else:
             self._cells, self._values = np.append(cells, cell_cnt), np.append(values, np.nan)
+            self._offsets, self._slots = offsets, slots
 
     def _at(self, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
         wanted = rows * self._width + slots
@@ -95,8 +99,29 @@ class Features:
             nodes = tree["left"][nodes] + ((values >= thresholds[nodes]) | np.isnan(values) & missing_right[nodes])
         return np.broadcast_to(nodes, rows.shape)
 
-    def advance(self, margins: np.ndarray, trees: Iterable[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    def advance(self, margins: np.ndarray, trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
         """The margins of these rows after more trees, which are added one by one so that no bit depends on batching."""
+        if self._cells is not None and sum(tree["depth"][-1] for tree in trees) >= _LEVELS_WORTH_A_TABLE:
+            return self._advance_in_tables(margins, trees, rows)
         for tree in trees:
             margins = margins + tree["value"][self.leaves(tree, rows)]
         return margins
+
+    def _advance_in_tables(self, margins: np.ndarray, trees: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
+        """A table has a column for each slot that the trees ask for, and a last one that takes all other values."""
+        asked = np.unique(np.concatenate([tree["slot"] for tree in trees]))
+        columns, width = np.full(self._width, len(asked)), len(asked) + 1
+        columns[asked] = np.arange(len(asked))
+        margins, trees = margins.copy(), [tree.copy() for tree in trees]
+        for tree in trees:
+            tree["slot"] = columns[tree["slot"]]
+
+        step = max(_TABLE_CELLS // width, 1)
+        for run in (slice(first, first + step) for first in range(0, len(rows), step)):
+            starts, numbers = self._offsets[rows[run]], np.arange(len(rows[run]))
+            entries = ranges(starts, lengths := self._offsets[rows[run] + 1] - starts)
+            table = np.full(len(numbers) * width, np.nan)
+            table[np.repeat(numbers * width, lengths) + columns[self._slots[entries]]] = self._values[entries]
+            spread = Features(np.arange(len(numbers) + 1) * width, np.empty(0, int), table, width)
+            margins[run] = spread.advance(margins[run], trees, numbers)
+        return margins

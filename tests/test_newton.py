@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.learning import histograms, newton
+from clickmill.learning import histograms, newton, trees
 from clickmill.learning.blocks import Block, Level, Passes, Trial
 from clickmill.learning.boosting import ConversionModel
 from clickmill.learning.settings import Boosting
@@ -244,6 +244,33 @@ def test_blocks_of_bin_numbers_are_small_and_go_down_trees_like_their_values(pre
         assert (Block(*passes.advance(block, [[stump]])).margins[0] == np.where(goes_left, 1, 2)).all()
 
 
+@pytest.mark.parametrize("table_cells", [1, 500, 1 << 21])
+def test_sparse_rows_get_the_margins_of_a_plain_walk_down_many_trees(monkeypatch, table_cells):
+    monkeypatch.setattr(trees, "_TABLE_CELLS", table_cells)
+    random, width, places = np.random.default_rng(3), 90, np.arange(15)
+    matrix = np.where(random.random((200, width)) < 0.15, random.normal(size=(200, width)), np.nan)
+    matrix[:2] = matrix[-1] = np.nan
+    forest = np.zeros((10, len(places)), NODE)
+    forest["depth"], forest["left"] = np.log2(places + 1), np.where(places < 7, 2 * places + 1, places)
+    forest["slot"], forest["missing_left"] = (random.integers(high, size=forest.shape) for high in (width, 2))
+    forest["threshold"], forest["value"] = random.normal(size=(2, *forest.shape))
+
+    def walk(row: np.ndarray, margin: float) -> float:
+        for tree in forest:
+            node = tree[0]
+            for _ in range(3):
+                goes_left = node["missing_left"] if np.isnan(value := row[node["slot"]]) else value < node["threshold"]
+                node = tree[node["left"] + (not goes_left)]
+            margin += node["value"]
+        return margin
+
+    lists = pa.array([list(range(width))] * len(matrix)), pa.array(matrix.tolist())
+    features = trees.Features(*trees.present_values(*lists), width)
+    for rows in (np.arange(1, 200, 3), np.arange(0)):
+        before = random.normal(size=len(rows))
+        assert features.advance(before, list(forest), rows).tolist() == list(map(walk, matrix[rows], before))
+
+
 def test_a_task_of_a_wide_fit_holds_far_more_than_it_sends():
     random, width, per_row = np.random.default_rng(0), 1595, 29
     lows = np.tile(np.arange(DEEP_TREES.max_bins, dtype=float), width)
