@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmill.arrays import mix, offsets_of, run_starts
 from clickmill.llm.batches import list_array, slices
+from clickmill.llm.memory import returns_memory
 from clickmill.llm.words import find_words
 
 # The shingles whose coordinates are held at once, so that a long text stays within the processor's cache.
@@ -91,6 +92,7 @@ def sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``(doc_id, text)``: the size and a 128-bit digest of its set, and its bucket in every band."""
     bands, rows = similarity.bands, similarity.band_rows
 
+    @returns_memory
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = CirculantMinHash(bands * rows, similarity.universe_bits, similarity.seed)
         for batch in slices(batches, "text"):
@@ -112,6 +114,7 @@ def sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def list_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``(doc_id, text)``: its whole set as the array ``shingles``."""
 
+    @returns_memory
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -124,6 +127,7 @@ def list_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs ``(doc_id, other_id)`` whose whole sets are similar. Only ``other_id`` may be a hot key."""
 
+    @returns_memory
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text"), "other_text"):
             sides = (shingle_sets(batch[name], similarity.shingle_words) for name in ("text", "other_text"))
@@ -146,6 +150,7 @@ def confirm_in_tiles(pairs: DataFrame, texts: DataFrame, similarity: Similarity)
     A task holds the sets of one tile at a time, so each tile must name a bounded number of shingles.
     """
 
+    @returns_memory
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_tile, held = None, {}
         for batch in slices(batches, "text"):

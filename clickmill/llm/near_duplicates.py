@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickmill.functions import draws
 from clickmill.llm.components import connected_components
 from clickmill.llm.corpus import join_summary, text_or_empty
+from clickmill.llm.memory import small_batches
 from clickmill.llm.minhash import Similarity, confirm, confirm_in_tiles, list_shingles, sign
 from clickmill.operators.joins import dimension_join
 from clickmill.operators.ordering import top_per_group
@@ -39,7 +40,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
-    signed = materialize(sign(texts, similarity))
+    with small_batches(docs.sparkSession):
+        signed = materialize(sign(texts, similarity))
+        components = _components(texts, signed, similarity)
+    return _with_component(signed.select("doc_id", "n_shingles"), components).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    )
+
+
+def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     copies = materialize(_followers(linkable.select("doc_id", F.col("digest").alias("bucket"))))
@@ -52,12 +61,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     components = connected_components(links.union(copies.select("doc_id", "other_id")))
 
     texts = materialize(_texts_of(texts, _unsettled(followers.select("bucket", "doc_id"), components).select("doc_id")))
-    if not texts.isEmpty():
-        components = _settle(texts, components, pairs, similarity)
-
-    return _with_component(signed.select("doc_id", "n_shingles"), components).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    return components if texts.isEmpty() else _settle(texts, components, pairs, similarity)
 
 
 def drop_near_duplicates(

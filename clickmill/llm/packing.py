@@ -24,6 +24,7 @@ from clickmill.arrays import offsets_of
 from clickmill.functions import draws
 from clickmill.llm.batches import binary_array, flat_bytes, list_array, places_in_runs, slices, value_counts
 from clickmill.llm.corpus import numbered, text_or_empty, unwrapped
+from clickmill.llm.memory import returns_memory, small_batches
 from clickmill.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, SharedTokenizer
 from clickmill.sources.storage import materialize
 
@@ -67,6 +68,7 @@ def pack_sequences(docs: DataFrame, tokenizer: SharedTokenizer, settings: Packin
     """
     id_type = tokenizer.narrowest_type()
 
+    @returns_memory
     def local_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = []
         for pieces in _pieces(batches, tokenizer, settings.capacity, id_type):
@@ -79,7 +81,8 @@ def pack_sequences(docs: DataFrame, tokenizer: SharedTokenizer, settings: Packin
 
     schema = "length bigint, ids binary, pieces array<struct<doc_id: bigint, start: bigint, length: bigint>>"
     bins = _texts(docs).mapInArrow(local_bins, schema)
-    bins = materialize(bins.select(F.monotonically_increasing_id().alias("bin"), "*"))
+    with small_batches(docs.sparkSession):
+        bins = materialize(bins.select(F.monotonically_increasing_id().alias("bin"), "*"))
     is_final = F.col("length") >= settings.full_share * settings.capacity
 
     members = F.sort_array(F.collect_list(F.struct("offset", "ids", "pieces")))
