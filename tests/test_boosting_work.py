@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickmill.learning import columns
+from clickmill.learning import columns, newton
 from clickmill.learning.blocks import Block, Level, Passes, Trial
 from clickmill.learning.histograms import Bins
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE
+from tests.test_boosting import examples
 
 ALL_ROWS = Boosting(max_depth=2, row_sampling=1.0).with_rounds(2)
 
@@ -53,3 +54,24 @@ def test_trees_that_overflow_the_table_of_spread_slots_give_the_same_margins(mon
     rounds = [[np.array([(0, 1, slot, 2, True, 0, 0, 0), *leaves], NODE)] for slot in slots]
     monkeypatch.setattr(columns, "_TABLE_CELLS", 100)
     assert (Block(*passes.advance(block, rounds)).margins[0] == (matrix[:, slots] >= 2).sum(axis=1)).all()
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    return examples(spark, 600)
+
+
+def listed(boosted: newton.Boosted) -> list:
+    return [[tree.tolist() for tree in trees] for trees in boosted.trees]
+
+
+@pytest.mark.parametrize(("block_cnt", "task_cnt"), [(0, 0), (1, 1), (4, 4), (24, 12), (60, 12), (360, 24)])
+def test_blocks_are_spread_over_whole_waves_of_cores(block_cnt, task_cnt):
+    assert newton.task_count(block_cnt, block_cnt * Boosting().block_values, 12, Boosting()) == task_cnt
+
+
+def test_taking_idle_cores_changes_no_bit(rows, monkeypatch):
+    trials = [Trial(replace(ALL_ROWS, block_values=600))]
+    on_one_task = listed(newton.boost(rows, "id", trials))
+    monkeypatch.setattr(newton, "_VALUES_WORTH_A_TASK", 1)
+    assert listed(newton.boost(rows, "id", trials)) == on_one_task
