@@ -75,3 +75,13 @@ def test_taking_idle_cores_changes_no_bit(rows, monkeypatch):
     on_one_task = listed(newton.boost(rows, "id", trials))
     monkeypatch.setattr(newton, "_VALUES_WORTH_A_TASK", 1)
     assert listed(newton.boost(rows, "id", trials)) == on_one_task
+
+
+@pytest.mark.parametrize(("bin_cnt", "share_cnt"), [(4, 1), (5000, 4)])
+def test_a_histogram_is_searched_in_as_few_shares_as_its_size_needs(bin_cnt, share_cnt):
+    matrix, root = 4 * np.random.default_rng(3).random((100, 10)), Level(0, 1, [], np.zeros(1, NODE))
+    passes, block = packed(matrix, Trial(ALL_ROWS), bin_cnt, task_cnt=12)
+    shares = [cells.tolist() for _, (cells, _) in passes.bin_histograms([block], root)]
+    [(_, (whole, _))] = replace(passes, task_cnt=1).bin_histograms([block], root)
+    assert [cells[0] for cells in shares] == [0] * share_cnt
+    assert sorted(cell for cells in shares for cell in cells[1:]) == whole[1:].tolist()
