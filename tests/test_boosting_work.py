@@ -5,6 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from clickmill.learning import columns, newton
 from clickmill.learning.blocks import Block, Level, Passes, Trial
@@ -85,3 +87,14 @@ def test_a_histogram_is_searched_in_as_few_shares_as_its_size_needs(bin_cnt, sha
     [(_, (whole, _))] = replace(passes, task_cnt=1).bin_histograms([block], root)
     assert [cells[0] for cells in shares] == [0] * share_cnt
     assert sorted(cell for cells in shares for cell in cells[1:]) == whole[1:].tolist()
+
+
+def test_trials_share_the_job_of_a_level_and_get_the_trees_of_their_own_fits(rows, monkeypatch):
+    trials = [Trial(replace(ALL_ROWS, max_depth=depth, block_values=1200, task_blocks=1), [0]) for depth in (2, 1, 3)]
+    alone = [listed(newton.boost(rows, "id", [trial], F.col("id") % 7 / 6)) for trial in trials]
+
+    jobs, run = [], newton._Grower._run
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(newton._Grower, "_run", lambda *arguments: jobs.append(1) or run(*arguments))
+    together = listed(newton.boost(rows, "id", trials, F.col("id") % 7 / 6))
+    assert together == [[tree for (tree,) in trees] for trees in zip(*alone)] and len(jobs) == 2 * 3
