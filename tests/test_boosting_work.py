@@ -1,6 +1,7 @@
 """How a fit cuts up its work: what a block holds, and how many tasks, jobs and pieces there are."""
 
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.learning import columns, newton
 from clickmill.learning.blocks import Block, Level, Passes, Trial
+from clickmill.learning.boosting import ConversionModel
 from clickmill.learning.histograms import Bins
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE
@@ -98,3 +100,38 @@ def test_trials_share_the_job_of_a_level_and_get_the_trees_of_their_own_fits(row
     monkeypatch.setattr(newton._Grower, "_run", lambda *arguments: jobs.append(1) or run(*arguments))
     together = listed(newton.boost(rows, "id", trials, F.col("id") % 7 / 6))
     assert together == [[tree for (tree,) in trees] for trees in zip(*alone)] and len(jobs) == 2 * 3
+
+
+@pytest.fixture
+def refitted_rounds(monkeypatch) -> list[int]:
+    """The rounds fitted on all rows. A search gets past its first round only once such a fit has begun."""
+    rounds, begun, grow = [], Event(), newton._Grower.grow
+
+    def waiting(grower, round_nos):
+        if not grower._trials[0].measured:
+            rounds.extend(round_nos)
+            begun.set()
+        assert round_nos[0] == 1 or begun.wait(120)
+        return grow(grower, round_nos)
+
+    monkeypatch.setattr(newton._Grower, "grow", waiting)
+    return rounds
+
+
+def test_the_fit_on_all_rows_keeps_step_with_the_search_for_its_rounds(rows, refitted_rounds):
+    settings = replace(ALL_ROWS, max_rounds=5, patience=2, checkpoint_rounds=1)
+    model = ConversionModel.fit(rows, "id", settings)
+    assert refitted_rounds == list(range(1, model.rounds + 1))
+    alone = ConversionModel.fit(rows, "id", settings.with_rounds(model.rounds))
+    assert model.to_document()["trees"] == alone.to_document()["trees"]
+
+
+def test_a_failed_search_ends_the_fit_that_follows_it(spark):
+    def search(on_best):
+        on_best(3)
+        raise OSError("stopped")
+
+    goals = []
+    with pytest.raises(OSError, match="stopped"):
+        newton.in_step(spark, search, goals.extend)
+    assert goals == [3]
