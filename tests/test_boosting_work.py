@@ -6,7 +6,7 @@ from threading import Event
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from clickmill.learning import columns, newton
@@ -135,3 +135,13 @@ def test_a_failed_search_ends_the_fit_that_follows_it(spark):
     with pytest.raises(OSError, match="stopped"):
         newton.in_step(spark, search, goals.extend)
     assert goals == [3]
+
+
+def test_only_histograms_of_some_size_are_shuffled(rows, monkeypatch):
+    shuffles, shuffle = [], RDD.partitionBy
+    monkeypatch.setattr(RDD, "partitionBy", lambda *arguments: shuffles.append(1) or shuffle(*arguments))
+    trials = [Trial(replace(ALL_ROWS, block_values=800, task_blocks=1))]
+    direct = listed(newton.boost(rows, "id", trials))
+    assert not shuffles
+    monkeypatch.setattr(newton, "_CELLS_WITHOUT_A_SHUFFLE", 100)
+    assert listed(newton.boost(rows, "id", trials)) == direct and len(shuffles) == 2
