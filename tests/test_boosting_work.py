@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from clickmill.learning import columns, newton
 from clickmill.learning.blocks import Block, Level, Passes, Trial
 from clickmill.learning.boosting import ConversionModel
-from clickmill.learning.histograms import Bins
+from clickmill.learning.histograms import Bins, merged
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE
+from clickmill.plans import daily_model
 from tests.test_boosting import examples
 
 ALL_ROWS = Boosting(max_depth=2, row_sampling=1.0).with_rounds(2)
@@ -145,3 +146,21 @@ def test_only_histograms_of_some_size_are_shuffled(rows, monkeypatch):
     assert not shuffles
     monkeypatch.setattr(newton, "_CELLS_WITHOUT_A_SHUFFLE", 100)
     assert listed(newton.boost(rows, "id", trials)) == direct and len(shuffles) == 2
+
+
+def test_a_task_counts_the_margins_of_all_its_blocks_at_once_and_counts_never_overflow():
+    matrix, trial = np.arange(60.0)[:, None] % 4, Trial(ALL_ROWS, [0], [0])
+    stump = np.array([(0, 1, 0, 3, False, 0, 0, 0), (1, 1, 0, 0, 0, 0, -1, 0), (1, 2, 0, 0, 0, 0, 1, 0)], NODE)
+    passes, block = packed(matrix, trial)
+    [(_, histogram)] = passes.margin_histograms([block] * 3, [[stump]])
+    assert [each.tolist() for each in histogram] == [[-1, 1], [[45, 90], [45, 0]]] and histogram[1].itemsize == 1
+    assert passes.ranking(histogram) == (0.75 * 90 * 90, 90, 90)
+    assert passes.ranking(merged(*[histogram] * 10)) == (0.75 * 900 * 900, 900, 900)
+
+
+@pytest.mark.parametrize("job", [daily_model.train_with_history, daily_model.train_with_best_rounds])
+def test_the_saved_model_is_fitted_once_and_beside_its_search(spark, rows, refitted_rounds, tmp_path, job):
+    curve = job(rows, "id", str(tmp_path), "m", replace(ALL_ROWS, max_rounds=3, patience=2, checkpoint_rounds=1))
+    best = curve.where("is_best").first().round_no
+    assert refitted_rounds == list(range(1, best + 1))
+    assert ConversionModel.load(spark, f"{tmp_path}/20240301_m.model").rounds == best
