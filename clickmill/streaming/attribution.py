@@ -23,6 +23,8 @@ SCHEMA = (
     "callback_ymd date, revenue double, install_conversion int, event_conversion int, batch bigint"
 )
 
+_REPORTED_SCHEMA = "click_id string, ymd date, batch bigint"
+
 _CLICK_KEY = ["click_id", "ymd"]
 
 # An id with fewer rows than this in the state is not worth spreading, whatever its share.
@@ -34,7 +36,7 @@ class AttributionStream:
 
     A matched row is written to ``settled`` at once. A click without callbacks follows when its waiting
     days have passed, and then leaves the state. Until its day closes, every click is also kept in ``arrived``,
-    so that ``result`` can show those that still wait.
+    so that ``result`` can show those that still wait. The callbacks' ids are kept as long in ``reported``.
 
     The state is split into ``partitions``, by default the session's shuffle partitions. The clicks of null ids
     and of ``hot_ids`` are spread over all of them, and so are the callbacks of ``flooding_ids``; both come from
@@ -61,6 +63,7 @@ class AttributionStream:
         _, self._salting = storage.latest_document(spark, f"{root}/layouts") or (None, first_layout)
         self.settled = StoredTable(spark, f"{root}/settled", SCHEMA, ("ymd", "batch"), gather=True)
         self.arrived = StoredTable(spark, f"{root}/arrived", SCHEMA, ("ymd", "batch"))
+        self.reported = StoredTable(spark, f"{root}/reported", _REPORTED_SCHEMA, ("ymd", "batch"), gather=True)
 
     @classmethod
     def sized_for(
@@ -77,6 +80,7 @@ class AttributionStream:
         else:
             self._save_layout(self._salting)
         arrival, arrived = landing.midnight(F.col("ymd")), clicks.where(self.rule.is_tracked()).select(*CLICK_COLUMNS)
+        reported = callbacks.where(self.rule.can_match()).select(*_CLICK_KEY).dropna()
         clicks, callbacks = self._salted(arrived, callbacks.where(self.rule.can_match()))
         clicks = clicks.withColumn("click_time", arrival)
         callbacks = callbacks.withColumns({"callback_ymd": F.col("ymd"), "callback_time": arrival})
@@ -100,6 +104,8 @@ class AttributionStream:
         joined = joined.where(F.col("callback_ymd").isNotNull() | ~self._is_flooded() | (F.col(joins.SALT) == 0))
         rows = joined.select(*CLICK_COLUMNS, "callback_ymd", *CALLBACK_COLUMNS, F.lit(True).alias("is_settled"))
         rows = rows.unionByName(arrived.withColumn("is_settled", F.lit(False)), allowMissingColumns=True)
+        # A callback's id is neither settled nor waiting, so its flag stays null.
+        rows = rows.unionByName(reported, allowMissingColumns=True)
         return landing.start_stateful(rows, self.apply, self.root, trigger, self._salting["salts"])
 
     def state(self, side: str) -> DataFrame:
@@ -114,6 +120,9 @@ class AttributionStream:
         so the waiting rows of its other side are copied to the other salts, through a folder that the stream reads.
         The copies count only once the new layout names them, so a handover that stops half way has no effect.
         Returns the hashes of the ids that were added.
+
+        Reading the state means rebuilding every partition of it. So the ids of the open days are first counted in
+        ``arrived`` and ``reported``, and the state is read only if one of them is half way to crowding it.
         """
         begun, finished = (
             max(map(int, storage.list_names(self.spark, f"{self.root}/progress/{log}")), default=None)
@@ -122,9 +131,16 @@ class AttributionStream:
         if begun is None or begun != finished:
             raise RuntimeError("the job must have finished its latest batch; start it and let it catch up first")
 
+        spread = self._salting["hot_ids"] + self._salting["flooding_ids"]
+        clicks, callbacks = self.arrived.read(), self.reported.read()
+        # The join holds a callback only until both logs have passed its day.
+        reached = min(max(table.days(), default=EPOCH) for table in (self.arrived, self.reported))
+        filed = clicks, callbacks.where(F.col("ymd") >= reached)
+        if not any(self._crowding(rows, "click_id", spread, min_rows, share=0.5) for rows in filed):
+            return {"hot_ids": [], "flooding_ids": []}
+
         with storage.scratch_scope():
             clicks, callbacks = (storage.materialize(self.state(side)) for side in ("left", "right"))
-            spread = self._salting["hot_ids"] + self._salting["flooding_ids"]
             flooding = self._crowding(callbacks, "reported_id", spread, min_rows)
             hot = self._crowding(clicks, "click_id", spread + flooding, min_rows)
             added = {"hot_ids": hot, "flooding_ids": flooding}
@@ -133,9 +149,11 @@ class AttributionStream:
                 self._save_layout(self._salting | {key: self._salting[key] + new for key, new in news.items()})
         return added
 
-    def _crowding(self, rows: DataFrame, key: str, known: Collection[int], min_rows: int) -> list[int]:
-        """The hashes of the other ids that would fill half a partition alone. There are at most two per partition."""
-        least = max(rows.count() / (2 * self._salting["salts"]), min_rows)
+    def _crowding(
+        self, rows: DataFrame, key: str, known: Collection[int], min_rows: int, share: float = 1.0
+    ) -> list[int]:
+        """The hashes of the other ids that would fill half a partition alone, or that ``share`` of it. They are few."""
+        least = share * max(rows.count() / (2 * self._salting["salts"]), min_rows)
         counts = rows.where(F.col(key).isNotNull() & ~joins.has_key_in([key], known)).groupBy(F.xxhash64(key)).count()
         return sorted(key_hash for key_hash, _ in counts.where(F.col("count") >= least).collect())
 
@@ -197,11 +215,13 @@ class AttributionStream:
                 settled = settled.unionByName(confirmed)
             self.settled.replace_touched(settled)
             self.arrived.replace_touched(rows.where(~F.col("is_settled")))
+            self.reported.replace_touched(rows.where(F.col("is_settled").isNull()))
 
         # Days close in order and all at once, so the latest one with an unmatched row closes all before it.
         now_closed = max(closed, closing.last) if closing else closed
         storage.write_document(self.spark, f"{self.root}/published/{batch_id:012}.json", now_closed)
-        self.arrived.empty_partitions(day for day in self.arrived.days() if closed < day <= now_closed)
+        for table in (self.arrived, self.reported):
+            table.empty_partitions(day for day in table.days() if closed < day <= now_closed)
 
     def _published(self) -> tuple[int, date]:
         """The latest batch that is completely filed, and the last day that was closed by then."""

@@ -213,3 +213,16 @@ def test_ids_that_turn_hot_later_are_handed_over_with_no_row_lost_or_doubled(spa
     clicks = enumerate(logged + later_logged)
     expected = [(click[0], hour, arrival) for hour, click in clicks for arrival in arrivals(*click)]
     assert rows_of(job.result(), "click_id", "h", "callback_ymd") == sorted(expected)
+
+
+def test_the_state_is_read_only_once_an_id_comes_near_to_crowding_it(spark, tmp_path, monkeypatch):
+    calm = [(f"c{n}", n % 2) for n in range(40)]
+    logs = attribution_logs(spark, [*calm, ("flooded", 2)], [*calm, *[("flooded", 2)] * 12])
+    job, sides = AttributionStream(spark, str(tmp_path), partitions=2), []
+    monkeypatch.setattr(job, "state", lambda side: sides.append(side) or AttributionStream.state(job, side))
+
+    landing.replay(job.start, logs, [F.col("ymd") < day(2)], str(tmp_path))
+    assert job.spread_hot_ids(min_rows=10) == {"hot_ids": [], "flooding_ids": []} and not sides
+    landing.replay(job.start, logs, [F.col("ymd") == day(2)], str(tmp_path))
+    added = job.spread_hot_ids(min_rows=10)
+    assert (len(added["hot_ids"]), len(added["flooding_ids"]), sides) == (0, 1, ["left", "right"])
