@@ -164,3 +164,15 @@ def test_the_saved_model_is_fitted_once_and_beside_its_search(spark, rows, refit
     best = curve.where("is_best").first().round_no
     assert refitted_rounds == list(range(1, best + 1))
     assert ConversionModel.load(spark, f"{tmp_path}/20240301_m.model").rounds == best
+
+
+def test_all_doubted_bins_of_a_task_travel_as_one_histogram():
+    random, root = np.random.default_rng(4), Level(0, 1, [], np.zeros(1, NODE))
+    matrix = 4 * random.random((200, 5))
+    matrix[:, 2] = np.where(np.arange(200) % 2, random.uniform(1.5, 2, 200), random.uniform(1, 1.4, 200))
+    passes, block = packed(matrix, Trial(replace(ALL_ROWS, exact_splits=True)))
+    [(_, histogram)] = passes.bin_histograms([block, block], root)
+    _, doubts = passes.cuts_between_bins(histogram, 0)
+    [(_, closer)] = passes.value_histograms([block, block], root, doubts["cell"])
+    [cut] = passes.cuts_inside_bins(closer, 0, doubts[::-1])
+    assert len(doubts) > 5 and (cut["slot"], cut["threshold"]) == (2, matrix[1::2, 2].min())
