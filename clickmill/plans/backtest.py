@@ -21,6 +21,8 @@ from clickmill.sources.tables import small_table, write_table
 
 SCORES_SCHEMA = "line_no bigint, ymd date, train_day date, label int, score double"
 
+_LEAST_DAYS_AT_ONCE = 8
+
 
 def backtest(
     clicks: DataFrame,
@@ -55,7 +57,9 @@ def backtest(
         scored = model.score(trailing.on_days(encoded, [test_day]))
         return scored.select("line_no", "ymd", F.lit(train_day), "label", "score")
 
-    per_day = run_together(spark, [partial(replay, *pair) for pair in pairwise(days)])
+    # A fit mostly waits for its short jobs, so a larger cluster takes on more days at once.
+    at_once = max(spark.sparkContext.defaultParallelism, _LEAST_DAYS_AT_ONCE)
+    per_day = run_together(spark, [partial(replay, *pair) for pair in pairwise(days)], at_once)
     scores = reduce(DataFrame.union, per_day, small_table(spark, [], SCORES_SCHEMA))
     scores = write_table(scores, f"{folder}/scores", ["ymd"])
     figures = evaluation.summary(scores, ["ymd", "train_day"], evaluation.STRICT_THRESHOLD)

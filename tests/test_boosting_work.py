@@ -15,6 +15,7 @@ from clickmill.learning.boosting import ConversionModel
 from clickmill.learning.histograms import Bins, merged
 from clickmill.learning.settings import Boosting
 from clickmill.learning.trees import NODE
+from clickmill.operators.encoding import WIDTH
 from clickmill.plans import daily_model
 from tests.test_boosting import examples
 
@@ -176,3 +177,10 @@ def test_all_doubted_bins_of_a_task_travel_as_one_histogram():
     [(_, closer)] = passes.value_histograms([block, block], root, doubts["cell"])
     [cut] = passes.cuts_inside_bins(closer, 0, doubts[::-1])
     assert len(doubts) > 5 and (cut["slot"], cut["threshold"]) == (2, matrix[1::2, 2].min())
+
+
+def test_a_daily_stump_needs_no_shuffle_even_if_every_slot_fills_its_bins(spark, monkeypatch):
+    monkeypatch.delattr(RDD, "partitionBy")
+    rows = spark.range(100).selectExpr("id", "int(id >= 50) AS label", f"array_repeat(double(id), {WIDTH}) AS features")
+    settings = replace(daily_model.LIGHT_STUMPS, block_values=400).with_rounds(2)
+    assert [len(tree) for (tree,) in newton.boost(rows, "id", [Trial(settings)]).trees] == [3, 3]
