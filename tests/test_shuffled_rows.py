@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.days import DayRange
-from clickmill.operators import attribution, joins
+from clickmill.operators import attribution, joins, training_sample
 from clickmill.session import with_settings
-from tests.support import assert_same_rows, day, table
+from tests.support import assert_same_rows, day, rows_of, table
 
 DAYS = DayRange(day(0), day(1))
 
@@ -68,3 +68,24 @@ def test_attributed_clicks_are_stored_whole_and_tightly_compressed(spark, logs,
     assert_same_rows(warehouse.attributed.read().select("click_id", "ymd", "revenue"), plainly_attributed(*logs))
     codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")}
     assert codecs == {"ZSTD"}
+
+
+@pytest.mark.usefixtures("unbroadcast")
+def test_the_state_of_devices_outside_the_sample_is_not_shuffled(spark, monkeypatch):
+    passed = []
+
+    def counting(*arguments):
+        halves = joins.sieve(*arguments)
+        passed.append(halves[0].count())
+        return halves
+
+    monkeypatch.setattr(training_sample, "sieve", counting)
+    state, sampled = (
+        table(spark, "device_bundle_state", [{"device_id": each, "ymd": day(number)} for each, number in rows], cnt=1.0)
+        for rows in (
+            [(f"d{n // 2}", n % 2) for n in range(2000)] + [(None, 0), ("d0", 0)],
+            [(f"d{n}", 0) for n in range(50)] + [(None, 0), ("d1", 0)],
+        )
+    )
+    kept = rows_of(training_sample.of_devices(state, sampled, "ymd"), "device_id", "ymd")
+    assert kept == sorted((f"d{n}", day(0)) for n in (0, *range(50))) and sum(passed) < 250
