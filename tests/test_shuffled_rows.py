@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickmill.days import DayRange
 from clickmill.operators import attribution, joins, training_sample
+from clickmill.plans.warehouse import Warehouse
 from clickmill.session import with_settings
 from tests.support import assert_same_rows, day, rows_of, table
 
@@ -89,3 +90,14 @@ def test_the_state_of_devices_outside_the_sample_is_not_shuffled(spark, monkeypa
     )
     kept = rows_of(training_sample.of_devices(state, sampled, "ymd"), "device_id", "ymd")
     assert kept == sorted((f"d{n}", day(0)) for n in (0, *range(50))) and sum(passed) < 250
+
+
+@pytest.mark.usefixtures("unbroadcast")
+@pytest.mark.parametrize("indexed", [False])
+def test_merged_nights_join_only_clicks_that_may_have_callbacks(spark, logs, joined_clicks, tmp_path, indexed):
+    warehouse, clicks, callbacks = Warehouse(spark, str(tmp_path)), logs[0], logs[1].withColumn("revenue", F.lit(1.0))
+    for night in DAYS:
+        warehouse.merge_night(clicks, callbacks, night, indexed=indexed)
+    expected = plainly_attributed(clicks, callbacks.where(DAYS.covers()))
+    assert_same_rows(warehouse.attributed.read().select(expected.columns), expected)
+    assert len(joined_clicks) == 2 and max(joined_clicks) < 300
