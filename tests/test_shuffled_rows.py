@@ -93,7 +93,7 @@ def test_the_state_of_devices_outside_the_sample_is_not_shuffled(spark, monkeypa
 
 
 @pytest.mark.usefixtures("unbroadcast")
-@pytest.mark.parametrize("indexed", [False])
+@pytest.mark.parametrize("indexed", [False, True])
 def test_merged_nights_join_only_clicks_that_may_have_callbacks(spark, logs, joined_clicks, tmp_path, indexed):
     warehouse, clicks, callbacks = Warehouse(spark, str(tmp_path)), logs[0], logs[1].withColumn("revenue", F.lit(1.0))
     for night in DAYS:
