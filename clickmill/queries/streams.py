@@ -42,7 +42,7 @@ def stream_attribution_handover(spark: SparkSession, folder: str) -> DataFrame:
 def stream_state_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The device and bundle pairs that entered the moving average, changed in it or faded from it, day by day."""
     counts = read_table(spark, folder, "device_bundle_counts")
-    job = StateChangeLogStream(spark, new_folder(spark, "state-log"), partitions=state_partitions(counts))
+    job = StateChangeLogStream(spark, new_folder(spark, "state-log"), partitions=state_partitions(counts), bulk=True)
     replay(job.start, {"device_bundle_counts": counts}, in_day_order(counts), f"{job.root}/landing")
     return job.result()
 

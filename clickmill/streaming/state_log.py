@@ -1,13 +1,19 @@
 """A log of the changes to the moving average per device and media bundle, from a stream of daily counts.
 
-Each pair's average lives in Spark's state store, with a timer for the day on which it will have faded. An idle pair
-decays by a known factor, so it is neither read nor written until its timer fires: a batch costs what arrives and what
-expires, however many pairs are alive.
+An idle pair decays by a known factor, so its state is just its latest counted day and the day on which it will have
+faded. A batch writes only what arrives and what expires. The state has two possible homes:
+
+- Spark's state store, with a timer for each pair. Idle pairs are not even read, but each touched one costs several
+  round trips between Python and the JVM. That suits frequent batches that touch few of the pairs.
+- A table that a batch joins with its counts in bulk. All live pairs are read, but a touched one costs far less. That
+  suits batches of whole days, and catching up on history.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from clickmill.days import EPOCH, ONE_DAY, day_span
+from clickmill.days import EPOCH, ONE_DAY, DayRange, day_span
 from clickmill.operators.decay import DEFAULT_SMOOTHING, PAIR, Smoothing
 from clickmill.operators.ordering import last_per_key
 from clickmill.schemas import TABLES
@@ -28,6 +34,14 @@ SCHEMA = "device_id string, media_bundle string, ymd date, change_kind string, c
 
 _MILLISECONDS_PER_DAY = 86_400_000
 
+# A pair's latest counted day and the day it is due to fade. Negative counts can bring that day forward, so the row
+# is kept until all rows that it supersedes have faded too.
+_HELD_FIELDS = "number int, previous double, today bigint, average double, due int, kept_until date"
+
+# What a bulk step returns: changes to log, which have no ``due``, and rows of the state.
+_STEP_SCHEMA = f"device_id string, media_bundle string, {_HELD_FIELDS}, change_kind string"
+_STEP_TYPES = (pa.int32(), pa.float64(), pa.int64(), pa.float64(), pa.int32(), pa.date32(), pa.string())
+
 
 class _Day(NamedTuple):
     """A pair on a day, counted from 1970: its average of the day before, its count so far, and its average now."""
@@ -44,6 +58,35 @@ class _Day(NamedTuple):
         return "expire" if self.average is None else "update" if self.today else None
 
 
+def _counted(smoothing: Smoothing, number: int, previous: float | None, today: int) -> _Day:
+    before = previous or 0.0
+    return _Day(number, previous, today, smoothing.blend(before, today) if smoothing.keeps(before, today) else None)
+
+
+def _idle_until(smoothing: Smoothing, day: _Day, last: int | None) -> _Day:
+    """Pass days without counts up to ``last``, stopping at the first on which the pair has no average."""
+    number, previous, _, average = day
+    while average is not None and number != last:
+        number, previous = number + 1, average
+        average = smoothing.blend(previous, 0.0) if smoothing.keeps(previous, 0.0) else None
+    return day if number == day.number else _Day(number, previous, 0, average)
+
+
+def _take_in(smoothing: Smoothing, stored: _Day, counts: Iterable[tuple[int, int]]) -> tuple[_Day, list[_Day]]:
+    """A pair's latest day after its ``(day number, count)`` in the order of days, and the days to log on the way."""
+    day, changes = stored, []
+    for number, count in counts:
+        if (idle := _idle_until(smoothing, day, number)).number < number:
+            if idle is not day:
+                changes.append(idle)
+            idle = _Day(number)
+        day = _counted(smoothing, number, idle.previous, idle.today + count)
+        # A row without a kind takes back what an earlier batch said about this day.
+        if day.change_kind or stored.number == number and stored.change_kind:
+            changes.append(day)
+    return day, changes
+
+
 class _PairAverage(StatefulProcessor):
     """Keeps a pair's latest day, which more counts may still change, and the day its one timer is ``due``."""
 
@@ -62,16 +105,8 @@ class _PairAverage(StatefulProcessor):
             return
 
         *fields, due = self._state.get() or (numbers[0], None)
-        day = stored = _Day(*fields)
-        for number in numbers:
-            if (idle := self._idle_until(day, number)).number < number:
-                if idle is not day:
-                    yield self._change(key, idle)
-                idle = _Day(number)
-            day = self._counted(number, idle.previous, idle.today + counts[number])
-            # A row without a kind takes back what an earlier batch said about this day.
-            if day.change_kind or stored.number == number and stored.change_kind:
-                yield self._change(key, day)
+        day, changes = _take_in(self._smoothing, _Day(*fields), ((number, counts[number]) for number in numbers))
+        yield from (self._change(key, change) for change in changes)
 
         if due is not None:
             self._handle.deleteTimer(due * _MILLISECONDS_PER_DAY)
@@ -83,7 +118,7 @@ class _PairAverage(StatefulProcessor):
         *fields, due = self._state.get()
         day = _Day(*fields)
         if day.average is not None:
-            yield self._change(key, day := self._idle_until(day, due))
+            yield self._change(key, day := _idle_until(self._smoothing, day, due))
         if day.number < timerValues.getCurrentWatermarkInMs() // _MILLISECONDS_PER_DAY:
             self._state.clear()
         else:
@@ -91,25 +126,58 @@ class _PairAverage(StatefulProcessor):
 
     def _keep(self, day: _Day) -> None:
         """Wake up when the pair has faded or, if it has, when no count of that day can bring it back."""
-        due = max(self._idle_until(day, None).number, day.number + 1)
+        due = max(_idle_until(self._smoothing, day, None).number, day.number + 1)
         self._state.update((*day, due))
         self._handle.registerTimer(due * _MILLISECONDS_PER_DAY)
 
-    def _counted(self, number: int, previous: float | None, today: int) -> _Day:
-        before = previous or 0.0
-        average = self._smoothing.blend(before, today) if self._smoothing.keeps(before, today) else None
-        return _Day(number, previous, today, average)
-
-    def _idle_until(self, day: _Day, number: int | None) -> _Day:
-        """Pass days without counts up to ``number``, stopping at the first on which the pair has no average."""
-        while day.average is not None and day.number != number:
-            day = self._counted(day.number + 1, day.average, 0)
-        return day
-
     def _change(self, key: tuple, day: _Day) -> Row:
         return self._row(*key, EPOCH + day.number * ONE_DAY, day.change_kind, day.average)
 
 
+def _step_pairs(
+    smoothing: Smoothing, days: DayRange, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take each pair from its ``held`` state through its ``counts`` to the last of the ``days``."""
+    first, last = (days.first - EPOCH).days, (days.last - EPOCH).days
+    for batch in batches:
+        held, counts = (
+            zip(*(field.to_pylist() for field in structs.flatten()))
+            for structs in (batch["held"], batch["counts"].flatten())
+        )
+        rows = []
+        for place, length in enumerate(batch["counts"].value_lengths().to_pylist()):
+            *fields, due, kept_until = next(held)
+            stored = _Day(first) if due is None else _idle_until(smoothing, _Day(*fields), first)
+            day, changes = _take_in(smoothing, stored, islice(counts, length))
+            faded = _idle_until(smoothing, day, None)
+            if day.number < faded.number <= last:
+                changes.append(faded)
+            rows += ((place, *change, None, None, change.change_kind) for change in changes)
+            if length and (kept_until := max(faded.number, kept_until or first)) >= last:
+                rows.append((place, *day, faded.number, kept_until, None))
+        if rows:
+            places, *columns = zip(*rows)
+            pairs = batch.select(PAIR).take(pa.array(places))
+            yield pa.record_batch([*pairs.columns, *map(pa.array, columns, _STEP_TYPES)], names)
+
+
+def _bulk_step(state: DataFrame, counts: DataFrame, days: DayRange, smoothing: Smoothing) -> DataFrame:
+    """The changes over ``days`` and the new state of the counted pairs. The first day may have had counts before."""
+    sums = counts.dropna(subset=PAIR).where(days.covers()).groupBy(*PAIR, "ymd").agg(F.sum("cnt").alias("cnt"))
+    daily = sums.select(*PAIR, F.struct(F.unix_date("ymd"), F.zeroifnull("cnt")).alias("counted"))
+    fields = F.struct(*_Day._fields, "due", F.unix_date("kept_until"))
+    pairs = (
+        daily.unionByName(state.select(*PAIR, "batch", fields.alias("held")), allowMissingColumns=True)
+        # A pair has at most a row a day and one a batch, so grouping before the shuffle would only add a sort.
+        .repartition(*PAIR)
+        .groupBy(*PAIR)
+        .agg(F.max_by("held", "batch").alias("held"), F.sort_array(F.collect_list("counted")).alias("counts"))
+    )
+    fades = F.col("held.due").between((days.first - EPOCH).days + 1, (days.last - EPOCH).days)
+    step = partial(_step_pairs, smoothing, days, as_struct(_STEP_SCHEMA).names)
+    return pairs.where((F.size("counts") > 0) | fades).mapInArrow(step, _STEP_SCHEMA)
+
+
 def _summed_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sums = pa.table(batch).group_by([*PAIR, "ymd"], use_threads=False).aggregate([("cnt", "sum")])
@@ -121,31 +189,77 @@ class StateChangeLogStream:
 
     Counts come in the order of their days, and a day may span several batches; a later batch's row for a pair and
     day then supersedes the earlier one. A count for a day that is over is set aside in ``too_late``. Counts without
-    device or bundle only move the calendar on. The first start fixes the ``partitions`` of the state.
+    device or bundle only move the calendar on.
+
+    The pairs are advanced in ``partitions``. With ``bulk`` their state is the table ``held``, and otherwise it is in
+    the state store. The first start fixes that choice, and the partitions of a state store.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, smoothing: Smoothing = DEFAULT_SMOOTHING, partitions: int | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        smoothing: Smoothing = DEFAULT_SMOOTHING,
+        partitions: int | None = None,
+        *,
+        bulk: bool = False,
     ):
         if smoothing.floor <= 0:
             raise ValueError("pairs can only expire if the floor is above 0")
-        self.spark, self.root, self.smoothing, self.partitions = spark, root, smoothing, partitions
+        self.spark, self.root, self.smoothing, self.partitions, self.bulk = spark, root, smoothing, partitions, bulk
         self.log = StoredTable(spark, f"{root}/log", f"{SCHEMA}, batch bigint", ("ymd", "batch"), gather=True)
         counts_schema = f"{TABLES['device_bundle_counts']}, batch bigint"
         self.too_late = StoredTable(spark, f"{root}/too_late", counts_schema, ("batch",))
+        held_schema = f"device_id string, media_bundle string, {_HELD_FIELDS}, batch bigint"
+        self.held = StoredTable(spark, f"{root}/held", held_schema, ("kept_until", "batch"), gather=True)
 
     def start(self, counts: DataFrame, **trigger: object) -> StreamingQuery:
+        begun = storage.list_names(self.spark, self.root)
+        if "progress" in begun and ("held" in begun) != self.bulk:
+            raise ValueError(f"the stream in {self.root} was begun with bulk={not self.bulk}, and must go on that way")
+        if self.bulk:
+            storage.make_folder(self.spark, self.held.path)
+        rows = counts if self.bulk else self._through_state_store(counts)
+        return landing.start_stateful(rows, self.apply, self.root, trigger, self.partitions)
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """File a batch under its own number, so that a repeat replaces it, and only then let readers see it."""
+        if self.bulk:
+            self._apply_counts(rows, batch_id)
+        else:
+            self._apply_changes(rows, batch_id)
+
+    def _apply_counts(self, counts: DataFrame, batch_id: int) -> None:
+        published, open_day = self._published()
+        if batch_id > published:
+            arrived, batch = day_span(counts), F.lit(batch_id).alias("batch")
+            if arrived and arrived.first < open_day:
+                self.too_late.replace_touched(counts.where(F.col("ymd") < open_day).select("*", batch))
+            if arrived and (days := DayRange(open_day, arrived.last)):
+                live = self.held.read(day for day in self.held.days() if day >= open_day)
+                stepped = _bulk_step(live.where(F.col("batch") <= published), counts, days, self.smoothing)
+                with storage.scratch_scope():
+                    rows = storage.materialize(stepped).select("*", batch)
+                    logged = {"ymd": F.date_from_unix_date("number"), "cnt": F.col("average")}
+                    self.log.replace_touched(rows.where(F.col("due").isNull()).withColumns(logged))
+                    self.held.replace_touched(rows.where(F.col("due").isNotNull()))
+                open_day = days.last
+            storage.write_document(self.spark, self._note(batch_id), open_day)
+        # Faded pairs go only now, because a batch that is repeated before it is published needs them again.
+        if noted := storage.read_document(self.spark, self._note(batch_id - 1)):
+            self.held.empty_partitions(day for day in self.held.days() if date.fromisoformat(noted) <= day < open_day)
+
+    def _through_state_store(self, counts: DataFrame) -> DataFrame:
+        """The stream of the changes, and beside them the counts as they ``arrived``."""
         # Tasks add up their own counts first, so that a pair with most of the rows sends few to its partition.
         sums = counts.mapInArrow(_summed_per_batch, counts.schema)
         # Counts arrive at noon and the watermark trails by an hour, so it lies within the day that is still open.
         noon = landing.midnight(F.col("ymd")) + F.expr("INTERVAL 12 HOURS")
         pairs = sums.withColumn("noon", noon).withWatermark("noon", "1 hour").groupBy(*PAIR)
         changes = pairs.transformWithState(_PairAverage(self.smoothing), SCHEMA, "Append", "EventTime")
-        rows = changes.unionByName(sums.select(F.struct("*").alias("arrived")), allowMissingColumns=True)
-        return landing.start_stateful(rows, self.apply, self.root, trigger, self.partitions)
+        return changes.unionByName(sums.select(F.struct("*").alias("arrived")), allowMissingColumns=True)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """File a batch under its own number, so that a repeat replaces it, and only then let readers see it."""
+    def _apply_changes(self, rows: DataFrame, batch_id: int) -> None:
         published, open_day = self._published()
         with storage.scratch_scope():
             # A batch that is repeated must be read all the same, because that is what advances the state.
@@ -157,7 +271,10 @@ class StateChangeLogStream:
             if arrived and arrived.first < open_day:
                 self.too_late.replace_touched(counts.where(F.col("ymd") < open_day))
         open_day = max(open_day, arrived.last) if arrived else open_day
-        storage.write_document(self.spark, f"{self.root}/published/{batch_id:012}.json", open_day)
+        storage.write_document(self.spark, self._note(batch_id), open_day)
+
+    def _note(self, batch_id: int) -> str:
+        return f"{self.root}/published/{batch_id:012}.json"
 
     def _published(self) -> tuple[int, date]:
         """The latest batch that is completely filed, and the latest day that had begun by then."""

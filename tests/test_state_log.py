@@ -4,7 +4,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import GroupedData
 
+from clickmill.queries.streams import stream_state_change_log
+from clickmill.sources import storage
 from clickmill.streaming import landing
 from clickmill.streaming.state_log import StateChangeLogStream
 from tests.support import day, rows_of, table
@@ -66,3 +69,59 @@ def test_a_batch_writes_only_touched_and_expiring_pairs(spark, tmp_path):
     written = job.log.read().where(f"batch >= {query.recentProgress[0].batchId}")
     assert rows_of(written, "device_id", "change_kind") == [("busy", "insert"), ("faint", "expire")]
     assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 1
+
+
+def test_history_is_logged_without_a_call_to_the_state_store_for_each_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GroupedData, "transformWithState", lambda *_: pytest.fail("pairs are advanced one at a time"))
+    rows = [(f"d{n % 7}", n % 4 - 1, n * n % 50) for n in range(40)] + [("lone", 1, 0)]
+    counts_of(spark, rows).write.parquet(f"{tmp_path}/device_bundle_counts.parquet")
+    assert rows_of(stream_state_change_log(spark, str(tmp_path)).drop("media_bundle")) == nightly_loop(rows)[0]
+
+
+def test_bulk_batches_give_the_same_log_across_split_days_and_a_stop(spark, tmp_path):
+    random = Random(1)
+
+    def noise(first: int, last: int) -> list[tuple]:
+        amounts = [None, -40, -1, 0, 1, 1, 2, 10**12]
+        return [(f"d{random.randrange(15)}", random.choice(amounts), random.randint(first, last)) for _ in range(25)]
+
+    batches = [
+        [("lone", 1, 0), ("revived", 1, 0), ("returns", 1, 0), ("cancelled", 3, 20), ("cut", 99, 19), *noise(0, 20)],
+        [("revived", 1, 20), ("cancelled", -3, 20), *noise(20, 20)],
+        [("cut", -500, 21), ("returns", 1, 24), *noise(20, 25)],
+        [("cut", 1, 40), *noise(25, 45), (None, 1, 70)],
+    ]
+    job = StateChangeLogStream(spark, str(tmp_path), partitions=2, bulk=True)
+    landed = [counts_of(spark, rows) for rows in (*batches[:-1], [*batches[-1], ("late", 5, 19)])]
+    feed_with_a_stop(job, "device_bundle_counts", landed, tmp_path)
+
+    log, states = nightly_loop([row for rows in batches for row in rows])
+    assert rows_of(job.result().drop("media_bundle")) == log
+    assert rows_of(job.too_late.read(), "device_id") == [("late",)]
+    assert dict(rows_of(job.state_on(day(33)), "device_id", "cnt")) == pytest.approx(states[33])
+    # A pair that a negative count cut short has rows until it would have faded without that count, here on day 74.
+    assert {device for (device,) in rows_of(job.held.read(), "device_id")} == {*states[70], "cut"}
+    job.apply(counts_of(spark, [(None, 1, 75)]), len(batches))
+    assert {device for (device,) in rows_of(job.held.read(), "device_id")} == states[70].keys()
+    assert rows_of(job.result().drop("media_bundle")) == log
+    with pytest.raises(ValueError, match="begun with bulk=True"):
+        StateChangeLogStream(spark, str(tmp_path)).start(landed[0])
+
+
+def test_a_bulk_batch_writes_only_touched_and_expiring_pairs_even_if_repeated(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped before the batch was published")
+
+    job = StateChangeLogStream(spark, str(tmp_path), bulk=True)
+    job.apply(counts_of(spark, [*((f"idle{n}", 1000, 0) for n in range(50)), ("faint", 1, 0)]), 0)
+    busy = counts_of(spark, [("busy", 1, 25)] * 500)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="published"):
+        patch.setattr(storage, "write_document", stop)
+        job.apply(busy, 1)
+    assert job.result().count() == 51
+    job.apply(busy, 1)
+    job.apply(busy.limit(0), 2)
+
+    written = rows_of(job.log.read().where("batch > 0"), "device_id", "change_kind", "cnt")
+    assert written == [("busy", "insert", 62.5), ("faint", "expire", None)]
+    assert rows_of(job.held.read().where("batch > 0 OR device_id = 'faint'"), "device_id") == [("busy",)]
