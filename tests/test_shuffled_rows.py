@@ -101,3 +101,55 @@ def test_merged_nights_join_only_clicks_that_may_have_callbacks(spark, logs, joi
     expected = plainly_attributed(clicks, callbacks.where(DAYS.covers()))
     assert_same_rows(warehouse.attributed.read().select(expected.columns), expected)
     assert len(joined_clicks) == 2 and max(joined_clicks) < 300
+
+
+def stored_logs(spark, folder, *, in_order: bool):
+    """24,000 clicks in twelve hours of two days, stored in eight files, and callbacks for one click in fifty."""
+    hour_no = F.expr("int(id / 2000)" if in_order else "int(id % 12)")
+    when = {"ymd": F.date_add(F.lit(day(0)), (hour_no / 6).cast("int")), "h": hour_no % 6}
+    digest = F.md5(F.col("id").cast("string"))
+    reported = {"ymd": F.greatest(when["ymd"], F.date_add(F.lit(day(0)), F.expr("int(id / 50 % 2)"))), "h": F.lit(0)}
+    reported |= {"revenue": F.col("id") / 2}
+    for name, step, columns in (("click_log", 1, when), ("callback_log", 50, reported)):
+        blank = table(spark, name, [{}], click_source=2)
+        rows = spark.range(0, 24_000, step, 8).crossJoin(F.broadcast(blank)).withColumns(columns | {"click_id": digest})
+        rows.select(blank.columns).write.parquet(f"{folder}/{name}")
+        yield spark.read.parquet(f"{folder}/{name}")
+
+
+@pytest.mark.usefixtures("unbroadcast")
+@pytest.mark.parametrize("indexed", [False])
+def test_merged_nights_do_not_shuffle_a_log_that_has_its_hours_together(spark, tmp_path, written_plans, indexed):
+    warehouse, (clicks, callbacks) = Warehouse(spark, str(tmp_path)), stored_logs(spark, tmp_path, in_order=True)
+    for night in DAYS:
+        written_plans.clear()
+        warehouse.merge_night(clicks, callbacks, night, indexed=indexed)
+        [plan] = (plan for plan in written_plans if "device_id" in plan)
+        # The lines that no colon leads run from the write down the last branch, which is that of unanswered clicks.
+        path = "\n".join(line for line in plan.splitlines() if not line.lstrip().startswith(":"))
+        assert "LeftAnti" in path and "Exchange hashpartitioning" not in path
+    expected = plainly_attributed(clicks, callbacks)
+    assert_same_rows(warehouse.attributed.read().select(expected.columns), expected)
+
+
+@pytest.mark.usefixtures("unbroadcast")
+def test_changed_hours_are_found_without_joining_all_clicks(spark, logs, monkeypatch):
+    joined = []
+
+    def counting(clicks, *others, **settings):
+        joined.append(clicks.count())
+        return joins.lookup_join(clicks, *others, **settings)
+
+    monkeypatch.setattr(attribution, "lookup_join", counting)
+    assert rows_of(attribution.changed_hours(*logs, DAYS, day(0))) == [(day(0), 3), (day(1), 3)]
+    assert 0 < sum(joined) < 150
+
+
+@pytest.mark.usefixtures("unbroadcast")
+def test_a_log_in_no_order_is_gathered_into_a_file_an_hour(spark, tmp_path):
+    warehouse, (clicks, callbacks) = Warehouse(spark, str(tmp_path)), stored_logs(spark, tmp_path, in_order=False)
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        warehouse.refresh_attribution(clicks, callbacks, DAYS)
+    expected = plainly_attributed(clicks, callbacks)
+    assert_same_rows(warehouse.attributed.read().select(expected.columns), expected)
+    assert len(list((tmp_path / "attributed").rglob("part-*"))) == 12
