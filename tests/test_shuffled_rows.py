@@ -1,5 +1,7 @@
 """Rows that cannot match stay out of the warehouse's joins, and the results are those of plain joins."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from clickmill.days import DayRange
 from clickmill.operators import attribution, joins, training_sample
 from clickmill.plans.warehouse import Warehouse
 from clickmill.session import with_settings
-from tests.support import assert_same_rows, day, rows_of, table
+from clickmill.sources import tables
+from tests.support import assert_same_rows, day, physical_plan, rows_of, table
 
 DAYS = DayRange(day(0), day(1))
 
@@ -153,3 +156,54 @@ def test_a_log_in_no_order_is_gathered_into_a_file_an_hour(spark, tmp_path):
     expected = plainly_attributed(clicks, callbacks)
     assert_same_rows(warehouse.attributed.read().select(expected.columns), expected)
     assert len(list((tmp_path / "attributed").rglob("part-*"))) == 12
+
+
+def in_one_row_group(clicks, folder):
+    clicks.coalesce(1).write.parquet(f"{folder}/one_group")
+    return clicks.sparkSession.read.parquet(f"{folder}/one_group")
+
+
+def most_rows_of_a_task(folder) -> int:
+    """The most stored rows that one task wrote. Its files have the same name in every hour."""
+    written = Counter()
+    for path in folder.rglob("part-*"):
+        written[path.name] += pq.read_metadata(path).num_rows
+    return max(written.values())
+
+
+@pytest.mark.parametrize(("indexed", "threshold"), [(True, "-1"), (True, "10m"), (False, "-1")])
+def test_merged_nights_share_out_a_row_group_too_large_to_sort(spark, tmp_path, monkeypatch, indexed, threshold):
+    monkeypatch.setattr(tables, "MAX_SORTED_ROWS", 4000)
+    warehouse, (clicks, callbacks) = Warehouse(spark, str(tmp_path)), stored_logs(spark, tmp_path, in_order=True)
+    clicks = in_one_row_group(clicks, tmp_path)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for night in DAYS:
+            warehouse.merge_night(clicks, callbacks, night, indexed=indexed)
+            assert most_rows_of_a_task(tmp_path / "attributed") <= 4000
+    expected = plainly_attributed(clicks, callbacks)
+    assert_same_rows(warehouse.attributed.read().select(expected.columns), expected)
+    assert len(list((tmp_path / "attributed").rglob("part-*"))) <= 2 * 12
+
+
+def test_a_log_in_one_partition_is_shared_out_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SORTED_ROWS", 4000)
+    warehouse, (clicks, callbacks) = Warehouse(spark, str(tmp_path)), stored_logs(spark, tmp_path, in_order=True)
+    warehouse.refresh_attribution(clicks.coalesce(1), callbacks, DAYS)
+    assert most_rows_of_a_task(tmp_path / "attributed") <= 4000 and warehouse.attributed.read().count() == 24_000
+
+
+def test_shares_cut_a_huge_folder_without_a_shuffle_and_keep_nulls_and_repeats(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SORTED_ROWS", 5000)
+    folder = "CASE WHEN id < 18000 THEN 7 WHEN id < 19000 THEN -3 END AS folder"
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("if(id % 100 = 0, NULL, id DIV 2) AS key", folder)
+    shared = tables.read_in_shares(rows, tables.writing_shares(rows, F.col("folder"), ["key"]))
+    assert_same_rows(shared, rows)
+    with with_settings(spark, tables.SHARE_SETTINGS):
+        held = Counter(rows_of(shared.select(F.spark_partition_id().alias("task"))))
+    assert len(held) == 4 and max(held.values()) < 5500 and "Exchange" not in physical_plan(shared)
+
+
+@pytest.mark.parametrize(("row_cnt", "share_cnt"), [(0, 0), (999, 0), (2000, 1), (16_000, 8), (16_001, 0)])
+def test_rows_are_read_a_bounded_number_of_times_or_else_shuffled(spark, monkeypatch, row_cnt, share_cnt):
+    monkeypatch.setattr(tables, "MAX_SORTED_ROWS", 2000)
+    assert len(tables.writing_shares(spark.range(0, row_cnt, 1, 1), F.expr("id DIV 1000"), ["id"])) == share_cnt
